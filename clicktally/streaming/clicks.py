@@ -1,0 +1,134 @@
+"""Streams over the click feed: one row per click id, and alerts on bursts of rejected clicks."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from clicktally.functions.amounts import totals
+from clicktally.functions.codes import is_known, is_rejected
+from clicktally.functions.dates import day_of
+from clicktally.functions.ordering import nulls_last_key
+from clicktally.operators.combine import stack
+from clicktally.periods import Days
+from clicktally.sources.schemas import SCHEMAS
+from clicktally.sources.scratch import cached
+from clicktally.sources.tables import DatedTable, Table
+from clicktally.streaming.inbox import Inbox
+from clicktally.streaming.journal import Journal, Quarantine, as_entries
+
+CLICK_COLUMNS = SCHEMAS["ad_clicks"].names
+
+# Of a click id's rows, the smallest by these columns in turn is kept.
+PRECEDENCE = (
+    "loaded_at",
+    "tool_id",
+    "click_ts",
+    "click_date",
+    "program_id",
+    "publisher_id",
+    "traffic_source",
+    "reason_code",
+)
+
+BURST_WINDOW = "10 minutes"
+BURST_SLIDE = "5 minutes"
+BURST_MIN_REJECTED = 5
+WINDOW_KEY = ("publisher_id", "window_start", "window_end", "window_date")
+WINDOW_COUNTS = ("click_count", "rejected_count")
+
+
+def _unpack(rows: DataFrame, struct: str) -> DataFrame:
+    return rows.select("click_id", f"{struct}.*").select(*CLICK_COLUMNS)
+
+
+def first_deliveries(clicks: DataFrame) -> DataFrame:
+    """The row of each click id that was loaded first. Ties are broken by the other columns."""
+    first = clicks.groupBy("click_id").agg(F.min(nulls_last_key(*PRECEDENCE)).alias("first"))
+    return _unpack(first, "first")
+
+
+def _winners(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``offered`` rows whose id is new or that beat the row ``held`` for it."""
+    lowest, highest = offered.agg(F.min("click_id"), F.max("click_id")).first()
+    # Where ids rise over time, this range lets Parquet skip the files of older clicks.
+    nearby = stored.where(F.col("click_id").between(F.lit(lowest), F.lit(highest)))
+    row = nulls_last_key(*PRECEDENCE)
+    held = nearby.join(offered, "click_id", "semi").select("click_id", row.alias("held"))
+    return (
+        offered.select("click_id", row.alias("offered"))
+        .join(held, "click_id", "left")
+        .where(F.isnull("held") | (F.col("offered") < F.col("held")))
+    )
+
+
+def deduplicate_clicks(inbox: Inbox, unique: DatedTable, quarantine: Quarantine) -> StreamingQuery:
+    """Keep one row per click id in ``unique``, a table dated by ``click_date``.
+
+    New ids are appended. A partition is rewritten only when a batch brings a row that beats one
+    stored there. A replayed batch finds its own rows stored and changes nothing.
+    """
+    changes = Table(inbox.spark, f"{unique.name}__changes")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        quarantine.set_aside(batch.where(F.isnull("click_id")), "ad_clicks", batch_id)
+        offered = first_deliveries(batch.where(F.isnotnull("click_id")))
+        if not unique.exists():
+            unique.create(offered)
+            return
+        unique.recover()
+        # The changes are written down first, as they could not be derived again half-way through.
+        with cached(offered):
+            changes.replace(_winners(offered, unique.read()))
+        beating = changes.read().where(F.isnotnull("held"))
+        if not beating.isEmpty():
+            both = stack(_unpack(beating, side) for side in ("offered", "held"))
+            unique.merge(both, first_deliveries)
+        unique.append(_unpack(changes.read().where(F.isnull("held")), "offered"))
+
+    return inbox.follow(inbox.feed("ad_clicks"), apply)
+
+
+def window_counts(clicks: DataFrame) -> DataFrame:
+    """Each known publisher's clicks and rejected clicks in overlapping windows of the clock."""
+    window = F.window("click_ts", BURST_WINDOW, BURST_SLIDE)
+    return (
+        clicks.where(is_known("publisher_id") & F.isnotnull("click_ts"))
+        .groupBy("publisher_id", window)
+        .agg(F.count("*").alias("click_count"), F.count_if(is_rejected()).alias("rejected_count"))
+        .select(
+            "publisher_id",
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            day_of("window.start").alias("window_date"),
+            *WINDOW_COUNTS,
+        )
+    )
+
+
+def _standing_alerts(versions: DataFrame) -> DataFrame:
+    """The windows that are mostly rejected by their newest counts, which are the largest."""
+    newest = versions.groupBy(*WINDOW_KEY).agg(*(F.max(name).alias(name) for name in WINDOW_COUNTS))
+    return newest.where(2 * F.col("rejected_count") > F.col("click_count"))
+
+
+def alert_on_bursts(inbox: Inbox, counts: Journal, alerts: DatedTable) -> StreamingQuery:
+    """Keep bursts of mostly rejected clicks in ``alerts``, a table dated by ``window_date``.
+
+    Only the windows that a batch adds to are totalled again. Late valid clicks withdraw an alert
+    as readily as late rejected ones raise it.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        counts.record(as_entries(window_counts(batch), "windows", "window_date"), batch_id)
+        added = counts.entries("windows").where(F.col("batch_id") == batch_id)
+        days = Days.spanning(added, "window_date")
+        so_far = counts.entries("windows", days) if days else added
+        suspects = (
+            so_far.join(added, list(WINDOW_KEY), "semi")
+            .groupBy(*WINDOW_KEY)
+            .agg(*totals(WINDOW_COUNTS))
+            .where(F.col("rejected_count") >= BURST_MIN_REJECTED)
+        )
+        alerts.merge(suspects, _standing_alerts)
+
+    return inbox.follow(inbox.feed("ad_clicks"), apply)
