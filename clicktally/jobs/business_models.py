@@ -8,12 +8,15 @@ from clicktally.sources.schemas import SCHEMAS, conform
 from clicktally.sources.tables import Table
 
 
-def merge_entries(entries: DataFrame, current: Table, quarantine: Table) -> None:
-    """Merge a batch of list entries into the table of current ones.
+def merge_entries(entries: DataFrame, database: str) -> Table:
+    """Merge a batch of list entries into the table of current ones, and return that table.
 
     An entry replaces the stored one only if it wins against it, so batches may come in any order
-    and more than once. Entries that name no publisher are kept, once each, in the quarantine.
+    and more than once. Entries that name no publisher are kept, once each, in a quarantine.
     """
     entries = conform(entries, SCHEMAS["business_models"], "business_models")
+    current = Table(entries.sparkSession, f"{database}.current_business_models")
+    quarantine = Table(entries.sparkSession, f"{database}.business_models_quarantine")
     quarantine.merge(entries.where(F.isnull("publisher_id")), lambda rows: rows.distinct())
     current.merge(entries, current_entries)
+    return current

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktally.operators.combine import stack
@@ -21,21 +21,30 @@ class LandedFeed:
     quarantine: Table
 
 
+def landed_feeds(spark: SparkSession, database: str, grain: Grain = Grain.DAY) -> list[LandedFeed]:
+    """The tables of the four feeds in ``database``."""
+    return [
+        LandedFeed(
+            feed,
+            DatedTable(spark, f"{database}.{feed}", date_column, grain, SCHEMAS[feed].names),
+            Table(spark, f"{database}.{feed}_quarantine"),
+        )
+        for feed, date_column in FEED_DATES.items()
+    ]
+
+
 def land_feeds(inputs: Inputs, database: str, grain: Grain = Grain.DAY) -> list[LandedFeed]:
     """Check all four feeds, then store each unchanged under its own name in ``database``."""
     inputs.checked(FEED_DATES)
 
-    def land(feed: str) -> LandedFeed:
-        name = f"{database}.{feed}"
-        stored = DatedTable(inputs.spark, name, FEED_DATES[feed], grain, SCHEMAS[feed].names)
-        quarantine = Table(inputs.spark, f"{name}_quarantine")
+    def land(feed: LandedFeed) -> LandedFeed:
         # Undated rows gather in a partition of their own, which saves a second pass over the feed.
-        stored.replace(inputs[feed])
-        quarantine.replace(stored.read_undated())
-        stored.delete_undated()
-        return LandedFeed(feed, stored, quarantine)
+        feed.stored.replace(inputs[feed.name])
+        feed.quarantine.replace(feed.stored.read_undated())
+        feed.stored.delete_undated()
+        return feed
 
-    return concurrently(inputs.spark, land, FEED_DATES)
+    return concurrently(inputs.spark, land, landed_feeds(inputs.spark, database, grain))
 
 
 def landed_counts(feeds: list[LandedFeed]) -> DataFrame:

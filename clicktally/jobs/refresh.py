@@ -50,8 +50,9 @@ def catch_up(inputs: Inputs, tables: ReportTables, run_dates: Iterable[date]) ->
     due = sorted(set(run_dates) - finished)
     for run_date in due:
         window = Days.settled(run_date)
-        restated_from = [Days.settled(later).first for later in finished if later > run_date]
-        days = Days(window.first, min([window.last, *(day - timedelta(1) for day in restated_from)]))
+        restated = [Days.settled(later) for later in finished if later > run_date]
+        last = min([window.last, *(newer.first - timedelta(1) for newer in restated)])
+        days = Days(window.first, last)
         rows = daily_table(inputs.loaded_before(run_date), window)
         tables.daily.replace_days(rows.where(days.covers("cal_date")), days)
         tables.runs.record(REFRESH, days, run_date)

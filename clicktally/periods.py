@@ -31,6 +31,12 @@ class Days:
     def __contains__(self, day: date | None) -> bool:
         return day is not None and (self.first or day) <= day <= (self.last or day)
 
+    @classmethod
+    def parse(cls, text: str) -> Days:
+        """A closed range written as ``2018-04-11..2018-04-20``."""
+        first, last = text.split("..")
+        return cls(date.fromisoformat(first), date.fromisoformat(last))
+
     @classmethod
     def settled(cls, run_date: date, count: int = REFRESH_DAYS) -> Days:
         """The newest ``count`` days whose events have had time to arrive by ``run_date``."""

@@ -10,12 +10,17 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Joins and writes are shaped so that adaptive execution can split their hot partitions.
 SETTINGS = {
+    # Joins and writes are shaped so that adaptive execution can split their hot partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # Jobs and stream batches run the same stages over and over, so compiled code is kept.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a Python call site for every expression slows the planning of wide tables.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -8,7 +8,10 @@ owns the files, and nothing here touches a path.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Sequence
+import secrets
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from copy import copy
 from datetime import date
 from enum import Enum
 
@@ -35,13 +38,26 @@ class TableExists(RuntimeError):
     """A table that was to be created is already there."""
 
 
+@contextmanager
+def _attempt_of_its_own(spark: SparkSession) -> Iterator[None]:
+    """Keep a write from publishing the files of an earlier one that was killed before its commit.
+
+    A commit takes whatever lies under its attempt number, which is otherwise always 0.
+    """
+    setting = "mapreduce.job.application.attempt.id"
+    spark.conf.set(setting, secrets.randbits(30))
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 class Table:
     """An unpartitioned Parquet table. Subclasses choose other physical layouts."""
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
-        self._pending = f"{name}__pending"
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -71,18 +87,20 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The old one stays readable until they are written."""
-        successor = f"{self.name}__next"
-        self._write_new(successor, self._arrange(rows))
+        successor = copy(self)
+        successor.name = f"{self.name}__next"
+        self.spark.sql(f"DROP TABLE IF EXISTS {successor.name}")
+        successor.append(rows)
         self.spark.sql(f"DROP TABLE IF EXISTS {self._pending}")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self.name}")
+        self.spark.sql(f"ALTER TABLE {successor.name} RENAME TO {self.name}")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name. Any difference in schema refuses them all."""
-        if not self.exists():
-            self._declare(self.name, self._arrange(rows).schema)
-        self.recover()
-        self._insert(self._arrange(conform(rows, self.read().schema, self.name)))
+        if self.exists():
+            self.recover()
+            rows = conform(rows, self.read().schema, self.name)
+        self._write(self.name, self._arrange(rows))
 
     def add_columns(self, columns: StructType) -> None:
         """Widen the table without touching its files. Stored rows read as null."""
@@ -104,11 +122,15 @@ class Table:
             return
         properties = self._properties(self._pending)
         if _COMPLETE in properties:
-            self._insert(self.spark.table(self._pending), overwrite=True)
+            self._write(self.name, self.spark.table(self._pending), overwrite=True)
             if _LAST_BATCH in properties:
                 self._set_properties(self.name, {_LAST_BATCH: properties[_LAST_BATCH]})
         self.spark.sql(f"DROP TABLE {self._pending}")
 
+    @property
+    def _pending(self) -> str:
+        return f"{self.name}__pending"
+
     def _storage(self, columns: Sequence[str]) -> str:
         """What follows the column list in CREATE TABLE."""
         return "USING parquet"
@@ -127,17 +149,14 @@ class Table:
             f"CREATE TABLE IF NOT EXISTS {name} ({columns}) {self._storage(schema.names)}"
         )
 
-    def _write_new(self, name: str, arranged: DataFrame) -> None:
-        # Declaring the table first lets the catalog clear away the files of a stopped write.
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+    def _write(self, name: str, arranged: DataFrame, overwrite: bool = False) -> None:
+        # Declaring a table before filling it lets the catalog clear away a stopped write.
         self._declare(name, arranged.schema)
-        arranged.select(*self.spark.table(name).columns).write.insertInto(name)
-
-    def _insert(self, arranged: DataFrame, overwrite: bool = False) -> None:
-        arranged.select(*self._scan().columns).write.insertInto(self.name, overwrite)
+        with _attempt_of_its_own(arranged.sparkSession):
+            arranged.select(*self.spark.table(name).columns).write.insertInto(name, overwrite)
 
     def _stage(self, rows: DataFrame) -> None:
-        self._write_new(self._pending, self._arrange(conform(rows, self.read().schema, self.name)))
+        self._write(self._pending, self._arrange(conform(rows, self.read().schema, self.name)))
 
     def _commit(self, batch_id: int | None = None) -> None:
         batch = {} if batch_id is None else {_LAST_BATCH: batch_id}

@@ -1,16 +1,15 @@
 """Matching affiliate sale lines with their clicks, whichever of the two arrives first."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from clicktally.operators.attribution import LOOKBACK_DAYS, affiliate_lines, match_clicks
 from clicktally.operators.combine import repeat_rows, stack
 from clicktally.periods import Days
-from clicktally.streaming.inbox import Inbox
-from clicktally.streaming.journal import Journal, as_entries
+from clicktally.streaming.inbox import Inbox, StreamJob
+from clicktally.streaming.journal import BatchLog, Journal, as_entries
 
-LINE_COLUMNS = (
+FROM_LINE = (
     "txn_id",
     "item_id",
     "txn_date",
@@ -20,48 +19,47 @@ LINE_COLUMNS = (
     "dup_flag",
     "gmb",
 )
-CLICK_COLUMNS = ("tool_id", "click_date")
+FROM_CLICK = ("tool_id", "click_date")
 
 
-def _matches(lines: DataFrame, clicks: DataFrame, max_days: int) -> DataFrame:
-    matched = match_clicks(lines.select(*LINE_COLUMNS), clicks, CLICK_COLUMNS)
-    return matched.where(F.abs(F.datediff("txn_date", "click_date")) <= max_days)
+def _pairings(lines: DataFrame, clicks: DataFrame) -> DataFrame:
+    matched = match_clicks(lines.select(*FROM_LINE), clicks, FROM_CLICK)
+    return matched.where(F.abs(F.datediff("txn_date", "click_date")) <= LOOKBACK_DAYS)
 
 
-def match_sales(
-    inbox: Inbox, received: Journal, matches: Journal, max_days: int = LOOKBACK_DAYS
-) -> StreamingQuery:
-    """Store every pairing of a line with a row of its click dated within ``max_days`` of it.
+class MatchedSales(StreamJob):
+    """Every pairing of a line with a row of its click dated within a year of it, either way.
 
     A pairing belongs to the batch that brought the later of its two rows, so it is stored exactly
-    once. Of the rows ``received`` before, a batch reads only those dated within its reach.
+    once. Of the rows received before, a batch reads only those dated within its reach.
     """
-    lines = affiliate_lines(inbox.feed("txn_lines")).select(*LINE_COLUMNS)
-    clicks = inbox.feed("ad_clicks").select("click_id", *CLICK_COLUMNS)
-    events = stack(
-        [as_entries(lines, "lines", "txn_date"), as_entries(clicks, "clicks", "click_date")]
-    ).dropna(subset=["click_id", "entry_date"])
 
-    def within_reach(topic: str, of: DataFrame, date_column: str) -> DataFrame:
-        days = Days.spanning(of, date_column)
-        if days is None:
-            return received.entries(topic).limit(0)
-        return received.entries(topic, days.widened(max_days, max_days))
+    feeds = ("txn_lines", "ad_clicks")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        received.record(batch, batch_id)
-        is_new = F.col("batch_id") == batch_id
-        new_lines = received.entries("lines").where(is_new)
-        new_clicks = received.entries("clicks").where(is_new)
-        old_lines = within_reach("lines", new_clicks, "click_date").where(~is_new)
-        all_clicks = within_reach("clicks", new_lines, "txn_date")
-        found = [_matches(new_lines, all_clicks, max_days), _matches(old_lines, new_clicks, max_days)]
-        rows = repeat_rows(stack(found), "copies")
-        matches.record(as_entries(rows, "matches", "txn_date"), batch_id)
+    def __init__(self, spark: SparkSession, database: str):
+        self.matches = BatchLog(spark, f"{database}.matched_sales")
+        self._received = Journal(spark, f"{database}.matchable_events")
 
-    return inbox.follow(events, apply)
+    def events(self, inbox: Inbox) -> DataFrame:
+        lines = affiliate_lines(inbox.feed("txn_lines")).select(*FROM_LINE)
+        clicks = inbox.feed("ad_clicks").select("click_id", *FROM_CLICK)
+        both = [as_entries(lines, "lines", "txn_date"), as_entries(clicks, "clicks", "click_date")]
+        return stack(both).dropna(subset=["click_id", "entry_date"])
 
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._received.record(batch, batch_id)
+        is_new = F.col("batch_id") == batch_id
+        new_lines = self._received.entries("lines").where(is_new)
+        new_clicks = self._received.entries("clicks").where(is_new)
+        clicks = self._near("clicks", Days.spanning(new_lines, "txn_date"))
+        lines = self._near("lines", Days.spanning(new_clicks, "click_date"))
+        found = stack([_pairings(new_lines, clicks), _pairings(lines.where(~is_new), new_clicks)])
+        self.matches.record(repeat_rows(found, "copies"), batch_id)
 
-def stored_matches(matches: Journal) -> DataFrame:
-    """All pairings found so far."""
-    return matches.entries("matches").select(*LINE_COLUMNS, *CLICK_COLUMNS)
+    def read(self) -> DataFrame:
+        return self.matches.read().select(*FROM_LINE, *FROM_CLICK)
+
+    def _near(self, topic: str, days: Days | None) -> DataFrame:
+        if days is None:
+            return self._received.entries(topic).limit(0)
+        return self._received.entries(topic, days.widened(LOOKBACK_DAYS, LOOKBACK_DAYS))

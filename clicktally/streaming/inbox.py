@@ -1,42 +1,58 @@
-"""Event files as streams."""
+"""Event files as streams, and the frame that every streaming job shares."""
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from clicktally.operators.combine import stack
 from clicktally.sources.schemas import SCHEMAS
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which Parquet files land, as one job follows it.
+    """A folder in which Parquet files land.
 
     Attributes:
-        spark: The session that runs the job.
+        spark: The session that reads them.
         folder: Holds one subfolder per feed, named after it.
-        checkpoint: Where this job keeps its progress; all executors must reach it.
-        interval: How often to look for files, such as ``"5 minutes"``. Without it, the job works
-            through what has landed and then stops.
         files_per_batch: The most files of a feed that one batch takes. The rest wait for the next.
     """
 
     spark: SparkSession
     folder: str
-    checkpoint: str
-    interval: str | None = None
     files_per_batch: int = 10_000
 
     def feed(self, name: str) -> DataFrame:
         """The stream of one feed, read with its declared schema."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(
-            f"{self.folder}/{name}"
-        )
-
-    def follow(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Start handing each batch of ``stream`` and its id to ``apply``."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
-        return writer.trigger(**trigger).foreachBatch(apply).start()
+        reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}")
+
+
+class StreamJob(ABC):
+    """A job that keeps tables current from the files of its ``feeds``."""
+
+    feeds: tuple[str, ...]
+
+    def start(self, inbox: Inbox, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+        """Start, or resume from the progress kept in the shared folder ``checkpoint``.
+
+        With an ``interval`` such as ``"5 minutes"`` the job keeps looking for files. Without one
+        it works through those that have landed and then stops.
+        """
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = self.events(inbox).writeStream.option("checkpointLocation", checkpoint)
+        return writer.trigger(**trigger).foreachBatch(self.apply).start()
+
+    def events(self, inbox: Inbox) -> DataFrame:
+        """The one stream that batches are cut from."""
+        return stack(map(inbox.feed, self.feeds))
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date. Applying the latest batch again must change nothing."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as stored now."""

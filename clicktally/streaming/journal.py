@@ -1,31 +1,39 @@
-"""Append-only tables to which a replayed batch adds nothing."""
+"""Append-only tables to which a replayed batch adds nothing, as it overwrites only itself."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktally.functions.dates import day_of
 from clicktally.periods import ANY_DAY, Days
 from clicktally.sources.tables import MONTH_COLUMN, PARTITIONED_PARQUET, Table
 
 
-def as_entries(rows: DataFrame, topic: str, dated_by: str) -> DataFrame:
-    """Mark rows for a journal. Entries of several topics can be stacked into one stream."""
-    return rows.withColumns({"topic": F.lit(topic), "entry_date": day_of(dated_by)})
+class BatchLog(Table):
+    """Rows together with the ``batch_id`` that brought them, by which they are partitioned."""
 
+    def record(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch."""
+        stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        self._write(self.name, self._arrange(stamped), overwrite=True)
 
-class Journal(Table):
-    """Dated entries, partitioned by topic, month and batch. A batch overwrites only itself."""
+    def _storage(self, columns: Sequence[str]) -> str:
+        return f"{PARTITIONED_PARQUET} PARTITIONED BY (batch_id)"
 
-    def record(self, entries: DataFrame, batch_id: int) -> None:
-        """Store a batch of ``as_entries`` rows."""
-        arranged = self._arrange(entries.withColumn("batch_id", F.lit(batch_id).cast("long")))
-        self._declare(self.name, arranged.schema)
-        self._insert(arranged, overwrite=True)
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance")
+
+
+def as_entries(rows: DataFrame, topic: str, date_column: str) -> DataFrame:
+    """Mark rows for a journal. Entries of several topics can be stacked into one stream."""
+    return rows.withColumns({"topic": F.lit(topic), "entry_date": F.col(date_column)})
+
+
+class Journal(BatchLog):
+    """A log of ``as_entries`` rows, from which one topic's range of days can be read alone."""
 
     def entries(self, topic: str, days: Days = ANY_DAY) -> DataFrame:
-        """A topic's entries that are dated in ``days``, each with the ``batch_id`` it came in."""
+        """A topic's entries that are dated in ``days``."""
         wanted = days.covers("entry_date") & days.whole_months().covers(MONTH_COLUMN)
         return (
             self.read()
@@ -42,11 +50,3 @@ class Journal(Table):
             .hint("rebalance", "topic", MONTH_COLUMN)
             .sortWithinPartitions("topic", MONTH_COLUMN, "batch_id", "entry_date")
         )
-
-
-class Quarantine(Journal):
-    """Event rows that a stream cannot use, unchanged, under their feed and day of arrival."""
-
-    def set_aside(self, rows: DataFrame, feed: str, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        self.record(as_entries(rows, feed, "loaded_at"), batch_id)

@@ -3,39 +3,49 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from clicktally.jobs.refresh import refresh_daily
 from clicktally.jobs.store import ReportTables
+from clicktally.operators.attribution import LOOKBACK_DAYS
 from clicktally.operators.combine import stack
 from clicktally.periods import Days
-from clicktally.plans.daily import LABEL_TABLES, PUBLISHED
+from clicktally.plans.daily import LABEL_TABLES
 from clicktally.sources.inputs import Inputs
 from clicktally.sources.schemas import FEED_DATES
-from clicktally.streaming.inbox import Inbox
+from clicktally.sources.tables import Grain
+from clicktally.streaming.inbox import Inbox, StreamJob
 from clicktally.streaming.journal import Journal, as_entries
 
 
-def refresh_on_arrival(
-    inbox: Inbox, lookups: Inputs, received: Journal, tables: ReportTables, run_date: date
-) -> StreamingQuery:
-    """After each batch, refresh the nine newest settled days from all events received so far.
+class RefreshOnArrival(StreamJob):
+    """The daily refresh, run after each batch on all events received so far.
 
-    A click that arrives after its sale thus moves that sale to its tool. ``received`` keeps the
-    events that this or a later run date can need, so the job may be restarted with a later date.
+    A click that arrives after its sale thus moves that sale to its tool. The job keeps the events
+    that its run date or any later one can need, so it may be restarted with a later date.
     """
-    lookups.checked(LABEL_TABLES)
-    onward = Days(Days.settled(run_date).first)
-    needed = dict.fromkeys(FEED_DATES, onward)
-    needed["ad_clicks"] = onward.widened(before=PUBLISHED.sales.lookback_days)
-    events = stack(
-        as_entries(inbox.feed(feed).where(needed[feed].covers(dated_by)), feed, dated_by)
-        for feed, dated_by in FEED_DATES.items()
-    )
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        received.record(batch, batch_id)
-        feeds = {feed: received.entries(feed, days) for feed, days in needed.items()}
-        refresh_daily(lookups.replacing(**feeds), tables, run_date)
-
-    return inbox.follow(events, apply)
+
+    feeds = tuple(FEED_DATES)
+
+    def __init__(self, lookups: Inputs, database: str, run_date: date, grain: Grain = Grain.DAY):
+        self.tables = ReportTables.in_database(lookups.spark, database, grain)
+        self._lookups = lookups.checked(LABEL_TABLES)
+        self._run_date = run_date
+        self._received = Journal(lookups.spark, f"{database}.received_events")
+
+    def events(self, inbox: Inbox) -> DataFrame:
+        return stack(
+            as_entries(inbox.feed(feed).where(self._needed(feed).covers(dated_by)), feed, dated_by)
+            for feed, dated_by in FEED_DATES.items()
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._received.record(batch, batch_id)
+        so_far = {feed: self._received.entries(feed, self._needed(feed)) for feed in self.feeds}
+        refresh_daily(self._lookups.replacing(**so_far), self.tables, self._run_date)
+
+    def read(self) -> DataFrame:
+        return self.tables.daily.read()
+
+    def _needed(self, feed: str) -> Days:
+        onward = Days(first=Days.settled(self._run_date).first)
+        return onward.widened(before=LOOKBACK_DAYS) if feed == "ad_clicks" else onward

@@ -1,71 +1,57 @@
 """Running totals: each batch is summed, then added to the stored periods that it touches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from clicktally.functions.dates import month_start
 from clicktally.layout import KEY, MONEY, SPEND_MEASURES, TRAFFIC_MEASURES
-from clicktally.operators.combine import stack
 from clicktally.operators.merge import merge_groups
 from clicktally.operators.spend import spend_totals
 from clicktally.operators.traffic import daily_clicks, impression_counts
-from clicktally.sources.tables import DatedTable
-from clicktally.streaming.inbox import Inbox
-from clicktally.streaming.journal import Quarantine
+from clicktally.sources.tables import DatedTable, Grain
+from clicktally.streaming.inbox import StreamJob
+from clicktally.streaming.journal import BatchLog
 
-MONTHLY_SPEND_COLUMNS = (
-    "publisher_id",
-    "month_start",
-    "earning_rows",
-    "last_earning_date",
-    *SPEND_MEASURES,
-)
 
+class DailyTraffic(StreamJob):
+    """Valid impressions and clicks for each day, program, publisher and tool."""
 
-def count_traffic(inbox: Inbox, counts: DatedTable) -> StreamingQuery:
-    """Keep valid impressions and clicks per key in ``counts``, a table dated by ``cal_date``.
+    feeds = ("ad_impressions", "ad_clicks")
 
-    Read it through ``reported_traffic``.
-    """
+    def __init__(self, spark: SparkSession, database: str, grain: Grain = Grain.DAY):
+        self.counts = DatedTable(spark, f"{database}.traffic_counts", "cal_date", grain)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        # A feed's rows lack the other feed's date column, so each count sees only its own.
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # A feed's rows have no date in the other feed's column, so each count sees only its own.
         added = merge_groups([impression_counts(batch), daily_clicks(batch)])
-        counts.merge(added, lambda rows: merge_groups([rows]), batch_id)
-
-    return inbox.follow(stack(map(inbox.feed, ("ad_impressions", "ad_clicks"))), apply)
-
-
-def reported_traffic(counts: DataFrame) -> DataFrame:
-    """The stored counts without impression groups that have no id so far.
+        self.counts.merge(added, lambda rows: merge_groups([rows]), batch_id)
+
+    def read(self) -> DataFrame:
+        """The counts without impression groups that have no id so far.
+
+        Those stay stored, because one late impression with an id brings the whole group in.
+        """
+        shown = F.col("impr_all") > 0
+        return (
+            self.counts.read()
+            .where(shown | (F.col("click_all") > 0))
+            .withColumn("impr_mobile", F.when(shown, F.col("impr_mobile")).otherwise(0))
+            .select(*KEY, *TRAFFIC_MEASURES)
+        )
 
-    Those groups stay stored, because a late impression with an id brings them into the report.
-    """
-    shown = F.col("impr_all") > 0
-    return (
-        counts.where(shown | (F.col("click_all") > 0))
-        .withColumn("impr_mobile", F.when(shown, F.col("impr_mobile")).otherwise(0))
-        .select(*KEY, *TRAFFIC_MEASURES)
-    )
 
+class MonthlySpend(StreamJob):
+    """Each publisher's spend by month. A late row or clawback updates its month, however old."""
 
-def _add_up_months(months: DataFrame) -> DataFrame:
-    return months.groupBy("publisher_id", "month_start").agg(
-        F.sum("earning_rows").alias("earning_rows"),
-        F.max("last_earning_date").alias("last_earning_date"),
-        *(F.sum(name).cast(MONEY).alias(name) for name in SPEND_MEASURES),
-    )
+    feeds = ("earnings",)
 
+    def __init__(self, spark: SparkSession, database: str, grain: Grain = Grain.DAY):
+        key = ("publisher_id", "month_start")
+        self.months = DatedTable(spark, f"{database}.monthly_spend", "month_start", grain, key)
+        self.quarantine = BatchLog(spark, f"{database}.undated_earnings")
 
-def total_spend(inbox: Inbox, monthly: DatedTable, quarantine: Quarantine) -> StreamingQuery:
-    """Keep each publisher's spend in ``monthly``, a table dated by ``month_start``.
-
-    A late row or a clawback updates its own month, however old. Undated rows are quarantined.
-    """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        quarantine.set_aside(batch.where(F.isnull("earning_date")), "earnings", batch_id)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.quarantine.record(batch.where(F.isnull("earning_date")), batch_id)
         added = (
             batch.where(F.isnotnull("earning_date"))
             .groupBy("publisher_id", month_start("earning_date"))
@@ -75,6 +61,15 @@ def total_spend(inbox: Inbox, monthly: DatedTable, quarantine: Quarantine) -> St
                 *spend_totals(),
             )
         )
-        monthly.merge(added, _add_up_months, batch_id)
+        self.months.merge(added, _add_up_months, batch_id)
+
+    def read(self) -> DataFrame:
+        return self.months.read()
 
-    return inbox.follow(inbox.feed("earnings"), apply)
+
+def _add_up_months(months: DataFrame) -> DataFrame:
+    return months.groupBy("publisher_id", "month_start").agg(
+        F.sum("earning_rows").alias("earning_rows"),
+        F.max("last_earning_date").alias("last_earning_date"),
+        *(F.sum(name).cast(MONEY).alias(name) for name in SPEND_MEASURES),
+    )
