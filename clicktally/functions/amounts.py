@@ -6,7 +6,7 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DecimalType, DoubleType, StructField, StructType
 
 from clicktally.layout import DEVICES
 
@@ -24,7 +24,7 @@ def total(amount: Column | str, where: Column | None = None) -> Column:
 
 def totals(measures: Iterable[str]) -> list[Column]:
     """The ``total`` of each measure, under its own name."""
-    return [total(measure).alias(measure) for measure in measures]
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures]
 
 
 def across_devices(kind: str, devices: Sequence[str] = DEVICES) -> Column:
@@ -43,7 +43,15 @@ def skew_factor(size_column: str) -> Column:
     return 100 - 100 * ratio(F.avg(size_column), F.max(size_column))
 
 
+def with_decimals_as(rows: DataFrame, number_type: DataType) -> DataFrame:
+    """Cast every decimal column."""
+    fields = [
+        StructField(field.name, number_type) if isinstance(field.dataType, DecimalType) else field
+        for field in rows.schema
+    ]
+    return rows.to(StructType(fields))
+
+
 def decimals_as_doubles(rows: DataFrame) -> DataFrame:
     """Present a finished result with doubles, the type that charts and notebooks expect."""
-    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
+    return with_decimals_as(rows, DoubleType())

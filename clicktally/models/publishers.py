@@ -124,10 +124,12 @@ def traffic_traits(clicks: DataFrame, lines: DataFrame, publishers: DataFrame) -
 def with_segments(traits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add a k-means ``segment``, from the logarithm of volume and the shares, equally weighted."""
     point = F.array(F.log("click_count"), "mobile_share", "rejected_share", "converted_share")
-    points = materialize(traits).withColumn("point", array_to_vector(point))
-    if points.isEmpty():
+    traits = materialize(traits)
+    if len(traits.select(point).distinct().take(2)) < 2:
         return traits.withColumn("segment", F.lit(0))
+    points = traits.withColumn("point", array_to_vector(point))
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
-    clusters = KMeans(k=segments, predictionCol="segment", seed=SEED, tol=0.02)
+    # Unlike the block solver, this one copes with fewer distinct points than segments.
+    clusters = KMeans(k=segments, predictionCol="segment", seed=SEED, tol=0.02, solver="row")
     model = Pipeline(stages=[scaler, clusters]).fit(points)
     return model.transform(points).select(*traits.columns, "segment")

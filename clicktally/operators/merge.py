@@ -4,14 +4,13 @@ The groups are stacked and aggregated instead of full-joined. Null keys then mat
 and because every input is already partitioned by the key, the merge needs no shuffle of its own.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from clicktally.functions.amounts import or_zero
+from clicktally.functions.amounts import with_decimals_as
 from clicktally.layout import (
     CLICK_MEASURES,
     IMPRESSION_MEASURES,
@@ -22,7 +21,12 @@ from clicktally.layout import (
 )
 from clicktally.operators.combine import stack
 
-Family = tuple[str, ...]
+GROUP_MEASURES = {
+    "impressions": IMPRESSION_MEASURES,
+    "clicks": CLICK_MEASURES,
+    "sales": SALES_MEASURES,
+    "spend": SPEND_MEASURES,
+}
 
 
 class Merge(Enum):
@@ -43,65 +47,58 @@ class Merge(Enum):
 
 
 def merge_groups(groups: Iterable[DataFrame], mode: Merge = Merge.ONE_ROW) -> DataFrame:
-    """Merge frames that each hold some of the measures per key. Missing measures are 0.
+    """Merge frames that each have one row per key and measures of their own. Missing ones are 0.
 
     ``ONE_ROW`` takes any of the four kinds of group; the other modes need all of them.
     """
-    merged = _side_by_side(stack(groups))
+    merged = _side_by_side(with_decimals_as(stack(groups), MONEY))
     if mode is Merge.SPEND_APART:
         return _spend_apart(merged)
     if mode is Merge.IMPRESSION_KEYS:
         return _impression_keys(merged)
-    return merged.withColumns({name: or_zero(name) for name in merged.columns if name not in KEY})
+    filled = (f"coalesce({name}, 0) AS {name}" for name in merged.columns if name not in KEY)
+    return merged.selectExpr(*KEY, *filled)
 
 
 def _side_by_side(stacked: DataFrame) -> DataFrame:
-    """One row per key, on which the measures of a missing group are null."""
-    sums = []
-    for field in stacked.drop(*KEY).schema:
-        data_type = MONEY if isinstance(field.dataType, DecimalType) else field.dataType
-        sums.append(F.sum(field.name).cast(data_type.simpleString()).alias(field.name))
-    return stacked.groupBy(*KEY).agg(*sums)
+    """One row per key, with the only value of each measure, or null if its group is missing."""
+    values = (F.expr(f"max({name}) AS {name}") for name in stacked.columns if name not in KEY)
+    return stacked.groupBy(*KEY).agg(*values)
 
 
-def _has(family: Family) -> Column:
-    return F.isnotnull(family[0])
+def _has(group: str) -> Column:
+    return F.isnotnull(GROUP_MEASURES[group][0])
 
 
-def _split_rows(merged: DataFrame, shares_row: Mapping[Family, Column]) -> DataFrame:
-    """Keep a family of measures on the key's ``part`` 0 if it may, or give it its own part."""
-    parts = {
-        family: F.when(_has(family), F.when(shared, 0).otherwise(number))
-        for number, (family, shared) in enumerate(shares_row.items(), start=1)
+def _split_rows(merged: DataFrame, **stands_alone: Column) -> DataFrame:
+    """Give a group a ``row`` named after it where it stands alone; the others share one."""
+    places = {
+        group: F.when(~_has(group), None)
+        .when(stands_alone.get(group, F.lit(False)), group)
+        .otherwise("shared")
+        for group in GROUP_MEASURES
     }
-    used = F.array_distinct(F.array(*parts.values()))
-    rows = merged.withColumn("part", F.explode(used)).where(F.isnotnull("part"))
-    measures = []
-    for family, part in parts.items():
-        here = F.col("part") == part
-        present = (name for name in family if name in merged.columns)
-        measures += [F.when(here, F.col(name)).otherwise(0).alias(name) for name in present]
-    return rows.select(*KEY, "part", *measures)
+    measures = (
+        f"if({group} = row, {name}, 0) AS {name}"
+        for group, names in GROUP_MEASURES.items()
+        for name in names
+        if name in merged.columns
+    )
+    return (
+        merged.withColumns(places)
+        .withColumn("row", F.explode(F.array_distinct(F.array(*places))))
+        .where(F.isnotnull("row"))
+        .selectExpr(*KEY, "row", *measures)
+    )
 
 
 def _spend_apart(merged: DataFrame) -> DataFrame:
-    has_traffic = _has(IMPRESSION_MEASURES) | _has(CLICK_MEASURES)
-    shares_row = {
-        IMPRESSION_MEASURES: F.lit(True),
-        CLICK_MEASURES: F.lit(True),
-        SALES_MEASURES: F.lit(True),
-        SPEND_MEASURES: has_traffic & _has(SALES_MEASURES),
-    }
-    return _split_rows(merged, shares_row).drop("part")
+    has_traffic = _has("impressions") | _has("clicks")
+    return _split_rows(merged, spend=~(has_traffic & _has("sales"))).drop("row")
 
 
 def _impression_keys(merged: DataFrame) -> DataFrame:
-    shown = _has(IMPRESSION_MEASURES)
-    shares_row = {
-        IMPRESSION_MEASURES: shown,
-        CLICK_MEASURES: shown,
-        SALES_MEASURES: shown,
-        SPEND_MEASURES: shown & _has(SALES_MEASURES),
-    }
-    keys = {name: F.when(F.col("part") == 0, F.col(name)) for name in KEY}
-    return _split_rows(merged, shares_row).withColumns(keys).drop("part").distinct()
+    not_shown = ~_has("impressions")
+    rows = _split_rows(merged, clicks=not_shown, sales=not_shown, spend=not_shown | ~_has("sales"))
+    keys = {name: F.when(F.col("row") == "shared", F.col(name)) for name in KEY}
+    return rows.withColumns(keys).drop("row").distinct()

@@ -38,10 +38,9 @@ def _sales_by_segment(
         .agg(*value_totals(), total("copies", is_norb()).alias("norb"))
         .withColumn("txn", (F.isnotnull("txn_id") & F.isnotnull("item_id")).cast("long"))
     )
-    in_segment = {name: F.col("segment") == name for name in reported}
     return pairs.groupBy(*keys).agg(
         *(
-            total(kind, in_segment[name]).alias(f"{kind}_{name}")
+            F.expr(f"sum(if(segment = '{name}', {kind}, 0)) AS {kind}_{name}")
             for name in reported
             for kind in SALES_KINDS
         )

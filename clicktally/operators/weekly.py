@@ -29,7 +29,7 @@ def _weekly_sums(
     new name; the newest wins. Grouping by the labels first keeps text out of the aggregation
     buffers of the large step, which can then hash instead of sort.
     """
-    sums = [F.sum(name).alias(name) for name in Layout.of(daily.columns).weekly_measures]
+    sums = [F.expr(f"sum({name}) AS {name}") for name in Layout.of(daily.columns).weekly_measures]
     by_label = (
         with_retail_week(daily.where(F.isnotnull("program_id")), calendar)
         .groupBy(*keys, *labels)
@@ -62,7 +62,7 @@ def with_program_totals(by_tool: DataFrame) -> DataFrame:
     layout = Layout.of(by_tool.columns)
     program_week = Window.partitionBy(*PROGRAM_WEEK)
     totals = {f"tot_{name}": F.sum(name).over(program_week) for name in layout.weekly_measures}
-    return by_tool.withColumns(totals).select(*layout.weekly_columns)
+    return by_tool.withColumns(totals).selectExpr(*layout.weekly_columns)
 
 
 def summarise_weeks(daily: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -78,4 +78,4 @@ def daily_table(inputs: Inputs, days: Days, edition: Edition = PUBLISHED) -> Dat
         inputs["business_models"],
     )
     placeholders = dict.fromkeys(RESERVED.values(), F.lit(0).cast("long"))
-    return labelled.withColumns(placeholders).select(*edition.layout.daily_columns)
+    return labelled.withColumns(placeholders).selectExpr(*edition.layout.daily_columns)

@@ -113,4 +113,4 @@ def conform(
         problems += [f"{name} is not declared" for name in found if name not in declared.names]
     if problems:
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
-    return rows if rows.columns == declared.names else rows.select(*declared.names)
+    return rows if rows.columns == declared.names else rows.to(declared.toNullable())

@@ -153,7 +153,7 @@ class Table:
         # Declaring a table before filling it lets the catalog clear away a stopped write.
         self._declare(name, arranged.schema)
         with _attempt_of_its_own(arranged.sparkSession):
-            arranged.select(*self.spark.table(name).columns).write.insertInto(name, overwrite)
+            arranged.to(self.spark.table(name).schema).write.insertInto(name, overwrite)
 
     def _stage(self, rows: DataFrame) -> None:
         self._write(self._pending, self._arrange(conform(rows, self.read().schema, self.name)))
@@ -295,7 +295,7 @@ class DatedTable(Table):
     def _presented(self, rows: DataFrame) -> DataFrame:
         stored = [name for name in rows.columns if name != MONTH_COLUMN]
         listed = [name for name in self._column_order if name in stored]
-        return rows.select(*dict.fromkeys(listed + stored))
+        return rows.to(StructType([rows.schema[name] for name in dict.fromkeys(listed + stored)]))
 
     def _partition_column(self) -> str:
         if not self.exists():

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktally.functions.amounts import totals
 from clicktally.functions.dates import month_start
 from clicktally.layout import KEY, MONEY, SPEND_MEASURES, TRAFFIC_MEASURES
 from clicktally.operators.merge import merge_groups
@@ -24,7 +25,7 @@ class DailyTraffic(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # A feed's rows have no date in the other feed's column, so each count sees only its own.
         added = merge_groups([impression_counts(batch), daily_clicks(batch)])
-        self.counts.merge(added, lambda rows: merge_groups([rows]), batch_id)
+        self.counts.merge(added, _add_up_days, batch_id)
 
     def read(self) -> DataFrame:
         """The counts without impression groups that have no id so far.
@@ -67,6 +68,10 @@ class MonthlySpend(StreamJob):
         return self.months.read()
 
 
+def _add_up_days(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*KEY).agg(*totals(TRAFFIC_MEASURES))
+
+
 def _add_up_months(months: DataFrame) -> DataFrame:
     return months.groupBy("publisher_id", "month_start").agg(
         F.sum("earning_rows").alias("earning_rows"),

@@ -36,7 +36,7 @@ AWKWARD_TEXTS = [
     "null",
     "\\N",
     "nul\x00byte",
-    "﻿mark",
+    "\ufeffmark",
     "Größe 商店 🛒",
     "long " * 2_000,
 ]
