@@ -13,7 +13,7 @@ from clicktally.functions.amounts import across_devices, or_zero, ratio, total,
 from clicktally.functions.dates import month_start
 from clicktally.functions.ordering import nulls_last_key
 from clicktally.operators.attribution import LOOKBACK_DAYS, original_sales, referred_clicks
-from clicktally.operators.combine import splittable_join
+from clicktally.operators.combine import salted_join
 from clicktally.operators.weekly import with_retail_week
 
 LOOKBACK_CHOICES = (1, 7, 30, 90, 365)
@@ -45,7 +45,7 @@ def coverage(lines: DataFrame, clicks: DataFrame, lookback_days: int = LOOKBACK_
     )
     all_outcomes = F.sum("line_count").over(Window.partitionBy("month_start", "program_id"))
     return (
-        splittable_join(sales, newest, "click_id", "left")
+        salted_join(sales, newest, "click_id", "left")
         .groupBy(month_start("txn_date"), "program_id", outcome.alias("outcome"))
         .agg(*totals(("line_count", "gmb")))
         .withColumn("line_share", ratio("line_count", all_outcomes))
@@ -58,7 +58,7 @@ def lagged_sales(lines: DataFrame, clicks: DataFrame) -> DataFrame:
     earliest = referred.groupBy("click_id").agg(
         F.min(nulls_last_key("click_date", "tool_id")).alias("click")
     )
-    return splittable_join(sales, earliest, "click_id", "inner").select(
+    return salted_join(sales, earliest, "click_id", "inner").select(
         "program_id",
         "click.tool_id",
         F.datediff("txn_date", "click.click_date").alias("lag"),

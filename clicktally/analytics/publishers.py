@@ -11,7 +11,7 @@ from clicktally.functions.amounts import ratio, total, totals
 from clicktally.functions.codes import is_known, is_valid
 from clicktally.functions.dates import month_start
 from clicktally.operators.attribution import affiliate_lines, original_sales, referred_clicks
-from clicktally.operators.combine import splittable_join, stack
+from clicktally.operators.combine import salted_join, stack
 from clicktally.operators.components import connected_components
 from clicktally.operators.ranking import with_running_total
 from clicktally.operators.weekly import PROGRAM_WEEK, with_retail_week
@@ -133,9 +133,9 @@ def linked_groups(lines: DataFrame, clicks: DataFrame) -> DataFrame:
         .agg(F.min("publisher_id").alias("hub"), links.alias("links"))
         .where("links")
     )
-    edges = splittable_join(parties, hubs, "click_id", "inner").select("publisher_id", "hub")
+    edges = salted_join(parties, hubs, "click_id", "inner").select("publisher_id", "hub")
     members = connected_components(edges).toDF("publisher_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return splittable_join(members, sizes, "group_id", "inner").select(
+    return salted_join(members, sizes, "group_id", "inner").select(
         "publisher_id", "group_id", "group_size"
     )

@@ -66,7 +66,7 @@ def click_anomalies(
         )
     )
     before = by_day.rowsBetween(-baseline_days, -1)
-    judged = series.withColumns(
+    compared = series.withColumns(
         {
             "baseline_mean": F.avg("click_count").over(before),
             "baseline_stddev": F.stddev_samp("click_count").over(before),
@@ -75,7 +75,7 @@ def click_anomalies(
     )
     z_score = ratio(F.col("click_count") - F.col("baseline_mean"), "baseline_stddev")
     return (
-        judged.where(F.col("known_days") == baseline_days)
+        compared.where(F.col("known_days") == baseline_days)
         .drop("known_days")
         .withColumn("z_score", z_score)
         .where(F.abs(F.round("z_score", 6)) > threshold)

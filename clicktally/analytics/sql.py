@@ -3,7 +3,12 @@
 The ``EXACT_`` statements give the true values that the estimates must come close to.
 """
 
-from clicktally.plans.sql import AFFILIATE, DAILY_MEASURES_SQL, WEEKLY_HISTORY_SQL
+from clicktally.plans.sql import (
+    AFFILIATE,
+    CURRENT_BUSINESS_MODELS_SQL,
+    DAILY_MEASURES_SQL,
+    WEEKLY_HISTORY_SQL,
+)
 
 _SALES = f"(FROM txn_lines WHERE {AFFILIATE} AND dup_flag = 0 AND txn_date NOTNULL)"
 _TOOL_USE = "(FROM ad_clicks WHERE reason_code = 0 AND publisher_id <> -999 AND tool_id NOTNULL)"
@@ -40,7 +45,7 @@ def _tidy(label: str) -> str:
 
 
 ATTRIBUTION_COVERAGE_SQL = f"""
-    WITH judged AS (
+    WITH classified AS (
         SELECT {_month("txn_date")} AS month_start, program_id, gmb, CASE
             WHEN click_id ISNULL THEN 'no_click_id'
             WHEN NOT EXISTS (FROM ad_clicks c WHERE c.click_id = l.click_id AND click_date NOTNULL)
@@ -56,7 +61,7 @@ ATTRIBUTION_COVERAGE_SQL = f"""
         FROM {_SALES} l)
     SELECT month_start, program_id, outcome, count(*) AS line_count, coalesce(sum(gmb), 0) AS gmb,
            count(*) / sum(count(*)) OVER (PARTITION BY month_start, program_id) AS line_share
-    FROM judged GROUP BY month_start, program_id, outcome"""
+    FROM classified GROUP BY month_start, program_id, outcome"""
 
 LOOKBACK_SENSITIVITY_SQL = f"""
     SELECT tool_id, lookback_days, count(*) FILTER (lag <= lookback_days) AS line_count,
@@ -247,13 +252,6 @@ SALES_BY_MODEL_IN_FORCE_SQL = f"""
         FROM {_SALES} l)
     GROUP BY ALL"""
 
-CURRENT_BUSINESS_MODELS_SQL = """
-    SELECT * FROM business_models WHERE publisher_id NOTNULL
-    QUALIFY row_number() OVER (
-        PARTITION BY publisher_id
-        ORDER BY updated_at DESC NULLS LAST, business_model DESC NULLS LAST,
-                 sub_business_model DESC NULLS LAST) = 1"""
-
 BUSINESS_MODEL_RETURNS_SQL = f"""
     SELECT *, {_ratio("igmb", "spend")} AS return_on_spend,
            {_ratio("spend", "norb")} AS cost_per_norb

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktally.functions.amounts import across_devices, or_zero, ratio, total, totals
+from clicktally.functions.amounts import across_devices, ratio, total, totals
 from clicktally.functions.codes import in_channel, is_known, is_valid
 from clicktally.functions.dates import month_start
 from clicktally.layout import SALES_KINDS, Layout
-from clicktally.operators.combine import splittable_join
+from clicktally.operators.combine import salted_join
 from clicktally.operators.weekly import with_retail_week
-from clicktally.sources.scratch import materialize
+from clicktally.sources.scratch import cached, materialize
 
 # How many days before a week's end each compared week ends.
 COMPARED_WEEKS = {"week": 7, "year": 364}
@@ -127,15 +127,8 @@ def overlap(clicks: DataFrame) -> DataFrame:
     )
 
 
-def conversion_lift(
-    clicks: DataFrame, lines: DataFrame, iterations: int = LIFT_ITERATIONS
-) -> DataFrame:
-    """How well each tool converts once its publishers are allowed for; 1 is average.
-
-    A pair's conversions are modelled as clicks x overall rate x publisher factor x tool lift.
-    Factors and lifts are fitted in turn, each drawn towards 1 by one imagined conversion. Clicks
-    are read once; the fitting works on one row per publisher and tool.
-    """
+def _pair_conversions(clicks: DataFrame, lines: DataFrame) -> DataFrame:
+    """Distinct clicks of each publisher and tool, and how many of them are on a sale."""
     distinct_clicks = (
         tool_use(clicks)
         .where(F.isnotnull("click_id"))
@@ -143,25 +136,40 @@ def conversion_lift(
         .distinct()
     )
     sold = lines.where(in_channel()).select("click_id", F.lit(True).alias("converted")).distinct()
-    pairs = materialize(
-        splittable_join(distinct_clicks, sold, "click_id", "left")
+    return (
+        salted_join(distinct_clicks, sold, "click_id", "left")
         .groupBy("publisher_id", "tool_id")
         .agg(F.count("*").alias("click_count"), F.count_if("converted").alias("converted_count"))
     )
-    rate = pairs.agg(or_zero(ratio(F.sum("converted_count"), F.sum("click_count")))).first()[0]
 
-    def fit(side: str, weighted_pairs: DataFrame) -> DataFrame:
-        expected = rate * F.sum(F.col("click_count") * F.col("effect"))
-        effect = (1 + F.sum("converted_count")) / (1 + expected)
-        return weighted_pairs.groupBy(side).agg(
-            *totals(("click_count", "converted_count")), effect.alias("effect")
-        )
 
-    def weigh(side: str, fitted: DataFrame) -> DataFrame:
-        return splittable_join(pairs, fitted.select(side, "effect"), side, "inner")
+def conversion_lift(
+    clicks: DataFrame, lines: DataFrame, iterations: int = LIFT_ITERATIONS
+) -> DataFrame:
+    """How well each tool converts once its publishers are allowed for; 1 is average.
+
+    A pair's conversions are modelled as clicks x overall rate x publisher factor x tool lift.
+    Factors and lifts are fitted in turn, each drawn towards 1 by one imagined conversion. Clicks
+    are read once. The fitting works on one row per publisher and tool, kept partitioned by
+    publisher, so that an iteration shuffles only partial sums per tool.
+    """
+    counts = ("click_count", "converted_count")
+    pairs = materialize(_pair_conversions(clicks, lines))
+    clicked, converted = pairs.agg(*totals(counts)).first()
+    rate = converted / clicked if clicked else 0.0
 
-    weighted = pairs.withColumn("effect", F.lit(1.0))
-    for _ in range(iterations):
-        lifts = fit("tool_id", weigh("publisher_id", fit("publisher_id", weighted)))
-        weighted = weigh("tool_id", lifts)
-    return lifts.withColumnRenamed("effect", "lift")
+    def effect(conversions: Column, weighted_clicks: Column) -> Column:
+        return (1 + conversions) / (1 + rate * weighted_clicks)
+
+    publisher = Window.partitionBy("publisher_id")
+    factor = effect(
+        F.sum("converted_count").over(publisher), F.expr("sum(click_count * lift)").over(publisher)
+    )
+    lift = effect(F.sum("converted_count"), F.expr("sum(click_count * factor)")).alias("lift")
+    with cached(pairs.repartition("publisher_id")) as by_publisher:
+        weighted = by_publisher.withColumn("lift", F.lit(1.0))
+        for _ in range(iterations):
+            by_tool = weighted.withColumn("factor", factor).groupBy("tool_id")
+            lifts = materialize(by_tool.agg(*totals(counts), lift))
+            weighted = by_publisher.join(lifts.drop(*counts), "tool_id")
+    return lifts

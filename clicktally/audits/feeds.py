@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktally.functions.amounts import total, totals
@@ -56,6 +56,28 @@ def arrival_delays(events: DataFrame, date_column: str) -> DataFrame:
     )
 
 
+def backfill_ranges(delays: DataFrame) -> DataFrame:
+    """Runs of consecutive days with missed rows, from any number of ``arrival_delays`` rows.
+
+    A run ends with its month at the latest, which keeps each backfill to a manageable size.
+    """
+    month = F.trunc("event_date", "month")
+    place = F.row_number().over(Window.partitionBy(month).orderBy("event_date"))
+    return (
+        delays.where(F.col("missed_rows") > 0)
+        .groupBy("event_date")
+        .agg(F.sum("missed_rows").alias("missed_rows"))
+        .withColumn("run", F.date_sub("event_date", place))
+        .groupBy(month, "run")
+        .agg(
+            F.min("event_date").alias("first_day"),
+            F.max("event_date").alias("last_day"),
+            F.sum("missed_rows").alias("missed_rows"),
+        )
+        .select("first_day", "last_day", "missed_rows")
+    )
+
+
 def traffic_source_codes(
     impressions: DataFrame, clicks: DataFrame, earnings: DataFrame
 ) -> DataFrame:

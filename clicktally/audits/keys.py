@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.functions.amounts import across_devices, or_zero, skew_factor, total
@@ -121,3 +121,18 @@ def unknown_ids(inputs: Inputs) -> DataFrame:
     return used.join(listed, ["column_name", "id_value"], "anti").select(
         "table_name", "column_name", "id_value", "row_count"
     )
+
+
+def misspelt_tools(unknown: DataFrame, tools: DataFrame) -> DataFrame:
+    """The ``unknown_ids`` that are a listed tool's but for outer spaces or leading zeros."""
+
+    def bare(column: str) -> Column:
+        return F.ltrim(F.trim(column), F.lit("0")).alias("bare")
+
+    listed = tools.groupBy(bare("tool_id")).agg(F.min("tool_id").alias("listed_tool_id"))
+    return (
+        unknown.where(F.col("column_name") == "tool_id")
+        .withColumn("bare", bare("id_value"))
+        .join(listed, "bare")
+        .select("table_name", F.col("id_value").alias("tool_id"), "listed_tool_id", "row_count")
+    )

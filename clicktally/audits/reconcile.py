@@ -4,14 +4,15 @@ Both sides are compared as decimals, so a difference is exact to the cent.
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clicktally.functions.amounts import across_devices, total, totals
 from clicktally.functions.codes import is_known, is_original, is_valid
 from clicktally.functions.dates import month_start
-from clicktally.layout import MAIN_DEVICES, SALES_KINDS, Layout, sales_measures
+from clicktally.layout import HEADLINE_MEASURES, MAIN_DEVICES, SALES_KINDS, Layout, sales_measures
 from clicktally.operators.attribution import (
     SalesRules,
     affiliate_lines,
@@ -21,6 +22,7 @@ from clicktally.operators.attribution import (
 from clicktally.operators.combine import stack
 from clicktally.operators.sales import TOOL_DAY_KEY, sales_by_device, tool_sales
 from clicktally.periods import Days
+from clicktally.plans.daily import daily_table
 from clicktally.sources.inputs import Inputs
 
 SPOT_CHECK_CLICKS_VIEW = "spot_check_clicks"
@@ -75,7 +77,7 @@ def reconcile_tool(inputs: Inputs, daily: DataFrame, tool_id: str, days: Days) -
 def _source_totals(inputs: Inputs, days: Days) -> DataFrame:
     """Monthly totals that count each source row once, with a row for every month of ``days``."""
 
-    def by_month(rows: DataFrame, date_column: str):
+    def by_month(rows: DataFrame, date_column: str) -> GroupedData:
         return rows.where(days.covers(date_column)).groupBy(month_start(date_column))
 
     impressions = by_month(inputs["ad_impressions"].where(is_valid()), "impression_date")
@@ -111,6 +113,18 @@ def control_totals(inputs: Inputs, daily: DataFrame, days: Days) -> DataFrame:
     )
 
 
+def changes_since(inputs: Inputs, run_date: date) -> DataFrame:
+    """What the refresh of ``run_date`` published for each day, against what it would now."""
+    days = Days.settled(run_date)
+    sides = {
+        side: daily_table(known, days).withColumn("gmb", across_devices("gmb"))
+        for side, known in (("published", inputs.loaded_before(run_date)), ("current", inputs))
+    }
+    return _compare(sides, ("cal_date",), HEADLINE_MEASURES).withColumn(
+        "difference", F.col("current") - F.col("published")
+    )
+
+
 def reconcile_publishers(daily: DataFrame, publisher_report: DataFrame, days: Days) -> DataFrame:
     """The daily table against a separately kept report, by day, known publisher and measure.
 

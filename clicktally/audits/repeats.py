@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktally.functions.amounts import or_zero, total, totals
+from clicktally.functions.amounts import across_devices, or_zero, total, totals
 from clicktally.functions.codes import is_original
+from clicktally.layout import HEADLINE_MEASURES
 from clicktally.operators.attribution import affiliate_lines, click_copies
 from clicktally.operators.combine import stack
 
@@ -29,6 +30,41 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def colliding_line_keys(lines: DataFrame) -> DataFrame:
+    """Different purchase lines whose two ids read the same when written without a separator.
+
+    The report counts them apart. A system that identifies a line by the joined text does not,
+    and comes out lower.
+    """
+    joined = F.concat(F.col("txn_id").cast("string"), F.col("item_id").cast("string"))
+    return (
+        affiliate_lines(lines)
+        .where(joined.isNotNull())
+        .groupBy(joined.alias("joined_key"))
+        .agg(
+            F.count_distinct("txn_id", "item_id").alias("pair_count"),
+            F.count("*").alias("row_count"),
+            F.min("txn_date").alias("first_day"),
+            F.max("txn_date").alias("last_day"),
+        )
+        .where(F.col("pair_count") > 1)
+    )
+
+
+def repeated_entries(business_models: DataFrame, measures: DataFrame) -> DataFrame:
+    """Publishers with several business model entries, and what the extra rows add up to."""
+    entries = business_models.where(F.isnotnull("publisher_id")).withColumn("entry_count", F.lit(1))
+    extra_rows = F.col("entry_count") - 1
+    return (
+        stack([entries, measures.withColumn("gmb", across_devices("gmb"))])
+        .groupBy("publisher_id")
+        .agg(*totals(("entry_count", *HEADLINE_MEASURES)))
+        .where(extra_rows > 0)
+        .withColumns({f"excess_{name}": F.col(name) * extra_rows for name in HEADLINE_MEASURES})
+        .drop(*HEADLINE_MEASURES)
+    )
+
+
 def repeated_clicks(clicks: DataFrame, lines: DataFrame) -> DataFrame:
     """Click ids with several dated rows, and the value that attribution counts again for each."""
     copies = click_copies(clicks.where(F.isnotnull("click_id") & F.isnotnull("click_date")))

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from clicktally import defaults
 from clicktally.audits import feeds, keys, reconcile, repeats, stored
 from clicktally.functions.amounts import decimals_as_doubles
+from clicktally.functions.dates import day_of
 from clicktally.jobs.reports import store_daily, store_report
 from clicktally.operators.combine import stack
 from clicktally.operators.merge import merge_groups
 from clicktally.periods import ANY_DAY, Days
-from clicktally.plans.daily import daily_table, measure_groups
+from clicktally.plans.daily import daily_table, measure_groups, stacked_measures
 from clicktally.sources.inputs import Inputs
 from clicktally.sources.schemas import FEED_DATES, SCHEMAS
 
@@ -56,6 +57,27 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backfill_plan(
+    spark: SparkSession, data_dir: str, since: date = defaults.LAST_BACKFILL
+) -> DataFrame:
+    """The ranges of days to backfill for the rows that have come too late since the last repair."""
+    inputs = Inputs.from_folder(spark, data_dir).checked(FEED_DATES)
+    unrepaired = day_of("loaded_at") >= F.lit(since)
+    delays = stack(
+        feeds.arrival_delays(inputs[feed].where(unrepaired), date_column)
+        for feed, date_column in FEED_DATES.items()
+    )
+    return feeds.backfill_ranges(delays)
+
+
+def late_data_impact(
+    spark: SparkSession, data_dir: str, run_date: date = defaults.PREVIOUS_RUN_DATE
+) -> DataFrame:
+    """How far the figures of an earlier refresh have moved with the rows that arrived since."""
+    inputs = Inputs.from_folder(spark, data_dir)
+    return decimals_as_doubles(reconcile.changes_since(inputs, run_date))
+
+
 def traffic_source_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic source codes in use, and where traffic and spend disagree on what is mobile."""
     inputs = Inputs.from_folder(spark, data_dir).checked(LARGE_FEEDS)
@@ -89,6 +111,26 @@ def unknown_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.unknown_ids(Inputs.from_folder(spark, data_dir))
 
 
+def tool_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Padded spellings of listed tool ids, which split a tool's figures over unlabelled rows."""
+    inputs = Inputs.from_folder(spark, data_dir)
+    return keys.misspelt_tools(keys.unknown_ids(inputs), inputs["tools"])
+
+
+def line_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase lines that would be counted as one if their ids were joined into a single text."""
+    return repeats.colliding_line_keys(Inputs.from_folder(spark, data_dir)["txn_lines"])
+
+
+def repeated_model_audit(
+    spark: SparkSession, data_dir: str, days: Days = defaults.HISTORY
+) -> DataFrame:
+    """Publishers listed more than once, and how much each inflates the daily table."""
+    inputs = Inputs.from_folder(spark, data_dir)
+    excess = repeats.repeated_entries(inputs["business_models"], stacked_measures(inputs, days))
+    return decimals_as_doubles(excess)
+
+
 def repeated_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase lines recorded more than once, and the value the duplicate flag lets through."""
     lines = Inputs.from_folder(spark, data_dir)["txn_lines"]

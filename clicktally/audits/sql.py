@@ -1,7 +1,8 @@
 """The audits, stated a second time in DuckDB SQL for the tests to compare."""
 
-from clicktally.defaults import CHECKED_DAYS, HISTORY
+from clicktally.defaults import CHECKED_DAYS, HISTORY, PREVIOUS_RUN_DATE
 from clicktally.jobs.sql import DATED_EVENTS_SQL
+from clicktally.periods import Days
 from clicktally.plans.sql import (
     AFFILIATE,
     DAILY_HISTORY_SQL,
@@ -9,6 +10,8 @@ from clicktally.plans.sql import (
     SALES_FORMULAS,
     WEEKLY_HISTORY_SQL,
     attributed_sql,
+    daily_table_sql,
+    loaded_before,
     sales_aggregate,
     within,
 )
@@ -44,6 +47,27 @@ LATE_ARRIVAL_PROFILE_SQL = f"""
     FROM (SELECT *, loaded_at::DATE - event_date AS delay FROM ({DATED_EVENTS_SQL}))
     WHERE event_date NOTNULL GROUP BY ALL"""
 
+BACKFILL_PLAN_SQL = f"""
+    WITH late AS (
+        SELECT event_date AS day, count(*) AS missed FROM ({DATED_EVENTS_SQL})
+        WHERE loaded_at >= '2018-05-01' AND loaded_at::DATE - event_date >= 10 GROUP BY ALL),
+    starts AS (
+        SELECT day AS first_day FROM late
+        WHERE dayofmonth(day) = 1 OR day - 1 NOT IN (SELECT day FROM late))
+    SELECT first_day, max(day) AS last_day, sum(missed) AS missed_rows
+    FROM late ASOF JOIN starts ON day >= first_day GROUP BY ALL"""
+
+_EARLIER_WINDOW = day_totals_sql(daily_table_sql(Days.settled(PREVIOUS_RUN_DATE)))
+LATE_DATA_IMPACT_SQL = f"""
+    WITH was AS ({loaded_before(PREVIOUS_RUN_DATE, _EARLIER_WINDOW)}), now AS ({_EARLIER_WINDOW})
+    SELECT cal_date, measure, coalesce(old, 0) AS published, new AS current,
+           new - coalesce(old, 0) AS difference
+    FROM (
+        SELECT cal_date, unnest(['impr_all', 'click_all', 'gmb', 'spend_all']) AS measure,
+               unnest([was.impr_all::BIGINT, was.click_all::BIGINT, was.gmb, was.spend_all]) AS old,
+               unnest([now.impr_all::BIGINT, now.click_all::BIGINT, now.gmb, now.spend_all]) AS new
+        FROM now LEFT JOIN was USING (cal_date))"""
+
 TRAFFIC_SOURCE_CODES_SQL = """
     SELECT traffic_source, count(*) FILTER (kind = 'impression') AS impression_rows,
            count(*) FILTER (kind = 'click') AS click_rows,
@@ -112,6 +136,31 @@ UNKNOWN_ID_AUDIT_SQL = _UNION.join(
     for table in tables
 )
 
+TOOL_ID_VARIANTS_SQL = f"""
+    SELECT table_name, id_value AS tool_id, min(tools.tool_id) AS listed_tool_id, row_count
+    FROM ({UNKNOWN_ID_AUDIT_SQL})
+    JOIN tools ON ltrim(trim(id_value, ' '), '0') = ltrim(trim(tools.tool_id, ' '), '0')
+    WHERE column_name = 'tool_id' GROUP BY table_name, id_value, row_count"""
+
+LINE_KEY_COLLISIONS_SQL = f"""
+    SELECT txn_id::VARCHAR || item_id::VARCHAR AS joined_key, count(DISTINCT txn_id) AS pair_count,
+           count(*) AS row_count, min(txn_date) AS first_day, max(txn_date) AS last_day
+    FROM txn_lines WHERE {AFFILIATE} AND joined_key NOTNULL
+    GROUP BY joined_key HAVING pair_count > 1"""
+
+REPEATED_MODEL_AUDIT_SQL = f"""
+    WITH once AS (
+        WITH business_models AS (FROM main.business_models LIMIT 0) {DAILY_HISTORY_SQL}),
+    added AS (
+        SELECT *, 1 AS sign FROM ({DAILY_HISTORY_SQL}) UNION ALL SELECT *, -1 FROM once)
+    SELECT publisher_id, entry_count, coalesce(sum(sign * impr_all), 0) AS excess_impr_all,
+           coalesce(sum(sign * click_all), 0) AS excess_click_all,
+           coalesce(sum(sign * (gmb_desktop + gmb_mobile + gmb_other)), 0) AS excess_gmb,
+           coalesce(sum(sign * spend_all), 0) AS excess_spend_all
+    FROM (SELECT publisher_id, count(*) AS entry_count FROM business_models GROUP BY ALL)
+    LEFT JOIN added USING (publisher_id)
+    WHERE publisher_id NOTNULL AND entry_count > 1 GROUP BY ALL"""
+
 REPEATED_LINE_AUDIT_SQL = f"""
     SELECT txn_id, item_id, count(*) AS row_count, count(*) FILTER (dup_flag = 0) AS original_rows,
            count(DISTINCT publisher_id) AS publisher_count, count(DISTINCT txn_date) AS day_count,

@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from clicktally.functions.amounts import across_devices, or_zero, skew_factor, total
 from clicktally.jobs.store import ReportTables
-from clicktally.layout import Layout
+from clicktally.layout import HEADLINE_MEASURES, Layout
 from clicktally.operators.combine import stack
 from clicktally.periods import Days
 from clicktally.sources.tables import DatedTable
 
-HEADLINE_MEASURES = ("impr_all", "click_all", "gmb", "spend_all")
-
 
 def day_totals(daily: DataFrame) -> DataFrame:
     """The number of rows and the headline measures of each day that has rows."""

@@ -125,6 +125,12 @@ def _report_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--tool-id", help="for reports about one tool")
 
 
+def _catch_up(run: Run) -> None:
+    inputs = run.inputs.checked()
+    refresh.catch_up(inputs, run.tables, run.run_dates)
+    summary.rebuild_summary(run.tables, inputs["retail_calendar"])
+
+
 def _follow(run: Run) -> None:
     inbox = Inbox(run.spark, run.inbox)
     STREAMS[run.stream](run).start(inbox, run.checkpoint, run.interval).awaitTermination()
@@ -173,9 +179,9 @@ def build_parser() -> argparse.ArgumentParser:
     )
     command(
         "catch-up",
-        "do the daily refreshes of a schedule that have not finished",
+        "do a schedule's unfinished refreshes and rebuild the summary",
         (*load, _schedule_option),
-        lambda run: refresh.catch_up(run.inputs, run.tables, run.run_dates),
+        _catch_up,
     )
     command(
         "restate-month",

@@ -5,6 +5,7 @@ from datetime import date
 from clicktally.periods import Days
 
 RUN_DATE = date(2018, 5, 29)
+PREVIOUS_RUN_DATE = date(2018, 5, 22)
 REPORTING_START = date(2016, 1, 1)
 
 OPEN_WINDOW = Days.settled(RUN_DATE)
@@ -12,6 +13,8 @@ HISTORY = Days.settled_since(REPORTING_START, RUN_DATE)
 LONG_SALES_WINDOW = Days.settled_since(date(2018, 4, 21), RUN_DATE)
 LEGACY_WINDOW = Days(date(2018, 3, 16), RUN_DATE)
 
+LAST_BACKFILL = date(2018, 5, 1)
+
 CHECKED_TOOL = "11006"
 CHECKED_DAYS = Days.settled_since(date(2018, 4, 26), RUN_DATE)
 

@@ -17,9 +17,9 @@ from clicktally.operators.attribution import (
 from clicktally.operators.combine import stack
 from clicktally.operators.sales import value_totals
 from clicktally.periods import Days
-from clicktally.session import concurrently
+from clicktally.session import concurrently, estimated_bytes
 from clicktally.sources.clustered import ClickBucketedTable
-from clicktally.sources.inputs import Inputs, estimated_bytes
+from clicktally.sources.inputs import Inputs
 
 FEEDS = ("ad_clicks", "txn_lines")
 BUCKET_BYTES = 256 * 2**20

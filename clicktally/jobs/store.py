@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from clicktally.layout import Layout
 from clicktally.periods import Days
+from clicktally.session import estimated_bytes
 from clicktally.sources.extract import Extract
-from clicktally.sources.inputs import Inputs, estimated_bytes
+from clicktally.sources.inputs import Inputs
 from clicktally.sources.schemas import FEED_DATES
 from clicktally.sources.scratch import scratch_database
 from clicktally.sources.tables import DatedTable, Grain, Table

@@ -50,6 +50,9 @@ TRAFFIC_MEASURES = (*IMPRESSION_MEASURES, *CLICK_MEASURES)
 SALES_MEASURES = sales_measures(DEVICES)
 SPEND_MEASURES = ("spend_mobile", "spend_desktop", "spend_all")
 
+# One total per feed, by which audits size things up. Here `gmb` is that of all devices.
+HEADLINE_MEASURES = ("impr_all", "click_all", "gmb", "spend_all")
+
 # The dashboard expects a placeholder, always 0, after each desktop and mobile sales measure.
 RESERVED = {measure: f"{measure}_reserved" for measure in sales_measures(MAIN_DEVICES)}
 

@@ -1,6 +1,6 @@
 """Scoring single clicks: will this one lead to a sale, and is that one invalid?
 
-Both questions use logistic regression on hashed categories. The model's size is fixed however
+Both questions use logistic regression on hashed categories. The model's size is bounded however
 many publishers there are, and a null or unseen value simply adds no evidence.
 """
 
@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 from clicktally.functions.codes import in_channel, is_valid
 from clicktally.functions.dates import day_of
 from clicktally.functions.ordering import nulls_last_key
-from clicktally.operators.combine import splittable_join, stack
+from clicktally.operators.combine import salted_join, stack
 from clicktally.sources.scratch import materialize
 
 CONVERSION_DAYS = 7
 SLOT_MINUTES = 10
 SLOTS_PER_DAY = 24 * 60 // SLOT_MINUTES
 
+# Spare weights keep most category values from being hashed onto the same one.
+WEIGHTS_PER_VALUE = 8
+MAX_WEIGHTS = 2**21
+
 
 def _one_row_per_click(clicks: DataFrame, columns: Sequence[str], *labels: Column) -> DataFrame:
     """``columns`` of each click id's earliest dated row, and aggregates over all its dated rows."""
@@ -81,7 +85,7 @@ def invalid_examples(clicks: DataFrame) -> DataFrame:
     described = ("click_ts", "program_id", "publisher_id", "traffic_source")
     examples = _one_row_per_click(clicks, described, F.bool_or(~is_valid()).alias("invalid"))
     timed = examples.withColumns({"hour": F.hour("click_ts"), "slot": slot}).drop("click_ts")
-    return splittable_join(timed, bursts, "slot", "left").drop("slot")
+    return salted_join(timed, bursts, "slot", "left").drop("slot")
 
 
 @dataclass(frozen=True)
@@ -91,16 +95,14 @@ class ClickModel:
     Attributes:
         label: The examples' boolean column to learn. Examples where it is null teach nothing.
         features: The examples' columns to learn from, all taken as categories.
-        hash_slots: The number of weights that all category values share.
         prior_precision: How strongly weights are drawn to 0, whatever the number of examples.
         iterations: The most passes that the fit may take.
     """
 
     label: str
     features: tuple[str, ...]
-    hash_slots: int = 2**16
     prior_precision: float = 4.0
-    iterations: int = 30
+    iterations: int = 25
 
     def fit(self, examples: DataFrame, folder: str) -> None:
         """Fit the model and store it in ``folder``, which must not exist yet.
@@ -114,16 +116,19 @@ class ClickModel:
             F.col("id").cast("double").alias("label"), F.lit(1).alias("count")
         )
         weighted = materialize(stack([observed, imagined]))
+        example_count, *value_counts = weighted.agg(
+            F.sum("count"), *map(F.approx_count_distinct, self.features)
+        ).first()
         hasher = FeatureHasher(
             inputCols=self.features,
             categoricalCols=self.features,
             outputCol="features",
-            numFeatures=self.hash_slots,
+            numFeatures=min(WEIGHTS_PER_VALUE * (1 + sum(value_counts)), MAX_WEIGHTS),
         )
         regression = LogisticRegression(
             weightCol="count",
             standardization=False,
-            regParam=self.prior_precision / weighted.agg(F.sum("count")).first()[0],
+            regParam=self.prior_precision / example_count,
             maxIter=self.iterations,
         )
         Pipeline(stages=[hasher, regression]).fit(weighted).save(folder)
@@ -147,5 +152,7 @@ CONVERSION = ClickModel(
     ("program_id", "publisher_id", "tool_id", "category_code", "traffic_source", "reason_code"),
 )
 INVALID = ClickModel(
-    "invalid", ("program_id", "publisher_id", "traffic_source", "hour", "burst"), prior_precision=1.0
+    "invalid",
+    ("program_id", "publisher_id", "traffic_source", "hour", "burst"),
+    prior_precision=1.0,
 )

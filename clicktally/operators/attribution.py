@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.functions.codes import AFFILIATE_CHANNEL, in_channel, is_known, is_original
-from clicktally.operators.combine import splittable_join
+from clicktally.operators.combine import frequent_keys, salted_join
 from clicktally.periods import ANY_DAY, Days
 
 LOOKBACK_DAYS = 365
@@ -83,7 +83,7 @@ def referred_clicks(clicks: DataFrame, lines: DataFrame) -> DataFrame:
     shuffled once at most, and never aggregated.
     """
     referring = lines.select("click_id").where(F.isnotnull("click_id")).distinct()
-    return splittable_join(clicks, referring, "click_id", "semi")
+    return salted_join(clicks, referring, "click_id", "semi", frequent_keys(clicks, "click_id"))
 
 
 def match_clicks(
@@ -93,8 +93,8 @@ def match_clicks(
 
     A line without a click stays, as one copy with nulls.
     """
-    referred = referred_clicks(clicks.select("click_id", *carry), lines)
-    matched = splittable_join(lines, click_copies(referred, carry), "click_id", "left")
+    copies = click_copies(referred_clicks(clicks.select("click_id", *carry), lines), carry)
+    matched = salted_join(lines, copies, "click_id", "left", frequent_keys(lines, "click_id"))
     return matched.fillna({"copies": 1})
 
 

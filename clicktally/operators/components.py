@@ -8,7 +8,7 @@ A node's neighbours are never gathered: only their minimum is needed.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktally.operators.combine import splittable_join
+from clicktally.operators.combine import salted_join
 from clicktally.sources.scratch import materialize
 
 
@@ -33,7 +33,7 @@ def _edge(node: str, to: str) -> Column:
 def _with_smallest(links: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Add the ``smallest`` among each link's node and that node's smaller ``neighbours``."""
     smallest = neighbours.groupBy("node").agg(F.min("to").alias("smallest"))
-    joined = splittable_join(links, smallest, "node", "left")
+    joined = salted_join(links, smallest, "node", "left")
     return joined.withColumn("smallest", F.coalesce("smallest", "node"))
 
 

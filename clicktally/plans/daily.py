@@ -10,9 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.layout import RESERVED, Layout
-from clicktally.operators.attribution import STANDARD_RULES, SalesRules, attributed_lines
+from clicktally.operators.attribution import (
+    LOOKBACK_DAYS,
+    STANDARD_RULES,
+    SalesRules,
+    attributed_lines,
+)
 from clicktally.operators.combine import stack
-from clicktally.operators.labels import tool_labels, with_labels
+from clicktally.operators.dedup import first_deliveries
+from clicktally.operators.labels import current_entries, tool_labels, with_labels
 from clicktally.operators.merge import Merge, merge_groups
 from clicktally.operators.sales import sales_by_device
 from clicktally.operators.spend import spend_by_device
@@ -44,6 +50,18 @@ class Edition:
 PUBLISHED = Edition()
 
 
+def without_repeats(inputs: Inputs, days: Days, lookback_days: int = LOOKBACK_DAYS) -> Inputs:
+    """Inputs for a report on ``days`` that nothing multiplies.
+
+    They have one row per click id within the lookback, and one business model per publisher.
+    """
+    clicks = inputs["ad_clicks"].where(days.widened(before=lookback_days).covers("click_date"))
+    return inputs.replacing(
+        ad_clicks=stack([first_deliveries(clicks), clicks.where(F.isnull("click_id"))]),
+        business_models=current_entries(inputs["business_models"]),
+    )
+
+
 def measure_groups(
     inputs: Inputs, days: Days = ANY_DAY, edition: Edition = PUBLISHED
 ) -> list[DataFrame]:

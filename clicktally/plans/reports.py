@@ -12,9 +12,9 @@ from clicktally.operators.attribution import (
     attributed_lines,
 )
 from clicktally.operators.combine import repeat_rows
-from clicktally.operators.merge import merge_groups
+from clicktally.operators.merge import Merge, merge_groups
 from clicktally.periods import ANY_DAY, Days
-from clicktally.plans.daily import PUBLISHED, Edition, daily_table, measure_groups
+from clicktally.plans.daily import PUBLISHED, Edition, daily_table, measure_groups, without_repeats
 from clicktally.sources.inputs import Inputs
 
 
@@ -25,6 +25,14 @@ def daily_fact(
     return decimals_as_doubles(daily_table(Inputs.from_folder(spark, data_dir), days, edition))
 
 
+def daily_fact_deduplicated(
+    spark: SparkSession, data_dir: str, days: Days = OPEN_WINDOW
+) -> DataFrame:
+    """The daily table with one row per key, not inflated by repeated clicks or list entries."""
+    inputs = without_repeats(Inputs.from_folder(spark, data_dir), days)
+    return decimals_as_doubles(daily_table(inputs, days, Edition(merge=Merge.ONE_ROW)))
+
+
 def daily_measures(spark: SparkSession, data_dir: str, days: Days = ANY_DAY) -> DataFrame:
     """Traffic, sales and spend on exactly one unlabelled row per key: the base for ratios."""
     groups = measure_groups(Inputs.from_folder(spark, data_dir), days)

@@ -4,8 +4,11 @@ The statements are deliberately naive: they join every copy of a click, count di
 directly, and merge with full joins.
 """
 
+from datetime import date
+
 from clicktally.defaults import HISTORY, OPEN_WINDOW
 from clicktally.periods import ANY_DAY, Days
+from clicktally.sources.schemas import FEED_DATES
 
 KEY = ("cal_date", "program_id", "publisher_id", "tool_id")
 AFFILIATE = "channel_id = 6 AND publisher_id <> -999"
@@ -31,6 +34,12 @@ def within(column: str, days: Days) -> str:
     return f"{column} BETWEEN '{days.first or '-infinity'}' AND '{days.last or 'infinity'}'"
 
 
+def loaded_before(day: date, statement: str) -> str:
+    """``statement`` over only the events that had been loaded when ``day`` began."""
+    feeds = (f"{feed} AS (FROM main.{feed} WHERE loaded_at < '{day}')" for feed in FEED_DATES)
+    return f"WITH {', '.join(feeds)} SELECT * FROM ({statement})"
+
+
 def sales_names(devices: tuple[str, ...]) -> list[str]:
     """The sales columns of some devices."""
     return [f"{kind}_{device}" for device in devices for kind in SALES_FORMULAS]
@@ -125,6 +134,16 @@ def _labelled_sql(measures: str, devices: tuple[str, ...]) -> str:
         LEFT JOIN tool_categories USING (category_code)"""
 
 
+def _one_row_sql(days: Days) -> str:
+    return f"""
+        WITH {_groups_sql(days, days)}
+        SELECT {_merged_columns(_ALL_GROUPS, _MEASURES)}
+        FROM shown
+        FULL JOIN clicked ON {_meets("clicked", "shown")}
+        FULL JOIN sold ON {_meets("sold", "shown", "clicked")}
+        FULL JOIN paid ON {_meets("paid", "shown", "clicked", "sold")}"""
+
+
 def daily_table_sql(
     days: Days,
     traffic_days: Days | None = None,
@@ -190,13 +209,31 @@ DAILY_FACT_SQL = daily_table_sql(OPEN_WINDOW)
 DAILY_HISTORY_SQL = daily_table_sql(HISTORY)
 WEEKLY_HISTORY_SQL = weekly_summary_sql(DAILY_HISTORY_SQL)
 
-DAILY_MEASURES_SQL = f"""
-    WITH {_groups_sql(ANY_DAY, ANY_DAY)}
-    SELECT {_merged_columns(_ALL_GROUPS, _MEASURES)}
-    FROM shown
-    FULL JOIN clicked ON {_meets("clicked", "shown")}
-    FULL JOIN sold ON {_meets("sold", "shown", "clicked")}
-    FULL JOIN paid ON {_meets("paid", "shown", "clicked", "sold")}"""
+DAILY_MEASURES_SQL = _one_row_sql(ANY_DAY)
+
+FIRST_DELIVERIES_SQL = """
+    SELECT * FROM ad_clicks WHERE click_id NOTNULL
+    QUALIFY row_number() OVER (
+        PARTITION BY click_id
+        ORDER BY loaded_at, tool_id NULLS LAST, click_ts NULLS LAST, click_date NULLS LAST,
+                 program_id NULLS LAST, publisher_id NULLS LAST, traffic_source NULLS LAST,
+                 reason_code NULLS LAST) = 1"""
+
+CURRENT_BUSINESS_MODELS_SQL = """
+    SELECT * FROM business_models WHERE publisher_id NOTNULL
+    QUALIFY row_number() OVER (
+        PARTITION BY publisher_id
+        ORDER BY updated_at DESC NULLS LAST, business_model DESC NULLS LAST,
+                 sub_business_model DESC NULLS LAST) = 1"""
+
+DAILY_FACT_DEDUPLICATED_SQL = f"""
+    WITH lookback AS (FROM main.ad_clicks WHERE {within("click_date", OPEN_WINDOW.widened(365))}),
+    firsts AS (WITH ad_clicks AS (FROM lookback) {FIRST_DELIVERIES_SQL}),
+    entries AS ({CURRENT_BUSINESS_MODELS_SQL})
+    SELECT * FROM (
+        WITH ad_clicks AS (FROM firsts UNION ALL FROM lookback WHERE click_id ISNULL),
+        business_models AS (FROM entries)
+        {_labelled_sql(_one_row_sql(OPEN_WINDOW), THREE_DEVICES)})"""
 
 DAILY_TRAFFIC_SQL = f"""
     WITH {_groups_sql(ANY_DAY, ANY_DAY)}

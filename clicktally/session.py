@@ -1,11 +1,11 @@
-"""Starting a session, and running independent steps side by side in one."""
+"""Starting a session, asking it for sizes, and running independent steps side by side in it."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -29,6 +29,11 @@ def session_builder(app_name: str = "clicktally") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with: that of the files for a table, huge when unknown."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def concurrently(
     spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

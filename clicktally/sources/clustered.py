@@ -43,4 +43,7 @@ class ClickBucketedTable(Table):
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         overflow = F.isnull("click_id") | F.col("click_id").isin(self._hot_ids)
-        return rows.withColumn("overflow", overflow).hint("rebalance", self._buckets, "click_id")
+        # A task gets whole buckets, so each is one file; overflow rows stay as spread as they came.
+        route = F.when(overflow, F.spark_partition_id()).otherwise(F.col("click_id"))
+        routed = rows.withColumns({"overflow": overflow, "route": route})
+        return routed.hint("rebalance", self._buckets, "route").drop("route")

@@ -62,8 +62,3 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     """The named input tables of a folder, checked, in the order asked for."""
     inputs = Inputs.from_folder(spark, folder).checked(names)
     return [inputs[name] for name in names]
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark plans with: that of the files for a table, huge when unknown."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

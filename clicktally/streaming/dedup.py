@@ -3,45 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktally.functions.ordering import nulls_last_key
 from clicktally.operators.combine import stack
-from clicktally.sources.schemas import SCHEMAS
+from clicktally.operators.dedup import CLICK_COLUMNS, first_deliveries, packed_click, unpack_clicks
 from clicktally.sources.scratch import cached
 from clicktally.sources.tables import DatedTable, Grain, Table
 from clicktally.streaming.inbox import StreamJob
 from clicktally.streaming.journal import BatchLog
 
-CLICK_COLUMNS = SCHEMAS["ad_clicks"].names
-
-# Of a click id's rows, the smallest by these columns in turn is kept.
-PRECEDENCE = (
-    "loaded_at",
-    "tool_id",
-    "click_ts",
-    "click_date",
-    "program_id",
-    "publisher_id",
-    "traffic_source",
-    "reason_code",
-)
-
-
-def _unpack(rows: DataFrame, struct: str) -> DataFrame:
-    return rows.select("click_id", f"{struct}.*").select(*CLICK_COLUMNS)
-
-
-def first_deliveries(clicks: DataFrame) -> DataFrame:
-    """The row of each click id that was loaded first. Ties are broken by the other columns."""
-    first = clicks.groupBy("click_id").agg(F.min(nulls_last_key(*PRECEDENCE)).alias("first"))
-    return _unpack(first, "first")
-
 
 def _winners(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``offered`` rows whose id is new or that beat the row ``held`` for it."""
     lowest, highest = offered.agg(F.min("click_id"), F.max("click_id")).first()
     # Where ids rise over time, this range lets Parquet skip the files of older clicks.
     nearby = stored.where(F.col("click_id").between(F.lit(lowest), F.lit(highest)))
-    row = nulls_last_key(*PRECEDENCE)
+    row = packed_click()
     held = nearby.join(offered, "click_id", "semi").select("click_id", row.alias("held"))
     return (
         offered.select("click_id", row.alias("offered"))
@@ -67,7 +42,7 @@ class UniqueClicks(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.record(batch.where(F.isnull("click_id")), batch_id)
-        offered = first_deliveries(batch.where(F.isnotnull("click_id")))
+        offered = first_deliveries(batch)
         if not self.clicks.exists():
             self.clicks.create(offered)
             return
@@ -78,9 +53,9 @@ class UniqueClicks(StreamJob):
         changes = self._changes.read()
         beating = changes.where(F.isnotnull("held"))
         if not beating.isEmpty():
-            both = stack(_unpack(beating, side) for side in ("offered", "held"))
+            both = stack(unpack_clicks(beating, side) for side in ("offered", "held"))
             self.clicks.merge(both, first_deliveries)
-        self.clicks.append(_unpack(changes.where(F.isnull("held")), "offered"))
+        self.clicks.append(unpack_clicks(changes.where(F.isnull("held")), "offered"))
 
     def read(self) -> DataFrame:
         return self.clicks.read()

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from clicktally.analytics.publishers import daily_activity
 from clicktally.audits import reconcile, reports
 from clicktally.defaults import CHECKED_DAYS, CHECKED_TOOL
+from clicktally.operators.dedup import first_deliveries
 from clicktally.operators.labels import current_entries
 from clicktally.plans.daily import daily_table
 from clicktally.sources.scratch import materialize
-from clicktally.streaming.dedup import first_deliveries
 from tests.builders import bag
 
 LOST_DAY = date(2018, 5, 20)

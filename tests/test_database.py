@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from clicktally.defaults import OPEN_WINDOW, RUN_DATE
 from clicktally.jobs.database_spend import refresh_spend
 from clicktally.periods import Days
-from clicktally.plans.sql import spend_sql
+from clicktally.plans.daily import daily_table
+from clicktally.plans.sql import DAILY_FACT_SQL, spend_sql
 from clicktally.sources.database import Database
+from clicktally.sources.inputs import Inputs
+from clicktally.sources.schemas import SCHEMAS
 from tests.comparison import assert_matches_sql
 
 
@@ -32,6 +35,13 @@ def test_overlapping_runs_replace_their_days_and_keep_earlier_ones(warehouse, me
     assert_matches_sql(warehouse.read("daily_spend"), spend_sql(covered), messy_dir)
 
 
+def test_the_whole_report_can_read_its_inputs_from_the_database(warehouse, messy_inputs, messy_dir):
+    for name in SCHEMAS.keys() - {"earnings"}:
+        warehouse.write(messy_inputs[name], name)
+    inputs = Inputs(warehouse.spark, warehouse.read)
+    assert_matches_sql(daily_table(inputs, OPEN_WINDOW), DAILY_FACT_SQL, messy_dir)
+
+
 def test_only_the_window_is_fetched_and_the_plan_shows_no_password(warehouse, capsys):
     warehouse.read_days("earnings", "earning_date", OPEN_WINDOW).explain("formatted")
     plan = capsys.readouterr().out

@@ -5,7 +5,6 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from clicktally.analytics.sql import CURRENT_BUSINESS_MODELS_SQL
 from clicktally.audits.stored import storage_skew
 from clicktally.defaults import HISTORY, OPEN_WINDOW, RUN_DATE
 from clicktally.jobs import business_models, clustering, landing, rebuild, refresh
@@ -13,8 +12,14 @@ from clicktally.jobs.sql import CLUSTERED_ATTRIBUTION_SQL
 from clicktally.jobs.store import ReportTables, grain_for
 from clicktally.operators.weekly import summarise_weeks
 from clicktally.periods import Days
-from clicktally.plans.daily import daily_table
-from clicktally.plans.sql import DAILY_FACT_SQL, TWO_DEVICES, daily_table_sql
+from clicktally.plans.daily import LABEL_TABLES, daily_table
+from clicktally.plans.sql import (
+    CURRENT_BUSINESS_MODELS_SQL,
+    DAILY_FACT_SQL,
+    TWO_DEVICES,
+    daily_table_sql,
+)
+from clicktally.sources.inputs import Inputs
 from clicktally.sources.schemas import SchemaMismatch
 from clicktally.sources.tables import Grain, TableExists
 from tests.builders import bag
@@ -154,7 +159,9 @@ def test_landed_feeds_lose_nothing_and_give_the_same_report(database, messy_inpu
         undated = F.isnull(feed.stored.date_column)
         assert bag(feed.stored.read()) == bag(messy_inputs[feed.name].where(~undated))
         assert bag(feed.quarantine.read()) == bag(messy_inputs[feed.name].where(undated))
-    landed = messy_inputs.replacing(**{feed.name: feed.stored.read() for feed in feeds})
+    for name in LABEL_TABLES:
+        messy_inputs[name].write.saveAsTable(f"{database}.{name}")
+    landed = Inputs.from_catalog(messy_inputs.spark, database)
     assert_matches_sql(daily_table(landed, OPEN_WINDOW), DAILY_FACT_SQL, messy_dir)
 
 

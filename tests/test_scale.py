@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from clicktally.analytics import reports as analytics
 from clicktally.defaults import HISTORY, OPEN_WINDOW
 from clicktally.jobs import clustering, landing
-from clicktally.operators.attribution import attributed_lines
-from clicktally.operators.combine import splittable_join
+from clicktally.operators import attribution
+from clicktally.operators.combine import frequent_keys, salted_join
 from clicktally.operators.merge import merge_groups
 from clicktally.operators.sales import sales_by_device
 from clicktally.operators.traffic import daily_clicks, daily_impressions
 from clicktally.plans.daily import daily_table
+from clicktally.plans.sql import DAILY_HISTORY_SQL
 from tests.builders import frame
+from tests.comparison import assert_matches_sql
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -79,15 +81,34 @@ def test_a_hot_key_is_split_even_between_groupings_by_that_key(spark, plan, sett
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(30_000, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
     lookup = spark.range(30_000).groupBy(key).count()
-    joined = splittable_join(rows, lookup, "key", how).groupBy("key").max()
+    joined = salted_join(rows, lookup, "key", how).groupBy("key").max()
     assert len(joined.collect()) == 20_001
     assert "skew=true" in plan(joined)
 
 
+def test_a_third_of_all_rows_as_copies_of_one_are_salted_over_many_tasks(spark, settings):
+    settings(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
+    settings({"spark.sql.shuffle.partitions": "32"})
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 9_000).alias("key")
+    rows = spark.range(900_000, numPartitions=32).select(key)
+    hot_keys = frequent_keys(rows, "key")
+    assert hot_keys == [0]
+    joined = salted_join(rows, spark.range(9_000).toDF("key"), "key", "inner", hot_keys)
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 900_000
+    assert max(sizes) < 90_000
+
+
+def test_salting_does_not_change_the_daily_table(settings, monkeypatch, messy_inputs, messy_dir):
+    settings(NO_BROADCAST)
+    monkeypatch.setattr(attribution, "frequent_keys", lambda rows, key: range(0, 450, 7))
+    assert_matches_sql(daily_table(messy_inputs, HISTORY), DAILY_HISTORY_SQL, messy_dir)
+
+
 def test_null_keys_are_spread_over_all_tasks(spark, settings):
     settings(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
     rows = spark.range(8_000).select("id", F.when(F.col("id") < 10, F.col("id")).alias("key"))
-    joined = splittable_join(rows, spark.range(10).toDF("key"), "key", "left")
+    joined = salted_join(rows, spark.range(10).toDF("key"), "key", "left")
     sizes = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(size["count"] for size in sizes) < 1_200
 
@@ -98,7 +119,7 @@ def test_a_click_id_that_is_hot_on_both_sides_is_not_multiplied_out(spark):
     many = F.explode(F.sequence(F.lit(1), F.lit(copies)))
     lines = frame(spark, "txn_lines", [line | dict(item_id=1, gmb=1)]).withColumn("txn_id", many)
     clicks = frame(spark, "ad_clicks", [dict(click_id=7, click_date=day)]).withColumn("n", many)
-    (row,) = sales_by_device(attributed_lines(lines, clicks, OPEN_WINDOW)).collect()
+    (row,) = sales_by_device(attribution.attributed_lines(lines, clicks, OPEN_WINDOW)).collect()
     assert (row.gmb_desktop, row.txn_desktop) == (copies**2, copies)
 
 
