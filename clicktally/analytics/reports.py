@@ -8,7 +8,7 @@ from clicktally.functions.amounts import decimals_as_doubles
 from clicktally.operators.labels import tool_labels
 from clicktally.operators.weekly import summarise_weeks
 from clicktally.periods import Days
-from clicktally.plans.daily import daily_table, stacked_measures
+from clicktally.plans.daily import daily_summands, stacked_measures
 from clicktally.sources.inputs import Inputs, read_tables
 from clicktally.sources.scratch import scratch_database
 from clicktally.sources.tables import DatedTable, Grain
@@ -57,7 +57,7 @@ def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def tool_period_comparison(spark: SparkSession, data_dir: str, days: Days = HISTORY) -> DataFrame:
     """Each tool's weekly clicks and sales value against the week and the year before."""
     inputs = Inputs.from_folder(spark, data_dir).checked()
-    summary = summarise_weeks(daily_table(inputs, days), inputs["retail_calendar"])
+    summary = summarise_weeks(daily_summands(inputs, days), inputs["retail_calendar"])
     return decimals_as_doubles(tools.period_comparison(summary))
 
 

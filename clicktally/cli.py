@@ -2,15 +2,26 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicktally.analytics import reports as analytics_reports
+from clicktally.audits import reconcile, stored
 from clicktally.audits import reports as audit_reports
-from clicktally.audits.stored import audit_load
-from clicktally.jobs import business_models, clustering, landing, rebuild, refresh, summary
+from clicktally.jobs import (
+    business_models,
+    clustering,
+    database_spend,
+    landing,
+    rebuild,
+    refresh,
+    summary,
+)
 from clicktally.jobs import reports as job_reports
 from clicktally.jobs.store import ReportTables
 from clicktally.layout import Layout
@@ -21,6 +32,7 @@ from clicktally.periods import Days
 from clicktally.plans import reports as plan_reports
 from clicktally.plans.daily import Edition
 from clicktally.session import session_builder
+from clicktally.sources.database import Database
 from clicktally.sources.inputs import Inputs
 from clicktally.sources.tables import Grain
 from clicktally.streaming.attribution import MatchedSales
@@ -63,6 +75,21 @@ class Run(argparse.Namespace):
         layout = Layout.TWO_DEVICES if self.two_devices else Layout.THREE_DEVICES
         return Edition(rules, self.merge, layout, self.traffic_days)
 
+    @property
+    def report_parameters(self) -> dict[str, object]:
+        options = {name: getattr(self, name) for name in ("days", "run_date", "tool_id")}
+        return {name: value for name, value in options.items() if value is not None}
+
+    def problem(self) -> str | None:
+        """What is wrong with options that are each valid alone, if anything."""
+        if self.action is _follow and self.stream == "refresh" and not self.input_dir:
+            return "the refresh stream needs --inputs for its lookup tables"
+        if self.action is _report:
+            accepted = inspect.signature(REPORTS[self.name]).parameters
+            if unwanted := self.report_parameters.keys() - accepted:
+                return f"{self.name} takes no {' or '.join(sorted(unwanted))}"
+        return None
+
 
 STREAMS: dict[str, Callable[[Run], StreamJob]] = {
     "refresh": lambda run: RefreshOnArrival(run.inputs, run.database, run.run_date, run.grain),
@@ -113,9 +140,21 @@ def _stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("stream", choices=STREAMS)
     parser.add_argument("--inbox", required=True, help="folder with a subfolder per feed")
     parser.add_argument("--checkpoint", required=True, help="shared folder for the progress")
+    parser.add_argument("--inputs", dest="input_dir", help="folder of lookup tables, for refresh")
+    parser.set_defaults(landed=None)
     parser.add_argument("--interval", help='keep running, and look for files every "5 minutes"')
 
 
+def _tool_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--tool-id", required=True)
+
+
+def _connection_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--connection", type=Path, required=True, help="JSON file of the JDBC url and its settings"
+    )
+
+
 def _report_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="%(choices)s")
     parser.add_argument("--inputs", dest="input_dir", required=True, help="folder of input tables")
@@ -141,10 +180,30 @@ def _export(run: Run) -> None:
     print(run.tables.extract.location())
 
 
+def _audit(run: Run) -> None:
+    stored.audit_load(run.tables, run.days).sort("cal_date").show(len(run.days.dates()))
+
+
+def _status(run: Run) -> None:
+    stored.storage_skew(run.tables).show()
+    periods = stored.loaded_periods(run.tables).groupBy("report")
+    periods.agg(F.min("period_date"), F.max("period_date"), F.count("period_date")).show()
+    run.tables.runs.read().sort(F.desc("finished_at")).show(truncate=False)
+
+
+def _reconcile(run: Run) -> None:
+    daily = run.tables.daily.read(run.days)
+    compared = reconcile.reconcile_tool(run.inputs, daily, run.tool_id, run.days)
+    compared.where(~F.col("agrees")).sort(F.abs("difference").desc()).show()
+
+
+def _refresh_spend(run: Run) -> None:
+    settings = json.loads(run.connection.read_text())
+    database_spend.refresh_spend(Database(run.spark, settings.pop("url"), settings), run.run_date)
+
+
 def _report(run: Run) -> None:
-    options = {name: getattr(run, name) for name in ("days", "run_date", "tool_id")}
-    given = {name: value for name, value in options.items() if value is not None}
-    result = REPORTS[run.name](run.spark, run.input_dir, **given)
+    result = REPORTS[run.name](run.spark, run.input_dir, **run.report_parameters)
     if run.output:
         result.write.parquet(run.output)
     else:
@@ -223,7 +282,14 @@ def build_parser() -> argparse.ArgumentParser:
         "audit",
         "store and print the rows and totals of each day",
         (_database_options, _days_option),
-        lambda run: audit_load(run.tables, run.days).sort("cal_date").show(len(run.days.dates())),
+        _audit,
+    )
+    command("status", "print what is stored and the latest runs", (_database_options,), _status)
+    command(
+        "reconcile",
+        "print where one tool's stored sales differ most from the source",
+        (*load, _tool_option, _days_option),
+        _reconcile,
     )
     command("export", "write the daily table as text files", (_database_options,), _export)
     command(
@@ -244,10 +310,16 @@ def build_parser() -> argparse.ArgumentParser:
         load,
         lambda run: business_models.merge_entries(run.inputs["business_models"], run.database),
     )
+    command(
+        "refresh-spend",
+        "restate the nine newest settled days of spend in a SQL database",
+        (_connection_option, _run_date_option),
+        _refresh_spend,
+    )
     command(
         "follow",
         "keep tables current as event files land",
-        (_stream_options, *load, _run_date_option),
+        (_stream_options, _database_options, _run_date_option),
         _follow,
     )
     command("report", "compute a ready-made report", (_report_options,), _report)
@@ -256,7 +328,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, by default in a session whose catalog outlives it."""
-    run = build_parser().parse_args(arguments, Run())
+    parser = build_parser()
+    run = parser.parse_args(arguments, Run())
+    if problem := run.problem():
+        parser.error(problem)
     stores_tables = "database" in run
     builder = session_builder().enableHiveSupport() if stores_tables else session_builder()
     run.spark = spark or builder.getOrCreate()

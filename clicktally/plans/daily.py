@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktally.layout import RESERVED, Layout
+from clicktally.layout import KEY, RESERVED, Layout
 from clicktally.operators.attribution import (
     LOOKBACK_DAYS,
     STANDARD_RULES,
@@ -97,3 +97,21 @@ def daily_table(inputs: Inputs, days: Days, edition: Edition = PUBLISHED) -> Dat
     )
     placeholders = dict.fromkeys(RESERVED.values(), F.lit(0).cast("long"))
     return labelled.withColumns(placeholders).selectExpr(*edition.layout.daily_columns)
+
+
+def daily_summands(inputs: Inputs, days: Days) -> DataFrame:
+    """Rows that add up, by day, program and tool, to exactly what the daily table does.
+
+    A rollup that stores no daily table need not build one. The groups stay unmerged, and a
+    publisher's business model entries weigh its rows instead of repeating them.
+    """
+    inputs.checked((*FEED_DATES, *LABEL_TABLES))
+    groups = stacked_measures(inputs, days)
+    entries = inputs["business_models"].groupBy("publisher_id").agg(F.count("*").alias("entries"))
+    measures = groups.drop(*KEY).columns
+    return (
+        groups.join(entries, "publisher_id", "left")
+        .selectExpr(*KEY, *(f"nvl({name} * nvl(entries, 1), 0) AS {name}" for name in measures))
+        .join(inputs["programs"], "program_id", "left")
+        .join(tool_labels(inputs["tools"], inputs["tool_categories"]), "tool_id", "left")
+    )

@@ -14,7 +14,14 @@ from clicktally.operators.attribution import (
 from clicktally.operators.combine import repeat_rows
 from clicktally.operators.merge import Merge, merge_groups
 from clicktally.periods import ANY_DAY, Days
-from clicktally.plans.daily import PUBLISHED, Edition, daily_table, measure_groups, without_repeats
+from clicktally.plans.daily import (
+    PUBLISHED,
+    Edition,
+    daily_summands,
+    daily_table,
+    measure_groups,
+    without_repeats,
+)
 from clicktally.sources.inputs import Inputs
 
 
@@ -100,12 +107,12 @@ def spend_by_device_label(spark: SparkSession, data_dir: str, days: Days = ANY_D
 def weekly_shares(spark: SparkSession, data_dir: str, days: Days = HISTORY) -> DataFrame:
     """Each tool's share of its program's weekly clicks, sales value, transactions and buyers."""
     inputs = Inputs.from_folder(spark, data_dir).checked()
-    summary = weekly.summarise_weeks(daily_table(inputs, days), inputs["retail_calendar"])
+    summary = weekly.summarise_weeks(daily_summands(inputs, days), inputs["retail_calendar"])
     return weekly.tool_shares(summary)
 
 
 def weekly_by_program(spark: SparkSession, data_dir: str, days: Days = HISTORY) -> DataFrame:
     """The weekly measures of each program, on one row instead of repeated beside every tool."""
     inputs = Inputs.from_folder(spark, data_dir).checked()
-    totals = weekly.weekly_by_program(daily_table(inputs, days), inputs["retail_calendar"])
+    totals = weekly.weekly_by_program(daily_summands(inputs, days), inputs["retail_calendar"])
     return decimals_as_doubles(totals)

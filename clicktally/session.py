@@ -1,7 +1,8 @@
-"""Starting a session, asking it for sizes, and running independent steps side by side in it."""
+"""The Spark session: its settings, its size estimates, and steps run side by side in it."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,6 +30,20 @@ def session_builder(app_name: str = "clicktally") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
+@contextmanager
+def temporarily(spark: SparkSession, setting: str, value: str | int | bool) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    earlier = spark.conf.get(setting, None)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, earlier)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark plans with: that of the files for a table, huge when unknown."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

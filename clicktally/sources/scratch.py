@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktally.session import temporarily
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -48,7 +50,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for the several actions of a block. Lost parts are recomputed."""
-    rows.persist()
+    # Otherwise even a tiny batch is cached, and then read, as all of its shuffle partitions.
+    coalescing = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with temporarily(rows.sparkSession, coalescing, True):
+        rows.persist()
     try:
         yield rows
     finally:

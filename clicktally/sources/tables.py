@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import json
 import secrets
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Sequence
 from copy import copy
 from datetime import date
 from enum import Enum
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicktally.periods import Days
+from clicktally.session import temporarily
 from clicktally.sources.schemas import conform
 from clicktally.sources.scratch import cached
 
@@ -30,6 +30,7 @@ PARTITIONED_PARQUET = "USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
 MONTH_COLUMN = "stored_month"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 _COMPLETE = "clicktally.complete"
 _LAST_BATCH = "clicktally.last_batch"
 
@@ -38,20 +39,6 @@ class TableExists(RuntimeError):
     """A table that was to be created is already there."""
 
 
-@contextmanager
-def _attempt_of_its_own(spark: SparkSession) -> Iterator[None]:
-    """Keep a write from publishing the files of an earlier one that was killed before its commit.
-
-    A commit takes whatever lies under its attempt number, which is otherwise always 0.
-    """
-    setting = "mapreduce.job.application.attempt.id"
-    spark.conf.set(setting, secrets.randbits(30))
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)
-
-
 class Table:
     """An unpartitioned Parquet table. Subclasses choose other physical layouts."""
 
@@ -152,7 +139,8 @@ class Table:
     def _write(self, name: str, arranged: DataFrame, overwrite: bool = False) -> None:
         # Declaring a table before filling it lets the catalog clear away a stopped write.
         self._declare(name, arranged.schema)
-        with _attempt_of_its_own(arranged.sparkSession):
+        # A commit publishes all that lies under its attempt number, even a killed write's files.
+        with temporarily(arranged.sparkSession, _ATTEMPT_SETTING, secrets.randbits(30)):
             arranged.to(self.spark.table(name).schema).write.insertInto(name, overwrite)
 
     def _stage(self, rows: DataFrame) -> None:
@@ -302,7 +290,8 @@ class DatedTable(Table):
             return MONTH_COLUMN if self.grain is Grain.MONTH else self.date_column
         details = self._describe(self.name)
         partitions = details.get("partition_columns")
-        dynamic = details.get("storage_properties", {}).get("partitionOverwriteMode") == "dynamic"
+        options = {(k.lower(), v.lower()) for k, v in details.get("storage_properties", {}).items()}
+        dynamic = ("partitionoverwritemode", "dynamic") in options
         if not dynamic or partitions not in ([MONTH_COLUMN], [self.date_column]):
             raise ValueError(f"days of {self.name} cannot be replaced alone; rebuild it first")
         return partitions[0]

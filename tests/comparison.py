@@ -1,13 +1,15 @@
 """Comparing a Spark result with a DuckDB statement over the same tables, as bags of rows."""
 
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from clicktally.session import concurrently
 from clicktally.sources.schemas import SCHEMAS
 
 
@@ -47,3 +49,18 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """``result`` is what ``statement`` gives on the tables of ``data_dir``."""
     assert_same_rows(result.toArrow(), run_sql(statement, data_dir))
+
+
+def assert_matches_on(
+    spark: SparkSession, report: Callable[..., DataFrame], statement: str, data_dirs: list[str]
+) -> None:
+    """A function of ``(spark, data_dir)`` matches ``statement`` on each folder, all run at once."""
+
+    def check(data_dir: str) -> None:
+        try:
+            assert_matches_sql(report(spark, data_dir), statement, data_dir)
+        except Exception as failure:
+            failure.add_note(f"on the tables in {data_dir}")
+            raise
+
+    concurrently(spark, check, data_dirs)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from clicktally.cli import build_parser, main
+from clicktally.cli import main
 from clicktally.defaults import OPEN_WINDOW
 from clicktally.jobs.store import ReportTables
 from clicktally.periods import Days
@@ -20,20 +20,23 @@ def test_land_install_refresh_delete_audit_export(spark, database, messy_dir, ca
     run(f"refresh --inputs {messy_dir} --landed {database} --run-date 2018-05-29")
     run("delete --days 2018-01-01..2018-05-18")
     run("audit --days 2018-05-18..2018-05-19")
+    run("status")
+    run(f"reconcile --inputs {messy_dir} --tool-id 11006 --days {OPEN_WINDOW}")
     run("export")
 
     tables = ReportTables.in_database(spark, database)
     assert_matches_sql(tables.extract.read(), DAILY_FACT_SQL, messy_dir)
     assert bag(tables.daily.read()) == bag(tables.daily.read(OPEN_WINDOW))
     assert [row.status for row in tables.audit.read().sort("cal_date").collect()] == ["empty", "ok"]
-    assert tables.extract.location() in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert all(text in printed for text in ("skew_factor", "agrees", tables.extract.location()))
 
 
-def test_a_stream_works_through_its_inbox(spark, database, messy_inputs, messy_dir, tmp_path):
+def test_a_stream_works_through_its_inbox(spark, database, messy_inputs, tmp_path):
     earnings = messy_inputs["earnings"].where("earning_date IS NOT NULL")
     earnings.write.parquet(f"{tmp_path}/earnings")
     places = f"--inbox {tmp_path} --checkpoint {tmp_path}/progress --database {database}"
-    main(f"follow spend --inputs {messy_dir} {places}".split(), spark)
+    main(f"follow spend {places}".split(), spark)
     stored = spark.table(f"{database}.monthly_spend").groupBy().sum("earning_rows").first()[0]
     assert stored == earnings.count()
 
@@ -46,8 +49,14 @@ def test_a_report_takes_its_days_and_writes_parquet(spark, messy_dir, tmp_path):
 
 @pytest.mark.parametrize(
     "command",
-    ["", "report no_such_report --inputs x", "delete --database x --days 2018-02-01..2018-01-01"],
+    [
+        "",
+        "report no_such_report --inputs x",
+        "report tool_overlap --inputs x --tool-id 11006",
+        "delete --database x --days 2018-02-01..2018-01-01",
+        "follow refresh --database x --inbox x --checkpoint x",
+    ],
 )
 def test_bad_arguments_are_refused_before_spark_starts(command):
     with pytest.raises(SystemExit):
-        build_parser().parse_args(command.split())
+        main(command.split())

@@ -1,11 +1,13 @@
 """The spend refresh against a database that lives in memory inside the session's own JVM."""
 
+import json
 from datetime import date
 from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
+from clicktally.cli import main
 from clicktally.defaults import OPEN_WINDOW, RUN_DATE
 from clicktally.jobs.database_spend import refresh_spend
 from clicktally.periods import Days
@@ -16,14 +18,20 @@ from clicktally.sources.inputs import Inputs
 from clicktally.sources.schemas import SCHEMAS
 from tests.comparison import assert_matches_sql
 
+# The credentials are made up for the test.
+LOGIN = {"user": "app", "password": "not-a-real-password"}
+
+
+@pytest.fixture
+def url():
+    return f"jdbc:derby:memory:{uuid4().hex};create=true"
+
 
 @pytest.fixture
-def warehouse(spark, messy_inputs):
+def warehouse(spark, url, messy_inputs):
     system = spark._jvm.java.lang.System
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    # The credentials are made up for the test.
-    login = {"user": "app", "password": "not-a-real-password"}
-    warehouse = Database(spark, f"jdbc:derby:memory:{uuid4().hex};create=true", login)
+    warehouse = Database(spark, url, LOGIN)
     warehouse.write(messy_inputs["earnings"], "earnings")
     return warehouse
 
@@ -35,6 +43,13 @@ def test_overlapping_runs_replace_their_days_and_keep_earlier_ones(warehouse, me
     assert_matches_sql(warehouse.read("daily_spend"), spend_sql(covered), messy_dir)
 
 
+def test_the_command_takes_its_connection_from_a_file(spark, url, warehouse, messy_dir, tmp_path):
+    connection = tmp_path / "connection.json"
+    connection.write_text(json.dumps({"url": url, **LOGIN}))
+    main(f"refresh-spend --connection {connection} --run-date {RUN_DATE}".split(), spark)
+    assert_matches_sql(warehouse.read("daily_spend"), spend_sql(OPEN_WINDOW), messy_dir)
+
+
 def test_the_whole_report_can_read_its_inputs_from_the_database(warehouse, messy_inputs, messy_dir):
     for name in SCHEMAS.keys() - {"earnings"}:
         warehouse.write(messy_inputs[name], name)
@@ -47,7 +62,7 @@ def test_only_the_window_is_fetched_and_the_plan_shows_no_password(warehouse, ca
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(earning_date,2018-05-19)" in plan
     assert "numPartitions=9" in plan
-    assert "not-a-real-password" not in plan + repr(warehouse)
+    assert LOGIN["password"] not in plan + repr(warehouse)
 
 
 def test_rows_doubled_by_a_retried_task_never_reach_the_result(warehouse, messy_dir, monkeypatch):

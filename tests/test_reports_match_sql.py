@@ -7,7 +7,7 @@ from clicktally.audits import sql as audit_sql
 from clicktally.cli import REPORTS
 from clicktally.jobs import sql as job_sql
 from clicktally.plans import sql as plan_sql
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_on
 
 STATEMENTS = {
     name: getattr(module, f"{name.upper()}_SQL")
@@ -17,8 +17,6 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_report_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(REPORTS[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_report_matches_its_sql(spark, name, sample_dir, messy_dir, empty_dir):
+    assert_matches_on(spark, REPORTS[name], STATEMENTS[name], [sample_dir, messy_dir, empty_dir])
