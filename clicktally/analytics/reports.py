@@ -9,9 +9,9 @@ from clicktally.operators.labels import tool_labels
 from clicktally.operators.weekly import summarise_weeks
 from clicktally.periods import Days
 from clicktally.plans.daily import daily_summands, stacked_measures
+from clicktally.sources.dated import DatedTable, Grain
 from clicktally.sources.inputs import Inputs, read_tables
 from clicktally.sources.scratch import scratch_database
-from clicktally.sources.tables import DatedTable, Grain
 
 
 def attribution_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

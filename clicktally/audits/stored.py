@@ -8,7 +8,7 @@ from clicktally.jobs.store import ReportTables
 from clicktally.layout import HEADLINE_MEASURES, Layout
 from clicktally.operators.combine import stack
 from clicktally.periods import Days
-from clicktally.sources.tables import DatedTable
+from clicktally.sources.dated import DatedTable
 
 
 def day_totals(daily: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +35,10 @@ from clicktally.plans import reports as plan_reports
 from clicktally.plans.daily import Edition
 from clicktally.session import session_builder
 from clicktally.sources.database import Database
+from clicktally.sources.dated import Grain
 from clicktally.sources.inputs import Inputs
-from clicktally.sources.tables import Grain
+from clicktally.sources.schemas import SchemaMismatch
+from clicktally.sources.tables import TableExists
 from clicktally.streaming.attribution import MatchedSales
 from clicktally.streaming.bursts import ClickBursts
 from clicktally.streaming.dedup import UniqueClicks
@@ -101,6 +105,13 @@ STREAMS: dict[str, Callable[[Run], StreamJob]] = {
 }
 
 
+def _day_range(text: str) -> Days:
+    try:
+        return Days.parse(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError("give a range like 2018-04-11..2018-04-20") from None
+
+
 def _input_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--inputs", dest="input_dir", required=True, help="folder of input tables")
     parser.add_argument("--landed", help="read the event feeds from this database instead")
@@ -111,6 +122,9 @@ def _database_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--grain", type=Grain, default=Grain.DAY, help="partitions of new tables: day or month"
     )
+    parser.add_argument(
+        "--no-metastore", action="store_true", help="trial run: forget the tables on exit"
+    )
 
 
 def _run_date_option(parser: argparse.ArgumentParser) -> None:
@@ -124,7 +138,7 @@ def _schedule_option(parser: argparse.ArgumentParser) -> None:
 
 
 def _days_option(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--days", type=Days.parse, required=True, help="FIRST..LAST, both included")
+    parser.add_argument("--days", type=_day_range, required=True, help="FIRST..LAST, both included")
 
 
 def _edition_options(parser: argparse.ArgumentParser) -> None:
@@ -133,7 +147,7 @@ def _edition_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--two-devices", action="store_true", help="use the older layout")
     parser.add_argument("--attributed-only", action="store_true", help="drop sales with no tool")
     parser.add_argument("--same-client-only", action="store_true", help="drop cross-site sales")
-    parser.add_argument("--traffic-days", type=Days.parse, help="other days for traffic counts")
+    parser.add_argument("--traffic-days", type=_day_range, help="other days for traffic counts")
 
 
 def _stream_options(parser: argparse.ArgumentParser) -> None:
@@ -159,7 +173,7 @@ def _report_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="%(choices)s")
     parser.add_argument("--inputs", dest="input_dir", required=True, help="folder of input tables")
     parser.add_argument("--output", help="write Parquet to this new folder instead of printing")
-    parser.add_argument("--days", type=Days.parse, help="for reports that take a range of days")
+    parser.add_argument("--days", type=_day_range, help="for reports that take a range of days")
     parser.add_argument("--run-date", type=date.fromisoformat, help="for reports that take one")
     parser.add_argument("--tool-id", help="for reports about one tool")
 
@@ -213,7 +227,7 @@ def _report(run: Run) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser("clicktally", description="Affiliate reporting on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(name: str, purpose: str, options: Sequence[Callable], action: Callable) -> None:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
@@ -333,8 +347,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if problem := run.problem():
         parser.error(problem)
     stores_tables = "database" in run
-    builder = session_builder().enableHiveSupport() if stores_tables else session_builder()
+    builder = session_builder()
+    if stores_tables and not run.no_metastore:
+        builder = builder.enableHiveSupport()
     run.spark = spark or builder.getOrCreate()
     if stores_tables:
         run.spark.sql(f"CREATE DATABASE IF NOT EXISTS {run.database}")
-    run.action(run)
+    try:
+        run.action(run)
+    except (AnalysisException, SchemaMismatch, TableExists) as refusal:
+        parser.exit(1, f"{parser.prog} {run.command}: {str(refusal).splitlines()[0]}\n")
+    print(f"{parser.prog} {run.command}: finished", file=sys.stderr)

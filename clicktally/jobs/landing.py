@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from clicktally.operators.combine import stack
 from clicktally.session import concurrently
+from clicktally.sources.dated import DatedTable, Grain
 from clicktally.sources.inputs import Inputs
 from clicktally.sources.schemas import FEED_DATES, SCHEMAS
-from clicktally.sources.tables import DatedTable, Grain, Table
+from clicktally.sources.tables import Table
 
 
 @dataclass(frozen=True)

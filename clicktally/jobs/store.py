@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from clicktally.layout import Layout
 from clicktally.periods import Days
 from clicktally.session import estimated_bytes
+from clicktally.sources.dated import DatedTable, Grain
 from clicktally.sources.extract import Extract
 from clicktally.sources.inputs import Inputs
 from clicktally.sources.schemas import FEED_DATES
 from clicktally.sources.scratch import scratch_database
-from clicktally.sources.tables import DatedTable, Grain, Table
+from clicktally.sources.tables import Table
 
 # Below this volume of events, a day of any table made from them is a file of a few megabytes.
 DAY_GRAIN_BYTES = 16 * 2**30

@@ -7,7 +7,7 @@ from clicktally.functions.amounts import totals
 from clicktally.functions.codes import is_known, is_rejected
 from clicktally.functions.dates import day_of
 from clicktally.periods import Days
-from clicktally.sources.tables import DatedTable, Grain
+from clicktally.sources.dated import DatedTable, Grain
 from clicktally.streaming.inbox import StreamJob
 from clicktally.streaming.journal import Journal, as_entries
 

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clicktally.operators.combine import stack
 from clicktally.operators.dedup import CLICK_COLUMNS, first_deliveries, packed_click, unpack_clicks
+from clicktally.sources.dated import DatedTable, Grain
 from clicktally.sources.scratch import cached
-from clicktally.sources.tables import DatedTable, Grain, Table
-from clicktally.streaming.inbox import StreamJob
+from clicktally.sources.tables import Table
+from clicktally.streaming.inbox import Inbox, StreamJob
 from clicktally.streaming.journal import BatchLog
 
 
@@ -40,13 +42,19 @@ class UniqueClicks(StreamJob):
         self.quarantine = BatchLog(spark, f"{database}.clicks_without_id")
         self._changes = Table(spark, f"{name}__changes")
 
+    def start(self, inbox: Inbox, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+        # A batch that is offered again must see every row that its stopped attempt has stored.
+        self.clicks.recover()
+        if self.clicks.exists():
+            self.clicks.register_partitions()
+        return super().start(inbox, checkpoint, interval)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.record(batch.where(F.isnull("click_id")), batch_id)
         offered = first_deliveries(batch)
         if not self.clicks.exists():
             self.clicks.create(offered)
             return
-        self.clicks.recover()
         # The changes are written down first, as they could not be derived again half-way through.
         with cached(offered):
             self._changes.replace(_winners(offered, self.clicks.read()))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.periods import ANY_DAY, Days
-from clicktally.sources.tables import MONTH_COLUMN, PARTITIONED_PARQUET, Table
+from clicktally.sources.dated import MONTH_COLUMN, PARTITIONED_PARQUET
+from clicktally.sources.tables import Table
 
 
 class BatchLog(Table):

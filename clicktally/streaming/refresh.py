@@ -10,9 +10,9 @@ from clicktally.operators.attribution import LOOKBACK_DAYS
 from clicktally.operators.combine import stack
 from clicktally.periods import Days
 from clicktally.plans.daily import LABEL_TABLES
+from clicktally.sources.dated import Grain
 from clicktally.sources.inputs import Inputs
 from clicktally.sources.schemas import FEED_DATES
-from clicktally.sources.tables import Grain
 from clicktally.streaming.inbox import Inbox, StreamJob
 from clicktally.streaming.journal import Journal, as_entries
 

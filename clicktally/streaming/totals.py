@@ -9,7 +9,7 @@ from clicktally.layout import KEY, MONEY, SPEND_MEASURES, TRAFFIC_MEASURES
 from clicktally.operators.merge import merge_groups
 from clicktally.operators.spend import spend_totals
 from clicktally.operators.traffic import daily_clicks, impression_counts
-from clicktally.sources.tables import DatedTable, Grain
+from clicktally.sources.dated import DatedTable, Grain
 from clicktally.streaming.inbox import StreamJob
 from clicktally.streaming.journal import BatchLog
 

@@ -47,6 +47,13 @@ def test_a_report_takes_its_days_and_writes_parquet(spark, messy_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(output), spend_sql(days), messy_dir)
 
 
+def test_a_missing_input_is_reported_in_one_line(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(f"report daily_spend --inputs {tmp_path}".split(), spark)
+    (line,) = capsys.readouterr().err.splitlines()
+    assert "earnings.parquet" in line
+
+
 @pytest.mark.parametrize(
     "command",
     [

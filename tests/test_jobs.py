@@ -19,9 +19,10 @@ from clicktally.plans.sql import (
     TWO_DEVICES,
     daily_table_sql,
 )
+from clicktally.sources.dated import Grain
 from clicktally.sources.inputs import Inputs
 from clicktally.sources.schemas import SchemaMismatch
-from clicktally.sources.tables import Grain, TableExists
+from clicktally.sources.tables import TableExists
 from tests.builders import bag
 from tests.comparison import assert_matches_sql
 

@@ -11,8 +11,8 @@ from pyspark.errors import StreamingQueryException
 from clicktally.defaults import RUN_DATE
 from clicktally.operators.dedup import PRECEDENCE
 from clicktally.plans.sql import DAILY_FACT_SQL, DAILY_TRAFFIC_SQL
+from clicktally.sources.dated import Grain
 from clicktally.sources.schemas import SCHEMAS
-from clicktally.sources.tables import Grain
 from clicktally.streaming.attribution import FROM_LINE, MatchedSales
 from clicktally.streaming.bursts import ClickBursts
 from clicktally.streaming.dedup import UniqueClicks

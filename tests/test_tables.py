@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktally.periods import Days
+from clicktally.sources.dated import DatedTable, Grain
 from clicktally.sources.schemas import SchemaMismatch
-from clicktally.sources.tables import DatedTable, Grain, Table, TableExists
+from clicktally.sources.tables import Table, TableExists
 
 JAN_30, JAN_31, FEB_1, FEB_2 = Days.parse("2018-01-30..2018-02-02").dates()
 MAR_1 = date(2018, 3, 1)
@@ -70,7 +71,7 @@ def stop_at(monkeypatch, step):
         monkeypatch.setattr(owner, name, guarded)
 
     guard(Table, "_write")
-    guard(Table, "_set_properties")
+    guard(Table, "_mark_complete")
     guard(DatedTable, "_drop_partitions")
 
 
@@ -150,6 +151,20 @@ def test_a_failed_rebuild_keeps_the_old_table(table, rows):
     assert contents(table) == {FEB_1: 30}
 
 
+def test_a_rebuild_stopped_between_drop_and_rename_is_finished_by_the_next_job(spark, table, rows):
+    def all_but_renames(statement, run=spark.sql):
+        if "RENAME" in statement:
+            raise Stopped
+        return run(statement)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(spark, "sql", all_but_renames)
+        table.replace(rows({JAN_30: 10, FEB_1: 20}))
+    assert not table.exists()
+    table.replace_days(rows({FEB_1: 30}), Days(FEB_1, FEB_1))
+    assert contents(table) == {JAN_30: 10, FEB_1: 30}
+
+
 def test_a_table_made_elsewhere_must_be_rebuilt_before_days_are_replaced(spark, database, rows):
     name = f"{database}.foreign"
     rows(STORED).withColumn("note", F.lit("x")).write.partitionBy("day").saveAsTable(name)
