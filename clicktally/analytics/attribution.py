@@ -12,9 +12,16 @@ from pyspark.sql import functions as F
 from clicktally.functions.amounts import across_devices, or_zero, ratio, total, totals
 from clicktally.functions.dates import month_start
 from clicktally.functions.ordering import nulls_last_key
-from clicktally.operators.attribution import LOOKBACK_DAYS, original_sales, referred_clicks
-from clicktally.operators.combine import salted_join
+from clicktally.operators.attribution import (
+    LOOKBACK_DAYS,
+    click_copies,
+    click_lookback,
+    original_sales,
+    referred_clicks,
+)
+from clicktally.operators.combine import salted_join, stack
 from clicktally.operators.weekly import with_retail_week
+from clicktally.periods import REFRESH_DAYS, Days
 
 LOOKBACK_CHOICES = (1, 7, 30, 90, 365)
 
@@ -111,6 +118,34 @@ def lag_distribution(lagged: DataFrame) -> DataFrame:
     )
 
 
+def rebuild_drift(lines: DataFrame, clicks: DataFrame, days: Days) -> DataFrame:
+    """Where rebuilding ``days`` in one go would move sales value that daily refreshes stored.
+
+    A rebuild looks back from its first day for every sale. The last refresh to restate a day has
+    that day first in its window, so it sees clicks from a year before it to eight days after.
+    """
+    sales, referred = _sales_and_clicks(
+        lines.where(days.covers("txn_date")), click_lookback(clicks, days)
+    )
+    copies = click_copies(referred, ("tool_id", "click_date"))
+    matched = salted_join(sales, copies, "click_id", "left").fillna({"copies": 1})
+    seen = F.datediff("click_date", "txn_date").between(-LOOKBACK_DAYS, REFRESH_DAYS - 1)
+    value = F.col("gmb") * F.col("copies")
+    by_click = matched.withColumns({"rebuilt_gmb": value, "refreshed_gmb": F.when(seen, value)})
+    without_click = (
+        matched.groupBy("click_id", "txn_date", "program_id")
+        .agg(F.max("gmb").alias("refreshed_gmb"), F.count_if(seen).alias("clicks_seen"))
+        .where(F.col("clicks_seen") == 0)
+    )
+    return (
+        stack([by_click, without_click])
+        .groupBy(month_start("txn_date"), "tool_id")
+        .agg(*totals(("refreshed_gmb", "rebuilt_gmb")))
+        .withColumn("difference", F.col("rebuilt_gmb") - F.col("refreshed_gmb"))
+        .where(F.col("difference") != 0)
+    )
+
+
 def allocate_unattributed(measures: DataFrame, calendar: DataFrame) -> DataFrame:
     """Weekly sales value by tool, before and after spreading the sales that have no tool.
 

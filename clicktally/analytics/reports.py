@@ -26,6 +26,12 @@ def lookback_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(attribution.kept_by_lookback(lagged))
 
 
+def lookback_drift(spark: SparkSession, data_dir: str, days: Days = HISTORY) -> DataFrame:
+    """By month and tool, the sales value that a full rebuild credits otherwise than refreshes."""
+    tables = read_tables(spark, data_dir, "txn_lines", "ad_clicks")
+    return decimals_as_doubles(attribution.rebuild_drift(*tables, days))
+
+
 def click_to_sale_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long buyers take from click to purchase, for each program and tool."""
     lagged = attribution.lagged_sales(*read_tables(spark, data_dir, "txn_lines", "ad_clicks"))

@@ -3,11 +3,14 @@
 The ``EXACT_`` statements give the true values that the estimates must come close to.
 """
 
+from clicktally.defaults import HISTORY
 from clicktally.plans.sql import (
     AFFILIATE,
     CURRENT_BUSINESS_MODELS_SQL,
     DAILY_MEASURES_SQL,
     WEEKLY_HISTORY_SQL,
+    attributed_sql,
+    within,
 )
 
 _SALES = f"(FROM txn_lines WHERE {AFFILIATE} AND dup_flag = 0 AND txn_date NOTNULL)"
@@ -72,6 +75,19 @@ LOOKBACK_SENSITIVITY_SQL = f"""
         FROM {_LAGGED_SALES} WHERE lag BETWEEN 0 AND 365)
     GROUP BY tool_id, lookback_days"""
 
+LOOKBACK_DRIFT_SQL = f"""
+    SELECT {_month("txn_date")} AS month_start, tool_id, sum(refreshed) AS refreshed_gmb,
+           sum(rebuilt) AS rebuilt_gmb, sum(rebuilt) - sum(refreshed) AS difference
+    FROM (
+        SELECT txn_date, tool_id, 0 AS refreshed, coalesce(gmb, 0) AS rebuilt
+        FROM ({attributed_sql(HISTORY, "dup_flag = 0")})
+        UNION ALL
+        SELECT txn_date, tool_id, coalesce(gmb, 0), 0
+        FROM {_SALES} l LEFT JOIN ad_clicks c ON c.click_id = l.click_id
+            AND click_date BETWEEN txn_date - 365 AND least(txn_date + 8, DATE '{HISTORY.last}')
+        WHERE {within("txn_date", HISTORY)})
+    GROUP BY ALL HAVING sum(rebuilt) <> sum(refreshed)"""
+
 CLICK_TO_SALE_LAG_SQL = f"""
     SELECT program_id, tool_id, count(*) AS line_count,
            count(*) FILTER (lag < 0) AS before_click_count, avg(lag) AS mean_lag,

@@ -135,7 +135,8 @@ class ClickModel:
 
     def score(self, examples: DataFrame, folder: str) -> DataFrame:
         """Each example's label beside its ``probability`` under the model stored in ``folder``."""
-        scored = PipelineModel.load(folder).transform(examples)
+        model = PipelineModel.load(folder)
+        scored = model.transform(examples, {model.stages[-1].rawPredictionCol: ""})
         probability = vector_to_array(F.col("probability"))[1]
         return scored.select("click_id", self.label, probability.alias("probability"))
 

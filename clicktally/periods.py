@@ -14,6 +14,11 @@ REFRESH_DAYS = 9
 MONTH_DAYS = 31
 
 
+def _shifted(day: date | None, days: int) -> date | None:
+    """``day`` moved by ``days``, but not past the ends of the calendar."""
+    return day and date.fromordinal(min(max(day.toordinal() + days, 1), date.max.toordinal()))
+
+
 @dataclass(frozen=True)
 class Days:
     """The days from ``first`` to ``last``, both included. ``None`` leaves that end open."""
@@ -56,10 +61,7 @@ class Days:
 
     def widened(self, before: int = 0, after: int = 0) -> Days:
         """The same range, starting ``before`` days earlier and ending ``after`` days later."""
-        return Days(
-            self.first and self.first - timedelta(before),
-            self.last and self.last + timedelta(after),
-        )
+        return Days(_shifted(self.first, -before), _shifted(self.last, after))
 
     def whole_months(self) -> Days:
         """The smallest range of whole calendar months that holds this one."""

@@ -60,6 +60,4 @@ class MatchedSales(StreamJob):
         return self.matches.read().select(*FROM_LINE, *FROM_CLICK)
 
     def _near(self, topic: str, days: Days | None) -> DataFrame:
-        if days is None:
-            return self._received.entries(topic).limit(0)
-        return self._received.entries(topic, days.widened(LOOKBACK_DAYS, LOOKBACK_DAYS))
+        return self._received.entries(topic, days and days.widened(LOOKBACK_DAYS, LOOKBACK_DAYS))

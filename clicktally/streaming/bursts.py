@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clicktally.functions.amounts import totals
 from clicktally.functions.codes import is_known, is_rejected
 from clicktally.functions.dates import day_of
+from clicktally.operators.combine import stack
 from clicktally.periods import Days
 from clicktally.sources.dated import DatedTable, Grain
 from clicktally.streaming.inbox import StreamJob
@@ -56,11 +57,11 @@ class ClickBursts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._counts.record(as_entries(window_counts(batch), "windows", "window_date"), batch_id)
-        added = self._counts.entries("windows").where(F.col("batch_id") == batch_id)
-        days = Days.spanning(added, "window_date")
-        so_far = self._counts.entries("windows", days) if days else added
+        is_new = F.col("batch_id") == batch_id
+        added = self._counts.entries("windows").where(is_new)
+        earlier = self._counts.entries("windows", Days.spanning(added, "window_date"))
         suspects = (
-            so_far.join(added, list(WINDOW_KEY), "semi")
+            stack([added, earlier.where(~is_new).join(added, list(WINDOW_KEY), "semi")])
             .groupBy(*WINDOW_KEY)
             .agg(*totals(WINDOW_COUNTS))
             .where(F.col("rejected_count") >= MIN_REJECTED)

@@ -33,8 +33,10 @@ def as_entries(rows: DataFrame, topic: str, date_column: str) -> DataFrame:
 class Journal(BatchLog):
     """A log of ``as_entries`` rows, from which one topic's range of days can be read alone."""
 
-    def entries(self, topic: str, days: Days = ANY_DAY) -> DataFrame:
-        """A topic's entries that are dated in ``days``."""
+    def entries(self, topic: str, days: Days | None = ANY_DAY) -> DataFrame:
+        """A topic's entries that are dated in ``days``. ``None`` stands for no days at all."""
+        if days is None:
+            return self.entries(topic).limit(0)
         wanted = days.covers("entry_date") & days.whole_months().covers(MONTH_COLUMN)
         return (
             self.read()

@@ -16,6 +16,10 @@ def test_widening_counts_days_not_years_and_leaves_open_ends_open():
     assert Days(first=date(2016, 3, 1)).widened(365, 365) == Days(first=date(2015, 3, 2))
 
 
+def test_widening_stops_at_the_ends_of_the_calendar():
+    assert Days(date.min, date.max).widened(365, 365) == Days(date.min, date.max)
+
+
 def test_whole_months_know_about_leap_years():
     days = Days.parse("2016-01-31..2016-02-01")
     assert days.whole_months() == Days.parse("2016-01-01..2016-02-29")
