@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktally.analytics import attribution, estimates, publishers, quality, returns, tools
 from clicktally.defaults import HISTORY
 from clicktally.functions.amounts import decimals_as_doubles
-from clicktally.operators.labels import tool_labels
 from clicktally.operators.weekly import summarise_weeks
 from clicktally.periods import Days
 from clicktally.plans.daily import daily_summands, stacked_measures
@@ -48,16 +47,16 @@ def allocate_unattributed_sales(spark: SparkSession, data_dir: str) -> DataFrame
 def tool_funnel_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tool's weekly funnel, with click rate, conversion rate, cost and return on spend."""
     inputs = Inputs.from_folder(spark, data_dir)
-    labels = tool_labels(inputs["tools"], inputs["tool_categories"])
-    funnel = tools.weekly_funnel(stacked_measures(inputs), inputs["retail_calendar"], labels)
+    labels = inputs["tools"], inputs["tool_categories"]
+    funnel = tools.weekly_funnel(stacked_measures(inputs), inputs["retail_calendar"], *labels)
     return decimals_as_doubles(funnel)
 
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly drill-down totals, from the network through program and category to the tool."""
     inputs = Inputs.from_folder(spark, data_dir)
-    labels = tool_labels(inputs["tools"], inputs["tool_categories"])
-    return decimals_as_doubles(tools.monthly_drill_down(stacked_measures(inputs), labels))
+    labels = inputs["tools"], inputs["tool_categories"]
+    return decimals_as_doubles(tools.monthly_drill_down(stacked_measures(inputs), *labels))
 
 
 def tool_period_comparison(spark: SparkSession, data_dir: str, days: Days = HISTORY) -> DataFrame:

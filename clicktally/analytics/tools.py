@@ -8,6 +8,7 @@ from clicktally.functions.codes import in_channel, is_known, is_valid
 from clicktally.functions.dates import month_start
 from clicktally.layout import SALES_KINDS, Layout
 from clicktally.operators.combine import salted_join
+from clicktally.operators.labels import with_tool_labels
 from clicktally.operators.weekly import with_retail_week
 from clicktally.sources.scratch import cached, materialize
 
@@ -27,29 +28,26 @@ def _all_device_totals(*measures: str) -> list[Column]:
     ]
 
 
-def weekly_funnel(measures: DataFrame, calendar: DataFrame, labelled_tools: DataFrame) -> DataFrame:
+def weekly_funnel(
+    measures: DataFrame, calendar: DataFrame, tools: DataFrame, categories: DataFrame
+) -> DataFrame:
     """Each tool's week from impressions to sales, with the rates between the steps."""
     steps = ("impr_all", "click_all", "txn", "gmb", "igmb", "spend_all")
-    return (
-        with_retail_week(measures, calendar)
-        .groupBy("week_end_date", "tool_id")
-        .agg(*_all_device_totals(*steps))
-        .join(labelled_tools, "tool_id", "left")
-        .select(
-            "week_end_date",
-            "tool_id",
-            "tool_name",
-            "category_name",
-            *steps,
-            ratio("click_all", "impr_all").alias("click_rate"),
-            ratio("txn", "click_all").alias("conversion_rate"),
-            ratio("spend_all", "click_all").alias("cost_per_click"),
-            ratio("igmb", "spend_all").alias("return_on_spend"),
-        )
+    weeks = with_retail_week(measures, calendar).groupBy("week_end_date", "tool_id")
+    return with_tool_labels(weeks.agg(*_all_device_totals(*steps)), tools, categories).select(
+        "week_end_date",
+        "tool_id",
+        "tool_name",
+        "category_name",
+        *steps,
+        ratio("click_all", "impr_all").alias("click_rate"),
+        ratio("txn", "click_all").alias("conversion_rate"),
+        ratio("spend_all", "click_all").alias("cost_per_click"),
+        ratio("igmb", "spend_all").alias("return_on_spend"),
     )
 
 
-def monthly_drill_down(measures: DataFrame, labelled_tools: DataFrame) -> DataFrame:
+def monthly_drill_down(measures: DataFrame, tools: DataFrame, categories: DataFrame) -> DataFrame:
     """Monthly totals by tool, category, program and network; ``level`` tells them apart.
 
     Only the monthly tool totals, not the daily rows, are multiplied for the four levels.
@@ -57,10 +55,9 @@ def monthly_drill_down(measures: DataFrame, labelled_tools: DataFrame) -> DataFr
     amounts = ("impr_all", "click_all", *SALES_KINDS, "spend_all")
     path = ["month_start", "program_id", "category_name", "tool_id"]
     level = F.get(F.lit(list(LEVELS)), F.bit_count(F.grouping_id()))
+    months = measures.groupBy(month_start("cal_date"), "program_id", "tool_id")
     return (
-        measures.groupBy(month_start("cal_date"), "program_id", "tool_id")
-        .agg(*_all_device_totals(*amounts))
-        .join(labelled_tools, "tool_id", "left")
+        with_tool_labels(months.agg(*_all_device_totals(*amounts)), tools, categories)
         .groupingSets([path[:depth] for depth in range(1, len(path) + 1)], *path)
         .agg(level.alias("level"), *totals(amounts))
         .select("month_start", "level", *path[1:], *amounts)

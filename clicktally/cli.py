@@ -141,6 +141,10 @@ def _days_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--days", type=_day_range, required=True, help="FIRST..LAST, both included")
 
 
+def _some_days_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--days", type=_day_range, help="FIRST..LAST; default: all")
+
+
 def _edition_options(parser: argparse.ArgumentParser) -> None:
     merges = ", ".join(merge.value for merge in Merge)
     parser.add_argument("--merge", type=Merge, default=Merge.SPEND_APART, help=merges)
@@ -309,8 +313,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(
         "land",
         "check the raw feeds and store them by date",
-        load,
-        lambda run: landing.land_feeds(run.inputs, run.database, run.grain),
+        (*load, _some_days_option),
+        lambda run: landing.land_feeds(run.inputs, run.database, run.grain, run.days),
     )
     command(
         "cluster",

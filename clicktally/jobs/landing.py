@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktally.operators.combine import stack
+from clicktally.periods import Days
 from clicktally.session import concurrently
 from clicktally.sources.dated import DatedTable, Grain
 from clicktally.sources.inputs import Inputs
@@ -34,13 +35,24 @@ def landed_feeds(spark: SparkSession, database: str, grain: Grain = Grain.DAY) -
     ]
 
 
-def land_feeds(inputs: Inputs, database: str, grain: Grain = Grain.DAY) -> list[LandedFeed]:
-    """Check all four feeds, then store each unchanged under its own name in ``database``."""
+def land_feeds(
+    inputs: Inputs, database: str, grain: Grain = Grain.DAY, days: Days | None = None
+) -> list[LandedFeed]:
+    """Check all four feeds, then store each unchanged under its own name in ``database``.
+
+    With ``days``, only those are stored anew: a daily run need cover just the days that rows can
+    still arrive for.
+    """
     inputs.checked(FEED_DATES)
 
     def land(feed: LandedFeed) -> LandedFeed:
+        rows, date_column = inputs[feed.name], feed.stored.date_column
+        if days is not None:
+            feed.stored.replace_days(rows.where(days.covers(date_column)), days)
+            feed.quarantine.replace(rows.where(F.isnull(date_column)))
+            return feed
         # Undated rows gather in a partition of their own, which saves a second pass over the feed.
-        feed.stored.replace(inputs[feed.name])
+        feed.stored.replace(rows)
         feed.quarantine.replace(feed.stored.read_undated())
         feed.stored.delete_undated()
         return feed

@@ -19,6 +19,7 @@ from clicktally.functions.codes import in_channel, is_valid
 from clicktally.functions.dates import day_of
 from clicktally.functions.ordering import nulls_last_key
 from clicktally.operators.combine import salted_join, stack
+from clicktally.operators.labels import with_tool
 from clicktally.sources.scratch import materialize
 
 CONVERSION_DAYS = 7
@@ -54,11 +55,9 @@ def conversion_examples(clicks: DataFrame, lines: DataFrame, tools: DataFrame) -
         "sale_days", lambda day: F.datediff(day, "click_date").between(0, CONVERSION_DAYS)
     )
     return (
-        _one_row_per_click(clicks, described)
-        .join(sale_days, "click_id", "left")
-        .join(tools.select("tool_id", "category_code"), "tool_id", "left")
+        with_tool(_one_row_per_click(clicks, described).join(sale_days, "click_id", "left"), tools)
         .withColumn("converted", in_time.eqNullSafe(True))
-        .drop("sale_days")
+        .drop("sale_days", "tool_name")
     )
 
 

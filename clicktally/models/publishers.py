@@ -18,7 +18,7 @@ from clicktally.functions.codes import (
 )
 from clicktally.operators.attribution import converted_clicks
 from clicktally.operators.combine import stack
-from clicktally.operators.labels import current_entries, tidy_label
+from clicktally.operators.labels import current_entries, tidy_label, with_tool
 from clicktally.session import concurrently
 from clicktally.sources.scratch import materialize
 
@@ -37,8 +37,7 @@ def click_profiles(clicks: DataFrame, tools: DataFrame) -> DataFrame:
     # Square roots even out the noise of small and large shares.
     shares = F.array(*(F.sqrt(F.count_if(trait) / F.count("*")) for trait in traits))
     return (
-        clicks.where(is_valid())
-        .join(tools, "tool_id", "left")
+        with_tool(clicks.where(is_valid()), tools)
         .groupBy("publisher_id")
         .agg(array_to_vector(shares).alias("features"))
     )

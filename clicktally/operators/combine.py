@@ -20,6 +20,14 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup for broadcast if its files are known to be small; otherwise it is shuffled.
+
+    Days, tools and programs have few values, some of them hot, so they are poor keys to shuffle by.
+    """
+    return F.broadcast(lookup) if estimated_bytes(lookup) < SMALL_INPUT_BYTES else lookup
+
+
 def frequent_keys(rows: DataFrame, key: str) -> list:
     """The commonest keys among those with tens of thousands of rows, found by sampling.
 

@@ -1,41 +1,43 @@
 """Names and business models from the lookup tables.
 
-No lookup is broadcast by force. Publishers and business models grow with the network, so Spark
-broadcasts them only below its size threshold and shuffles them beyond it. Labels are added after
-aggregation, when even the largest publisher has at most one row per day, program and tool.
+Publishers and business models grow with the network, so Spark broadcasts them only below its size
+threshold and shuffles them beyond it. Labels are added after aggregation, when even the largest
+publisher has at most one row per day, program and tool.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktally.operators.combine import broadcast_if_small
+
 UNCLASSIFIED = "unclassified"
 
 
-def tool_labels(tools: DataFrame, categories: DataFrame) -> DataFrame:
-    """Each listed tool's name and the name of its category."""
-    return tools.join(categories, "category_code", "left").select(
-        "tool_id", "tool_name", "category_name"
-    )
+def with_program_name(rows: DataFrame, programs: DataFrame) -> DataFrame:
+    """Add ``program_name``, null for a program that is not listed."""
+    return rows.join(broadcast_if_small(programs), "program_id", "left")
+
+
+def with_tool(rows: DataFrame, tools: DataFrame) -> DataFrame:
+    """Add ``tool_name`` and ``category_code``, null for a tool that is not listed."""
+    return rows.join(broadcast_if_small(tools), "tool_id", "left")
 
 
-def with_labels(
-    rows: DataFrame,
-    programs: DataFrame,
-    labelled_tools: DataFrame,
-    publishers: DataFrame,
-    business_models: DataFrame,
+def with_tool_labels(rows: DataFrame, tools: DataFrame, categories: DataFrame) -> DataFrame:
+    """Add the tool's name, and the code and name of its category."""
+    return with_tool(rows, tools).join(broadcast_if_small(categories), "category_code", "left")
+
+
+def with_publisher_labels(
+    rows: DataFrame, publishers: DataFrame, business_models: DataFrame
 ) -> DataFrame:
-    """Add all six labels, null for ids that are not listed.
+    """Add the publisher's name and business model, null for one that is not listed.
 
     As in the published report, a publisher with several business model entries gets a row for
     each. Pass ``current_entries`` of the list to get one.
     """
-    return (
-        rows.join(publishers, "publisher_id", "left")
-        .join(business_models.drop("updated_at"), "publisher_id", "left")
-        .join(programs, "program_id", "left")
-        .join(labelled_tools, "tool_id", "left")
-    )
+    named = rows.join(publishers, "publisher_id", "left")
+    return named.join(business_models.drop("updated_at"), "publisher_id", "left")
 
 
 def current_entries(business_models: DataFrame) -> DataFrame:

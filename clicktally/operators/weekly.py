@@ -11,13 +11,14 @@ from clicktally.layout import (
     SALES_KINDS,
     Layout,
 )
+from clicktally.operators.combine import broadcast_if_small
 
 PROGRAM_WEEK = ("week_end_date", "program_id")
 
 
 def with_retail_week(rows: DataFrame, calendar: DataFrame, day: str = "cal_date") -> DataFrame:
     """Add ``week_end_date``. Rows whose day is not in the calendar drop out."""
-    return rows.join(calendar.withColumnRenamed("cal_date", day), day)
+    return rows.join(broadcast_if_small(calendar.withColumnRenamed("cal_date", day)), day)
 
 
 def _weekly_sums(

@@ -18,7 +18,12 @@ from clicktally.operators.attribution import (
 )
 from clicktally.operators.combine import stack
 from clicktally.operators.dedup import first_deliveries
-from clicktally.operators.labels import current_entries, tool_labels, with_labels
+from clicktally.operators.labels import (
+    current_entries,
+    with_program_name,
+    with_publisher_labels,
+    with_tool_labels,
+)
 from clicktally.operators.merge import Merge, merge_groups
 from clicktally.operators.sales import sales_by_device
 from clicktally.operators.spend import spend_by_device
@@ -82,19 +87,20 @@ def stacked_measures(inputs: Inputs, days: Days = ANY_DAY) -> DataFrame:
     return stack(measure_groups(inputs, days))
 
 
+def _with_program_and_tool(rows: DataFrame, inputs: Inputs) -> DataFrame:
+    named = with_program_name(rows, inputs["programs"])
+    return with_tool_labels(named, inputs["tools"], inputs["tool_categories"])
+
+
 def daily_table(inputs: Inputs, days: Days, edition: Edition = PUBLISHED) -> DataFrame:
     """The rows of the daily table for ``days``, with money exact to the cent.
 
     Keys can repeat: spend may stand apart, and business model entries multiply rows.
     """
     inputs.checked((*FEED_DATES, *LABEL_TABLES))
-    labelled = with_labels(
-        merge_groups(measure_groups(inputs, days, edition), edition.merge),
-        inputs["programs"],
-        tool_labels(inputs["tools"], inputs["tool_categories"]),
-        inputs["publishers"],
-        inputs["business_models"],
-    )
+    merged = merge_groups(measure_groups(inputs, days, edition), edition.merge)
+    by_entry = with_publisher_labels(merged, inputs["publishers"], inputs["business_models"])
+    labelled = _with_program_and_tool(by_entry, inputs)
     placeholders = dict.fromkeys(RESERVED.values(), F.lit(0).cast("long"))
     return labelled.withColumns(placeholders).selectExpr(*edition.layout.daily_columns)
 
@@ -108,10 +114,6 @@ def daily_summands(inputs: Inputs, days: Days) -> DataFrame:
     inputs.checked((*FEED_DATES, *LABEL_TABLES))
     groups = stacked_measures(inputs, days)
     entries = inputs["business_models"].groupBy("publisher_id").agg(F.count("*").alias("entries"))
-    measures = groups.drop(*KEY).columns
-    return (
-        groups.join(entries, "publisher_id", "left")
-        .selectExpr(*KEY, *(f"nvl({name} * nvl(entries, 1), 0) AS {name}" for name in measures))
-        .join(inputs["programs"], "program_id", "left")
-        .join(tool_labels(inputs["tools"], inputs["tool_categories"]), "tool_id", "left")
-    )
+    weighed = (f"nvl({name} * nvl(entries, 1), 0) AS {name}" for name in groups.drop(*KEY).columns)
+    summands = groups.join(entries, "publisher_id", "left").selectExpr(*KEY, *weighed)
+    return _with_program_and_tool(summands, inputs)

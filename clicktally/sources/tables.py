@@ -80,7 +80,9 @@ class Table:
         self.recover()
         if self.exists():
             rows = conform(rows, self.read().schema, self.name)
-        self._write(self.name, self._arrange(rows))
+        # A commit publishes all that lies under its attempt number, even a killed append's files.
+        with temporarily(rows.sparkSession, _ATTEMPT_SETTING, secrets.randbits(30)):
+            self._write(self.name, self._arrange(rows))
 
     def add_columns(self, columns: StructType) -> None:
         """Widen the table without touching its files. Stored rows read as null."""
@@ -127,9 +129,7 @@ class Table:
     def _write(self, name: str, arranged: DataFrame, overwrite: bool = False) -> None:
         # Declaring a table before filling it lets the catalog clear away a stopped write.
         self._declare(name, arranged.schema)
-        # A commit publishes all that lies under its attempt number, even a killed write's files.
-        with temporarily(arranged.sparkSession, _ATTEMPT_SETTING, secrets.randbits(30)):
-            arranged.to(self.spark.table(name).schema).write.insertInto(name, overwrite)
+        arranged.to(self.spark.table(name).schema).write.insertInto(name, overwrite)
 
     def _describe(self, name: str) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])

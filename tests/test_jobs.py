@@ -166,6 +166,15 @@ def test_landed_feeds_lose_nothing_and_give_the_same_report(database, messy_inpu
     assert_matches_sql(daily_table(landed, OPEN_WINDOW), DAILY_FACT_SQL, messy_dir)
 
 
+def test_landing_some_days_picks_up_their_late_rows_only(database, messy_inputs):
+    earlier = messy_inputs.loaded_before(LAST_LOAD)
+    landing.land_feeds(earlier, database)
+    for feed in landing.land_feeds(messy_inputs, database, days=OPEN_WINDOW):
+        relanded = OPEN_WINDOW.covers(feed.stored.date_column)
+        kept = earlier[feed.name].dropna(subset=feed.stored.date_column).where(~relanded)
+        assert bag(feed.stored.read()) == bag(kept) + bag(messy_inputs[feed.name].where(relanded))
+
+
 def test_business_model_batches_may_come_in_any_order_and_twice(
     spark, database, messy_inputs, messy_dir
 ):

@@ -40,10 +40,19 @@ def test_the_window_and_the_column_choice_reach_every_scan(plan, messy_inputs):
     assert "loaded_at" not in text
 
 
-def test_the_daily_table_forces_no_broadcast_and_stays_in_the_jvm(plan, settings, messy_inputs):
-    settings(NO_BROADCAST)
+def test_the_daily_table_stays_in_the_jvm_and_in_parallel(plan, messy_inputs):
     text = plan(daily_table(messy_inputs, OPEN_WINDOW))
-    assert not re.search("Broadcast|Python|Cartesian|Expand|SinglePartition|FullOuter", text)
+    assert not re.search("Python|Cartesian|NestedLoop|Expand|SinglePartition|FullOuter", text)
+
+
+def test_only_fixed_lookups_are_broadcast_and_only_while_small(
+    plan, settings, monkeypatch, messy_inputs
+):
+    settings(NO_BROADCAST)
+    keys = re.findall(r"BroadcastHashJoin \[(\w+)", plan(daily_table(messy_inputs, OPEN_WINDOW)))
+    assert sorted(keys) == ["category_code", "program_id", "tool_id"]
+    monkeypatch.setattr("clicktally.operators.combine.SMALL_INPUT_BYTES", 1)
+    assert "Broadcast" not in plan(daily_table(messy_inputs, OPEN_WINDOW))
 
 
 def test_merging_groups_adds_no_shuffle(plan, messy_inputs):

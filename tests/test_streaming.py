@@ -154,3 +154,20 @@ def test_late_valid_clicks_withdraw_an_alert(spark, database):
         job.apply(frame(spark, "ad_clicks", [click | {"reason_code": reason}] * clicks), batch_id)
         standing.append(job.read().count())
     assert standing == [0, 2, 0, 0, 2]
+
+
+def test_a_job_with_an_interval_keeps_picking_up_files(spark, database, tmp_path):
+    (tmp_path / "earnings").mkdir()
+    earning = arrow_table("earnings", [{"earning_date": RUN_DATE, "earning_usd": 2}])
+    job = MonthlySpend(spark, database)
+    query = job.start(Inbox(spark, str(tmp_path)), f"{tmp_path}/progress", "200 milliseconds")
+    try:
+        for delivered in (1, 2):
+            pq.write_table(earning, tmp_path / "upload")
+            (tmp_path / "upload").rename(tmp_path / f"earnings/{delivered}.parquet")
+            # The first wait may end with a look for files that began before this one landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.read().first().spend_all == 4
