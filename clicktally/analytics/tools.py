@@ -8,6 +8,7 @@ from clicktally.functions.codes import in_channel, is_known, is_valid
 from clicktally.functions.dates import month_start
 from clicktally.layout import SALES_KINDS, Layout
 from clicktally.operators.combine import salted_join
+from clicktally.operators.cooccurrence import shared_owners
 from clicktally.operators.labels import with_tool_labels
 from clicktally.operators.weekly import with_retail_week
 from clicktally.sources.scratch import cached, materialize
@@ -94,31 +95,17 @@ def tool_use(clicks: DataFrame) -> DataFrame:
 def overlap(clicks: DataFrame) -> DataFrame:
     """For every two tools with a publisher in common, the Jaccard overlap of their publishers.
 
-    Publishers are first reduced to their distinct toolkits, each with a head count. A toolkit is
-    no larger than the tool catalogue, whatever the publisher's clicks, and every combination read
-    off it is a row of the result.
+    However many clicks a publisher has, it enters the count with one entry per tool.
     """
-    toolkits = materialize(
-        tool_use(clicks)
-        .select("publisher_id", "tool_id")
-        .distinct()
-        .groupBy("publisher_id")
-        .agg(F.sort_array(F.collect_list("tool_id")).alias("toolkit"))
-        .groupBy("toolkit")
-        .agg(F.count("*").alias("publishers"))
-    )
-    members = toolkits.select("*", F.posexplode("toolkit").alias("index", "tool_b"))
-    reach = members.groupBy("tool_b").agg(F.sum("publishers").alias("publishers_b"))
-    smaller_tools = F.slice("toolkit", 1, F.col("index"))
-    shared = (
-        members.withColumn("tool_a", F.explode(smaller_tools))
-        .groupBy("tool_a", "tool_b")
-        .agg(F.sum("publishers").alias("shared_publishers"))
-    )
+    counts = materialize(shared_owners(tool_use(clicks).select("publisher_id", "tool_id")))
+    with_itself = F.col("item_a") == F.col("item_b")
+    reach = counts.where(with_itself).drop("item_b")
     either = F.col("publishers_a") + F.col("publishers_b") - F.col("shared_publishers")
     return (
-        shared.join(reach.toDF("tool_a", "publishers_a"), "tool_a")
-        .join(reach, "tool_b")
+        counts.where(~with_itself)
+        .toDF("tool_a", "tool_b", "shared_publishers")
+        .join(reach.toDF("tool_a", "publishers_a"), "tool_a")
+        .join(reach.toDF("tool_b", "publishers_b"), "tool_b")
         .select("tool_a", "tool_b", "publishers_a", "publishers_b", "shared_publishers")
         .withColumn("overlap", ratio("shared_publishers", either))
     )

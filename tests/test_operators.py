@@ -4,10 +4,12 @@ import random
 from collections import Counter
 from itertools import accumulate, pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from clicktally.operators.combine import repeat_rows
 from clicktally.operators.components import connected_components
+from clicktally.operators.cooccurrence import shared_owners
 from clicktally.operators.ranking import with_running_total
 from tests.builders import bag
 
@@ -27,6 +29,18 @@ def test_components_of_a_long_chain_a_hub_a_cycle_and_a_loop(spark):
     assert bag(found) == Counter(expected.items())
 
 
+@pytest.mark.parametrize("items_per_block", [4, 1_000])
+def test_shared_owners_do_not_depend_on_the_size_of_blocks(spark, items_per_block):
+    chance = random.Random(2)
+    items = ["", "A", "a", "a ", "é", "🛒", "\uffee"]
+    rows = [(chance.randrange(60), chance.choice(items)) for _ in range(250)]
+    expected = Counter(
+        (a, b) for owner, a in set(rows) for other, b in set(rows) if owner == other and a <= b
+    )
+    found = shared_owners(spark.createDataFrame(rows, "owner long, item string"), items_per_block)
+    assert bag(found) == Counter((*pair, owners) for pair, owners in expected.items())
+
+
 def test_running_totals_continue_across_ranges(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(500).withColumn("amount", F.col("id") % 3)
