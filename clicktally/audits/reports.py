@@ -41,11 +41,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_earnings(
-    spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE, days: int = 3
+    spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE, last_days: int = 3
 ) -> DataFrame:
     """Freshness check: the newest earnings rows, including any dated in the future."""
     earnings = Inputs.from_folder(spark, data_dir)["earnings"]
-    return decimals_as_doubles(feeds.recent_rows(earnings, "earning_date", run_date, days))
+    return decimals_as_doubles(feeds.recent_rows(earnings, "earning_date", run_date, last_days))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,6 +151,10 @@ def _edition_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--two-devices", action="store_true", help="use the older layout")
     parser.add_argument("--attributed-only", action="store_true", help="drop sales with no tool")
     parser.add_argument("--same-client-only", action="store_true", help="drop cross-site sales")
+    parser.set_defaults(traffic_days=None)
+
+
+def _traffic_days_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--traffic-days", type=_day_range, help="other days for traffic counts")
 
 
@@ -275,7 +279,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(
         "rebuild",
         "make both tables hold just the given days",
-        (*load, _days_option, _edition_options),
+        (*load, _days_option, _edition_options, _traffic_days_option),
         lambda run: rebuild.rebuild_tables(run.inputs, run.tables, run.days, run.edition),
     )
     command(

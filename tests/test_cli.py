@@ -11,10 +11,12 @@ from tests.builders import bag
 from tests.comparison import assert_matches_sql
 
 
-def test_land_install_refresh_delete_audit_export(spark, database, messy_dir, capsys):
-    def run(command):
-        main([*command.split(), "--database", database], spark)
+@pytest.fixture
+def run(spark, database):
+    return lambda command: main([*command.split(), "--database", database], spark)
 
+
+def test_land_install_refresh_delete_audit_export(spark, run, database, messy_dir, capsys):
     run(f"land --inputs {messy_dir}")
     run(f"install --inputs {messy_dir} --run-date 2018-05-22")
     run(f"refresh --inputs {messy_dir} --landed {database} --run-date 2018-05-29")
@@ -32,6 +34,28 @@ def test_land_install_refresh_delete_audit_export(spark, database, messy_dir, ca
     assert all(text in printed for text in ("skew_factor", "agrees", tables.extract.location()))
 
 
+def test_an_older_table_is_rebuilt_upgraded_and_repaired(spark, run, database, messy_dir):
+    for command in (
+        "rebuild --days 2018-04-20..2018-04-30 --traffic-days 2018-04-26..2018-04-26 --two-devices",
+        "restate-month --run-date 2018-05-29 --two-devices",
+        "upgrade-layout --days 2018-05-27..2018-05-27",
+        "catch-up --run-dates 2018-05-22",
+        f"backfill --days {OPEN_WINDOW}",
+        "summarise",
+        "cluster",
+        "merge-models",
+    ):
+        run(f"{command} --inputs {messy_dir}")
+
+    tables = ReportTables.in_database(spark, database)
+    assert_matches_sql(tables.daily.read(OPEN_WINDOW), DAILY_FACT_SQL, messy_dir)
+    before_traffic = tables.daily.read(Days.parse("2018-04-20..2018-04-25"))
+    assert set(bag(before_traffic.select("click_all", "gmb_other"))) == {(0, None)}
+    assert tables.runs.read().count() == 5
+    for name in ("ad_clicks_by_click", "current_business_models"):
+        assert not spark.table(f"{database}.{name}").isEmpty()
+
+
 def test_a_stream_works_through_its_inbox(spark, database, messy_inputs, tmp_path):
     earnings = messy_inputs["earnings"].where("earning_date IS NOT NULL")
     earnings.write.parquet(f"{tmp_path}/earnings")
