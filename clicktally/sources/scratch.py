@@ -3,7 +3,7 @@
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +47,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which each query gives up its shuffle files as soon as it has ended.
+
+    Otherwise they stay until the next garbage collection, and a chain of ``materialize`` steps
+    needs the disk of all its steps at once.
+    """
+    return temporarily(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for the several actions of a block. Lost parts are recomputed."""
