@@ -1,16 +1,27 @@
 """Helpers for the Arrow batches that tasks work on."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Send an object of this package, with its code, once to each worker, which then keeps it."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def per_document(function: Callable, result_type: str) -> Callable[..., Column]:
     """``function`` as a column function. Documents cross in Arrow batches and are opened singly."""
     spark_type = DataType.fromDDL(result_type)
@@ -39,13 +50,3 @@ def runs_of_size(sizes: Iterable[int], limit: int) -> Iterator[slice]:
     run = offsets_of(sizes)[:-1] // limit
     starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(run)])
-
-
-def slices_of(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
-    """Consecutive slices of whole texts, of about ``limit`` bytes each."""
-    return (texts[run] for run in runs_of_size(pc.binary_length(texts), limit))
-
-
-def concatenate_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
-    """One list for each pair of neighbouring ``offsets``, holding the ``lists`` between them."""
-    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)

@@ -5,11 +5,13 @@ lines and sentences is compared with the templates. For sets of bigrams ``A`` an
 
     dice = 2 |A ∩ B| / (|A| + |B|) >= t    implies    |A ∩ B| >= t / (2 - t) * max(|A|, |B|).
 
-Sizes therefore rule out nearly every comparison: a passage needs enough bigrams that occur in any
-template at all, and then meets only the templates of about its own size. The scan is one
-projection of built-in functions, without a shuffle.
+This bound rules out nearly every comparison, and never a match. A template can do without only so
+many of its bigrams, so a text is cut into passages only if it has one of some template's few
+longest. A passage needs enough bigrams that occur in any template at all, and then meets only the
+templates of about its own size. The scan is one projection of built-in functions, with no shuffle.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,11 +47,11 @@ def scan_licenses(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     share = threshold / (2 - threshold) - 1e-12
-    table, known = _compile(docs.sparkSession, templates)
+    table, known, telling = _compile(docs.sparkSession, templates, share)
 
     def profile(passage: Column) -> Column:
         return let(
-            bigrams(passage),
+            F.array_distinct(bigrams(passage)),
             lambda own: F.struct(
                 passage.alias("passage"),
                 F.size(own).alias("size"),
@@ -85,7 +87,11 @@ def scan_licenses(
             best["license"].alias("license"), best["dice"].alias("dice"), matches.alias("matches")
         )
 
-    candidates = F.filter(F.transform(let(text_of(text), passages), profile), may_match)
+    def worth_comparing(whole: Column) -> Column:
+        has_telling = F.exists(bigrams(whole), lambda bigram: bigram.isin(telling))
+        return F.when(has_telling, passages(whole)).otherwise(F.array())
+
+    candidates = F.filter(F.transform(let(text_of(text), worth_comparing), profile), may_match)
     hits = F.filter(F.transform(candidates, nearest), lambda hit: -hit["order"] >= threshold)
     return with_fields(docs, let(F.transform(F.sort_array(hits), as_match), summary))
 
@@ -97,27 +103,29 @@ def passages(text: Column) -> Column:
 
 
 def bigrams(text: Column) -> Column:
-    """The distinct pairs of neighbouring words in a normalised text, as 64-bit hashes."""
+    """The pairs of neighbouring words in a normalised text."""
 
     def pairs(words: Column) -> Column:
         firsts = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
-        return F.array_distinct(F.transform(firsts, lambda w, at: F.xxhash64(w, words[at + 1])))
+        return F.transform(firsts, lambda word, at: F.concat(word, F.lit(" "), words[at + 1]))
 
     normalised = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
     return let(F.regexp_extract_all(normalised, F.lit(NORMAL_WORD), 0), pairs)
 
 
-def _compile(spark: SparkSession, templates: Sequence[Template]) -> tuple[Column, list[int]]:
-    """The templates as a constant array of licences and bigrams, and all those bigrams."""
+def _compile(
+    spark: SparkSession, templates: Sequence[Template], share: float
+) -> tuple[Column, list[str], list[str]]:
+    """The templates as a constant array, all their bigrams, and those of which a match needs one."""
     wordings = F.lit([template.text for template in templates]).cast("array<string>")
-    hashed = spark.range(1).select(F.transform(wordings, bigrams)).first()[0]
-    if not hashed or not all(hashed):
+    split = spark.range(1).select(F.transform(wordings, bigrams)).first()[0]
+    if not split or not all(split):
         raise ValueError("give at least one template, and at least two words in each")
-    entries = (
-        F.struct(
-            F.lit(template.license).alias("license"),
-            F.split(F.lit(" ".join(map(str, own))), " ").cast("array<long>").alias("bigrams"),
-        )
-        for template, own in zip(templates, hashed)
-    )
-    return F.array(*entries), sorted(set().union(*hashed))
+    entries, known, telling = [], set(), set()
+    for template, pairs in zip(templates, split):
+        own = sorted(set(pairs), key=lambda pair: (-len(pair), pair))
+        known.update(own)
+        telling.update(own[: len(own) - math.ceil(share * len(own)) + 1])
+        constant = F.split(F.lit(",".join(own)), ",")
+        entries.append(F.struct(F.lit(template.license).alias("license"), constant.alias("bigrams")))
+    return F.array(*entries), sorted(known), sorted(telling)

@@ -57,7 +57,7 @@ DEFAULT_RULES = (
     Rule("capital_ratio", high=0.4),
     Rule("stop_word_ratio", low=0.04),
     Rule("repeat_word_ratio", high=0.5),
-    Rule("dup_line_ratio", high=0.3),
+    Rule("dup_line_ratio", high=0.5),
     Rule("bullet_line_ratio", high=0.9),
     Rule("ellipsis_line_ratio", high=0.3),
 )

@@ -1,14 +1,26 @@
 """Ready-made corpus reports. Each takes a session and a folder of ``<table>.parquet`` tables."""
 
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktally.llm.bpe import decode_ids, encode_texts, read_ranks
+from clicktally.llm.columns import bytes_of
 from clicktally.llm.licenses import scan_licenses
 from clicktally.llm.mixing import cyclic_weights, plan_mix
 from clicktally.llm.quality import judge_quality
+from clicktally.llm.repeats import remove_repeats
 from clicktally.llm.simhash import near_duplicate_groups
+from clicktally.llm.token_store import read_token_store, write_token_store
+from clicktally.llm.tokenizing import TextEncoder, tokenizer_file
+from clicktally.sources.scratch import scratch_folder
 
 WEIGHT_CYCLE = (5, 2, 1)
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +34,27 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("doc_id", "license", "dice", F.array_join(stated, ",").alias("licenses"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest."""
+    n_bytes = F.length(bytes_of("text")).cast("long")
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("repeated_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents to a scratch token store, and report where each lies in its files."""
+    folder = scratch_folder(spark, "tokens")
+    encode = TextEncoder(tokenizer_file(WORD_TOKENIZER), END_ID, by_word=True)
+    write_token_store(read_table(spark, data_dir, "documents"), folder, encode)
+    stored = read_token_store(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix with source weights of 5, 2 and 1 in turn takes from each document."""
     docs = read_table(spark, data_dir, "documents")
@@ -38,6 +71,29 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def encoded_and_decoded(docs: DataFrame) -> DataFrame:
+    """Each document's byte-level ids, with digests of them and of what they decode to."""
+
+    @F.arrow_udf("string")
+    def digest(ids: pa.Array) -> pa.Array:
+        packed = (own.values.to_numpy().astype("<u4") for own in ids)
+        return pa.array([sha256(own).hexdigest() for own in packed], pa.string())
+
+    ranks = read_ranks(tokenizer_file(BYTE_RANKS))
+    return decode_ids(encode_texts(docs.select("doc_id", "text"), ranks), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        digest("ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of byte-level tokens, and digests of its ids and their decoding."""
+    return encoded_and_decoded(read_table(spark, data_dir, "documents")).drop("ids")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document passes the quality rules, and which of them it fails."""
     base_failed = F.arrays_overlap("failed_rules", F.lit(["n_words", "repeat_word_ratio"]))
