@@ -3,21 +3,30 @@
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktally.llm.bpe import decode_ids, encode_texts, read_ranks
 from clicktally.llm.columns import bytes_of
 from clicktally.llm.licenses import scan_licenses
 from clicktally.llm.mixing import cyclic_weights, plan_mix
+from clicktally.llm.neighbours import nearest_neighbours
+from clicktally.llm.pii.detection import find_personal_data
+from clicktally.llm.pii.examples import made_up_examples
+from clicktally.llm.pii.patterns import BASE_KINDS
+from clicktally.llm.pii.semi_crf import fit_tagger
 from clicktally.llm.quality import judge_quality
 from clicktally.llm.repeats import remove_repeats
 from clicktally.llm.simhash import near_duplicate_groups
 from clicktally.llm.token_store import read_token_store, write_token_store
 from clicktally.llm.tokenizing import TextEncoder, tokenizer_file
+from clicktally.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from clicktally.sources.scratch import scratch_folder
 
+HELD_OUT_ONE_IN = 5
 WEIGHT_CYCLE = (5, 2, 1)
+QUERY_ONE_IN = 20
+NEIGHBOURS = 20
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -46,6 +55,29 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def is_held_out() -> Column:
+    """Whether a document is among those whose labels are kept back to measure the model by."""
+    return (F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN).eqNullSafe(0)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the labelled documents teach, leaving out the held-out ones."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and how many significant passages it has."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_toxicity(docs, toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents to a scratch token store, and report where each lies in its files."""
     folder = scratch_folder(spark, "tokens")
@@ -64,6 +96,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty largest inner products found for every vector whose id is divisible by twenty."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_ONE_IN == 0)
+    return nearest_neighbours(vectors, queries, NEIGHBOURS)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
@@ -108,3 +147,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         F.array_join("failed_rules", ",").alias("failed_rules"),
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the certain spans, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    base = F.filter("spans", lambda span: span["is_base"])
+    tagger = fit_tagger(made_up_examples(spark))
+    return find_personal_data(read_table(spark, data_dir, "documents"), tagger).select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
