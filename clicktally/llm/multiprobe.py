@@ -10,9 +10,10 @@ from clicktally.llm.batches import ranges
 
 TABLES = 24
 PROBES_PER_TABLE = 512
-MAX_HASHES = 24
+# With more hashes per table, all probes together would no longer be likely to meet a neighbour.
+MAX_HASHES = 14
 # Buckets are made about this full, and this many times as wide as neighbours are far.
-BUCKET_ROWS, BUCKET_WIDTH = 16, 2.5
+BUCKET_ROWS, BUCKET_WIDTH = 0.5, 2.5
 TUNING_QUERIES = 32
 FIRST_PROBES = 4 * TABLES
 
@@ -32,7 +33,8 @@ class ShardIndex:
         self._width = BUCKET_WIDTH * near
         spread = max(np.median(distances), near) / self._width
         collision = _step_chances(np.linspace(0, 1, 33), spread)[0].mean()
-        hashes = int(np.clip(np.log(BUCKET_ROWS / len(vectors)) / np.log(collision), 2, MAX_HASHES))
+        needed = np.ceil(np.log(BUCKET_ROWS / len(vectors)) / np.log(collision))
+        hashes = int(np.clip(needed, 2, MAX_HASHES))
 
         random = np.random.default_rng(seed)
         self._scaled = scaled
