@@ -8,11 +8,11 @@ time in proportion to its rows, not to their product.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.functions.codes import AFFILIATE_CHANNEL, in_channel, is_known, is_original
-from clicktally.operators.combine import frequent_keys, salted_join
+from clicktally.operators.combine import salted_join
 from clicktally.periods import ANY_DAY, Days
 
 LOOKBACK_DAYS = 365
@@ -83,18 +83,22 @@ def referred_clicks(clicks: DataFrame, lines: DataFrame) -> DataFrame:
     shuffled once at most, and never aggregated.
     """
     referring = lines.select("click_id").where(F.isnotnull("click_id")).distinct()
-    return salted_join(clicks, referring, "click_id", "semi", frequent_keys(clicks, "click_id"))
+    return salted_join(clicks, referring, "click_id", "semi")
 
 
 def match_clicks(
-    lines: DataFrame, clicks: DataFrame, carry: Sequence[str] = ("tool_id",)
+    lines: DataFrame,
+    clicks: DataFrame,
+    carry: Sequence[str] = ("tool_id",),
+    eligible: Column | None = None,
 ) -> DataFrame:
     """Add the ``carry`` columns of each line's click, and the ``copies`` the row stands for.
 
-    A line without a click stays, as one copy with nulls.
+    A line without a click, or without one that is ``eligible`` for it, stays as one copy with nulls.
+    Counting the copies absorbs a hot id before the shuffle. Where the lines are few next to the
+    clicks, Spark sheds the clicks without a sale at their scan, by a Bloom filter of the lines' ids.
     """
-    copies = click_copies(referred_clicks(clicks.select("click_id", *carry), lines), carry)
-    matched = salted_join(lines, copies, "click_id", "left", frequent_keys(lines, "click_id"))
+    matched = salted_join(lines, click_copies(clicks, carry), "click_id", "left", eligible)
     return matched.fillna({"copies": 1})
 
 

@@ -1,17 +1,14 @@
 """Joins and unions that hold up when one key has a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.session import estimated_bytes
 
 SMALL_INPUT_BYTES = 4 * 2**20
-SAMPLE_FRACTION = 0.001
-HOT_KEY_ROWS = 20_000
-SALTED_KEYS = 64
 COPIES_PER_CHUNK = 10_000
 
 
@@ -28,46 +25,27 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if estimated_bytes(lookup) < SMALL_INPUT_BYTES else lookup
 
 
-def frequent_keys(rows: DataFrame, key: str) -> list:
-    """The commonest keys among those with tens of thousands of rows, found by sampling.
-
-    They decide only how a join is spread over tasks, never what it returns. This runs a job over
-    the key column, unless the input is too small for any task to be long.
-    """
-    if estimated_bytes(rows) < SMALL_INPUT_BYTES:
-        return []
-    sampled = rows.select(key).dropna().sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    frequent = sampled.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-    return [row[key] for row in frequent.orderBy(F.desc("count")).take(SALTED_KEYS)]
-
-
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, hot_keys: Sequence = ()
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, condition: Column | None = None
 ) -> DataFrame:
     """Equi-join ``rows``, in which any key may be hot, with a ``lookup`` of few rows per key.
 
-    Both sides are joined on a lane as well as on the key, which spreads three kinds of skew:
+    Both sides are joined on a lane as well as on the key and any further ``condition``, which
+    spreads two kinds of skew:
 
-    * Rows of ``hot_keys`` are dealt out over many lanes, to each of which their lookup rows are
-      copied. The lane follows the input partition, so it parts even identical rows, and a task
-      that is run again sends every row the same way.
     * Rows with a null key match nothing, and get lanes of their own.
-    * Any other oversized partition can be split by adaptive execution. That requires both sides
-      to come straight from a shuffle that no later step relies on, which a join on the bare key
-      does not offer next to a grouping by that key.
+    * Any oversized partition can be split by adaptive execution. That requires both sides to come
+      straight from a shuffle that no later step relies on, which a join on the bare key does not
+      offer next to a grouping or another join by that key.
     """
-    rows_lane = lookup_lane = F.xxhash64(key)
-    if hot_keys:
-        lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        is_hot = F.col(key).isin(*hot_keys)
-        rows_lane = F.when(is_hot, F.spark_partition_id() % lanes).otherwise(rows_lane)
-        every_lane = F.sequence(F.lit(0), F.lit(lanes - 1))
-        lookup_lane = F.explode(F.when(is_hot, every_lane).otherwise(F.array(lookup_lane)))
-    rows_lane = F.when(F.isnull(key), F.xxhash64(*rows.columns)).otherwise(rows_lane)
-    joined = rows.withColumn("_lane", rows_lane).join(
-        lookup.withColumn("_lane", lookup_lane), [key, "_lane"], how
+    lane = F.when(F.isnull(key), F.xxhash64(*rows.columns)).otherwise(F.xxhash64(key))
+    keyed = lookup.withColumn("_key_lane", F.xxhash64(key)).withColumnRenamed(key, "_key")
+    meets = (F.col(key) == F.col("_key")) & (F.col("_lane") == F.col("_key_lane"))
+    joined = rows.withColumn("_lane", lane).join(
+        keyed, meets if condition is None else meets & condition, how
     )
-    return joined.drop("_lane")
+    working = (key, "_key", "_lane", "_key_lane")
+    return joined.selectExpr(key, *(name for name in joined.columns if name not in working))
 
 
 def repeat_rows(rows: DataFrame, count_column: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:

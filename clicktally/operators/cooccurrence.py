@@ -1,49 +1,43 @@
-"""How many owners every two items have in common, as a distributed matrix product.
+"""How many owners every two items have in common.
 
-With ``A`` the 0/1 matrix of owners by items, the counts are ``A.T @ A``. Each task multiplies
-blocks of thousands of owners and Spark adds up the non-zero cells, so no owner's items are ever
-paired off row by row.
+The result itself is quadratic in an owner's items, so the work cannot be less. It can be spread: an
+owner's items are dealt into blocks, each two blocks meet in a task of their own, and the pairs are
+counted as they stream out of the join.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A block with more distinct items is halved, which keeps its product at about 32 MB.
-ITEMS_PER_BLOCK = 2_048
+from clicktally.operators.combine import salted_join
+from clicktally.sources.scratch import materialize
+
+ITEMS_PER_BLOCK = 512
 
 
 def shared_owners(ownership: DataFrame, items_per_block: int = ITEMS_PER_BLOCK) -> DataFrame:
-    """``item_a``, ``item_b`` and their common ``owners``, from rows of an owner and a text item.
+    """``item_a``, ``item_b`` and their common ``owners``, from rows of an owner and an item.
 
     ``item_a`` is never the greater. An item's row with itself counts all its owners.
     """
+    owned = materialize(ownership.toDF("owner", "item").distinct())
+    blocks = owned.groupBy("owner").agg(F.ceil(F.count("*") / items_per_block).alias("blocks"))
+    placed = salted_join(owned, blocks, "owner", "inner")
+    cell = ["owner", "block_a", "block_b"]
+    # The join gives far more rows than it takes, so its input must not set the number of tasks.
+    tasks = int(ownership.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def side(own: str, other: str) -> DataFrame:
+        return placed.select(
+            "owner",
+            F.col("item").alias(f"item_{own}"),
+            F.pmod(F.xxhash64("item"), "blocks").alias(f"block_{own}"),
+            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias(f"block_{other}"),
+        ).repartition(tasks, *cell)
 
-    # Nested, so that it is shipped with the job and executors need not have this package.
-    def multiply(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            baskets = block["basket"]
-            items = baskets.flatten().dictionary_encode()
-            names = items.dictionary
-            if len(names) > items_per_block and len(baskets) > 1:
-                half = len(baskets) // 2
-                yield from multiply(iter([block.slice(0, half), block.slice(half)]))
-                continue
-            owns = np.zeros((len(baskets), len(names)))
-            owns[np.repeat(np.arange(len(baskets)), baskets.value_lengths()), items.indices] = 1
-            product = np.triu(owns.T @ owns).astype(np.int64)
-            a, b = np.nonzero(product)
-            yield pa.record_batch({"a": names.take(a), "b": names.take(b), "owners": product[a, b]})
-
-    owner, item = ownership.columns
     return (
-        ownership.distinct()
-        .groupBy(owner)
-        .agg(F.collect_list(item).alias("basket"))
-        .mapInArrow(multiply, "a string, b string, owners long")
-        .groupBy(F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b"))
-        .agg(F.sum("owners").alias("owners"))
+        side("a", "b")
+        .join(side("b", "a"), cell)
+        .where(F.col("item_a") <= F.col("item_b"))
+        .groupBy("item_a", "item_b")
+        .agg(F.count("*").alias("owners"))
     )

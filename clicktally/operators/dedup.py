@@ -1,4 +1,4 @@
-"""Reducing redelivered clicks to one row per id."""
+"""Reducing redelivered events to their first delivery."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,3 +36,13 @@ def first_deliveries(clicks: DataFrame) -> DataFrame:
     identified = clicks.where(F.isnotnull("click_id"))
     first = identified.groupBy("click_id").agg(F.min(packed_click()).alias("first"))
     return unpack_clicks(first, "first")
+
+
+def without_redeliveries(events: DataFrame, *ids: str) -> DataFrame:
+    """Keep the first of the rows that agree in all but ``loaded_at``.
+
+    Rows that lack one of the ``ids`` all stay, as equal ones may be separate events.
+    """
+    identified = F.concat(*(F.col(name).cast("string") for name in ids)).isNotNull()
+    contents = events.where(identified).groupBy(events.drop("loaded_at").columns)
+    return events.where(~identified).unionByName(contents.agg(F.min("loaded_at").alias("loaded_at")))

@@ -1,14 +1,14 @@
 """Names and business models from the lookup tables.
 
 Publishers and business models grow with the network, so Spark broadcasts them only below its size
-threshold and shuffles them beyond it. Labels are added after aggregation, when even the largest
-publisher has at most one row per day, program and tool.
+threshold and shuffles them beyond it, splitting the rows of a large publisher. Labels are added
+after aggregation, when a publisher has at most one row per day, program and tool.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktally.operators.combine import broadcast_if_small
+from clicktally.operators.combine import broadcast_if_small, salted_join
 
 UNCLASSIFIED = "unclassified"
 
@@ -36,8 +36,8 @@ def with_publisher_labels(
     As in the published report, a publisher with several business model entries gets a row for
     each. Pass ``current_entries`` of the list to get one.
     """
-    named = rows.join(publishers, "publisher_id", "left")
-    return named.join(business_models.drop("updated_at"), "publisher_id", "left")
+    named = salted_join(rows, publishers, "publisher_id", "left")
+    return salted_join(named, business_models.drop("updated_at"), "publisher_id", "left")
 
 
 def current_entries(business_models: DataFrame) -> DataFrame:

@@ -61,8 +61,10 @@ def tool_sales(attributed: DataFrame, segments: Sequence[str]) -> DataFrame:
     ``segments`` may name the three devices, ``no_device`` and ``all``.
     """
     device = F.coalesce(sale_device(), F.lit("no_device"))
-    segment = F.explode(F.array(device, F.lit("all")))
-    return _sales_by_segment(attributed, TOOL_DAY_KEY, segment, segments)
+    if "all" not in segments:
+        return _sales_by_segment(attributed, TOOL_DAY_KEY, device, segments)
+    own = F.when(device.isin(*segments), F.array(device, F.lit("all"))).otherwise(F.lit(["all"]))
+    return _sales_by_segment(attributed, TOOL_DAY_KEY, F.explode(own), segments)
 
 
 def weighted_buyers(attributed: DataFrame) -> DataFrame:

@@ -16,8 +16,16 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
-    # Hash the few clicks with a sale, where they fit, rather than sort a year of clicks.
+    # Shed a year of clicks at the scan by the click ids of up to a gigabyte of sales.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": str(2**25),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": str(2**25),
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**28),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": str(2**28),
+    # Hash the few clicks with a sale, where they fit, rather than sort them.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task for each day's folder costs more than listing the folder does.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Jobs and stream batches run the same stages over and over, so compiled code is kept.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -1,6 +1,7 @@
 """General building blocks, against brute force."""
 
 import random
+import re
 from collections import Counter
 from itertools import accumulate, pairwise
 
@@ -41,6 +42,13 @@ def test_shared_owners_do_not_depend_on_the_size_of_blocks(spark, items_per_bloc
     assert bag(found) == Counter((*pair, owners) for pair, owners in expected.items())
 
 
+def test_an_owner_of_thousands_of_items_is_paired_off_in_the_jvm(spark, capsys):
+    found = shared_owners(spark.range(2_000).select(F.lit(7), "id"))
+    found.explain()
+    assert not re.search("collect_list|Python|Arrow", capsys.readouterr().out)
+    assert found.agg(F.count("*"), F.max("owners")).first() == (2_000 * 2_001 // 2, 1)
+
+
 def test_running_totals_continue_across_ranges(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(500).withColumn("amount", F.col("id") % 3)

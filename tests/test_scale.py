@@ -10,7 +10,7 @@ from clicktally.analytics import reports as analytics
 from clicktally.defaults import HISTORY, OPEN_WINDOW
 from clicktally.jobs import clustering, landing
 from clicktally.operators import attribution
-from clicktally.operators.combine import frequent_keys, salted_join
+from clicktally.operators.combine import salted_join
 from clicktally.operators.merge import merge_groups
 from clicktally.operators.sales import sales_by_device
 from clicktally.operators.traffic import daily_clicks, daily_impressions
@@ -20,6 +20,11 @@ from tests.builders import frame
 from tests.comparison import assert_matches_sql
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+}
 
 
 @pytest.fixture
@@ -79,14 +84,7 @@ def test_bucketed_feeds_join_without_a_shuffle(plan, settings, messy_inputs, dat
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi"])
 def test_a_hot_key_is_split_even_between_groupings_by_that_key(spark, plan, settings, how):
-    settings(NO_BROADCAST)
-    settings(
-        {
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        }
-    )
+    settings(NO_BROADCAST | SMALL_PARTITIONS)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(30_000, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
     lookup = spark.range(30_000).groupBy(key).count()
@@ -95,23 +93,34 @@ def test_a_hot_key_is_split_even_between_groupings_by_that_key(spark, plan, sett
     assert "skew=true" in plan(joined)
 
 
-def test_a_third_of_all_rows_as_copies_of_one_are_salted_over_many_tasks(spark, settings):
-    settings(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
-    settings({"spark.sql.shuffle.partitions": "32"})
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 9_000).alias("key")
-    rows = spark.range(900_000, numPartitions=32).select(key)
-    hot_keys = frequent_keys(rows, "key")
-    assert hot_keys == [0]
-    joined = salted_join(rows, spark.range(9_000).toDF("key"), "key", "inner", hot_keys)
-    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+def test_a_third_of_all_lines_and_clicks_on_one_id_are_spread_over_many_tasks(spark, settings):
+    settings(NO_BROADCAST | SMALL_PARTITIONS)
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 9_000).alias("click_id")
+    rows = spark.range(900_000, numPartitions=32)
+    lines, clicks = rows.select(key, F.xxhash64("id").alias("txn_id")), rows.select(key)
+    matched = attribution.match_clicks(lines, clicks, carry=())
+    by_task = matched.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("txn_id"))
+    sizes = [size for _, size, _ in by_task.collect()]
     assert sum(sizes) == 900_000
     assert max(sizes) < 90_000
 
 
-def test_salting_does_not_change_the_daily_table(settings, monkeypatch, messy_inputs, messy_dir):
+def test_attribution_scans_each_feed_once_and_shuffles_five_times(plan, settings, messy_inputs):
     settings(NO_BROADCAST)
-    monkeypatch.setattr(attribution, "frequent_keys", lambda rows, key: range(0, 450, 7))
-    assert_matches_sql(daily_table(messy_inputs, HISTORY), DAILY_HISTORY_SQL, messy_dir)
+    feeds = messy_inputs["txn_lines"], messy_inputs["ad_clicks"]
+    text = plan(sales_by_device(attribution.attributed_lines(*feeds, HISTORY)))
+    assert (text.count("FileScan"), text.count("Exchange"), text.count("Join")) == (2, 5, 1)
+
+
+def test_shedding_clicks_and_splitting_joins_do_not_change_the_daily_table(
+    plan, settings, messy_inputs, messy_dir
+):
+    bloom = "spark.sql.optimizer.runtime.bloomFilter"
+    settings(NO_BROADCAST | SMALL_PARTITIONS)
+    settings({f"{bloom}.applicationSideScanSizeThreshold": "0", f"{bloom}.maxNumBits": "4096"})
+    daily = daily_table(messy_inputs, HISTORY)
+    assert re.search(r"Filter .*click_date.*might_contain", plan(daily))
+    assert_matches_sql(daily, DAILY_HISTORY_SQL, messy_dir)
 
 
 def test_null_keys_are_spread_over_all_tasks(spark, settings):
