@@ -131,25 +131,26 @@ def encode_texts(
 def decode_ids(rows: DataFrame, ranks: Mapping[bytes, int], ids: str = "ids") -> DataFrame:
     """Add the bytes that each row's ids stand for, as ``decoded``.
 
-    A null or empty array gives no bytes, a null in an array is passed over, and an id without a
-    token gives the replacement character. The token table is as large as the vocabulary, whatever
-    the corpus, so it is broadcast and a row's tokens stay together and in order, with no shuffle.
+    A null or empty array gives no bytes, and an id that is null or has no token gives the
+    replacement character. The token table is as large as the vocabulary, whatever the corpus, so it
+    is broadcast and each task hash-joins the ids of its rows with it, in place and in order.
     """
     table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": list(ranks)})
-    tokens = F.broadcast(rows.sparkSession.createDataFrame(table))
-    # Each row is followed by its ids, so that its other columns are not repeated for every one.
-    nothing = F.lit(None)
-    headed = rows.select(F.stack(F.lit(2), F.struct("*"), nothing, nothing, ids).alias("row", "ids"))
-    token = F.coalesce("token", F.when(F.isnull("id"), b"").otherwise(UNKNOWN_TOKEN))
-    schema = DataType.fromDDL("decoded binary").add("row", headed.schema["row"].dataType)
-    decoded = (
-        headed.select("row", F.explode_outer("ids").alias("id"))
-        .join(tokens, "id", "left")
-        .select("row", token.alias("token"))
-        .mapInArrow(_concatenate_tokens, schema)
-    )
-    whole = F.col("row").withField("decoded", F.col("decoded"))
-    return decoded.select(whole.alias("row")).select("row.*")
+    shared_table = rows.sparkSession.sparkContext.broadcast(table)
+
+    def join_tokens(lists: pa.ListArray) -> pa.Array:
+        tokens = shared_table.value
+        matched = tokens["token"].take(pc.index_in(lists.flatten(), tokens["id"]))
+        offsets = offsets_of(lists.value_lengths()).astype(np.int32)
+        by_row = pa.ListArray.from_arrays(offsets, matched.fill_null(UNKNOWN_TOKEN).combine_chunks())
+        return pc.binary_join(by_row, b"")
+
+    @F.arrow_udf("binary")
+    def decode(lists: pa.Array) -> pa.Array:
+        runs = runs_of_size(lists.value_lengths(), WORDS_AT_ONCE)
+        return pa.concat_arrays([join_tokens(lists[run]) for run in runs])
+
+    return rows.withColumn("decoded", decode(F.coalesce(F.col(ids).cast("array<int>"), F.array())))
 
 
 def _explode_blocks(
@@ -220,22 +221,3 @@ def _reassemble(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 offsets = offsets_of(lengths[words])[bounds - bounds[0]].astype(np.int32)
                 lists = pa.ListArray.from_arrays(offsets, ids[ranges(starts[words], lengths[words])])
                 yield pa.record_batch({"ids": lists, "row": rows.values[run]})
-
-
-def _concatenate_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the tokens that follow each row. They may run on through any number of batches."""
-    open_row, parts = None, []
-    for batch in batches:
-        heads = np.flatnonzero(batch["row"].is_valid())
-        cuts = np.concatenate(([0], heads, [len(batch)])).astype(np.int32)
-        separator = pa.scalar(b"", batch["token"].type)
-        runs = pc.binary_join(pa.ListArray.from_arrays(cuts, batch["token"]), separator).to_pylist()
-        parts.append(runs[0])
-        if len(heads):
-            rows, decoded = batch["row"].take(heads), runs[1:-1]
-            if open_row is not None:
-                rows, decoded = pa.concat_arrays([open_row, rows]), [b"".join(parts), *decoded]
-            yield pa.record_batch({"decoded": pa.array(decoded, pa.binary()), "row": rows[:-1]})
-            open_row, parts = rows[-1:], runs[-1:]
-    if open_row is not None:
-        yield pa.record_batch({"decoded": [b"".join(parts)], "row": open_row})

@@ -46,7 +46,7 @@ def test_rows_keep_their_columns_across_small_blocks_and_batches(
 def test_null_and_unknown_ids_decode_as_stated(spark, ranks):
     ids = [(0, None), (1, []), (2, [ranks[b"a"], None, -1, ranks[b"b"]])]
     rows = by_id(decode_ids(spark.createDataFrame(ids, "doc_id long, ids array<int>"), ranks))
-    assert [row.decoded.decode() for row in rows] == ["", "", "a�b"]
+    assert [row.decoded.decode() for row in rows] == ["", "", "a\ufffd\ufffdb"]
 
 
 def test_no_rows_give_no_rows(spark, ranks):
