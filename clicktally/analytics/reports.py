@@ -9,141 +9,143 @@ from clicktally.operators.weekly import summarise_weeks
 from clicktally.periods import Days
 from clicktally.plans.daily import daily_summands, stacked_measures
 from clicktally.sources.dated import DatedTable, Grain
-from clicktally.sources.inputs import Inputs, read_tables
+from clicktally.sources.inputs import Inputs, Source, read_tables
 from clicktally.sources.scratch import scratch_database
 
 
-def attribution_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_coverage(spark: SparkSession, data_dir: Source) -> DataFrame:
     """By month and program, how much of the sales can be traced to a tool, and why not the rest."""
     lines, clicks = read_tables(spark, data_dir, "txn_lines", "ad_clicks")
     return decimals_as_doubles(attribution.coverage(lines, clicks))
 
 
-def lookback_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookback_sensitivity(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The sales credit each tool would keep under shorter click lookbacks than a year."""
     lagged = attribution.lagged_sales(*read_tables(spark, data_dir, "txn_lines", "ad_clicks"))
     return decimals_as_doubles(attribution.kept_by_lookback(lagged))
 
 
-def lookback_drift(spark: SparkSession, data_dir: str, days: Days = HISTORY) -> DataFrame:
+def lookback_drift(spark: SparkSession, data_dir: Source, days: Days = HISTORY) -> DataFrame:
     """By month and tool, the sales value that a full rebuild credits otherwise than refreshes."""
     tables = read_tables(spark, data_dir, "txn_lines", "ad_clicks")
     return decimals_as_doubles(attribution.rebuild_drift(*tables, days))
 
 
-def click_to_sale_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_to_sale_lag(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How long buyers take from click to purchase, for each program and tool."""
     lagged = attribution.lagged_sales(*read_tables(spark, data_dir, "txn_lines", "ad_clicks"))
     return attribution.lag_distribution(lagged)
 
 
-def allocate_unattributed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate_unattributed_sales(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Weekly sales by tool, with untraced sales spread over the tools their publisher used."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     spread = attribution.allocate_unattributed(stacked_measures(inputs), inputs["retail_calendar"])
     return decimals_as_doubles(spread)
 
 
-def tool_funnel_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+def tool_funnel_weekly(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every tool's weekly funnel, with click rate, conversion rate, cost and return on spend."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     labels = inputs["tools"], inputs["tool_categories"]
     funnel = tools.weekly_funnel(stacked_measures(inputs), inputs["retail_calendar"], *labels)
     return decimals_as_doubles(funnel)
 
 
-def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_rollup(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Monthly drill-down totals, from the network through program and category to the tool."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     labels = inputs["tools"], inputs["tool_categories"]
     return decimals_as_doubles(tools.monthly_drill_down(stacked_measures(inputs), *labels))
 
 
-def tool_period_comparison(spark: SparkSession, data_dir: str, days: Days = HISTORY) -> DataFrame:
+def tool_period_comparison(
+    spark: SparkSession, data_dir: Source, days: Days = HISTORY
+) -> DataFrame:
     """Each tool's weekly clicks and sales value against the week and the year before."""
-    inputs = Inputs.from_folder(spark, data_dir).checked()
+    inputs = Inputs.of(spark, data_dir).checked()
     summary = summarise_weeks(daily_summands(inputs, days), inputs["retail_calendar"])
     return decimals_as_doubles(tools.period_comparison(summary))
 
 
-def tool_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def tool_overlap(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Which tools share publishers, to see whom retiring or bundling a tool would affect."""
     return tools.overlap(*read_tables(spark, data_dir, "ad_clicks"))
 
 
-def tool_conversion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def tool_conversion_lift(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How well each tool converts after allowing for the publishers that happen to use it."""
     return tools.conversion_lift(*read_tables(spark, data_dir, "ad_clicks", "txn_lines"))
 
 
-def top_publishers(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def top_publishers(spark: SparkSession, data_dir: Source, places: int = 10) -> DataFrame:
     """The publishers with the highest sales value in each program and retail week."""
     tables = read_tables(spark, data_dir, "txn_lines", "publishers", "retail_calendar")
     return decimals_as_doubles(publishers.top_by_week(*tables, places))
 
 
-def publisher_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def publisher_daily_trend(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each publisher's days, with four-week and year-to-date clicks, sales value and spend."""
     tables = read_tables(spark, data_dir, "ad_clicks", "txn_lines", "earnings")
     return decimals_as_doubles(publishers.with_trends(publishers.daily_activity(*tables)))
 
 
-def publisher_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def publisher_concentration(spark: SparkSession, data_dir: Source) -> DataFrame:
     """All publishers ranked by sales value, showing how much the network depends on a few."""
     return decimals_as_doubles(publishers.concentration(*read_tables(spark, data_dir, "txn_lines")))
 
 
-def publisher_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def publisher_cohorts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Retention of publishers, grouped by the month of their first valid click."""
     return publishers.cohorts(*read_tables(spark, data_dir, "ad_clicks"))
 
 
-def linked_publisher_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_publisher_groups(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Groups of publisher accounts that are credited with sales from each other's clicks."""
     return publishers.linked_groups(*read_tables(spark, data_dir, "txn_lines", "ad_clicks"))
 
 
-def sales_by_model_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_model_in_force(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Monthly sales under the business model each publisher had on the day of the sale."""
     tables = read_tables(spark, data_dir, "txn_lines", "business_models")
     return decimals_as_doubles(returns.sales_by_model_in_force(*tables))
 
 
-def business_model_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_model_returns(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Monthly incremental value and buyers against spend, for each current business model."""
     tables = read_tables(spark, data_dir, "txn_lines", "earnings", "business_models")
     return decimals_as_doubles(returns.business_model_returns(*tables))
 
 
-def spend_without_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_without_activity(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Weeks in which a publisher was paid in a program without any valid click or sale there."""
     tables = read_tables(spark, data_dir, "earnings", "ad_clicks", "txn_lines", "retail_calendar")
     return decimals_as_doubles(returns.spend_without_activity(*tables))
 
 
-def spend_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_response_fit(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Per program, the incremental sales value that goes with each extra dollar of spend."""
     tables = read_tables(spark, data_dir, "txn_lines", "earnings", "retail_calendar")
     return returns.spend_response(*tables)
 
 
-def invalid_traffic_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_traffic_rates(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How much of each publisher's traffic is rejected each month, and for what main reason."""
     return quality.rejection_rates(*read_tables(spark, data_dir, "ad_impressions", "ad_clicks"))
 
 
-def daily_click_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_click_anomalies(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Days on which a program's valid clicks spike or collapse against the four weeks before."""
     return quality.click_anomalies(*read_tables(spark, data_dir, "ad_clicks"))
 
 
-def approx_weekly_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_weekly_lines(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Estimated weekly distinct lines and items, which sums of daily counts overstate."""
     tables = read_tables(spark, data_dir, "txn_lines", "retail_calendar")
     return estimates.weekly_distinct_lines(*tables)
 
 
-def approx_publisher_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_publisher_reach(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Estimated publishers of each tool over four weeks, answered from stored daily sketches."""
     clicks, calendar = read_tables(spark, data_dir, "ad_clicks", "retail_calendar")
     sketches = DatedTable(spark, f"{scratch_database(spark)}.daily_reach", "cal_date", Grain.MONTH)
@@ -151,11 +153,11 @@ def approx_publisher_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.trailing_reach(sketches.read(), calendar)
 
 
-def approx_sale_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_sale_quantiles(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The approximate median and tail of the value of a sale line, by program and device."""
     return estimates.sale_quantiles(*read_tables(spark, data_dir, "txn_lines"))
 
 
-def heavy_publisher_tools(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_publisher_tools(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The publisher and tool pairs that have at least 0.5% of all valid impressions."""
     return estimates.heavy_pairs(*read_tables(spark, data_dir, "ad_impressions"))

@@ -9,7 +9,9 @@ from clicktally.functions.amounts import total, totals
 from clicktally.functions.codes import is_mobile_spend, is_mobile_traffic
 from clicktally.functions.dates import day_of
 from clicktally.operators.combine import stack
-from clicktally.periods import REFRESH_DAYS, SETTLING_DAYS
+from clicktally.periods import OPEN_DAYS, SETTLING_DAYS
+from clicktally.sources.inputs import Inputs
+from clicktally.sources.schemas import FEED_DATES
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -42,15 +44,14 @@ def arrival_delays(events: DataFrame, date_column: str) -> DataFrame:
     A day with ``missed_rows`` stays short in the daily table until it is backfilled.
     """
     delay = F.datediff(day_of("loaded_at"), date_column)
-    too_late = SETTLING_DAYS + REFRESH_DAYS - 1
     return (
         events.where(F.isnotnull(date_column))
         .groupBy(F.col(date_column).alias("event_date"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(delay < SETTLING_DAYS).alias("on_time_rows"),
-            F.count_if((delay >= SETTLING_DAYS) & (delay < too_late)).alias("restated_rows"),
-            F.count_if(delay >= too_late).alias("missed_rows"),
+            F.count_if((delay >= SETTLING_DAYS) & (delay < OPEN_DAYS)).alias("restated_rows"),
+            F.count_if(delay >= OPEN_DAYS).alias("missed_rows"),
             F.max(delay).alias("max_delay_days"),
         )
     )
@@ -78,6 +79,16 @@ def backfill_ranges(delays: DataFrame) -> DataFrame:
     )
 
 
+def unrepaired_ranges(inputs: Inputs, since: date, run_date: date) -> DataFrame:
+    """The ``backfill_ranges`` of the rows loaded from the start of ``since`` until ``run_date``."""
+    known = inputs.checked(FEED_DATES).loaded_before(run_date)
+    delays = stack(
+        arrival_delays(known[feed].where(day_of("loaded_at") >= F.lit(since)), date_column)
+        for feed, date_column in FEED_DATES.items()
+    )
+    return backfill_ranges(delays)
+
+
 def traffic_source_codes(
     impressions: DataFrame, clicks: DataFrame, earnings: DataFrame
 ) -> DataFrame:

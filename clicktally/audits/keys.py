@@ -123,16 +123,14 @@ def unknown_ids(inputs: Inputs) -> DataFrame:
     )
 
 
-def misspelt_tools(unknown: DataFrame, tools: DataFrame) -> DataFrame:
-    """The ``unknown_ids`` that are a listed tool's but for outer spaces or leading zeros."""
-
-    def bare(column: str) -> Column:
-        return F.ltrim(F.trim(column), F.lit("0")).alias("bare")
-
-    listed = tools.groupBy(bare("tool_id")).agg(F.min("tool_id").alias("listed_tool_id"))
+def misspelt_tools(events: DataFrame, tools: DataFrame) -> DataFrame:
+    """A feed's unlisted tool ids that are a listed one but for outer spaces or leading zeros."""
+    bare = F.ltrim(F.trim("tool_id"), F.lit("0")).alias("bare")
+    listed = tools.groupBy(bare).agg(F.min("tool_id").alias("listed_tool_id"))
     return (
-        unknown.where(F.col("column_name") == "tool_id")
-        .withColumn("bare", bare("id_value"))
+        events.groupBy("tool_id")
+        .agg(F.count("*").alias("row_count"), bare)
+        .join(tools, "tool_id", "anti")
         .join(listed, "bare")
-        .select("table_name", F.col("id_value").alias("tool_id"), "listed_tool_id", "row_count")
+        .select("tool_id", "listed_tool_id", "row_count")
     )

@@ -22,13 +22,18 @@ from clicktally.operators.attribution import (
 from clicktally.operators.combine import stack
 from clicktally.operators.sales import TOOL_DAY_KEY, sales_by_device, tool_sales
 from clicktally.periods import Days
-from clicktally.plans.daily import daily_table
+from clicktally.plans.daily import daily_summands
 from clicktally.sources.inputs import Inputs
 
 SPOT_CHECK_CLICKS_VIEW = "spot_check_clicks"
 SPOT_CHECK_SALES_VIEW = "spot_check_sales"
 CONTROL_MEASURES = ("impr_all", "click_all", "gmb", "igmb", "spend_all")
-PUBLISHER_MEASURES = ("click_count", "gmb", "spend")
+# The measures of a publisher report, each with its name and that of its difference in a discrepancy.
+PUBLISHER_MEASURES = {
+    "click_count": ("clicks", "click_difference"),
+    "gmb": ("gmb", "gmb_difference"),
+    "spend": ("spend", "spend_difference"),
+}
 
 
 def _compare(
@@ -117,7 +122,7 @@ def changes_since(inputs: Inputs, run_date: date) -> DataFrame:
     """What the refresh of ``run_date`` published for each day, against what it would now."""
     days = Days.settled(run_date)
     sides = {
-        side: daily_table(known, days).withColumn("gmb", across_devices("gmb"))
+        side: daily_summands(known, days).withColumn("gmb", across_devices("gmb"))
         for side, known in (("published", inputs.loaded_before(run_date)), ("current", inputs))
     }
     return _compare(sides, ("cal_date",), HEADLINE_MEASURES).withColumn(
@@ -125,22 +130,40 @@ def changes_since(inputs: Inputs, run_date: date) -> DataFrame:
     )
 
 
-def reconcile_publishers(daily: DataFrame, publisher_report: DataFrame, days: Days) -> DataFrame:
-    """The daily table against a separately kept report, by day, known publisher and measure.
-
-    ``publisher_report`` has ``cal_date``, ``publisher_id``, ``click_count``, ``gmb`` and ``spend``.
-    """
-    compared = days.covers("cal_date") & is_known("publisher_id")
-    stored = daily.where(compared).select(
+def _publisher_sides(daily: DataFrame, report: DataFrame, days: Days) -> list[DataFrame]:
+    """The compared rows of the daily table and of the other report, under the same names."""
+    stored = daily.select(
         "cal_date",
         "publisher_id",
         F.col("click_all").alias("click_count"),
         across_devices("gmb", Layout.of(daily.columns).devices).alias("gmb"),
         F.col("spend_all").alias("spend"),
     )
-    sides = {"daily_value": stored, "report_value": publisher_report.where(compared)}
+    return [rows.where(days.covers("cal_date") & is_known("publisher_id")) for rows in (stored, report)]
+
+
+def reconcile_publishers(daily: DataFrame, publisher_report: DataFrame, days: Days) -> DataFrame:
+    """The daily table against a separately kept report, by day, known publisher and measure."""
+    sides = zip(("daily_value", "report_value"), _publisher_sides(daily, publisher_report, days))
     return (
-        _compare(sides, ("cal_date", "publisher_id"), PUBLISHER_MEASURES)
+        _compare(dict(sides), ("cal_date", "publisher_id"), list(PUBLISHER_MEASURES))
         .withColumn("difference", F.col("daily_value") - F.col("report_value"))
         .withColumn("agrees", F.col("difference") == 0)
     )
+
+
+def publisher_discrepancies(daily: DataFrame, publisher_report: DataFrame, days: Days) -> DataFrame:
+    """The days and known publishers on which the two disagree, with both sides on one row."""
+    stored, report = _publisher_sides(daily, publisher_report, days)
+    is_stored, figures = F.col("is_stored"), []
+    for measure, (name, difference) in PUBLISHER_MEASURES.items():
+        ours, theirs = total(measure, is_stored), total(measure, ~is_stored)
+        figures += [ours.alias(f"stored_{name}"), theirs.alias(f"report_{name}")]
+        figures += [(ours - theirs).alias(difference)]
+    status = F.when(F.min(is_stored), "stored_only").when(~F.max(is_stored), "report_only")
+    return (
+        stack(side.withColumn("is_stored", F.lit(side is stored)) for side in (stored, report))
+        .groupBy("cal_date", "publisher_id")
+        .agg(status.otherwise("differs").alias("status"), *figures)
+        .where(" OR ".join(f"{difference} <> 0" for _, difference in PUBLISHER_MEASURES.values()))
+    )

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from clicktally import defaults
 from clicktally.audits import feeds, keys, reconcile, repeats, stored
 from clicktally.functions.amounts import decimals_as_doubles
-from clicktally.functions.dates import day_of
 from clicktally.jobs.reports import store_daily, store_report
 from clicktally.operators.combine import stack
 from clicktally.operators.merge import merge_groups
 from clicktally.periods import ANY_DAY, Days
 from clicktally.plans.daily import daily_table, measure_groups, stacked_measures
-from clicktally.sources.inputs import Inputs
-from clicktally.sources.schemas import FEED_DATES, SCHEMAS
+from clicktally.sources.inputs import Inputs, Source
+from clicktally.sources.schemas import FEED_DATES, PUBLISHER_REPORT, SCHEMAS
 
 LARGE_FEEDS = ("ad_impressions", "ad_clicks", "earnings")
 
@@ -28,29 +27,29 @@ def _about(table: str, result: DataFrame, column: str = "table_name") -> DataFra
 
 
 def preview_table(
-    spark: SparkSession, data_dir: str, table: str = "business_models", rows: int = 10
+    spark: SparkSession, data_dir: Source, table: str = "business_models", rows: int = 10
 ) -> DataFrame:
     """Any few rows of an input table."""
-    return Inputs.from_folder(spark, data_dir)[table].limit(rows)
+    return Inputs.of(spark, data_dir)[table].limit(rows)
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_profile(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Position, type and number of nulls of every column of every input."""
-    inputs = Inputs.from_folder(spark, data_dir).checked()
+    inputs = Inputs.of(spark, data_dir).checked()
     return stack(_about(table, feeds.column_profile(inputs[table])) for table in SCHEMAS)
 
 
 def recent_earnings(
-    spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE, last_days: int = 3
+    spark: SparkSession, data_dir: Source, run_date: date = defaults.RUN_DATE, last_days: int = 3
 ) -> DataFrame:
     """Freshness check: the newest earnings rows, including any dated in the future."""
-    earnings = Inputs.from_folder(spark, data_dir)["earnings"]
+    earnings = Inputs.of(spark, data_dir)["earnings"]
     return decimals_as_doubles(feeds.recent_rows(earnings, "earning_date", run_date, last_days))
 
 
-def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_profile(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Per feed and day, how many rows came too late for the refresh and need a backfill."""
-    inputs = Inputs.from_folder(spark, data_dir).checked(FEED_DATES)
+    inputs = Inputs.of(spark, data_dir).checked(FEED_DATES)
     return stack(
         _about(feed, feeds.arrival_delays(inputs[feed], date_column), "feed")
         for feed, date_column in FEED_DATES.items()
@@ -58,121 +57,144 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_plan(
-    spark: SparkSession, data_dir: str, since: date = defaults.LAST_BACKFILL
+    spark: SparkSession,
+    data_dir: Source,
+    since: date = defaults.LAST_BACKFILL,
+    run_date: date = defaults.RUN_DATE,
 ) -> DataFrame:
     """The ranges of days to backfill for the rows that have come too late since the last repair."""
-    inputs = Inputs.from_folder(spark, data_dir).checked(FEED_DATES)
-    unrepaired = day_of("loaded_at") >= F.lit(since)
-    delays = stack(
-        feeds.arrival_delays(inputs[feed].where(unrepaired), date_column)
-        for feed, date_column in FEED_DATES.items()
-    )
-    return feeds.backfill_ranges(delays)
+    return feeds.unrepaired_ranges(Inputs.of(spark, data_dir), since, run_date)
 
 
 def late_data_impact(
-    spark: SparkSession, data_dir: str, run_date: date = defaults.PREVIOUS_RUN_DATE
+    spark: SparkSession, data_dir: Source, run_date: date = defaults.PREVIOUS_RUN_DATE
 ) -> DataFrame:
     """How far the figures of an earlier refresh have moved with the rows that arrived since."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return decimals_as_doubles(reconcile.changes_since(inputs, run_date))
 
 
-def traffic_source_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_source_codes(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The traffic source codes in use, and where traffic and spend disagree on what is mobile."""
-    inputs = Inputs.from_folder(spark, data_dir).checked(LARGE_FEEDS)
+    inputs = Inputs.of(spark, data_dir).checked(LARGE_FEEDS)
     return decimals_as_doubles(feeds.traffic_source_codes(*(inputs[feed] for feed in LARGE_FEEDS)))
 
 
-def key_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_statistics(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Rows, distinct values, nulls and largest group of each key the report groups or joins on."""
-    inputs = Inputs.from_folder(spark, data_dir).checked(table for table, _ in keys.REPORT_KEYS)
+    inputs = Inputs.of(spark, data_dir).checked(table for table, _ in keys.REPORT_KEYS)
     return stack(
         _about(table, keys.key_statistics(inputs[table], key)) for table, key in keys.REPORT_KEYS
     )
 
 
-def key_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_skew_report(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Candidate distribution keys, compared by how unevenly they spread each large feed."""
-    inputs = Inputs.from_folder(spark, data_dir).checked(LARGE_FEEDS)
+    inputs = Inputs.of(spark, data_dir).checked(LARGE_FEEDS)
     return stack(
         _about(feed, keys.key_skew(inputs[feed], FEED_DATES[feed])) for feed in LARGE_FEEDS
     )
 
 
-def null_key_audit(spark: SparkSession, data_dir: str, days: Days = ANY_DAY) -> DataFrame:
+def null_key_audit(spark: SparkSession, data_dir: Source, days: Days = ANY_DAY) -> DataFrame:
     """Merged daily rows that lack a tool or a publisher, with the volume at stake."""
-    measures = merge_groups(measure_groups(Inputs.from_folder(spark, data_dir), days))
+    measures = merge_groups(measure_groups(Inputs.of(spark, data_dir), days))
     return decimals_as_doubles(keys.null_key_rows(measures))
 
 
-def unknown_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_id_audit(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Ids that the lookup tables do not know, and how many rows carry each."""
-    return keys.unknown_ids(Inputs.from_folder(spark, data_dir))
+    return keys.unknown_ids(Inputs.of(spark, data_dir))
 
 
-def tool_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def tool_id_variants(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Padded spellings of listed tool ids, which split a tool's figures over unlabelled rows."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    return keys.misspelt_tools(keys.unknown_ids(inputs), inputs["tools"])
+    inputs = Inputs.of(spark, data_dir).checked((*LARGE_FEEDS, "tools"))
+    return stack(
+        _about(feed, keys.misspelt_tools(inputs[feed], inputs["tools"])) for feed in LARGE_FEEDS
+    )
 
 
-def line_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_key_collisions(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Purchase lines that would be counted as one if their ids were joined into a single text."""
-    return repeats.colliding_line_keys(Inputs.from_folder(spark, data_dir)["txn_lines"])
+    return repeats.colliding_line_keys(Inputs.of(spark, data_dir)["txn_lines"])
 
 
 def repeated_model_audit(
-    spark: SparkSession, data_dir: str, days: Days = defaults.HISTORY
+    spark: SparkSession, data_dir: Source, days: Days = defaults.HISTORY
 ) -> DataFrame:
     """Publishers listed more than once, and how much each inflates the daily table."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     excess = repeats.repeated_entries(inputs["business_models"], stacked_measures(inputs, days))
     return decimals_as_doubles(excess)
 
 
-def repeated_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_line_audit(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Purchase lines recorded more than once, and the value the duplicate flag lets through."""
-    lines = Inputs.from_folder(spark, data_dir)["txn_lines"]
+    lines = Inputs.of(spark, data_dir)["txn_lines"]
     return decimals_as_doubles(repeats.repeated_lines(lines))
 
 
-def repeated_click_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_click_audit(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Click ids stored more than once, and how much they inflate attributed sales."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return decimals_as_doubles(repeats.repeated_clicks(inputs["ad_clicks"], inputs["txn_lines"]))
 
 
 def spot_check_tool(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     tool_id: str = defaults.CHECKED_TOOL,
     days: Days = defaults.CHECKED_DAYS,
 ) -> DataFrame:
     """One tool's sales recomputed from source, with all-device totals beside desktop and mobile."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return decimals_as_doubles(reconcile.spot_check(inputs, tool_id, days))
 
 
-def control_totals(spark: SparkSession, data_dir: str, days: Days = defaults.HISTORY) -> DataFrame:
+def control_totals(
+    spark: SparkSession, data_dir: Source, days: Days = defaults.HISTORY
+) -> DataFrame:
     """The whole daily table reconciled with its sources, by month and measure."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     return decimals_as_doubles(reconcile.control_totals(inputs, daily_table(inputs, days), days))
 
 
-def loaded_periods(spark: SparkSession, data_dir: str, days: Days = defaults.HISTORY) -> DataFrame:
+def reconcile_publisher_report(
+    spark: SparkSession, data_dir: Source, days: Days = defaults.OPEN_WINDOW
+) -> DataFrame:
+    """The newest stored days against another team's publisher report, measure by measure."""
+    inputs = Inputs.of(spark, data_dir)
+    report, daily = inputs[PUBLISHER_REPORT], store_daily(inputs, days).daily.read(days)
+    return decimals_as_doubles(reconcile.reconcile_publishers(daily, report, days))
+
+
+def publisher_report_discrepancies(
+    spark: SparkSession, data_dir: Source, days: Days = defaults.HISTORY
+) -> DataFrame:
+    """Every stored day and publisher on which another team's publisher report disagrees."""
+    inputs = Inputs.of(spark, data_dir)
+    report, tables = inputs[PUBLISHER_REPORT], store_daily(inputs, days)
+    return decimals_as_doubles(stored.cross_check(tables, report, days))
+
+
+def loaded_periods(
+    spark: SparkSession, data_dir: Source, days: Days = defaults.HISTORY
+) -> DataFrame:
     """The days and retail weeks present in the two stored tables, with the earliest of each."""
-    return stored.loaded_periods(store_report(Inputs.from_folder(spark, data_dir), days))
+    return stored.loaded_periods(store_report(Inputs.of(spark, data_dir), days))
 
 
-def refresh_audit(spark: SparkSession, data_dir: str, days: Days = defaults.HISTORY) -> DataFrame:
+def refresh_audit(
+    spark: SparkSession, data_dir: Source, days: Days = defaults.HISTORY
+) -> DataFrame:
     """The completion report of a load: rows and totals for each of its days, even empty ones."""
-    tables = store_daily(Inputs.from_folder(spark, data_dir), days)
+    tables = store_daily(Inputs.of(spark, data_dir), days)
     return decimals_as_doubles(stored.audit_load(tables, days))
 
 
 def storage_skew_report(
-    spark: SparkSession, data_dir: str, days: Days = defaults.HISTORY
+    spark: SparkSession, data_dir: Source, days: Days = defaults.HISTORY
 ) -> DataFrame:
     """The size of the two stored tables, and how unevenly it is spread over their files."""
-    return stored.storage_skew(store_report(Inputs.from_folder(spark, data_dir), days))
+    return stored.storage_skew(store_report(Inputs.of(spark, data_dir), days))

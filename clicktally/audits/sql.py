@@ -1,6 +1,6 @@
 """The audits, stated a second time in DuckDB SQL for the tests to compare."""
 
-from clicktally.defaults import CHECKED_DAYS, HISTORY, PREVIOUS_RUN_DATE
+from clicktally.defaults import CHECKED_DAYS, HISTORY, OPEN_WINDOW, PREVIOUS_RUN_DATE
 from clicktally.jobs.sql import DATED_EVENTS_SQL
 from clicktally.periods import Days
 from clicktally.plans.sql import (
@@ -50,7 +50,8 @@ LATE_ARRIVAL_PROFILE_SQL = f"""
 BACKFILL_PLAN_SQL = f"""
     WITH late AS (
         SELECT event_date AS day, count(*) AS missed FROM ({DATED_EVENTS_SQL})
-        WHERE loaded_at >= '2018-05-01' AND loaded_at::DATE - event_date >= 10 GROUP BY ALL),
+        WHERE loaded_at >= '2018-05-01' AND loaded_at < '2018-05-29'
+            AND loaded_at::DATE - event_date >= 10 GROUP BY ALL),
     starts AS (
         SELECT day AS first_day FROM late
         WHERE dayofmonth(day) = 1 OR day - 1 NOT IN (SELECT day FROM late))
@@ -228,3 +229,47 @@ REFRESH_AUDIT_SQL = f"""
                 THEN 'partial' ELSE 'ok' END AS status
     FROM generate_series(DATE '{HISTORY.first}', DATE '{HISTORY.last}', INTERVAL 1 DAY) s (day)
     LEFT JOIN ({day_totals_sql(DAILY_HISTORY_SQL)}) t ON t.cal_date = s.day"""
+
+
+def differences_sql(key: str, measures: list[str], own: str, other: str) -> str:
+    """Long-form comparison of a relation ``sides`` whose ``own`` column says which side it is."""
+    sums = " UNION ALL ".join(
+        f"""SELECT cal_date, {key}, '{name}' AS measure,
+                   coalesce(sum({name}) FILTER (own), 0)::DECIMAL(38, 2) AS {own},
+                   coalesce(sum({name}) FILTER (NOT own), 0)::DECIMAL(38, 2) AS {other}
+            FROM sides GROUP BY cal_date, {key}"""
+        for name in measures
+    )
+    return f"SELECT *, {own} - {other} AS difference, {own} = {other} AS agrees FROM ({sums})"
+
+
+def _publisher_sides(days: Days) -> str:
+    return f"""
+        FROM (
+            SELECT cal_date, publisher_id, click_all AS click_count,
+                   gmb_desktop + gmb_mobile + gmb_other AS gmb, spend_all AS spend, true AS own
+            FROM ({daily_table_sql(days)})
+            UNION ALL SELECT *, false FROM publisher_daily_report)
+        WHERE publisher_id <> -999 AND {within("cal_date", days)}"""
+
+
+RECONCILE_PUBLISHER_REPORT_SQL = f"""
+    WITH sides AS ({_publisher_sides(OPEN_WINDOW)})
+    {differences_sql("publisher_id", ["click_count", "gmb", "spend"], "daily_value", "report_value")}
+"""
+
+PUBLISHER_REPORT_DISCREPANCIES_SQL = f"""
+    WITH sums AS (
+        SELECT cal_date, publisher_id, own, sum(click_count) AS clicks, sum(gmb) AS gmb,
+               sum(spend) AS spend
+        FROM ({_publisher_sides(HISTORY)}) GROUP BY ALL)
+    SELECT cal_date, publisher_id,
+           if(r.own ISNULL, 'stored_only', if(s.own ISNULL, 'report_only', 'differs')) AS status,
+           coalesce(s.clicks, 0) AS stored_clicks, coalesce(r.clicks, 0) AS report_clicks,
+           stored_clicks - report_clicks AS click_difference,
+           coalesce(s.gmb, 0) AS stored_gmb, coalesce(r.gmb, 0) AS report_gmb,
+           stored_gmb - report_gmb AS gmb_difference,
+           coalesce(s.spend, 0) AS stored_spend, coalesce(r.spend, 0) AS report_spend,
+           stored_spend - report_spend AS spend_difference
+    FROM (FROM sums WHERE own) s FULL JOIN (FROM sums WHERE NOT own) r USING (cal_date, publisher_id)
+    WHERE click_difference <> 0 OR gmb_difference <> 0 OR spend_difference <> 0"""

@@ -3,12 +3,21 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktally.functions.amounts import across_devices, or_zero, skew_factor, total
+from clicktally.audits.reconcile import publisher_discrepancies
+from clicktally.functions.amounts import (
+    across_devices,
+    or_zero,
+    skew_factor,
+    total,
+    with_decimals_as,
+)
+from clicktally.functions.codes import is_known
 from clicktally.jobs.store import ReportTables
-from clicktally.layout import HEADLINE_MEASURES, Layout
+from clicktally.layout import HEADLINE_MEASURES, MONEY, Layout
 from clicktally.operators.combine import stack
 from clicktally.periods import Days
 from clicktally.sources.dated import DatedTable
+from clicktally.sources.schemas import DECLARED, PUBLISHER_REPORT, conform
 
 
 def day_totals(daily: DataFrame) -> DataFrame:
@@ -43,6 +52,20 @@ def audit_load(tables: ReportTables, days: Days) -> DataFrame:
     return tables.audit.read(days)
 
 
+def cross_check(tables: ReportTables, publisher_report: DataFrame, days: Days) -> DataFrame:
+    """Store where the daily table and another team's report disagree on ``days``, and return it.
+
+    Earlier findings for those days are replaced. The report's rows without a day or a known
+    publisher cannot be compared, and become the content of the quarantine.
+    """
+    report = conform(publisher_report, DECLARED[PUBLISHER_REPORT], PUBLISHER_REPORT, allow_extra=True)
+    comparable = F.isnotnull("cal_date") & is_known("publisher_id")
+    tables.report_quarantine.replace(report.where(~comparable.eqNullSafe(True)))
+    found = publisher_discrepancies(tables.daily.read(days), report, days)
+    tables.discrepancies.replace_days(with_decimals_as(found, MONEY), days)
+    return tables.discrepancies.read(days)
+
+
 def _reports(tables: ReportTables) -> dict[str, DatedTable]:
     return {"daily": tables.daily, "weekly": tables.weekly}
 

@@ -1,4 +1,8 @@
-"""Parameters that the ready-made reports use unless the caller gives others."""
+"""Parameters that the ready-made reports use unless the caller gives others.
+
+They describe one fixed run, so that a bare call gives the same result on any day. ``moved_to`` shifts
+them to another run date, as the command line does for today.
+"""
 
 from datetime import date
 
@@ -20,3 +24,12 @@ CHECKED_DAYS = Days.settled_since(date(2018, 4, 26), RUN_DATE)
 
 SCORING_START = date(2018, 1, 1)
 FORECAST_DAYS = Days.settled(RUN_DATE, 14)
+
+
+def moved_to[Value](run_date: date, default: Value) -> Value:
+    """A default as it stands on another run date. Only the start of reporting does not move."""
+    if isinstance(default, Days):
+        return Days(moved_to(run_date, default.first), moved_to(run_date, default.last))
+    if isinstance(default, date) and default != REPORTING_START:
+        return default + (run_date - RUN_DATE)
+    return default

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,12 @@ FEEDS = ("ad_clicks", "txn_lines")
 BUCKET_BYTES = 256 * 2**20
 MIN_BUCKETS = 8
 MAX_BUCKETS = 2**16
+# The table property that names the run which wrote a table.
+GENERATION = "clicktally.generation"
+
+
+class MixedGenerations(RuntimeError):
+    """Clicks and lines come from different runs, so one id may lie in different parts of them."""
 
 
 @dataclass(frozen=True)
@@ -57,11 +64,11 @@ def cluster_feeds(inputs: Inputs, database: str, buckets: int | None = None) ->
     inputs.checked(FEEDS)
     volume = sum(estimated_bytes(inputs[feed]) for feed in FEEDS)
     buckets = buckets or min(max(volume // BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)
-    hot_ids = _hot_ids(inputs, buckets)
+    hot_ids, generation = _hot_ids(inputs, buckets), uuid4().hex
 
     def store(feed: str) -> None:
         table = ClickBucketedTable(inputs.spark, _table_name(database, feed), buckets, hot_ids)
-        table.replace(inputs[feed])
+        table.replace(inputs[feed], {GENERATION: generation})
 
     concurrently(inputs.spark, store, FEEDS)
     return ClusteredFeeds.in_database(inputs.spark, database)
@@ -69,6 +76,8 @@ def cluster_feeds(inputs: Inputs, database: str, buckets: int | None = None) ->
 
 def sales_by_tool(feeds: ClusteredFeeds, days: Days) -> DataFrame:
     """Attributed lines and sales value of each tool. Only the overflow rows are shuffled."""
+    if feeds.clicks.properties().get(GENERATION) != feeds.lines.properties().get(GENERATION):
+        raise MixedGenerations("clustering was stopped between its two tables; run it again")
     lines = affiliate_lines(feeds.lines.bucketed_rows()).where(days.covers("txn_date"))
     clicks = click_copies(click_lookback(feeds.clicks.bucketed_rows(), days))
     in_place = lines.join(clicks, "click_id", "left").fillna({"copies": 1})

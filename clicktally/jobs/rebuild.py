@@ -1,5 +1,6 @@
 """Creating the report tables, building them anew, and changing their layout."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql.types import StructType
@@ -11,12 +12,18 @@ from clicktally.plans.daily import PUBLISHED, Edition, daily_table
 from clicktally.sources.inputs import Inputs
 
 
+def _replace_both(inputs: Inputs, tables: ReportTables, days: Days, edition: Edition) -> None:
+    """Write both tables before showing either. The daily one comes last, so it implies the other."""
+    with tables.daily.replacing(daily_table(inputs.checked(), days, edition)) as staged:
+        rebuild_summary(replace(tables, daily=staged), inputs["retail_calendar"])
+
+
 def create_tables(
     inputs: Inputs, tables: ReportTables, days: Days, edition: Edition = PUBLISHED
 ) -> None:
     """Create both tables for ``days``. If the daily table exists, fail and change neither."""
-    tables.daily.create(daily_table(inputs.checked(), days, edition))
-    rebuild_summary(tables, inputs["retail_calendar"])
+    tables.daily.require_absent()
+    _replace_both(inputs, tables, days, edition)
     tables.runs.record("create", days)
 
 
@@ -29,8 +36,7 @@ def rebuild_tables(
     inputs: Inputs, tables: ReportTables, days: Days, edition: Edition = PUBLISHED
 ) -> None:
     """Make both tables hold just ``days``, whatever days or columns they had."""
-    tables.daily.replace(daily_table(inputs.checked(), days, edition))
-    rebuild_summary(tables, inputs["retail_calendar"])
+    _replace_both(inputs, tables, days, edition)
     tables.runs.record("rebuild", days)
 
 

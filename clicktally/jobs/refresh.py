@@ -5,7 +5,7 @@ days it computed. Days outside a job's range keep their rows, however stale.
 """
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
 
 from clicktally.jobs.store import ReportTables
 from clicktally.jobs.summary import rebuild_summary, restate_weeks
@@ -40,22 +40,21 @@ def refresh_daily_and_weekly(
     tables.runs.record(REFRESH, days, run_date)
 
 
-def catch_up(inputs: Inputs, tables: ReportTables, run_dates: Iterable[date]) -> list[date]:
+def catch_up(
+    inputs: Inputs, tables: ReportTables, run_dates: Iterable[date], edition: Edition = PUBLISHED
+) -> list[date]:
     """Do the refreshes that are due and not recorded as finished; return their run dates.
 
     Each sees the events as they stood when its run date began, and leaves alone any day that a
-    later finished run has restated. The table ends up as if every run had been on time.
+    finished job has written from newer ones. The table ends up as if every run had been on time.
     """
-    finished = tables.runs.run_dates(REFRESH)
-    due = sorted(set(run_dates) - finished)
+    due = sorted(set(run_dates) - tables.runs.run_dates(REFRESH))
     for run_date in due:
-        window = Days.settled(run_date)
-        restated = [Days.settled(later) for later in finished if later > run_date]
-        last = min([window.last, *(newer.first - timedelta(1) for newer in restated)])
-        days = Days(window.first, last)
-        rows = daily_table(inputs.loaded_before(run_date), window)
-        tables.daily.replace_days(rows.where(days.covers("cal_date")), days)
-        tables.runs.record(REFRESH, days, run_date)
+        window, newer = Days.settled(run_date), tables.runs.written_since(run_date)
+        dates = [day for day in window.dates() if not any(day in days for days in newer)]
+        rows = daily_table(inputs.loaded_before(run_date), window, edition)
+        tables.daily.replace_dates(rows, dates)
+        tables.runs.record(REFRESH, window, run_date)
     return due
 
 

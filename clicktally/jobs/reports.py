@@ -7,62 +7,62 @@ back from what was written.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicktally import defaults
+from clicktally.analytics import stored
 from clicktally.functions.amounts import decimals_as_doubles
 from clicktally.jobs import clustering, landing, rebuild
-from clicktally.jobs.store import ReportTables, grain_for
+from clicktally.jobs.store import ReportTables
 from clicktally.layout import Layout
 from clicktally.operators.attribution import SalesRules
 from clicktally.operators.merge import Merge
 from clicktally.periods import Days
 from clicktally.plans.daily import PUBLISHED, Edition, daily_table
-from clicktally.sources.inputs import Inputs
+from clicktally.sources.inputs import Inputs, Source
 from clicktally.sources.scratch import scratch_database
 
 
 def store_daily(inputs: Inputs, days: Days, edition: Edition = PUBLISHED) -> ReportTables:
     """Scratch tables of which the daily one is filled for ``days``."""
     rows = daily_table(inputs, days, edition)
-    tables = ReportTables.scratch(inputs)
+    tables = ReportTables.scratch(inputs.spark)
     tables.daily.create(rows)
     return tables
 
 
 def store_report(inputs: Inputs, days: Days, edition: Edition = PUBLISHED) -> ReportTables:
     """Scratch tables holding the daily table of ``days`` and its weekly summary."""
-    tables = ReportTables.scratch(inputs.checked())
+    tables = ReportTables.scratch(inputs.spark)
     rebuild.rebuild_tables(inputs, tables, days, edition)
     return tables
 
 
 def create_month_tables(
-    spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE
+    spark: SparkSession, data_dir: Source, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
     """The weekly summary after a first installation from the 31 newest settled days."""
-    inputs = Inputs.from_folder(spark, data_dir).checked()
-    tables = ReportTables.scratch(inputs)
+    inputs = Inputs.of(spark, data_dir).checked()
+    tables = ReportTables.scratch(spark)
     rebuild.install(inputs, tables, run_date)
     return decimals_as_doubles(tables.weekly.read())
 
 
 def rebuild_history(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     start: date = defaults.REPORTING_START,
     run_date: date = defaults.RUN_DATE,
     edition: Edition = PUBLISHED,
 ) -> DataFrame:
     """The daily table after rebuilding both tables from the start of reporting."""
-    inputs = Inputs.from_folder(spark, data_dir).checked()
-    tables = ReportTables.scratch(inputs)
+    inputs = Inputs.of(spark, data_dir).checked()
+    tables = ReportTables.scratch(spark)
     rebuild.rebuild_since(inputs, tables, start, run_date, edition)
     return decimals_as_doubles(tables.daily.read())
 
 
 def rebuild_year_attributed(
-    spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE
+    spark: SparkSession, data_dir: Source, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
     """The year-to-date daily table, counting only sales that can be traced to a tool."""
     new_year = Days.settled(run_date).last.replace(month=1, day=1)
@@ -72,39 +72,42 @@ def rebuild_year_attributed(
 
 def rebuild_split_windows(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     traffic_days: Days = defaults.OPEN_WINDOW,
     sales_days: Days = defaults.LONG_SALES_WINDOW,
 ) -> DataFrame:
     """The daily table rebuilt with a short window for traffic and a longer one for the rest."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     tables = store_report(inputs, sales_days, Edition(traffic_days=traffic_days))
     return decimals_as_doubles(tables.daily.read())
 
 
 def create_legacy_one_sided(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     days: Days = defaults.LEGACY_WINDOW,
     layout: Layout = Layout.THREE_DEVICES,
 ) -> DataFrame:
     """The daily table of the oldest edition, which takes its keys from impressions only."""
-    inputs = Inputs.from_folder(spark, data_dir).checked()
-    tables = ReportTables.scratch(inputs)
+    inputs = Inputs.of(spark, data_dir).checked()
+    tables = ReportTables.scratch(spark)
     rebuild.create_tables(inputs, tables, days, Edition(merge=Merge.IMPRESSION_KEYS, layout=layout))
     return decimals_as_doubles(tables.daily.read())
 
 
 def weekly_summary(
-    spark: SparkSession, data_dir: str, days: Days = defaults.HISTORY, edition: Edition = PUBLISHED
+    spark: SparkSession,
+    data_dir: Source,
+    days: Days = defaults.HISTORY,
+    edition: Edition = PUBLISHED,
 ) -> DataFrame:
     """The stored daily table rolled up to retail weeks, each tool beside its program's totals."""
-    tables = store_report(Inputs.from_folder(spark, data_dir), days, edition)
+    tables = store_report(Inputs.of(spark, data_dir), days, edition)
     return decimals_as_doubles(tables.weekly.read())
 
 
 def weekly_summary_two_devices(
-    spark: SparkSession, data_dir: str, days: Days = defaults.HISTORY
+    spark: SparkSession, data_dir: Source, days: Days = defaults.HISTORY
 ) -> DataFrame:
     """The weekly summary in the older 34-column layout, for dashboards not yet moved from it."""
     return weekly_summary(spark, data_dir, days, Edition(layout=Layout.TWO_DEVICES))
@@ -112,34 +115,47 @@ def weekly_summary_two_devices(
 
 def tool_history_slice(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     tool_id: str = defaults.CHECKED_TOOL,
-    days: Days | None = None,
+    days: Days = defaults.HISTORY,
+) -> DataFrame:
+    """One tool's rows of the daily table, after storing it for ``days``."""
+    tables = store_daily(Inputs.of(spark, data_dir), days)
+    return decimals_as_doubles(stored.tool_history(tables, tool_id, days))
+
+
+def tool_scorecard(
+    spark: SparkSession,
+    data_dir: Source,
+    tool_id: str = defaults.CHECKED_TOOL,
+    start: date = defaults.REPORTING_START,
+    run_date: date = defaults.RUN_DATE,
 ) -> DataFrame:
-    """One tool's rows of the stored daily table, optionally for some days only."""
-    tables = store_daily(Inputs.from_folder(spark, data_dir), defaults.HISTORY)
-    return decimals_as_doubles(tables.daily.read(days).where(F.col("tool_id") == tool_id))
+    """One tool's latest month beside its shares of each program, after storing both tables."""
+    inputs = Inputs.of(spark, data_dir)
+    tables = store_report(inputs, Days.settled_since(start, run_date))
+    return decimals_as_doubles(stored.scorecard(tables, inputs["retail_calendar"], tool_id, run_date))
 
 
 def export_dashboard_extract(
-    spark: SparkSession, data_dir: str, days: Days = defaults.HISTORY
+    spark: SparkSession, data_dir: Source, days: Days = defaults.HISTORY
 ) -> DataFrame:
     """The stored daily table as the dashboard gets it: exported to text files and read back."""
-    tables = store_daily(Inputs.from_folder(spark, data_dir), days)
+    tables = store_daily(Inputs.of(spark, data_dir), days)
     tables.extract.replace(tables.daily.read())
     return decimals_as_doubles(tables.extract.read())
 
 
-def land_event_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_event_feeds(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Rows stored and quarantined for each feed and day, after landing the four raw feeds."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    landed = landing.land_feeds(inputs, scratch_database(spark), grain_for(inputs))
+    inputs = Inputs.of(spark, data_dir)
+    landed = landing.land_feeds(inputs, scratch_database(spark))
     return landing.landed_counts(landed)
 
 
 def clustered_attribution(
-    spark: SparkSession, data_dir: str, days: Days = defaults.HISTORY
+    spark: SparkSession, data_dir: Source, days: Days = defaults.HISTORY
 ) -> DataFrame:
     """Each tool's attributed sales, from clicks and lines stored side by side by click id."""
-    feeds = clustering.cluster_feeds(Inputs.from_folder(spark, data_dir), scratch_database(spark))
+    feeds = clustering.cluster_feeds(Inputs.of(spark, data_dir), scratch_database(spark))
     return decimals_as_doubles(clustering.sales_by_tool(feeds, days))

@@ -8,6 +8,7 @@ from clicktally.plans.sql import (
     DAILY_HISTORY_SQL,
     TWO_DEVICES,
     WEEKLY_HISTORY_SQL,
+    WEEKLY_SHARES_SQL,
     attributed_sql,
     daily_table_sql,
     impression_keyed_table_sql,
@@ -34,6 +35,17 @@ WEEKLY_SUMMARY_TWO_DEVICES_SQL = weekly_summary_sql(DAILY_HISTORY_SQL, TWO_DEVIC
 TOOL_HISTORY_SLICE_SQL = f"SELECT * FROM ({DAILY_HISTORY_SQL}) WHERE tool_id = '11006'"
 EXPORT_DASHBOARD_EXTRACT_SQL = DAILY_HISTORY_SQL
 
+TOOL_SCORECARD_SQL = f"""
+    WITH figures AS (
+        SELECT week_end_date, program_id, tool_id, count(DISTINCT cal_date) AS day_count,
+               sum(impr_all) AS impr_all, sum(click_all) AS click_all,
+               sum(gmb_desktop + gmb_mobile + gmb_other) AS gmb, sum(spend_all) AS spend_all
+        FROM ({TOOL_HISTORY_SLICE_SQL}) JOIN retail_calendar USING (cal_date)
+        WHERE cal_date BETWEEN '2018-04-27' AND '2018-05-27' GROUP BY ALL)
+    SELECT week_end_date, program_id, program_name, day_count, impr_all, click_all, gmb, spend_all,
+           click_all_share, gmb_all_share, igmb_all_share, txn_all_share, norb_all_share
+    FROM figures JOIN ({WEEKLY_SHARES_SQL}) USING (week_end_date, program_id, tool_id)"""
+
 LAND_EVENT_FEEDS_SQL = f"""
     SELECT feed, event_date, if(event_date ISNULL, 'quarantined', 'stored') AS status,
            count(*) AS row_count

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,38 +10,42 @@ from pyspark.sql import functions as F
 
 from clicktally.layout import Layout
 from clicktally.periods import Days
-from clicktally.session import estimated_bytes
 from clicktally.sources.dated import DatedTable, Grain
 from clicktally.sources.extract import Extract
-from clicktally.sources.inputs import Inputs
-from clicktally.sources.schemas import FEED_DATES
 from clicktally.sources.scratch import scratch_database
 from clicktally.sources.tables import Table
 
-# Below this volume of events, a day of any table made from them is a file of a few megabytes.
-DAY_GRAIN_BYTES = 16 * 2**30
-
-
-def grain_for(inputs: Inputs, feeds: Collection[str] = FEED_DATES) -> Grain:
-    """Day partitions, unless the feeds are too small to fill them."""
-    inputs.checked(feeds)
-    volume = sum(estimated_bytes(inputs[feed]) for feed in feeds)
-    return Grain.DAY if volume >= DAY_GRAIN_BYTES else Grain.MONTH
-
 
 class RunLog(Table):
     """One success notice per finished run, for monitoring to watch and schedules to resume from."""
 
-    def record(self, job: str, days: Days, run_date: date | None = None) -> None:
-        """Give notice that ``job`` has finished writing ``days``."""
-        notice = self.spark.range(1, numPartitions=1).select(
+    def record(self, job: str, days: Days | list[Days], run_date: date | None = None) -> None:
+        """Give notice that ``job`` has finished writing a range of days, or several at once."""
+        ranges = (
+            F.struct(
+                F.lit(own.first).cast("date").alias("first_day"),
+                F.lit(own.last).cast("date").alias("last_day"),
+            )
+            for own in ([days] if isinstance(days, Days) else days)
+        )
+        notices = self.spark.range(1, numPartitions=1).select(
             F.lit(job).alias("job"),
             F.lit(run_date).cast("date").alias("run_date"),
-            F.lit(days.first).cast("date").alias("first_day"),
-            F.lit(days.last).cast("date").alias("last_day"),
+            F.inline(F.array(*ranges)),
             F.current_timestamp().alias("finished_at"),
         )
-        self.append(notice)
+        self.append(notices)
+
+    def written_since(self, day: date) -> list[Days]:
+        """The ranges that any job has written from the events as of ``day`` or later.
+
+        A job without a run date saw the events as they stood when it ran.
+        """
+        if not self.exists():
+            return []
+        as_of = F.coalesce("run_date", F.to_date("finished_at"))
+        ranges = self.read().where(as_of >= F.lit(day)).select("first_day", "last_day").distinct()
+        return [Days(*ends) for ends in ranges.collect()]
 
     def run_dates(self, job: str) -> set[date]:
         """The run dates for which ``job`` has finished."""
@@ -54,19 +57,26 @@ class RunLog(Table):
 
 @dataclass(frozen=True)
 class ReportTables:
-    """The daily table, its weekly summary, load audit and text extract, and the log of runs."""
+    """The daily table, all that is derived from it or found out about it, and the log of runs."""
 
     daily: DatedTable
     weekly: DatedTable
     audit: DatedTable
     extract: Extract
     runs: RunLog
+    last_repair: Table
+    label_changes: Table
+    discrepancies: DatedTable
+    report_quarantine: Table
 
     @classmethod
     def in_database(
         cls, spark: SparkSession, database: str, grain: Grain = Grain.DAY
     ) -> ReportTables:
-        """The tables under their standard names in an existing catalog database."""
+        """The tables under their standard names in an existing catalog database.
+
+        ``grain`` is that of the daily table. The far smaller ones always go by month.
+        """
         layout = Layout.THREE_DEVICES
         return cls(
             daily=DatedTable(
@@ -81,7 +91,7 @@ class ReportTables:
                 spark,
                 f"{database}.weekly_summary",
                 "week_end_date",
-                grain,
+                Grain.MONTH,
                 column_order=layout.weekly_columns,
             ),
             audit=DatedTable(
@@ -89,9 +99,15 @@ class ReportTables:
             ),
             extract=Extract(spark, f"{database}.dashboard_extract"),
             runs=RunLog(spark, f"{database}.finished_runs"),
+            last_repair=Table(spark, f"{database}.last_repair"),
+            label_changes=Table(spark, f"{database}.label_changes"),
+            discrepancies=DatedTable(
+                spark, f"{database}.publisher_discrepancies", "cal_date", Grain.MONTH, ("cal_date",)
+            ),
+            report_quarantine=Table(spark, f"{database}.publisher_report_quarantine"),
         )
 
     @classmethod
-    def scratch(cls, inputs: Inputs) -> ReportTables:
-        """Tables in a new database of their own, partitioned to suit the volume of ``inputs``."""
-        return cls.in_database(inputs.spark, scratch_database(inputs.spark), grain_for(inputs))
+    def scratch(cls, spark: SparkSession, grain: Grain = Grain.DAY) -> ReportTables:
+        """The same tables in a new database of their own."""
+        return cls.in_database(spark, scratch_database(spark), grain)

@@ -52,13 +52,14 @@ def _by_day(values: np.ndarray, first: date) -> Column:
     return F.get(F.lit(values), F.datediff("cal_date", F.lit(first)))
 
 
-def forecast_clicks(clicks: DataFrame, days: Days) -> DataFrame:
+def forecast_clicks(clicks: DataFrame, days: Days, weeks: int = SHAPE_WEEKS) -> DataFrame:
     """Forecast ``days`` from the clicks before them, beside the clicks that each day then had.
 
-    Only the twelve weeks of network totals leave the cluster; levels are fitted in it.
+    The model learns from the last ``weeks`` weeks, over which one exponential trend has to hold.
+    Only their network totals leave the cluster; levels are fitted in it.
     """
     ahead = len(days.dates())
-    recent = Days(days.first - timedelta(weeks=SHAPE_WEEKS), days.first - timedelta(1))
+    recent = Days(days.first - timedelta(weeks=weeks), days.first - timedelta(1))
     counts = materialize(daily_program_clicks(clicks, Days(last=days.last)))
 
     network = counts.where(recent.covers("cal_date")).groupBy("cal_date").sum("click_count")

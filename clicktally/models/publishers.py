@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktally.functions.amounts import ratio, total
+from clicktally.functions.amounts import or_zero, ratio, total
 from clicktally.functions.codes import (
     DESKTOP_SOURCE,
     MOBILE_SOURCES,
@@ -19,28 +19,44 @@ from clicktally.functions.codes import (
 from clicktally.operators.attribution import converted_clicks
 from clicktally.operators.combine import stack
 from clicktally.operators.labels import current_entries, tidy_label, with_tool
+from clicktally.operators.ranking import with_running_total
 from clicktally.session import concurrently
 from clicktally.sources.scratch import materialize
 
 FOLDS = 4
-PROFILED_CATEGORIES = 64
 SEGMENTS = 6
 SEED = 1
 
 
 def click_profiles(clicks: DataFrame, tools: DataFrame) -> DataFrame:
-    """Each publisher's ``features``: its valid clicks' shares of tool categories and sources."""
-    largest = tools.groupBy("category_code").count().orderBy(F.desc("count"), "category_code")
-    codes = [row.category_code for row in largest.take(PROFILED_CATEGORIES)]
-    traits = [F.col("category_code").eqNullSafe(code) for code in codes]
-    traits += [F.col("traffic_source") == source for source in (DESKTOP_SOURCE, *MOBILE_SOURCES)]
-    # Square roots even out the noise of small and large shares.
-    shares = F.array(*(F.sqrt(F.count_if(trait) / F.count("*")) for trait in traits))
-    return (
+    """Each publisher's ``features``: its valid clicks' shares of every tool category and source."""
+    sources = (DESKTOP_SOURCE, *MOBILE_SOURCES)
+    codes = tools.select("category_code", F.lit(1).alias("one")).dropna().distinct()
+    places = with_running_total(codes, [F.col("category_code")], "one")
+    # Categories are numbered from 1. Place 0 is for clicks without one, and sources come last.
+    width = codes.count() + 1
+    source = F.nullif(F.array_position(F.lit(list(sources)), F.col("traffic_source")), F.lit(0))
+    traits = F.array_compact(F.array(F.coalesce("position", F.lit(0)), source + (width - 1)))
+    counts = (
         with_tool(clicks.where(is_valid()), tools)
+        .groupBy("publisher_id", "category_code", "traffic_source")
+        .count()
+        .join(places, "category_code", "left")
+        .withColumn("trait", F.explode(traits))
+        .groupBy("publisher_id", "trait")
+        .agg(F.sum("count").alias("count"))
         .groupBy("publisher_id")
-        .agg(array_to_vector(shares).alias("features"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("trait", "count"))).alias("counts"),
+            total("count", F.col("trait") < width).alias("clicks"),
+        )
+    )
+    # Square roots even out the noise of small and large shares.
+    shares = F.transform(
+        F.sequence(F.lit(0), F.lit(width + len(sources) - 1)),
+        lambda trait: F.sqrt(or_zero(F.try_element_at("counts", trait)) / F.col("clicks")),
     )
+    return counts.select("publisher_id", array_to_vector(shares).alias("features"))
 
 
 def _suggest(teachers: DataFrame, pupils: DataFrame) -> DataFrame:
@@ -73,21 +89,24 @@ def suggest_business_models(
 ) -> DataFrame:
     """A business model for every listed publisher with valid clicks, beside the one on record.
 
-    Publishers are split into folds by id, and each fold is predicted by a model of the others.
-    A publisher's own entry therefore never informs its suggestion, and a confident disagreement
-    points at a mistake in the list.
+    Publishers are dealt into folds in turn, those with a known model first so that they spread over
+    all folds, and each fold is predicted by a model of the others. A publisher's own label therefore
+    never informs its suggestion, and a confident disagreement points at a mistake in the list.
     """
     known = current_entries(business_models).select(
         "publisher_id", tidy_label("business_model", missing=None).alias("known_model")
     )
-    profiles = materialize(
+    listed = materialize(
         click_profiles(clicks, tools)
         .join(publishers, "publisher_id", "semi")
         .join(known, "publisher_id", "left")
+        .withColumn("one", F.lit(1))
     )
+    turn = [F.isnull("known_model"), F.col("publisher_id")]
+    profiles = materialize(with_running_total(listed, turn, "one"))
 
     def suggest_fold(fold: int) -> DataFrame:
-        held_out = F.pmod(F.xxhash64("publisher_id"), F.lit(folds)) == fold
+        held_out = F.col("position") % folds == fold
         teachers = profiles.where(~held_out & F.isnotnull("known_model"))
         return _suggest(teachers, profiles.where(held_out)).select(
             "publisher_id", "known_model", "predicted_model", "confidence"

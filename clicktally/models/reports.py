@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktally.defaults import FORECAST_DAYS, SCORING_START
 from clicktally.models import clicks, forecast, publishers
 from clicktally.periods import Days
-from clicktally.sources.inputs import read_tables
+from clicktally.sources.inputs import Source, read_tables
 from clicktally.sources.scratch import scratch_folder
 
 
 def click_conversion_model(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     first_day: date = SCORING_START,
     model_dir: str | None = None,
 ) -> DataFrame:
@@ -25,7 +25,7 @@ def click_conversion_model(
 
 def invalid_click_model(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     first_day: date = SCORING_START,
     model_dir: str | None = None,
 ) -> DataFrame:
@@ -35,20 +35,23 @@ def invalid_click_model(
     return clicks.INVALID.score_from(examples, first_day, folder)
 
 
-def business_model_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_model_classifier(spark: SparkSession, data_dir: Source) -> DataFrame:
     """A suggested business model for each active publisher, to fill gaps and find mistakes."""
     tables = read_tables(spark, data_dir, "ad_clicks", "tools", "publishers", "business_models")
     return publishers.suggest_business_models(*tables)
 
 
-def publisher_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def publisher_segments(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Publishers clustered by volume, mobile share, traffic quality and conversion."""
     tables = read_tables(spark, data_dir, "ad_clicks", "txn_lines", "publishers")
     return publishers.with_segments(publishers.traffic_traits(*tables))
 
 
 def program_click_forecast(
-    spark: SparkSession, data_dir: str, days: Days = FORECAST_DAYS
+    spark: SparkSession,
+    data_dir: Source,
+    days: Days = FORECAST_DAYS,
+    weeks: int = forecast.SHAPE_WEEKS,
 ) -> DataFrame:
-    """Each program's forecast of daily valid clicks, beside what happened."""
-    return forecast.forecast_clicks(*read_tables(spark, data_dir, "ad_clicks"), days)
+    """Each program's forecast of daily valid clicks from ``weeks`` weeks, beside what happened."""
+    return forecast.forecast_clicks(*read_tables(spark, data_dir, "ad_clicks"), days, weeks)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 SETTLING_DAYS = 2
 REFRESH_DAYS = 9
 MONTH_DAYS = 31
+# A day is restated for the last time by the refresh that runs this many days after it.
+OPEN_DAYS = SETTLING_DAYS + REFRESH_DAYS - 1
 
 
 def _shifted(day: date | None, days: int) -> date | None:

@@ -10,14 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.layout import KEY, RESERVED, Layout
-from clicktally.operators.attribution import (
-    LOOKBACK_DAYS,
-    STANDARD_RULES,
-    SalesRules,
-    attributed_lines,
-)
-from clicktally.operators.combine import stack
-from clicktally.operators.dedup import first_deliveries
+from clicktally.operators.attribution import STANDARD_RULES, SalesRules, attributed_lines
+from clicktally.operators.combine import salted_join, stack
+from clicktally.operators.dedup import first_deliveries, without_redeliveries
 from clicktally.operators.labels import (
     current_entries,
     with_program_name,
@@ -55,14 +50,17 @@ class Edition:
 PUBLISHED = Edition()
 
 
-def without_repeats(inputs: Inputs, days: Days, lookback_days: int = LOOKBACK_DAYS) -> Inputs:
-    """Inputs for a report on ``days`` that nothing multiplies.
+def without_repeats(inputs: Inputs) -> Inputs:
+    """Inputs in which each event is delivered once and each publisher has one business model.
 
-    They have one row per click id within the lookback, and one business model per publisher.
+    A click id's first delivery is chosen among all its rows, whatever their dates, so no window
+    changes it. Earnings have no id to tell a redelivery from a second payment, and all stay.
     """
-    clicks = inputs["ad_clicks"].where(days.widened(before=lookback_days).covers("click_date"))
+    clicks = inputs["ad_clicks"]
     return inputs.replacing(
+        ad_impressions=without_redeliveries(inputs["ad_impressions"], "impression_id"),
         ad_clicks=stack([first_deliveries(clicks), clicks.where(F.isnull("click_id"))]),
+        txn_lines=without_redeliveries(inputs["txn_lines"], "txn_id", "item_id"),
         business_models=current_entries(inputs["business_models"]),
     )
 
@@ -98,7 +96,17 @@ def daily_table(inputs: Inputs, days: Days, edition: Edition = PUBLISHED) -> Dat
     Keys can repeat: spend may stand apart, and business model entries multiply rows.
     """
     inputs.checked((*FEED_DATES, *LABEL_TABLES))
-    merged = merge_groups(measure_groups(inputs, days, edition), edition.merge)
+    return labelled_rows(measure_groups(inputs, days, edition), inputs, edition)
+
+
+def deduplicated_table(inputs: Inputs, days: Days) -> DataFrame:
+    """The daily table with one row per key, from inputs ``without_repeats``."""
+    return daily_table(without_repeats(inputs), days, Edition(merge=Merge.ONE_ROW))
+
+
+def labelled_rows(groups: list[DataFrame], inputs: Inputs, edition: Edition) -> DataFrame:
+    """The four groups of measures as rows of the daily table."""
+    merged = merge_groups(groups, edition.merge)
     by_entry = with_publisher_labels(merged, inputs["publishers"], inputs["business_models"])
     labelled = _with_program_and_tool(by_entry, inputs)
     placeholders = dict.fromkeys(RESERVED.values(), F.lit(0).cast("long"))
@@ -115,5 +123,5 @@ def daily_summands(inputs: Inputs, days: Days) -> DataFrame:
     groups = stacked_measures(inputs, days)
     entries = inputs["business_models"].groupBy("publisher_id").agg(F.count("*").alias("entries"))
     weighed = (f"nvl({name} * nvl(entries, 1), 0) AS {name}" for name in groups.drop(*KEY).columns)
-    summands = groups.join(entries, "publisher_id", "left").selectExpr(*KEY, *weighed)
+    summands = salted_join(groups, entries, "publisher_id", "left").selectExpr(*KEY, *weighed)
     return _with_program_and_tool(summands, inputs)

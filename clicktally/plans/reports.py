@@ -12,107 +12,106 @@ from clicktally.operators.attribution import (
     attributed_lines,
 )
 from clicktally.operators.combine import repeat_rows
-from clicktally.operators.merge import Merge, merge_groups
+from clicktally.operators.merge import merge_groups
 from clicktally.periods import ANY_DAY, Days
 from clicktally.plans.daily import (
     PUBLISHED,
     Edition,
     daily_summands,
     daily_table,
+    deduplicated_table,
     measure_groups,
-    without_repeats,
 )
-from clicktally.sources.inputs import Inputs
+from clicktally.sources.inputs import Inputs, Source
 
 
 def daily_fact(
-    spark: SparkSession, data_dir: str, days: Days = OPEN_WINDOW, edition: Edition = PUBLISHED
+    spark: SparkSession, data_dir: Source, days: Days = OPEN_WINDOW, edition: Edition = PUBLISHED
 ) -> DataFrame:
     """Labelled traffic, sales and spend by device for each day, program, publisher and tool."""
-    return decimals_as_doubles(daily_table(Inputs.from_folder(spark, data_dir), days, edition))
+    return decimals_as_doubles(daily_table(Inputs.of(spark, data_dir), days, edition))
 
 
 def daily_fact_deduplicated(
-    spark: SparkSession, data_dir: str, days: Days = OPEN_WINDOW
+    spark: SparkSession, data_dir: Source, days: Days = OPEN_WINDOW
 ) -> DataFrame:
-    """The daily table with one row per key, not inflated by repeated clicks or list entries."""
-    inputs = without_repeats(Inputs.from_folder(spark, data_dir), days)
-    return decimals_as_doubles(daily_table(inputs, days, Edition(merge=Merge.ONE_ROW)))
+    """The daily table with one row per key, not inflated by redeliveries or older list entries."""
+    return decimals_as_doubles(deduplicated_table(Inputs.of(spark, data_dir), days))
 
 
-def daily_measures(spark: SparkSession, data_dir: str, days: Days = ANY_DAY) -> DataFrame:
+def daily_measures(spark: SparkSession, data_dir: Source, days: Days = ANY_DAY) -> DataFrame:
     """Traffic, sales and spend on exactly one unlabelled row per key: the base for ratios."""
-    groups = measure_groups(Inputs.from_folder(spark, data_dir), days)
+    groups = measure_groups(Inputs.of(spark, data_dir), days)
     return decimals_as_doubles(merge_groups(groups))
 
 
-def daily_traffic(spark: SparkSession, data_dir: str, days: Days = ANY_DAY) -> DataFrame:
+def daily_traffic(spark: SparkSession, data_dir: Source, days: Days = ANY_DAY) -> DataFrame:
     """Valid impressions and clicks side by side, mobile and total."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     impressions = traffic.daily_impressions(inputs["ad_impressions"], days)
     return merge_groups([impressions, traffic.daily_clicks(inputs["ad_clicks"], days)])
 
 
 def attribute_sales(
-    spark: SparkSession, data_dir: str, days: Days = HISTORY, rules: SalesRules = STANDARD_RULES
+    spark: SparkSession, data_dir: Source, days: Days = HISTORY, rules: SalesRules = STANDARD_RULES
 ) -> DataFrame:
     """Every affiliate line with the tool and date of its click, once per copy of that click."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     carry = ("tool_id", "click_date")
     lines = attributed_lines(inputs["txn_lines"], inputs["ad_clicks"], days, rules, carry=carry)
     return decimals_as_doubles(repeat_rows(lines, "copies").select(*LINE_COLUMNS, *carry))
 
 
 def daily_sales_by_device(
-    spark: SparkSession, data_dir: str, days: Days = HISTORY, rules: SalesRules = STANDARD_RULES
+    spark: SparkSession, data_dir: Source, days: Days = HISTORY, rules: SalesRules = STANDARD_RULES
 ) -> DataFrame:
     """Attributed sales value, transactions and new or reactivated buyers by device."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     lines = attributed_lines(inputs["txn_lines"], inputs["ad_clicks"], days, rules)
     return decimals_as_doubles(sales.sales_by_device(lines))
 
 
-def same_client_sales(spark: SparkSession, data_dir: str, days: Days = HISTORY) -> DataFrame:
+def same_client_sales(spark: SparkSession, data_dir: Source, days: Days = HISTORY) -> DataFrame:
     """Attributed sales by device without purchases made away from the buyer's home site."""
     return daily_sales_by_device(spark, data_dir, days, SalesRules(same_client_only=True))
 
 
-def all_device_totals(spark: SparkSession, data_dir: str, days: Days = HISTORY) -> DataFrame:
+def all_device_totals(spark: SparkSession, data_dir: Source, days: Days = HISTORY) -> DataFrame:
     """Each tool's true sales totals, and the part that is in none of the device columns."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     lines = attributed_lines(inputs["txn_lines"], inputs["ad_clicks"], days)
     return decimals_as_doubles(sales.tool_sales(lines, ("all", "no_device")))
 
 
-def incremental_buyers(spark: SparkSession, data_dir: str, days: Days = HISTORY) -> DataFrame:
+def incremental_buyers(spark: SparkSession, data_dir: Source, days: Days = HISTORY) -> DataFrame:
     """New or reactivated buyers, counted and weighted by their incrementality."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data_dir)
     keep = ("txn_date", "program_id", "publisher_id", "click_id", "buyer_type", "incr_factor")
     lines = attributed_lines(inputs["txn_lines"], inputs["ad_clicks"], days, keep=keep)
     return decimals_as_doubles(sales.weighted_buyers(lines))
 
 
-def daily_spend(spark: SparkSession, data_dir: str, days: Days = ANY_DAY) -> DataFrame:
+def daily_spend(spark: SparkSession, data_dir: Source, days: Days = ANY_DAY) -> DataFrame:
     """What publishers earned, by device, for each day, program, publisher and tool."""
-    earnings = Inputs.from_folder(spark, data_dir)["earnings"]
+    earnings = Inputs.of(spark, data_dir)["earnings"]
     return decimals_as_doubles(spend.spend_by_device(earnings, days))
 
 
-def spend_by_device_label(spark: SparkSession, data_dir: str, days: Days = ANY_DAY) -> DataFrame:
+def spend_by_device_label(spark: SparkSession, data_dir: Source, days: Days = ANY_DAY) -> DataFrame:
     """Daily spend in long form, with a Mobile or Desktop label."""
-    earnings = Inputs.from_folder(spark, data_dir)["earnings"]
+    earnings = Inputs.of(spark, data_dir)["earnings"]
     return decimals_as_doubles(spend.spend_by_label(earnings, days))
 
 
-def weekly_shares(spark: SparkSession, data_dir: str, days: Days = HISTORY) -> DataFrame:
+def weekly_shares(spark: SparkSession, data_dir: Source, days: Days = HISTORY) -> DataFrame:
     """Each tool's share of its program's weekly clicks, sales value, transactions and buyers."""
-    inputs = Inputs.from_folder(spark, data_dir).checked()
+    inputs = Inputs.of(spark, data_dir).checked()
     summary = weekly.summarise_weeks(daily_summands(inputs, days), inputs["retail_calendar"])
     return weekly.tool_shares(summary)
 
 
-def weekly_by_program(spark: SparkSession, data_dir: str, days: Days = HISTORY) -> DataFrame:
+def weekly_by_program(spark: SparkSession, data_dir: Source, days: Days = HISTORY) -> DataFrame:
     """The weekly measures of each program, on one row instead of repeated beside every tool."""
-    inputs = Inputs.from_folder(spark, data_dir).checked()
+    inputs = Inputs.of(spark, data_dir).checked()
     totals = weekly.weekly_by_program(daily_summands(inputs, days), inputs["retail_calendar"])
     return decimals_as_doubles(totals)

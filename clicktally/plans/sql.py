@@ -226,14 +226,25 @@ CURRENT_BUSINESS_MODELS_SQL = """
         ORDER BY updated_at DESC NULLS LAST, business_model DESC NULLS LAST,
                  sub_business_model DESC NULLS LAST) = 1"""
 
-DAILY_FACT_DEDUPLICATED_SQL = f"""
-    WITH lookback AS (FROM main.ad_clicks WHERE {within("click_date", OPEN_WINDOW.widened(365))}),
-    firsts AS (WITH ad_clicks AS (FROM lookback) {FIRST_DELIVERIES_SQL}),
-    entries AS ({CURRENT_BUSINESS_MODELS_SQL})
-    SELECT * FROM (
-        WITH ad_clicks AS (FROM firsts UNION ALL FROM lookback WHERE click_id ISNULL),
-        business_models AS (FROM entries)
-        {_labelled_sql(_one_row_sql(OPEN_WINDOW), THREE_DEVICES)})"""
+
+def deduplicated_table_sql(days: Days) -> str:
+    """The daily table with one row per key, from each event's first delivery."""
+    return f"""
+        WITH firsts AS ({FIRST_DELIVERIES_SQL}), entries AS ({CURRENT_BUSINESS_MODELS_SQL})
+        SELECT * FROM (
+            WITH ad_clicks AS (FROM firsts UNION ALL FROM main.ad_clicks WHERE click_id ISNULL),
+            ad_impressions AS ({_once_sql("ad_impressions", "impression_id ISNULL")}),
+            txn_lines AS ({_once_sql("txn_lines", "txn_id ISNULL OR item_id ISNULL")}),
+            business_models AS (FROM entries)
+            {_labelled_sql(_one_row_sql(days), THREE_DEVICES)})"""
+
+
+def _once_sql(feed: str, unidentified: str) -> str:
+    rows = f"* EXCLUDE (loaded_at) FROM main.{feed} WHERE"
+    return f"SELECT DISTINCT {rows} NOT ({unidentified}) UNION ALL SELECT {rows} {unidentified}"
+
+
+DAILY_FACT_DEDUPLICATED_SQL = deduplicated_table_sql(OPEN_WINDOW)
 
 DAILY_TRAFFIC_SQL = f"""
     WITH {_groups_sql(ANY_DAY, ANY_DAY)}

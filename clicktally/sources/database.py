@@ -36,19 +36,26 @@ class Database:
         self._connections = connections
 
     def read(self, table: str, **options: object) -> DataFrame:
-        """A table, with filters and column choices passed down to the database."""
+        """A small table over one connection. Filters and column choices reach the database."""
         reader = self.spark.read.options(preferTimestampNTZ=True, fetchsize=10_000, **options)
         return reader.jdbc(self._url, table, properties=self._properties)
 
-    def read_days(self, table: str, date_column: str, days: Days) -> DataFrame:
-        """The rows of a closed range of days, fetched over several connections by date."""
+    def read_by_date(self, table: str, date_column: str, days: Days | None = None) -> DataFrame:
+        """A whole table, over connections that share ``days`` or else its own span of dates."""
+        days = days or self._span(table, date_column)
+        if days is None:
+            return self.read(table)
         return self.read(
             table,
             partitionColumn=date_column,
             lowerBound=days.first,
             upperBound=days.widened(after=1).last,
-            numPartitions=min(len(days.dates()), self._connections),
-        ).where(days.covers(date_column))
+            numPartitions=min((days.last - days.first).days + 1, self._connections),
+        )
+
+    def read_days(self, table: str, date_column: str, days: Days) -> DataFrame:
+        """The rows of a closed range of days, fetched over several connections by date."""
+        return self.read_by_date(table, date_column, days).where(days.covers(date_column))
 
     def write(self, rows: DataFrame, table: str, mode: str = "errorifexists") -> None:
         """Write rows from the executors, each of which commits on its own."""
@@ -76,6 +83,13 @@ class Database:
                     f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
                 )
 
+    def _span(self, table: str, date_column: str) -> Days | None:
+        with self._transaction() as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+        day = f"{quote}{date_column}{quote}"
+        first, last = self.read(f"(SELECT MIN({day}) AS a, MAX({day}) AS b FROM {table}) t").first()
+        return first and Days(first, last)
+
     def _stage(self, rows: DataFrame, staging: str) -> None:
         # An executor lost just after its commit has its task run again, which doubles its rows.
         with cached(rows):

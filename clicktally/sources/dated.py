@@ -16,9 +16,10 @@ from clicktally.sources.tables import COMPLETE, Combine, Table
 # With this option, INSERT OVERWRITE replaces only the partitions it has rows for.
 PARTITIONED_PARQUET = "USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
 MONTH_COLUMN = "stored_month"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LAST_BATCH = "clicktally.last_batch"
+_EMPTIED = "clicktally.emptied"
 
 
 class Grain(Enum):
@@ -28,6 +29,11 @@ class Grain(Enum):
     MONTH = "month"
 
 
+def partition_day(value: str) -> date | None:
+    """The date that the catalog lists a partition under."""
+    return None if value == NULL_PARTITION else date.fromisoformat(value)
+
+
 class DatedTable(Table):
     """A table of which a change rewrites only the partitions that it concerns.
 
@@ -54,6 +60,8 @@ class DatedTable(Table):
         self.grain = grain
         self._column_order = column_order
         self._sort_by = sort_by
+        # Looked up once per change, each of which begins with ``recover``.
+        self._stored_partitioning: str | None = None
 
     def read(self, days: Days | None = None) -> DataFrame:
         """All stored rows, or those dated in ``days``, for which only their partitions are read."""
@@ -64,6 +72,11 @@ class DatedTable(Table):
                 rows = rows.where(days.whole_months().covers(MONTH_COLUMN))
         return self._presented(rows)
 
+    def read_dates(self, dates: Collection[date]) -> DataFrame:
+        """The rows of some days that need not follow each other."""
+        rows = self._read_partitions(self._partitions_holding(dates))
+        return rows.where(F.col(self.date_column).isin(*dates))
+
     def read_undated(self) -> DataFrame:
         """The stored rows without a date."""
         return self._read_partitions({None})
@@ -81,7 +94,19 @@ class DatedTable(Table):
             return
         inside, straddling = self._partitions_of(days)
         kept = self._read_partitions(straddling).where(~days.covers(self.date_column))
-        self._rewrite(kept.unionByName(conform(rows, kept.schema, self.name)), inside | straddling)
+        merged = kept.unionByName(conform(rows, kept.schema, self.name))
+        self._rewrite(merged, inside | straddling, kept.schema)
+
+    def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
+        """Make those of ``rows`` that fall on ``dates`` all that is stored for them."""
+        chosen = F.col(self.date_column).isin(*dates)
+        self.recover()
+        if not self.exists():
+            self.replace(rows.where(chosen))
+        elif dates:
+            partitions = self._partitions_holding(dates)
+            kept = self._read_partitions(partitions).where(~chosen)
+            self._rewrite(kept.unionByName(rows.where(chosen)), partitions, kept.schema)
 
     def replace_tail(self, rows: DataFrame) -> None:
         """Replace every day from the earliest one in ``rows`` onward. No rows, no change."""
@@ -95,10 +120,11 @@ class DatedTable(Table):
         """Remove ``days``. Only a partition that also holds other days is rewritten."""
         self.recover()
         inside, straddling = self._partitions_of(days)
-        self._drop_partitions(inside)
         if straddling:
             kept = self._read_partitions(straddling).where(~days.covers(self.date_column))
-            self._rewrite(kept, straddling)
+            self._rewrite(kept, inside | straddling, kept.schema)
+        else:
+            self._drop_partitions(inside)
 
     def delete_undated(self) -> None:
         """Remove the rows without a date."""
@@ -124,18 +150,18 @@ class DatedTable(Table):
                 return
         with cached(batch):
             days = batch.select(self.date_column).distinct().collect()
-            by_month = self._partition_column() == MONTH_COLUMN
-            touched = {day.replace(day=1) if day and by_month else day for (day,) in days}
-            if touched:
-                merged = combine(self._read_partitions(touched).unionByName(batch))
-                self._rewrite(merged, touched, progress)
+            if touched := self._partitions_holding([day for (day,) in days]):
+                held = self._read_partitions(touched)
+                self._rewrite(combine(held.unionByName(batch)), touched, held.schema, progress)
 
     def recover(self) -> None:
         super().recover()
+        self._stored_partitioning = None
         if not self.spark.catalog.tableExists(self._pending):
             return
         properties = self._properties(self._pending)
         if COMPLETE in properties:
+            self._drop_partitions([*map(partition_day, properties.get(_EMPTIED, "").split())])
             self._write(self.name, self.spark.table(self._pending), overwrite=True)
             if _LAST_BATCH in properties:
                 self._mark_complete(self.name, {_LAST_BATCH: properties[_LAST_BATCH]})
@@ -167,6 +193,8 @@ class DatedTable(Table):
         return rows.to(StructType([rows.schema[name] for name in dict.fromkeys(listed + stored)]))
 
     def _partition_column(self) -> str:
+        if self._stored_partitioning:
+            return self._stored_partitioning
         if not self.exists():
             return MONTH_COLUMN if self.grain is Grain.MONTH else self.date_column
         details = self._describe(self.name)
@@ -175,12 +203,16 @@ class DatedTable(Table):
         dynamic = ("partitionoverwritemode", "dynamic") in options
         if not dynamic or partitions not in ([MONTH_COLUMN], [self.date_column]):
             raise ValueError(f"days of {self.name} cannot be replaced alone; rebuild it first")
+        self._stored_partitioning = partitions[0]
         return partitions[0]
 
     def _partitions(self, name: str) -> set[date | None]:
         listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
-        values = (spec.partition("=")[2] for (spec,) in listed)
-        return {None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values}
+        return {partition_day(spec.partition("=")[2]) for (spec,) in listed}
+
+    def _partitions_holding(self, dates: Collection[date | None]) -> set[date | None]:
+        by_month = self._partition_column() == MONTH_COLUMN
+        return {day.replace(day=1) if day and by_month else day for day in dates}
 
     def _partitions_of(self, days: Days) -> tuple[set[date], set[date]]:
         """The stored partitions that lie within ``days``, and those that reach beyond them."""
@@ -206,10 +238,18 @@ class DatedTable(Table):
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
 
     def _rewrite(
-        self, rows: DataFrame, partitions: set[date | None], properties: dict | None = None
+        self,
+        rows: DataFrame,
+        partitions: set[date | None],
+        stored_schema: StructType,
+        properties: dict | None = None,
     ) -> None:
-        """Make ``rows`` the content of their partitions, and empty the rest of ``partitions``."""
-        self._write(self._pending, self._arrange(conform(rows, self.read().schema, self.name)))
-        self._drop_partitions(partitions - self._partitions(self._pending))
-        self._mark_complete(self._pending, properties)
+        """Make ``rows`` the content of their partitions, and empty the rest of ``partitions``.
+
+        The table is not touched before the whole change, emptied days included, is on record.
+        """
+        self._write(self._pending, self._arrange(conform(rows, stored_schema, self.name)))
+        emptied = partitions - self._partitions(self._pending)
+        listed = " ".join(str(day or NULL_PARTITION) for day in emptied)
+        self._mark_complete(self._pending, {_EMPTIED: listed, **(properties or {})})
         self.recover()

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktally.periods import Days
 from clicktally.session import concurrently
-from clicktally.sources.schemas import FEED_DATES, SCHEMAS, conform
+from clicktally.sources.database import Database
+from clicktally.sources.schemas import DECLARED, FEED_DATES, SCHEMAS, conform
 
 
 class Inputs:
@@ -35,9 +37,29 @@ class Inputs:
         """Tables kept under their own names in a database of the session's catalog."""
         return cls(spark, lambda name: spark.table(f"{database}.{name}"))
 
+    @classmethod
+    def from_database(cls, database: Database, days: Mapping[str, Days] | None = None) -> Inputs:
+        """Tables in a SQL database, whose feeds are fetched by date over several connections.
+
+        The connections share a feed's whole span of dates, or its range in ``days`` if a job will
+        ask only for that. Rows outside the range are not lost, but come through two connections.
+        """
+
+        def load(name: str) -> DataFrame:
+            if name not in FEED_DATES:
+                return database.read(name)
+            return database.read_by_date(name, FEED_DATES[name], (days or {}).get(name))
+
+        return cls(database.spark, load)
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: Source) -> Inputs:
+        """The tables of a folder, or inputs that are open already."""
+        return source if isinstance(source, Inputs) else cls.from_folder(spark, source)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            declared = SCHEMAS[name]
+            declared = DECLARED[name]
             self._opened[name] = conform(self._load(name), declared, name, allow_extra=True)
         return self._opened[name]
 
@@ -58,7 +80,10 @@ class Inputs:
         )
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """The named input tables of a folder, checked, in the order asked for."""
-    inputs = Inputs.from_folder(spark, folder).checked(names)
+Source = str | Inputs
+
+
+def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
+    """The named input tables, checked, in the order asked for."""
+    inputs = Inputs.of(spark, source).checked(names)
     return [inputs[name] for name in names]

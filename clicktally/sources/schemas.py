@@ -1,4 +1,4 @@
-"""The declared columns of the ten input tables."""
+"""The declared columns of the input tables."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
@@ -84,6 +84,17 @@ SCHEMAS = {
     "retail_calendar": _schema(cal_date=_DATE, week_end_date=_DATE),
 }
 
+PUBLISHER_REPORT = "publisher_daily_report"
+MANIFESTS = "delivery_manifests"
+
+# The ten inputs of the report, and those that only one job needs.
+DECLARED = SCHEMAS | {
+    PUBLISHER_REPORT: _schema(
+        cal_date=_DATE, publisher_id=_ID, click_count=LongType(), gmb=_AMOUNT, spend=_AMOUNT
+    ),
+    MANIFESTS: _schema(run_date=_DATE, event_rows=LongType()),
+}
+
 # The four event feeds, each with the column that dates its rows.
 FEED_DATES = {
     "ad_impressions": "impression_date",

@@ -7,8 +7,10 @@ owns the files, and nothing here touches a path.
 
 import json
 import secrets
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from copy import copy
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,19 +58,36 @@ class Table:
             .agg(F.count("*").alias("row_count"))
         )
 
+    def properties(self) -> dict[str, str]:
+        """What was recorded together with the stored rows."""
+        return self._properties(self.name)
+
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` as a new table. A run that is stopped leaves no half-filled table."""
+        self.require_absent()
+        self.replace(rows)
+
+    def require_absent(self) -> None:
+        """Raise ``TableExists`` if the table is there, or only waits to be put in place."""
         self.recover()
         if self.exists():
             raise TableExists(f"{self.name} exists already")
-        self.replace(rows)
 
     def replace(self, rows: DataFrame, properties: Mapping[str, object] | None = None) -> None:
         """Make ``rows`` the whole table. The old one stays readable until they are written."""
+        with self.replacing(rows, properties):
+            pass
+
+    @contextmanager
+    def replacing(
+        self, rows: DataFrame, properties: Mapping[str, object] | None = None
+    ) -> Iterator[Self]:
+        """Write the table's successor for a block to read, and put it in place if the block ends."""
         self.recover()
         successor = copy(self)
         successor.name = self._next
         self._write(self._next, successor._arrange(rows))
+        yield successor
         self._mark_complete(self._next, properties)
         self.recover()
 

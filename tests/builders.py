@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from clicktally.sources.schemas import SCHEMAS
+from clicktally.sources.schemas import DECLARED
 
 # Names made up to be awkward to store, compare and export.
 AWKWARD_TEXTS = [
@@ -55,12 +55,12 @@ EDGE_DAYS = [
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows of an input table, with its declared schema."""
-    return pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name]))
+    return pa.Table.from_pylist(rows, to_arrow_schema(DECLARED[name]))
 
 
 def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """Rows of an input table as a DataFrame."""
-    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+    return spark.createDataFrame(arrow_table(name, rows), DECLARED[name])
 
 
 def records(columns: str, *rows: tuple, **shared: object) -> list[dict]:
@@ -69,8 +69,8 @@ def records(columns: str, *rows: tuple, **shared: object) -> list[dict]:
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Write all ten input tables to ``folder``. Those not given are empty."""
-    for name in SCHEMAS:
+    """Write all input tables to ``folder``. Those not given are empty."""
+    for name in DECLARED:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
@@ -142,6 +142,9 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     def earning(day):
         return {"earning_usd": amount()}
 
+    def booking(day):
+        return {"click_count": pick(0, 1, -1, 5), "gmb": amount(), "spend": amount()}
+
     edits = [datetime(2017, 5, 19), datetime(2018, 1, 1), datetime(2018, 5, 20, 23, 59)]
     return {
         "ad_impressions": events(700, "impression_date", impression),
@@ -166,4 +169,5 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         ),
         "tool_categories": records("category_code category_name", (1, "Feeds"), (2, None)),
         "retail_calendar": retail_calendar(),
+        "publisher_daily_report": events(200, "cal_date", booking),
     }

@@ -15,7 +15,7 @@ from clicktally.plans.daily import daily_table
 from clicktally.plans.sql import DAILY_FACT_SQL, spend_sql
 from clicktally.sources.database import Database
 from clicktally.sources.inputs import Inputs
-from clicktally.sources.schemas import SCHEMAS
+from clicktally.sources.schemas import FEED_DATES, SCHEMAS
 from tests.comparison import assert_matches_sql
 
 # The credentials are made up for the test.
@@ -53,7 +53,10 @@ def test_the_command_takes_its_connection_from_a_file(spark, url, warehouse, mes
 def test_the_whole_report_can_read_its_inputs_from_the_database(warehouse, messy_inputs, messy_dir):
     for name in SCHEMAS.keys() - {"earnings"}:
         warehouse.write(messy_inputs[name], name)
-    inputs = Inputs(warehouse.spark, warehouse.read)
+    inputs = Inputs.from_database(warehouse, {"earnings": OPEN_WINDOW})
+    connections = {feed: inputs[feed].rdd.getNumPartitions() for feed in FEED_DATES}
+    assert connections == dict.fromkeys(FEED_DATES, 16) | {"earnings": 9}
+    assert inputs["earnings"].count() == messy_inputs["earnings"].count()
     assert_matches_sql(daily_table(inputs, OPEN_WINDOW), DAILY_FACT_SQL, messy_dir)
 
 

@@ -1,15 +1,17 @@
 """The jobs that keep the stored tables, run on day partitions as a large installation has them."""
 
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from clicktally.audits.sql import BACKFILL_PLAN_SQL
 from clicktally.audits.stored import storage_skew
-from clicktally.defaults import HISTORY, OPEN_WINDOW, RUN_DATE
-from clicktally.jobs import business_models, clustering, landing, rebuild, refresh
+from clicktally.defaults import HISTORY, LAST_BACKFILL, OPEN_WINDOW, RUN_DATE
+from clicktally.jobs import business_models, clustering, landing, rebuild, refresh, relabel, repair
 from clicktally.jobs.sql import CLUSTERED_ATTRIBUTION_SQL
-from clicktally.jobs.store import ReportTables, grain_for
+from clicktally.jobs.store import ReportTables
 from clicktally.operators.weekly import summarise_weeks
 from clicktally.periods import Days
 from clicktally.plans.daily import LABEL_TABLES, daily_table
@@ -18,13 +20,14 @@ from clicktally.plans.sql import (
     DAILY_FACT_SQL,
     TWO_DEVICES,
     daily_table_sql,
+    loaded_before,
 )
-from clicktally.sources.dated import Grain
+from clicktally.sources.clustered import ClickBucketedTable
 from clicktally.sources.inputs import Inputs
 from clicktally.sources.schemas import SchemaMismatch
-from clicktally.sources.tables import TableExists
-from tests.builders import bag
-from tests.comparison import assert_matches_sql
+from clicktally.sources.tables import Table, TableExists
+from tests.builders import bag, frame, records
+from tests.comparison import assert_matches_sql, run_sql
 
 LAST_LOAD = date(2018, 5, 22)
 LOADED = Days(date(2018, 4, 1), RUN_DATE)
@@ -197,7 +200,84 @@ def test_clustering_keeps_every_row_and_spreads_hot_and_null_ids(database, messy
     assert_matches_sql(by_tool, CLUSTERED_ATTRIBUTION_SQL, messy_dir)
 
 
-def test_only_large_feeds_get_day_partitions(messy_inputs, monkeypatch):
-    assert grain_for(messy_inputs) is Grain.MONTH
-    monkeypatch.setattr("clicktally.jobs.store.DAY_GRAIN_BYTES", 1_000)
-    assert grain_for(messy_inputs) is Grain.DAY
+def test_clustering_that_stopped_between_its_tables_is_refused_until_run_again(
+    database, messy_inputs, messy_dir
+):
+    def only_clicks(table, *arguments):
+        (Table.replace if "ad_clicks" in table.name else stop)(table, *arguments)
+
+    feeds = clustering.cluster_feeds(messy_inputs, database, buckets=32)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(ClickBucketedTable, "replace", only_clicks)
+        clustering.cluster_feeds(messy_inputs, database, buckets=2)
+    with pytest.raises(clustering.MixedGenerations):
+        clustering.sales_by_tool(feeds, HISTORY)
+    feeds = clustering.cluster_feeds(messy_inputs, database, buckets=2)
+    assert_matches_sql(clustering.sales_by_tool(feeds, HISTORY), CLUSTERED_ATTRIBUTION_SQL, messy_dir)
+
+
+def test_catching_up_spares_a_later_backfill_and_keeps_the_older_layout(tables, messy_inputs):
+    edition, repaired = refresh.TWO_DEVICE_EDITION, Days.parse("2018-05-18..2018-05-19")
+    refresh.backfill(messy_inputs, tables, repaired, edition)
+    backfilled = bag(tables.daily.read())
+    refresh.catch_up(messy_inputs, tables, [LAST_LOAD], edition)
+    missed = daily_table(messy_inputs.loaded_before(LAST_LOAD), Days.settled(LAST_LOAD), edition)
+    assert bag(missed.where(repaired.covers("cal_date"))) != backfilled
+    assert bag(tables.daily.read()) == backfilled + bag(missed.where(~repaired.covers("cal_date")))
+
+
+def test_an_installation_stopped_before_its_summary_can_be_run_again(tables, messy_inputs):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(rebuild, "rebuild_summary", stop)
+        rebuild.install(messy_inputs, tables, RUN_DATE)
+    assert not tables.daily.exists()
+    rebuild.install(messy_inputs, tables, RUN_DATE)
+    assert bag(tables.daily.read()) == bag(daily_table(messy_inputs, LAST_MONTH))
+    assert_summary_is_current(tables, messy_inputs)
+
+
+def test_a_repair_backfills_each_late_range_once_even_if_stopped(stale, messy_inputs, messy_dir):
+    before = bag(stale.daily.read())
+    repair.record_last_repair(stale, LAST_BACKFILL)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(repair, "record_last_repair", stop)
+        repair.repair_late_days(messy_inputs, stale, RUN_DATE)
+    ranges = repair.repair_late_days(messy_inputs, stale, RUN_DATE)
+    assert repair.repair_late_days(messy_inputs, stale, RUN_DATE) == []
+
+    planned = run_sql(f"FROM ({BACKFILL_PLAN_SQL}) ORDER BY 1", messy_dir).to_pylist()
+    assert ranges == [Days(row["first_day"], row["last_day"]) for row in planned]
+    expected = Counter({r: n for r, n in before.items() if not any(r[0] in own for own in ranges)})
+    for days in ranges:
+        rows = run_sql(loaded_before(RUN_DATE, daily_table_sql(days)), messy_dir).to_pylist()
+        expected.update(tuple(row.values()) for row in rows)
+    assert bag(stale.daily.read()) == expected
+    assert stale.runs.read().where(F.col("job") == repair.REPAIR).count() == len(ranges) > 1
+    assert_summary_is_current(stale, messy_inputs)
+
+
+@pytest.mark.parametrize("stopped_at", ["daily.replace_dates", "label_changes.replace"])
+def test_relabelling_logs_each_change_once_and_spares_current_days(spark, tables, stopped_at):
+    may_1, may_2, may_3 = Days.parse("2018-05-01..2018-05-03").dates()
+    old = [(may_1, 1, "blog"), (may_2, 1, "blog"), (may_2, 2, ""), (may_2, None, None), (may_3, 1, "Blog")]
+    amounts = dict.fromkeys(["gmb_desktop", "gmb_mobile", "gmb_other", "spend_all"], F.expr("1.5"))
+    texts = dict.fromkeys(["sub_business_model", "tool_id"], F.lit(None).cast("string"))
+    rows = spark.createDataFrame(old, "cal_date date, publisher_id long, business_model string")
+    tables.daily.create(rows.withColumns(amounts | texts))
+    (current_day,) = (file for file in tables.daily.read().inputFiles() if str(may_3) in file)
+    edits = [(1, "blog", None), (1, "Blog", datetime(2018, 5, 9)), (None, "stray", None)]
+    entries = frame(spark, "business_models", records("publisher_id business_model updated_at", *edits))
+
+    table, step = stopped_at.split(".")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(getattr(tables, table), step, stop)
+        relabel.relabel_history(tables, entries)
+    for _ in range(2):
+        relabel.relabel_history(tables, entries)
+        assert bag(tables.label_changes.read()) == {
+            (1, "blog", None, "Blog", None, 2, may_1, may_2, 9, 3): 1,
+            (2, "", None, None, None, 1, may_2, may_2, 4.5, 1.5): 1,
+        }
+    labels = bag(tables.daily.read().select("publisher_id", "business_model", "spend_all"))
+    assert labels == {(1, "Blog", 1.5): 3, (2, None, 1.5): 1, (None, None, 1.5): 1}
+    assert current_day in tables.daily.read().inputFiles()

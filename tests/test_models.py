@@ -105,6 +105,26 @@ def test_a_publishers_own_entry_does_not_inform_its_suggestion(spark, sample_dir
     assert after.confidence == pytest.approx(before.confidence)
 
 
+def test_any_ten_known_models_give_every_publisher_a_suggestion(spark):
+    known = [{"publisher_id": n} for n in (9, 12, 13, 19, 20, 30, 35, 49, 57, 62)]
+    listed = [*known, {"publisher_id": 1}]
+    suggested = publishers.suggest_business_models(
+        frame(spark, "ad_clicks", [row | {"reason_code": 0} for row in listed]),
+        frame(spark, "tools", []),
+        frame(spark, "publishers", listed),
+        frame(spark, "business_models", [row | {"business_model": "Blog"} for row in known]),
+    )
+    assert [row.predicted_model for row in suggested.collect()] == ["blog"] * 11
+
+
+def test_every_one_of_a_hundred_categories_is_a_feature(spark):
+    tools = frame(spark, "tools", [{"tool_id": str(n), "category_code": n} for n in range(100)])
+    rows = [{"reason_code": 0, "tool_id": tool, "traffic_source": 3} for tool in ("99", "0", "0", "?")]
+    (profile,) = publishers.click_profiles(frame(spark, "ad_clicks", rows), tools).collect()
+    shares = {at: value**2 for at, value in enumerate(profile.features) if value}
+    assert shares == pytest.approx({0: 0.25, 1: 0.5, 100: 0.25, 104: 1})
+
+
 @pytest.mark.parametrize("tables", ["messy_dir", "empty_dir"])
 def test_too_few_publishers_to_learn_from_are_still_listed(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

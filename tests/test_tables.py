@@ -195,3 +195,18 @@ def test_days_lost_in_a_stopped_overwrite_come_back(table, rows):
     table._drop_partitions({FEB_1})
     table.recover()
     assert contents(table) == STORED | {FEB_1: 30}
+
+
+@pytest.mark.parametrize("step", range(4))
+def test_a_stopped_change_that_empties_a_day_is_recovered_whole_or_not_at_all(table, rows, step):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        stop_at(patch, step)
+        table.replace_days(rows({FEB_2: 40}), Days(FEB_2, MAR_1))
+    table.recover()
+    assert contents(table) == (STORED if step < 2 else without(MAR_1) | {FEB_2: 40})
+
+
+def test_scattered_dates_are_replaced_and_the_days_between_them_kept(table, rows):
+    table.replace_dates(rows({JAN_30: 10, JAN_31: 20}), [JAN_30, FEB_2])
+    assert contents(table) == without(FEB_2) | {JAN_30: 10}
+    assert dict(table.read_dates([JAN_31, MAR_1]).collect()) == {JAN_31: 2, MAR_1: 5}
