@@ -1,5 +1,7 @@
 """Matching affiliate sale lines with their clicks, whichever of the two arrives first."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from clicktally.operators.combine import repeat_rows, stack
 from clicktally.periods import Days
 from clicktally.streaming.inbox import Inbox, StreamJob
 from clicktally.streaming.journal import BatchLog, Journal, as_entries
+from clicktally.streaming.pruning import near_ids
 
 FROM_LINE = (
     "txn_id",
@@ -31,14 +34,15 @@ class MatchedSales(StreamJob):
     """Every pairing of a line with a row of its click dated within a year of it, either way.
 
     A pairing belongs to the batch that brought the later of its two rows, so it is stored exactly
-    once. Of the rows received before, a batch reads only those dated within its reach.
+    once. Received rows are kept in the order of their click ids, and a batch reads only the months
+    within its reach and the pages around its own ids.
     """
 
     feeds = ("txn_lines", "ad_clicks")
 
     def __init__(self, spark: SparkSession, database: str):
         self.matches = BatchLog(spark, f"{database}.matched_sales")
-        self._received = Journal(spark, f"{database}.matchable_events")
+        self._received = Journal(spark, f"{database}.matchable_events", sort_by="click_id")
 
     def events(self, inbox: Inbox) -> DataFrame:
         lines = affiliate_lines(inbox.feed("txn_lines")).select(*FROM_LINE)
@@ -48,16 +52,19 @@ class MatchedSales(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._received.record(batch, batch_id)
-        is_new = F.col("batch_id") == batch_id
-        new_lines = self._received.entries("lines").where(is_new)
-        new_clicks = self._received.entries("clicks").where(is_new)
-        clicks = self._near("clicks", Days.spanning(new_lines, "txn_date"))
-        lines = self._near("lines", Days.spanning(new_clicks, "click_date"))
-        found = stack([_pairings(new_lines, clicks), _pairings(lines.where(~is_new), new_clicks)])
+        dates = self._received.dates(batch_id)
+        new_lines = self._received.entries("lines", batch_id=batch_id)
+        new_clicks = self._received.entries("clicks", batch_id=batch_id)
+        clicks = self._partners("clicks", new_lines, dates["lines"])
+        lines = self._partners("lines", new_clicks, dates["clicks"])
+        earlier_lines = lines.where(F.col("batch_id") < batch_id)
+        found = stack([_pairings(new_lines, clicks), _pairings(earlier_lines, new_clicks)])
         self.matches.record(repeat_rows(found, "copies"), batch_id)
 
     def read(self) -> DataFrame:
         return self.matches.read().select(*FROM_LINE, *FROM_CLICK)
 
-    def _near(self, topic: str, days: Days | None) -> DataFrame:
-        return self._received.entries(topic, days and days.widened(LOOKBACK_DAYS, LOOKBACK_DAYS))
+    def _partners(self, topic: str, new: DataFrame, dates: set[date]) -> DataFrame:
+        """The received rows of ``topic`` that may pair with ``new`` rows dated on ``dates``."""
+        reach = Days(min(dates), max(dates)).widened(LOOKBACK_DAYS, LOOKBACK_DAYS) if dates else ()
+        return self._received.entries(topic, reach).where(near_ids(new, "click_id"))

@@ -7,7 +7,6 @@ from clicktally.functions.amounts import totals
 from clicktally.functions.codes import is_known, is_rejected
 from clicktally.functions.dates import day_of
 from clicktally.operators.combine import stack
-from clicktally.periods import Days
 from clicktally.sources.dated import DatedTable, Grain
 from clicktally.streaming.inbox import StreamJob
 from clicktally.streaming.journal import Journal, as_entries
@@ -45,8 +44,8 @@ def _mostly_rejected(versions: DataFrame) -> DataFrame:
 class ClickBursts(StreamJob):
     """The windows in which a publisher has at least five rejected clicks, and more than valid ones.
 
-    Only the windows that a batch adds to are totalled again. Late valid clicks withdraw an alert
-    as readily as late rejected ones raise it.
+    Only the days that a batch adds to are read, and only its windows totalled again. Late valid
+    clicks withdraw an alert as readily as late rejected ones raise it.
     """
 
     feeds = ("ad_clicks",)
@@ -58,8 +57,8 @@ class ClickBursts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._counts.record(as_entries(window_counts(batch), "windows", "window_date"), batch_id)
         is_new = F.col("batch_id") == batch_id
-        added = self._counts.entries("windows").where(is_new)
-        earlier = self._counts.entries("windows", Days.spanning(added, "window_date"))
+        added = self._counts.entries("windows", batch_id=batch_id)
+        earlier = self._counts.entries("windows", self._counts.dates(batch_id)["windows"])
         suspects = (
             stack([added, earlier.where(~is_new).join(added, list(WINDOW_KEY), "semi")])
             .groupBy(*WINDOW_KEY)

@@ -11,13 +11,12 @@ from clicktally.sources.scratch import cached
 from clicktally.sources.tables import Table
 from clicktally.streaming.inbox import Inbox, StreamJob
 from clicktally.streaming.journal import BatchLog
+from clicktally.streaming.pruning import near_ids
 
 
 def _winners(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``offered`` rows whose id is new or that beat the row ``held`` for it."""
-    lowest, highest = offered.agg(F.min("click_id"), F.max("click_id")).first()
-    # Where ids rise over time, this range lets Parquet skip the files of older clicks.
-    nearby = stored.where(F.col("click_id").between(F.lit(lowest), F.lit(highest)))
+    nearby = stored.where(near_ids(offered, "click_id"))
     row = packed_click()
     held = nearby.join(offered, "click_id", "semi").select("click_id", row.alias("held"))
     return (

@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktally.operators.combine import stack
-from clicktally.sources.schemas import SCHEMAS
+from clicktally.sources.schemas import DECLARED
+
+# Spark silently skips files stamped this long before the newest, by default a week. A delivery that
+# was held back keeps its old stamps, so the limit is put beyond any date that a file can have.
+NO_AGE_LIMIT = "10000000d"
 
 
 @dataclass(frozen=True)
@@ -26,8 +30,9 @@ class Inbox:
 
     def feed(self, name: str) -> DataFrame:
         """The stream of one feed, read with its declared schema."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}")
+        limits = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": NO_AGE_LIMIT}
+        reader = self.spark.readStream.options(**limits)
+        return reader.schema(DECLARED[name]).parquet(f"{self.folder}/{name}")
 
 
 class StreamJob(ABC):

@@ -1,25 +1,97 @@
-"""Append-only tables to which a replayed batch adds nothing, as it overwrites only itself."""
+"""Append-only tables to which a replayed batch adds nothing, as it overwrites only itself.
 
-from collections.abc import Sequence
+A partition holds a run of batches, at first a single one. Every sixteen runs of one length are
+compacted into one, so the partitions grow with the logarithm of the number of batches. The longer
+run is written before the shorter ones are dropped, and a run that lies within another is never
+read, so a compaction can be stopped at any point.
+"""
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktally.periods import ANY_DAY, Days
-from clicktally.sources.dated import MONTH_COLUMN, PARTITIONED_PARQUET
-from clicktally.sources.tables import Table
+from clicktally.periods import Days
+from clicktally.sources.dated import MONTH_COLUMN, NULL_PARTITION, PARTITIONED_PARQUET
+from clicktally.sources.tables import Combine, Table
+
+RUNS_PER_COMPACTION = 16
+RUN = ("first_batch", "last_batch")
 
 
 class BatchLog(Table):
-    """Rows together with the ``batch_id`` that brought them, by which they are partitioned."""
+    """Rows together with the ``batch_id`` that brought them.
+
+    Args:
+        spark: The session whose catalog holds the table.
+        name: The table's name in the catalog.
+        combine: Shrinks the rows of a run that is compacted. They then count as its last batch's.
+    """
+
+    _partitioned_by: tuple[str, ...] = RUN
+
+    def __init__(self, spark: SparkSession, name: str, combine: Combine | None = None):
+        super().__init__(spark, name)
+        self._combine = combine
 
     def record(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        self._write(self.name, self._arrange(stamped), overwrite=True)
+        """Store the rows of one batch. Earlier batches can no longer be replayed, and may merge."""
+        length = RUNS_PER_COMPACTION
+        while batch_id and batch_id % length == 0 and self.exists():
+            self._compact(batch_id - length, batch_id - 1)
+            length *= RUNS_PER_COMPACTION
+        self._store(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, batch_id)
+
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """All rows, or those of one batch."""
+        rows = self._live_rows()
+        if batch_id is not None:
+            in_run = F.lit(batch_id).between(*map(F.col, RUN))
+            rows = rows.where(in_run & (F.col("batch_id") == batch_id))
+        return rows.drop(*RUN)
+
+    def _store(self, rows: DataFrame, first: int, last: int) -> None:
+        run = {name: F.lit(batch).cast("long") for name, batch in zip(RUN, (first, last))}
+        self._write(self.name, self._arrange(rows.withColumns(run)), overwrite=True)
+
+    def _compact(self, first: int, last: int) -> None:
+        within = (F.col("first_batch") >= first) & (F.col("last_batch") <= last)
+        shorter = F.col("last_batch") - F.col("first_batch") < last - first
+        rows = self._live_rows().where(within & shorter)
+        if self._combine:
+            rows = self._combine(rows).withColumn("batch_id", F.lit(last).cast("long"))
+        self._store(rows, first, last)
+        if covered := self._covered():
+            specs = ", ".join(f"PARTITION ({', '.join(map('='.join, own))})" for own in covered)
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
+
+    def _live_rows(self) -> DataFrame:
+        covered = [f"struct({', '.join(value for _, value in own)})" for own in self._covered()]
+        if not covered:
+            return self._scan()
+        own = ", ".join(f"string({name})" for name in self._partitioned_by)
+        return self._scan().where(f"NOT array_contains(array({', '.join(covered)}), struct({own}))")
+
+    def _covered(self) -> list[list[tuple[str, str]]]:
+        """The partitions whose run lies within another, each as its columns and SQL values."""
+        runs = defaultdict(list)
+        for (spec,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
+            *group, first, last = (part.partition("=")[2] for part in spec.split("/"))
+            runs[tuple(group)].append((int(first), int(last)))
+        return [
+            [
+                (name, "NULL" if value == NULL_PARTITION else f"'{value}'")
+                for name, value in zip(self._partitioned_by, (*group, *run))
+            ]
+            for group, own in runs.items()
+            for run in own
+            if any(other != run and other[0] <= run[0] and run[1] <= other[1] for other in own)
+        ]
 
     def _storage(self, columns: Sequence[str]) -> str:
-        return f"{PARTITIONED_PARQUET} PARTITIONED BY (batch_id)"
+        return f"{PARTITIONED_PARQUET} PARTITIONED BY ({', '.join(self._partitioned_by)})"
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance")
@@ -31,25 +103,46 @@ def as_entries(rows: DataFrame, topic: str, date_column: str) -> DataFrame:
 
 
 class Journal(BatchLog):
-    """A log of ``as_entries`` rows, from which one topic's range of days can be read alone."""
+    """A log of ``as_entries`` rows, from which some of one topic's months can be read alone.
 
-    def entries(self, topic: str, days: Days | None = ANY_DAY) -> DataFrame:
-        """A topic's entries that are dated in ``days``. ``None`` stands for no days at all."""
-        if days is None:
-            return self.entries(topic).limit(0)
-        wanted = days.covers("entry_date") & days.whole_months().covers(MONTH_COLUMN)
-        return (
-            self.read()
-            .where((F.col("topic") == topic) & wanted)
-            .drop("topic", "entry_date", MONTH_COLUMN)
-        )
+    Within a month, rows are in the order of ``sort_by``, so that filters on it skip data.
+    """
 
-    def _storage(self, columns: Sequence[str]) -> str:
-        return f"{PARTITIONED_PARQUET} PARTITIONED BY (topic, {MONTH_COLUMN}, batch_id)"
+    _partitioned_by = ("topic", MONTH_COLUMN, *RUN)
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        combine: Combine | None = None,
+        sort_by: str = "entry_date",
+    ):
+        super().__init__(spark, name, combine)
+        self._sort_by = sort_by
+
+    def entries(
+        self, topic: str, days: Days | Collection[date] | None = None, batch_id: int | None = None
+    ) -> DataFrame:
+        """A topic's entries, if asked only those of a range or set of days, or of one batch."""
+        rows = self.read(batch_id).where(F.col("topic") == topic)
+        if isinstance(days, Days):
+            rows = rows.where(days.covers("entry_date") & days.whole_months().covers(MONTH_COLUMN))
+        elif days is not None:
+            months = {day.replace(day=1) for day in days}
+            rows = rows.where(F.col("entry_date").isin(*days) & F.col(MONTH_COLUMN).isin(*months))
+        return rows.drop("topic", "entry_date", MONTH_COLUMN)
+
+    def dates(self, batch_id: int) -> dict[str, set[date]]:
+        """For each topic, the days on which a batch has entries."""
+        dates = defaultdict(set)
+        dated = self.read(batch_id).select("topic", "entry_date").dropna().distinct()
+        for topic, day in dated.collect():
+            dates[topic].add(day)
+        return dates
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return (
             rows.withColumn(MONTH_COLUMN, F.trunc("entry_date", "month"))
             .hint("rebalance", "topic", MONTH_COLUMN)
-            .sortWithinPartitions("topic", MONTH_COLUMN, "batch_id", "entry_date")
+            .sortWithinPartitions(*self._partitioned_by, self._sort_by)
         )

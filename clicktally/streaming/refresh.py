@@ -1,51 +1,155 @@
-"""Restating the daily table's open window whenever event files land."""
+"""Keeping the daily table going as event files land."""
 
-from datetime import date
+from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from clicktally.jobs.refresh import refresh_daily
+from clicktally.functions.dates import day_of
 from clicktally.jobs.store import ReportTables
-from clicktally.operators.attribution import LOOKBACK_DAYS
-from clicktally.operators.combine import stack
-from clicktally.periods import Days
-from clicktally.plans.daily import LABEL_TABLES
+from clicktally.operators.attribution import LOOKBACK_DAYS, affiliate_lines
+from clicktally.operators.combine import salted_join, stack
+from clicktally.periods import OPEN_DAYS, Days
+from clicktally.plans.daily import LABEL_TABLES, daily_table
+from clicktally.plans.rolling import as_refreshed
 from clicktally.sources.dated import Grain
 from clicktally.sources.inputs import Inputs
-from clicktally.sources.schemas import FEED_DATES
+from clicktally.sources.schemas import FEED_DATES, MANIFESTS, SCHEMAS
 from clicktally.streaming.inbox import Inbox, StreamJob
-from clicktally.streaming.journal import Journal, as_entries
+from clicktally.streaming.journal import BatchLog, Journal, as_entries
 
 
-class RefreshOnArrival(StreamJob):
-    """The daily refresh, run after each batch on all events received so far.
-
-    A click that arrives after its sale thus moves that sale to its tool. The job keeps the events
-    that its run date or any later one can need, so it may be restarted with a later date.
-    """
+class _RefreshStream(StreamJob):
+    """A stream that keeps the events it receives, and gives one notice for each run date."""
 
     feeds = tuple(FEED_DATES)
+    notice: str
 
-    def __init__(self, lookups: Inputs, database: str, run_date: date, grain: Grain = Grain.DAY):
+    def __init__(self, lookups: Inputs, database: str, grain: Grain):
         self.tables = ReportTables.in_database(lookups.spark, database, grain)
         self._lookups = lookups.checked(LABEL_TABLES)
-        self._run_date = run_date
         self._received = Journal(lookups.spark, f"{database}.received_events")
 
     def events(self, inbox: Inbox) -> DataFrame:
-        return stack(
-            as_entries(inbox.feed(feed).where(self._needed(feed).covers(dated_by)), feed, dated_by)
-            for feed, dated_by in FEED_DATES.items()
-        )
+        dated_by = FEED_DATES | {MANIFESTS: "run_date"}
+        return stack(as_entries(inbox.feed(feed), feed, dated_by[feed]) for feed in self.feeds)
+
+    def read(self) -> DataFrame:
+        return self.tables.daily.read()
+
+    def received(self, days: Days) -> Inputs:
+        """The lookups, and all received events that a report on ``days``, or a backfill, needs."""
+        needed = dict.fromkeys(FEED_DATES, days)
+        needed["ad_clicks"] = days.widened(before=LOOKBACK_DAYS + OPEN_DAYS)
+        events = {feed: self._received.entries(feed, own) for feed, own in needed.items()}
+        return self._lookups.replacing(**events)
+
+    def _last_run_date(self) -> date | None:
+        return max(self.tables.runs.run_dates(self.notice), default=None)
+
+
+class RefreshOnArrival(_RefreshStream):
+    """The open window of the daily table, current with all events received so far.
+
+    Each batch asks ``today`` for the run date. A new one restates the whole window, and any days
+    missed since the last. Otherwise a batch restates only the days on which it has events, and those
+    of the sales that its clicks referred: a click that comes after its sale moves it to its tool.
+    ``batches`` records the run date and the restated days of each.
+    """
+
+    notice = "refresh-on-arrival"
+
+    def __init__(
+        self,
+        lookups: Inputs,
+        database: str,
+        today: Callable[[], date] = date.today,
+        grain: Grain = Grain.DAY,
+    ):
+        super().__init__(lookups, database, grain)
+        self.batches = BatchLog(lookups.spark, f"{database}.refresh_batches")
+        self._today = today
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._received.record(batch, batch_id)
-        so_far = {feed: self._received.entries(feed, self._needed(feed)) for feed in self.feeds}
-        refresh_daily(self._lookups.replacing(**so_far), self.tables, self._run_date)
+        previous = self._last_run_date()
+        run_date = max(self._today(), previous or date.min)
+        window = Days.settled(run_date)
+        if previous:
+            window = Days(min(window.first, Days.settled(previous).last + timedelta(1)), window.last)
+        inputs = self.received(window)
+        dates = self._affected(inputs, window, batch_id) if run_date == previous else window.dates()
+        if dates:
+            self.tables.daily.replace_dates(daily_table(inputs, window), dates)
+        record = (F.lit(run_date).alias("run_date"), F.lit(dates).cast("array<date>").alias("days"))
+        self.batches.record(inputs.spark.range(1, numPartitions=1).select(*record), batch_id)
+        if run_date != previous:
+            self.tables.runs.record(self.notice, window, run_date)
+
+    def _affected(self, inputs: Inputs, window: Days, batch_id: int) -> list[date]:
+        by_feed = self._received.dates(batch_id)
+        dates = set().union(*by_feed.values())
+        lookback = window.widened(before=LOOKBACK_DAYS)
+        if any(day in lookback for day in by_feed["ad_clicks"]):
+            clicks = self._received.entries("ad_clicks", lookback, batch_id)
+            lines = affiliate_lines(inputs["txn_lines"]).select("click_id", "txn_date")
+            referred = salted_join(lines, clicks.select("click_id").distinct(), "click_id", "semi")
+            dates.update(day for (day,) in referred.select("txn_date").distinct().collect())
+        return sorted(day for day in dates if day in window)
+
+
+class RollingRefresh(_RefreshStream):
+    """The daily table from ``first_day`` on, exactly as a refresh at every midnight would leave it.
+
+    The run date comes with the data. Each delivery brings a manifest: a ``run_date``, and the number
+    of ``event_rows`` in all four feeds that were loaded before that day began. The run date advances
+    once so many have been received, so the order and timing of files cannot freeze a day too early.
+    A day never changes after its last refresh; rows that come later are kept for a backfill.
+    """
+
+    feeds = (*FEED_DATES, MANIFESTS)
+    notice = "rolling-refresh"
+
+    def __init__(self, lookups: Inputs, database: str, first_day: date, grain: Grain = Grain.DAY):
+        super().__init__(lookups, database, grain)
+        self._first_day = first_day
+        self._arrivals = BatchLog(lookups.spark, f"{database}.received_counts", _add_up_arrivals)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._received.record(batch, batch_id)
+        events = self._received.read(batch_id).where(F.col("topic") != MANIFESTS)
+        self._arrivals.record(events.groupBy(day_of("loaded_at").alias("day")).count(), batch_id)
+
+        previous = self._last_run_date()
+        run_date = self._newest_complete(after=previous)
+        if run_date is None:
+            return
+        first = self._first_day
+        if previous:
+            first = max(first, previous - timedelta(OPEN_DAYS - 1))
+        if first <= Days.settled(run_date).last:
+            days = Days.settled_since(first, run_date)
+            self.tables.daily.replace_days(as_refreshed(self.received(days), first, run_date), days)
+            self.tables.runs.record(self.notice, days, run_date)
+
+    def late_rows(self, feed: str) -> DataFrame:
+        """The received rows of a feed that were loaded after the last refresh of their day."""
+        too_late = F.datediff(day_of("loaded_at"), FEED_DATES[feed]) >= OPEN_DAYS
+        return self._received.entries(feed).where(too_late).select(SCHEMAS[feed].names)
+
+    def _newest_complete(self, after: date | None) -> date | None:
+        """The latest announced run date for which no row is missing. Both lists go by day."""
+        arrived = _add_up_arrivals(self._arrivals.read()).dropna().collect()
+        manifests = self._received.entries(MANIFESTS, Days(after and after + timedelta(1)))
+        announced = manifests.groupBy("run_date").max("event_rows").dropna().collect()
+        complete = (
+            run_date
+            for run_date, expected in announced
+            if sum(count for day, count in arrived if day < run_date) >= expected
+        )
+        return max(complete, default=None)
 
-    def read(self) -> DataFrame:
-        return self.tables.daily.read()
 
-    def _needed(self, feed: str) -> Days:
-        onward = Days(first=Days.settled(self._run_date).first)
-        return onward.widened(before=LOOKBACK_DAYS) if feed == "ad_clicks" else onward
+def _add_up_arrivals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("day").agg(F.sum("count").alias("count"))

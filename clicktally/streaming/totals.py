@@ -1,4 +1,4 @@
-"""Running totals: each batch is summed, then added to the stored periods that it touches."""
+"""Running totals: each batch is summed, and only its sums meet what is stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,21 +11,25 @@ from clicktally.operators.spend import spend_totals
 from clicktally.operators.traffic import daily_clicks, impression_counts
 from clicktally.sources.dated import DatedTable, Grain
 from clicktally.streaming.inbox import StreamJob
-from clicktally.streaming.journal import BatchLog
+from clicktally.streaming.journal import BatchLog, Journal, as_entries
 
 
 class DailyTraffic(StreamJob):
-    """Valid impressions and clicks for each day, program, publisher and tool."""
+    """Valid impressions and clicks for each day, program, publisher and tool.
+
+    A batch touches weeks of days with a few rows each, so its counts are stored as increments, which
+    are added up on reading and for good when the table is compacted.
+    """
 
     feeds = ("ad_impressions", "ad_clicks")
 
-    def __init__(self, spark: SparkSession, database: str, grain: Grain = Grain.DAY):
-        self.counts = DatedTable(spark, f"{database}.traffic_counts", "cal_date", grain)
+    def __init__(self, spark: SparkSession, database: str):
+        self.counts = Journal(spark, f"{database}.traffic_counts", combine=_add_up_days)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # A feed's rows have no date in the other feed's column, so each count sees only its own.
         added = merge_groups([impression_counts(batch), daily_clicks(batch)])
-        self.counts.merge(added, _add_up_days, batch_id)
+        self.counts.record(as_entries(added, "counts", "cal_date"), batch_id)
 
     def read(self) -> DataFrame:
         """The counts without impression groups that have no id so far.
@@ -34,7 +38,7 @@ class DailyTraffic(StreamJob):
         """
         shown = F.col("impr_all") > 0
         return (
-            self.counts.read()
+            _add_up_days(self.counts.read())
             .where(shown | (F.col("click_all") > 0))
             .withColumn("impr_mobile", F.when(shown, F.col("impr_mobile")).otherwise(0))
             .select(*KEY, *TRAFFIC_MEASURES)
@@ -69,7 +73,7 @@ class MonthlySpend(StreamJob):
 
 
 def _add_up_days(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*KEY).agg(*totals(TRAFFIC_MEASURES))
+    return as_entries(counts.groupBy(*KEY).agg(*totals(TRAFFIC_MEASURES)), "counts", "cal_date")
 
 
 def _add_up_months(months: DataFrame) -> DataFrame:

@@ -1,48 +1,64 @@
 """Streams fed in random order, restarted, and made to repeat a batch, against brute force."""
 
+import os
 import random
+import time
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from clicktally.defaults import RUN_DATE
+from clicktally.operators.combine import stack
 from clicktally.operators.dedup import PRECEDENCE
-from clicktally.plans.sql import DAILY_FACT_SQL, DAILY_TRAFFIC_SQL
+from clicktally.periods import Days
+from clicktally.plans.sql import DAILY_FACT_SQL, DAILY_TRAFFIC_SQL, daily_table_sql, loaded_before
 from clicktally.sources.dated import Grain
-from clicktally.sources.schemas import SCHEMAS
+from clicktally.sources.schemas import FEED_DATES, MANIFESTS, SCHEMAS
+from clicktally.streaming import journal
 from clicktally.streaming.attribution import FROM_LINE, MatchedSales
 from clicktally.streaming.bursts import ClickBursts
 from clicktally.streaming.dedup import UniqueClicks
 from clicktally.streaming.inbox import Inbox
-from clicktally.streaming.refresh import RefreshOnArrival
+from clicktally.streaming.pruning import near_ids
+from clicktally.streaming.refresh import RefreshOnArrival, RollingRefresh
 from clicktally.streaming.totals import DailyTraffic, MonthlySpend
 from tests.builders import arrow_table, bag, frame
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, run_sql
 
 
 @pytest.fixture(scope="module")
 def events(messy_dir):
-    return {name: pq.read_table(f"{messy_dir}/{name}.parquet").to_pylist() for name in SCHEMAS}
+    tables = {name: pq.read_table(f"{messy_dir}/{name}.parquet").to_pylist() for name in SCHEMAS}
+    loads = [row["loaded_at"].date() for feed in FEED_DATES for row in tables[feed]]
+    manifests = [
+        {"run_date": run_date, "event_rows": sum(day < run_date for day in loads)}
+        for run_date in (date(2018, 5, 21), date(2018, 5, 28), RUN_DATE)
+    ]
+    return tables | {MANIFESTS: manifests}
 
 
 @pytest.fixture
 def replay(spark, events, tmp_path, monkeypatch):
     """A function that takes a job through three shuffled deliveries and returns its result.
 
-    The second batch fails after it has changed the tables, so the restart is offered it again.
+    The second batch fails after it has changed the tables, so the restart is offered it again. The
+    third delivery was held back: it lands after that, in files stamped seventy days earlier.
     """
 
-    def run(job):
+    def deliver(job, number, days_old):
         for feed in job.feeds:
             rows = random.Random(feed).sample(events[feed], len(events[feed]))
-            (tmp_path / feed).mkdir()
-            for number in range(3):
-                file = tmp_path / feed / f"delivery-{number}.parquet"
-                pq.write_table(arrow_table(feed, rows[number::3]), file)
+            (tmp_path / feed).mkdir(exist_ok=True)
+            file = tmp_path / feed / f"delivery-{number}.parquet"
+            pq.write_table(arrow_table(feed, rows[number::3]), file)
+            os.utime(file, (time.time() - days_old * 86_400,) * 2)
 
+    def run(job):
+        deliver(job, 0, days_old=1)
+        deliver(job, 1, days_old=0)
         apply, seen = job.apply, []
 
         def apply_and_fail_once(batch, batch_id):
@@ -54,6 +70,7 @@ def replay(spark, events, tmp_path, monkeypatch):
         inbox, checkpoint = Inbox(spark, str(tmp_path), files_per_batch=1), f"{tmp_path}/progress"
         with pytest.raises(StreamingQueryException, match="stopped"):
             job.start(inbox, checkpoint).awaitTermination()
+        deliver(job, 2, days_old=70)
         for _ in range(2):
             job.start(inbox, checkpoint).awaitTermination()
         assert seen == [0, 1, 1, 2]
@@ -71,10 +88,109 @@ def lacking(rows, column):
 
 
 def test_refresh_on_arrival_ends_with_the_batch_result(replay, messy_inputs, messy_dir, database):
-    stored = replay(RefreshOnArrival(messy_inputs, database, RUN_DATE))
+    stored = replay(RefreshOnArrival(messy_inputs, database, lambda: RUN_DATE))
     assert_matches_sql(stored, DAILY_FACT_SQL, messy_dir)
 
 
+def as_batch(spark, job, **rows):
+    dated_by = FEED_DATES | {MANIFESTS: "run_date"}
+    frames = {feed: frame(spark, feed, rows.get(feed, [])).coalesce(1) for feed in job.feeds}
+    return stack(journal.as_entries(own, feed, dated_by[feed]) for feed, own in frames.items())
+
+
+def test_a_batch_restates_only_the_days_it_affects_until_the_date_moves_on(
+    spark, messy_inputs, database
+):
+    may_20, may_21, may_28 = (date(2018, 5, day) for day in (20, 21, 28))
+    clock = [RUN_DATE]
+    job = RefreshOnArrival(messy_inputs, database, lambda: clock[-1])
+
+    def rewritten(batch_id, **rows):
+        before = set(job.read().inputFiles()) if batch_id else set()
+        job.apply(as_batch(spark, job, **rows), batch_id)
+        return {file.split("cal_date=")[1][:10] for file in set(job.read().inputFiles()) - before}
+
+    sale = dict(txn_date=may_20, publisher_id=10, channel_id=6, click_id=7)
+    earnings = [{"earning_date": day} for day in (may_21, may_28)]
+    assert rewritten(0, txn_lines=[sale], earnings=earnings) == {"2018-05-20", "2018-05-21"}
+    assert rewritten(1, earnings=earnings[:1]) == {"2018-05-21"}
+    click = dict(click_id=8, click_date=date(2018, 1, 5), tool_id="a")
+    assert rewritten(2, ad_clicks=[click], earnings=earnings[1:]) == set()
+    assert rewritten(3, ad_clicks=[click | {"click_id": 7}]) == {"2018-05-20"}
+    assert job.tables.daily.read(Days(may_20, may_20)).first().tool_id == "a"
+    clock.append(RUN_DATE + timedelta(1))
+    assert "2018-05-28" in rewritten(4)
+    assert rewritten(4) == set()
+    assert sorted(row.run_date for row in job.tables.runs.read().collect()) == clock
+    assert job.batches.read(4).first().run_date == clock[-1]
+
+
+def midnight_refreshes(data_dir, first_day):
+    stored = Counter()
+    for run_date in Days(first_day + timedelta(10), RUN_DATE).dates():
+        window = Days.settled(run_date)
+        rows = run_sql(loaded_before(run_date, daily_table_sql(window)), data_dir).to_pylist()
+        stored = Counter({row: n for row, n in stored.items() if row[0] not in window})
+        stored.update(tuple(row.values()) for row in rows)
+    return stored
+
+
+def test_no_day_is_frozen_before_all_its_files_have_landed(replay, messy_inputs, messy_dir, database):
+    first_day = date(2018, 5, 12)
+    stored = replay(RollingRefresh(messy_inputs, database, first_day))
+    assert bag(stored) == midnight_refreshes(messy_dir, first_day)
+
+
+def test_each_delivery_advances_the_rolling_refresh_and_gives_one_notice(
+    spark, events, messy_inputs, messy_dir, database
+):
+    first_day, run_dates = date(2018, 5, 5), [row["run_date"] for row in events[MANIFESTS]]
+    job = RollingRefresh(messy_inputs, database, first_day)
+    for batch_id in (0, 1, 1, 2):
+        start, end = [date.min, *run_dates][batch_id : batch_id + 2]
+        rows = {f: [r for r in events[f] if start <= r["loaded_at"].date() < end] for f in FEED_DATES}
+        rows[MANIFESTS] = [events[MANIFESTS][batch_id]]
+        job.apply(as_batch(spark, job, **rows), batch_id)
+        assert Days.spanning(job.read(), "cal_date").last == end - timedelta(2)
+    assert bag(job.read()) == midnight_refreshes(messy_dir, first_day)
+    assert sorted(row.run_date for row in job.tables.runs.read().collect()) == run_dates
+    late = messy_inputs.loaded_before(RUN_DATE)["earnings"].where("loaded_at >= earning_date + 10")
+    assert bag(job.late_rows("earnings")) == bag(late)
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_a_journal_is_compacted_and_counts_once_even_half_way(spark, database, monkeypatch, stopped):
+    monkeypatch.setattr(journal, "RUNS_PER_COMPACTION", 2)
+    if stopped:
+        run = spark.sql
+        monkeypatch.setattr(spark, "sql", lambda text: "DROP IF" in text or run(text))
+    log = journal.Journal(spark, f"{database}.entries")
+    rows = frame(spark, "earnings", [{"earning_date": RUN_DATE}, {}])
+    for batch_id in (0, 1, 2, 3, 4, 4):
+        log.record(journal.as_entries(rows, "paid", "earning_date"), batch_id)
+    assert bag(log.entries("paid").select("batch_id")) == {(n,): 2 for n in range(5)}
+    assert log.entries("paid", [RUN_DATE], batch_id=1).count() == 1
+    assert spark.sql(f"SHOW PARTITIONS {log.name}").count() == (16 if stopped else 4)
+
+
+def test_traffic_increments_are_added_up_for_good_when_compacted(spark, database, monkeypatch):
+    monkeypatch.setattr(journal, "RUNS_PER_COMPACTION", 3)
+    job, click = DailyTraffic(spark, database), {"click_date": RUN_DATE, "reason_code": 0}
+    for batch_id in (0, 1, 2, 3, 3):
+        job.apply(as_batch(spark, job, ad_clicks=[click]), batch_id)
+    assert sorted(row.click_all for row in job.counts.read().collect()) == [1, 3]
+    assert job.read().first().click_all == 4
+
+
+def test_one_old_id_does_not_widen_the_range_of_the_new_ones(spark):
+    ids = spark.range(-10, 1_000_000)
+    batch = ids.where("id IN (-3, 400000) OR id > 999000 AND id % 7 = 0")
+    near = near_ids(batch, "id")
+    assert batch.where(~near).isEmpty()
+    assert ids.where(near).count() < 1_100
+    assert ids.where(near_ids(ids.limit(0), "id")).isEmpty()
+
+
 def test_traffic_counts_end_with_the_batch_result(replay, spark, messy_dir, database):
     assert_matches_sql(replay(DailyTraffic(spark, database)), DAILY_TRAFFIC_SQL, messy_dir)
 
