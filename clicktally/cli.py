@@ -12,7 +12,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktally import defaults
 from clicktally.analytics import reports as analytics_reports
+from clicktally.analytics.stored import program_weeks, scorecard, tool_history
+from clicktally.analytics.tools import period_comparison
 from clicktally.audits import reconcile, stored
 from clicktally.audits import reports as audit_reports
 from clicktally.jobs import (
@@ -22,6 +25,8 @@ from clicktally.jobs import (
     landing,
     rebuild,
     refresh,
+    relabel,
+    repair,
     summary,
 )
 from clicktally.jobs import reports as job_reports
@@ -30,6 +35,7 @@ from clicktally.layout import Layout
 from clicktally.models import reports as model_reports
 from clicktally.operators.attribution import SalesRules
 from clicktally.operators.merge import Merge
+from clicktally.operators.weekly import tool_shares
 from clicktally.periods import Days
 from clicktally.plans import reports as plan_reports
 from clicktally.plans.daily import Edition
@@ -37,13 +43,13 @@ from clicktally.session import session_builder
 from clicktally.sources.database import Database
 from clicktally.sources.dated import Grain
 from clicktally.sources.inputs import Inputs
-from clicktally.sources.schemas import SchemaMismatch
+from clicktally.sources.schemas import PUBLISHER_REPORT, SchemaMismatch
 from clicktally.sources.tables import TableExists
 from clicktally.streaming.attribution import MatchedSales
 from clicktally.streaming.bursts import ClickBursts
 from clicktally.streaming.dedup import UniqueClicks
 from clicktally.streaming.inbox import Inbox, StreamJob
-from clicktally.streaming.refresh import RefreshOnArrival
+from clicktally.streaming.refresh import RefreshOnArrival, RollingRefresh
 from clicktally.streaming.totals import DailyTraffic, MonthlySpend
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
@@ -53,6 +59,22 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     if "data_dir" in inspect.signature(function).parameters
 }
 
+# The reports that tables in use can answer, without opening an event feed.
+STORED_REPORTS: dict[str, Callable[["Run"], DataFrame]] = {
+    "daily_fact": lambda run: run.tables.daily.read(run.days or Days.settled(run.run_date)),
+    "weekly_summary": lambda run: run.tables.weekly.read(run.days),
+    "weekly_shares": lambda run: tool_shares(run.tables.weekly.read(run.days)),
+    "weekly_by_program": lambda run: program_weeks(run.tables, run.days),
+    "tool_period_comparison": lambda run: period_comparison(run.tables.weekly.read(run.days)),
+    "tool_history_slice": lambda run: tool_history(run.tables, run.tool_id, run.days),
+    "tool_scorecard": lambda run: scorecard(
+        run.tables, run.inputs["retail_calendar"], run.tool_id, run.run_date
+    ),
+    "loaded_periods": lambda run: stored.loaded_periods(run.tables),
+    "storage_skew_report": lambda run: stored.storage_skew(run.tables),
+}
+REFUSALS = (AnalysisException, SchemaMismatch, TableExists, clustering.MixedGenerations)
+
 
 class Run(argparse.Namespace):
     """A command's options, and the library objects that they name."""
@@ -79,25 +101,45 @@ class Run(argparse.Namespace):
         layout = Layout.TWO_DEVICES if self.two_devices else Layout.THREE_DEVICES
         return Edition(rules, self.merge, layout, self.traffic_days)
 
+    @property
+    def run_date(self) -> date:
+        return self.given_run_date or date.today()
+
     @property
     def report_parameters(self) -> dict[str, object]:
-        options = {name: getattr(self, name) for name in ("days", "run_date", "tool_id")}
-        return {name: value for name, value in options.items() if value is not None}
+        """The report's own defaults as of the run date, overridden by the options given."""
+        accepted = inspect.signature(REPORTS[self.name]).parameters.values()
+        optional = (own for own in accepted if own.default is not own.empty)
+        moved = {own.name: defaults.moved_to(self.run_date, own.default) for own in optional}
+        given = {name: getattr(self, name) for name in ("days", "tool_id")}
+        return moved | {name: value for name, value in given.items() if value is not None}
 
     def problem(self) -> str | None:
         """What is wrong with options that are each valid alone, if anything."""
-        if self.action is _follow and self.stream == "refresh" and not self.input_dir:
-            return "the refresh stream needs --inputs for its lookup tables"
-        if self.action is _report:
-            accepted = inspect.signature(REPORTS[self.name]).parameters
-            if unwanted := self.report_parameters.keys() - accepted:
-                return f"{self.name} takes no {' or '.join(sorted(unwanted))}"
+        if self.action is _follow and "refresh" in self.stream and not self.input_dir:
+            return "a refresh stream needs --inputs for its lookup tables"
+        if self.action is not _report:
+            return None
+        accepted = inspect.signature(REPORTS[self.name]).parameters
+        if unwanted := self.report_parameters.keys() - accepted:
+            return f"{self.name} takes no {' or '.join(sorted(unwanted))}"
+        if self.database and self.name not in STORED_REPORTS:
+            return f"stored tables answer only {', '.join(STORED_REPORTS)}"
+        if self.database and "tool_id" in accepted and self.tool_id is None:
+            return f"{self.name} needs --tool-id"
+        if not self.input_dir and (not self.database or self.name == "tool_scorecard"):
+            return f"{self.name} needs --inputs"
         return None
 
 
 STREAMS: dict[str, Callable[[Run], StreamJob]] = {
-    "refresh": lambda run: RefreshOnArrival(run.inputs, run.database, run.run_date, run.grain),
-    "traffic": lambda run: DailyTraffic(run.spark, run.database, run.grain),
+    "refresh": lambda run: RefreshOnArrival(
+        run.inputs, run.database, lambda: run.run_date, run.grain
+    ),
+    "rolling-refresh": lambda run: RollingRefresh(
+        run.inputs, run.database, run.first_day, run.grain
+    ),
+    "traffic": lambda run: DailyTraffic(run.spark, run.database),
     "spend": lambda run: MonthlySpend(run.spark, run.database, run.grain),
     "unique-clicks": lambda run: UniqueClicks(run.spark, run.database, run.grain),
     "bursts": lambda run: ClickBursts(run.spark, run.database, run.grain),
@@ -112,13 +154,13 @@ def _day_range(text: str) -> Days:
         raise argparse.ArgumentTypeError("give a range like 2018-04-11..2018-04-20") from None
 
 
-def _input_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--inputs", dest="input_dir", required=True, help="folder of input tables")
+def _input_options(parser: argparse.ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--inputs", dest="input_dir", required=required, help="folder of inputs")
     parser.add_argument("--landed", help="read the event feeds from this database instead")
 
 
-def _database_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--database", required=True, help="catalog database of the stored tables")
+def _database_options(parser: argparse.ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--database", required=required, help="catalog database of stored tables")
     parser.add_argument(
         "--grain", type=Grain, default=Grain.DAY, help="partitions of new tables: day or month"
     )
@@ -129,7 +171,13 @@ def _database_options(parser: argparse.ArgumentParser) -> None:
 
 def _run_date_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
-        "--run-date", type=date.fromisoformat, default=date.today(), help="default: today"
+        "--run-date", dest="given_run_date", type=date.fromisoformat, help="default: today"
+    )
+
+
+def _last_repair_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--since", type=date.fromisoformat, help="day of the last repair, if none is on record"
     )
 
 
@@ -164,6 +212,12 @@ def _stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="shared folder for the progress")
     parser.add_argument("--inputs", dest="input_dir", help="folder of lookup tables, for refresh")
     parser.set_defaults(landed=None)
+    parser.add_argument(
+        "--first-day",
+        type=date.fromisoformat,
+        default=defaults.REPORTING_START,
+        help="where rolling-refresh starts the table",
+    )
     parser.add_argument("--interval", help='keep running, and look for files every "5 minutes"')
 
 
@@ -179,19 +233,32 @@ def _connection_option(parser: argparse.ArgumentParser) -> None:
 
 def _report_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="%(choices)s")
-    parser.add_argument("--inputs", dest="input_dir", required=True, help="folder of input tables")
+    _input_options(parser, required=False)
+    _database_options(parser, required=False)
+    _run_date_option(parser)
     parser.add_argument("--output", help="write Parquet to this new folder instead of printing")
     parser.add_argument("--days", type=_day_range, help="for reports that take a range of days")
-    parser.add_argument("--run-date", type=date.fromisoformat, help="for reports that take one")
     parser.add_argument("--tool-id", help="for reports about one tool")
 
 
 def _catch_up(run: Run) -> None:
     inputs = run.inputs.checked()
-    refresh.catch_up(inputs, run.tables, run.run_dates)
+    refresh.catch_up(inputs, run.tables, run.run_dates, run.edition)
     summary.rebuild_summary(run.tables, inputs["retail_calendar"])
 
 
+def _repair(run: Run) -> None:
+    if run.since:
+        repair.record_last_repair(run.tables, run.since)
+    for days in repair.repair_late_days(run.inputs, run.tables, run.run_date):
+        print(days)
+
+
+def _cross_check(run: Run) -> None:
+    found = stored.cross_check(run.tables, run.inputs[PUBLISHER_REPORT], run.days)
+    found.sort(F.abs("gmb_difference").desc()).show()
+
+
 def _follow(run: Run) -> None:
     inbox = Inbox(run.spark, run.inbox)
     STREAMS[run.stream](run).start(inbox, run.checkpoint, run.interval).awaitTermination()
@@ -225,7 +292,10 @@ def _refresh_spend(run: Run) -> None:
 
 
 def _report(run: Run) -> None:
-    result = REPORTS[run.name](run.spark, run.input_dir, **run.report_parameters)
+    if run.database:
+        result = STORED_REPORTS[run.name](run)
+    else:
+        result = REPORTS[run.name](run.spark, run.inputs, **run.report_parameters)
     if run.output:
         result.write.parquet(run.output)
     else:
@@ -261,7 +331,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(
         "catch-up",
         "do a schedule's unfinished refreshes and rebuild the summary",
-        (*load, _schedule_option),
+        (*load, _schedule_option, _edition_options),
         _catch_up,
     )
     command(
@@ -276,6 +346,18 @@ def build_parser() -> argparse.ArgumentParser:
         (*load, _days_option, _edition_options),
         lambda run: refresh.backfill(run.inputs, run.tables, run.days, run.edition),
     )
+    command(
+        "repair",
+        "restate the days of rows that came too late since the last repair",
+        (*load, _run_date_option, _last_repair_option),
+        _repair,
+    )
+    command(
+        "relabel",
+        "bring the stored business model labels up to date, and log what moved",
+        load,
+        lambda run: relabel.relabel_history(run.tables, run.inputs["business_models"]),
+    )
     command(
         "rebuild",
         "make both tables hold just the given days",
@@ -313,6 +395,12 @@ def build_parser() -> argparse.ArgumentParser:
         (*load, _tool_option, _days_option),
         _reconcile,
     )
+    command(
+        "cross-check",
+        "store and print where another team's publisher report disagrees with the daily table",
+        (*load, _days_option),
+        _cross_check,
+    )
     command("export", "write the daily table as text files", (_database_options,), _export)
     command(
         "land",
@@ -354,7 +442,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     run = parser.parse_args(arguments, Run())
     if problem := run.problem():
         parser.error(problem)
-    stores_tables = "database" in run
+    stores_tables = getattr(run, "database", None) is not None
     builder = session_builder()
     if stores_tables and not run.no_metastore:
         builder = builder.enableHiveSupport()
@@ -363,6 +451,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         run.spark.sql(f"CREATE DATABASE IF NOT EXISTS {run.database}")
     try:
         run.action(run)
-    except (AnalysisException, SchemaMismatch, TableExists) as refusal:
+    except REFUSALS as refusal:
         parser.exit(1, f"{parser.prog} {run.command}: {str(refusal).splitlines()[0]}\n")
     print(f"{parser.prog} {run.command}: finished", file=sys.stderr)

@@ -2,13 +2,13 @@
 
 import pytest
 
-from clicktally.cli import main
+from clicktally.cli import REPORTS, main
 from clicktally.defaults import OPEN_WINDOW
 from clicktally.jobs.store import ReportTables
 from clicktally.periods import Days
-from clicktally.plans.sql import DAILY_FACT_SQL, spend_sql
+from clicktally.plans.sql import DAILY_FACT_SQL, daily_table_sql, spend_sql
 from tests.builders import bag
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -24,6 +24,7 @@ def test_land_install_refresh_delete_audit_export(spark, run, database, messy_di
     run("audit --days 2018-05-18..2018-05-19")
     run("status")
     run(f"reconcile --inputs {messy_dir} --tool-id 11006 --days {OPEN_WINDOW}")
+    run(f"cross-check --inputs {messy_dir} --days {OPEN_WINDOW}")
     run("export")
 
     tables = ReportTables.in_database(spark, database)
@@ -32,6 +33,28 @@ def test_land_install_refresh_delete_audit_export(spark, run, database, messy_di
     assert [row.status for row in tables.audit.read().sort("cal_date").collect()] == ["empty", "ok"]
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("skew_factor", "agrees", tables.extract.location()))
+    assert not tables.discrepancies.read().isEmpty()
+
+
+def test_reports_read_the_stored_tables_without_any_feed(spark, run, messy_dir, tmp_path):
+    run(f"rebuild --inputs {messy_dir} --days {OPEN_WINDOW}")
+    for name, options in {
+        "tool_history_slice": {"tool_id": "a"},
+        "weekly_shares": {},
+        "weekly_by_program": {},
+    }.items():
+        run(f"report {name} --output {tmp_path}/{name}" + " --tool-id a" * len(options))
+        from_feeds = REPORTS[name](spark, messy_dir, days=OPEN_WINDOW, **options)
+        assert_same_rows(from_feeds.toArrow(), spark.read.parquet(f"{tmp_path}/{name}").toArrow())
+
+
+def test_default_windows_follow_the_run_date(spark, messy_dir, tmp_path):
+    command = f"report daily_fact --inputs {messy_dir} --output {tmp_path}"
+    main(f"{command}/then --run-date 2018-04-22".split(), spark)
+    expected = daily_table_sql(Days.parse("2018-04-12..2018-04-20"))
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/then"), expected, messy_dir)
+    main(f"{command}/today".split(), spark)
+    assert spark.read.parquet(f"{tmp_path}/today").isEmpty()
 
 
 def test_an_older_table_is_rebuilt_upgraded_and_repaired(spark, run, database, messy_dir):
@@ -84,6 +107,9 @@ def test_a_missing_input_is_reported_in_one_line(spark, tmp_path, capsys):
         "",
         "report no_such_report --inputs x",
         "report tool_overlap --inputs x --tool-id 11006",
+        "report daily_fact",
+        "report tool_overlap --database x",
+        "report tool_history_slice --database x",
         "delete --database x --days 2018-02-01..2018-01-01",
         "follow refresh --database x --inbox x --checkpoint x",
     ],
