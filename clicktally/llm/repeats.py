@@ -23,13 +23,13 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from clicktally.llm import bwt
 from clicktally.llm.batches import offsets_of, per_document, runs_of_size
-from clicktally.llm.columns import attach, bytes_of, unique_name
+from clicktally.llm.columns import attach, bytes_of, let, unique_name
 from clicktally.sources.scratch import materialize, releasing_shuffles
 
 MIN_BYTES = 400
@@ -42,7 +42,7 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 CUT_COLUMNS = (
     "key binary, copies long, start int, length int, anchor long, piece binary, periodic boolean"
 )
-RUN_COLUMNS = "key binary, first int, last int"
+SPAN_COLUMNS = "key binary, spans array<struct<start: int, end: int>>"
 
 
 def remove_repeats(
@@ -69,18 +69,18 @@ def remove_repeats(
     texts = docs.select(key.alias("key"), F.lit(1).cast("long").alias("copies"), body.alias("body"))
     name = unique_name()
     with releasing_shuffles(docs.sparkSession):
-        runs = _repeated_windows(texts, min_bytes, max(1, min_bytes // 3), crowded_bytes)
-        lookup = materialize(_maximal_spans(runs, min_bytes).withColumnRenamed("spans", name))
+        found = _repeated_spans(texts, min_bytes, max(1, min_bytes // 3), crowded_bytes)
+        lookup = materialize(found.withColumnRenamed("spans", name))
     spans = F.coalesce(name, F.array())
     kept = per_document(_outside, "binary")(body, spans)
     marked = attach(docs, lookup, {"key": key})
     return marked.withColumns({"repeated_spans": spans, "kept_bytes": kept}).drop(name)
 
 
-def _repeated_windows(
+def _repeated_spans(
     texts: DataFrame, window: int, anchor_bytes: int, crowded_bytes: int
 ) -> DataFrame:
-    """Runs of repeated windows, by their ``first`` and ``last`` start in the text with a ``key``."""
+    """The ``spans`` that repeated windows cover in the text with each ``key``, if there are any."""
     long_enough = texts.select("key", "copies", "body").where(F.length("body") >= window)
     cuts = materialize(long_enough.mapInArrow(partial(_cut, window, anchor_bytes), CUT_COLUMNS))
     occurrences = F.sum(F.col("copies") + F.col("periodic").cast("long")).alias("occurrences")
@@ -89,23 +89,26 @@ def _repeated_windows(
     pieces = materialize(_distinct_pieces(texts, shared))
 
     is_crowded = (F.col("anchor_load") > crowded_bytes) & F.lit(anchor_bytes < window)
-    runs = (
+    by_piece = (
         pieces.where(~is_crowded)
         .select("anchor", "key", "copies", "body")
         .repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_search, window), RUN_COLUMNS)
+        .mapInArrow(partial(_search, window), SPAN_COLUMNS)
     )
     if not (crowded := pieces.where(is_crowded)).isEmpty():
         longer = window - (window - anchor_bytes) // 8
-        runs = runs.unionByName(_repeated_windows(crowded, window, longer, crowded_bytes))
+        by_piece = by_piece.unionByName(_repeated_spans(crowded, window, longer, crowded_bytes))
 
-    by_piece = runs.groupBy(F.col("key").alias("piece")).agg(
-        F.collect_list(F.struct("first", "last")).alias("runs")
-    )
-    placed = attach(shared.select("key", "start", "piece"), by_piece, ["piece"], "inner")
-    return placed.select("key", "start", F.inline("runs")).select(
-        "key", *((F.col("start") + F.col(end)).alias(end) for end in ("first", "last"))
+    def in_text(span: Column) -> Column:
+        return F.struct(*((F.col("start") + span[side]).alias(side) for side in ("start", "end")))
+
+    places = shared.select("key", "start", "piece").distinct()
+    return (
+        attach(places, by_piece.withColumnRenamed("key", "piece"), ["piece"], "inner")
+        .groupBy("key")
+        .agg(F.flatten(F.collect_list(F.transform("spans", in_text))).alias("spans"))
+        .withColumn("spans", let(F.sort_array("spans"), _joined))
     )
 
 
@@ -131,20 +134,15 @@ def _distinct_pieces(texts: DataFrame, cuts: DataFrame) -> DataFrame:
     )
 
 
-def _maximal_spans(runs: DataFrame, window: int) -> DataFrame:
-    """The bytes that each text's runs of windows cover, as ordered spans that do not touch."""
-    in_order = Window.partitionBy("key").orderBy("first")
-    end = F.col("last") + window
-    opens = F.coalesce(F.col("first") > F.lag(end).over(in_order), F.lit(True))
-    return (
-        runs.distinct()
-        .withColumn("opens", opens.cast("int"))
-        .withColumn("span", F.sum("opens").over(in_order))
-        .groupBy("key", "span")
-        .agg(F.min("first").alias("start"), F.max(end).alias("end"))
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    )
+def _joined(spans: Column) -> Column:
+    """Join the spans that touch or overlap. Their starts ascend, and so do their ends."""
+
+    def apart(left: Column, right: Column) -> Column:
+        return F.coalesce(left["end"] < right["start"], F.lit(True))
+
+    opening = F.filter(spans, lambda span, at: apart(F.get(spans, at - 1), span))
+    closing = F.filter(spans, lambda span, at: apart(span, F.get(spans, at + 1)))
+    return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))
 
 
 def _outside(body: bytes, spans: list[dict]) -> bytes:
@@ -219,7 +217,7 @@ def _search(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _repeated_runs(pieces: Sequence[dict], shards: int, window: int) -> pa.RecordBatch:
-    """The runs of windows that occur more than once in ``pieces``, counting their copies."""
+    """A span for each run of windows that occur more than once in ``pieces`` and their copies."""
     dealt = [pieces[shard::shards] for shard in range(min(shards, len(pieces)))]
     merged = bwt.merge([bwt.transform([piece["body"] for piece in own]) for own in dealt], window)
     pieces = [piece for own in dealt for piece in own]
@@ -235,10 +233,12 @@ def _repeated_runs(pieces: Sequence[dict], shards: int, window: int) -> pa.Recor
     marks[firsts[merged.string[repeated] + 1] - 1 - merged.length[repeated]] = True
     starts, stops = np.flatnonzero(np.diff(marks, prepend=False)).reshape(-1, 2).T
     owners = np.searchsorted(firsts, starts, side="right") - 1
+    ends = (starts - firsts[owners], stops - 1 + window - firsts[owners])
+    spans = pa.StructArray.from_arrays([side.astype(np.int32) for side in ends], ["start", "end"])
+    found, counts = np.unique(owners, return_counts=True)
     return pa.record_batch(
         {
-            "key": pa.array([pieces[owner]["key"] for owner in owners], pa.binary()),
-            "first": pa.array(starts - firsts[owners], pa.int32()),
-            "last": pa.array(stops - 1 - firsts[owners], pa.int32()),
+            "key": pa.array([pieces[owner]["key"] for owner in found], pa.binary()),
+            "spans": pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), spans),
         }
     )
