@@ -16,6 +16,9 @@ import numpy as np
 
 from clicktally.llm.batches import offsets_of
 
+# The first interleave is by as many symbols as fit one 64-bit number.
+SYMBOL_BITS, OPENING_SYMBOLS = 9, 7
+
 
 class Merged(NamedTuple):
     """The rows of several transforms, in the order of their suffixes up to some depth."""
@@ -58,54 +61,64 @@ def merge(shards: Sequence[np.ndarray], depth: int) -> Merged:
     rows = np.arange(len(bwt))
     firsts = offsets_of([len(shard) for shard in shards])
     # Sorting a transform's symbols leads from each row to that of the suffix one symbol shorter.
-    ahead = np.concatenate([np.argsort(s, kind="stable") + at for s, at in zip(shards, firsts)])
-    leading = bwt[ahead]
+    shorter = np.concatenate([np.argsort(s, kind="stable") + at for s, at in zip(shards, firsts)])
+    leading = bwt[shorter]
     is_end = leading == 0
-    ahead[is_end] = rows[is_end]
-    length = (~is_end).astype(np.int64)
-
-    # Rows that agree so far form a block, named by its first place. Every end is a block of one.
-    block = offsets_of(np.bincount(leading))[leading]
-    block[is_end] = np.arange(is_end.sum())
-    open_rows, rounds, reach = rows[~is_end], [], 1
+    shorter[is_end] = rows[is_end]
+
+    opening, ahead, length = np.zeros_like(rows), rows, np.zeros(len(rows), np.int32)
+    for _ in range(OPENING_SYMBOLS):
+        symbol = leading[ahead]
+        opening, ahead = opening << SYMBOL_BITS | symbol, shorter[ahead]
+        length += symbol > 0
+
+    # Rows that agree so far form a block, named by its first place. A row that has ended is alone.
+    interleave = np.argsort(opening, kind="stable")
+    starts_block = _starts_run(opening[interleave]) | (length[interleave] < OPENING_SYMBOLS)
+    block = np.empty(len(rows), np.int32)
+    block[interleave] = np.maximum.accumulate(rows * starts_block)
+    open_rows, rounds, reach = _in_company(rows, interleave, starts_block), [], OPENING_SYMBOLS
     while reach < depth and len(open_rows):
-        rounds.append((reach, block.astype(np.int32), ahead.astype(np.int32)))
+        rounds.append((reach, block.copy(), ahead))
         open_rows = _refine(block, ahead, open_rows)
         length, ahead, reach = length + length[ahead], ahead[ahead], 2 * reach
     interleave = np.argsort(block, kind="stable")
 
-    # Neighbours share a prefix of as many symbols as they can skip ahead within common blocks.
-    before, after = interleave[:-1].copy(), interleave[1:].copy()
-    lcp = np.where(block[before] == block[after], reach, 0)
+    # Neighbours in different blocks share as many symbols as they can skip within earlier blocks.
+    parted = np.flatnonzero(_starts_run(block[interleave]))[1:]
+    before, after, common = interleave[parted - 1], interleave[parted], np.zeros_like(parted)
     for step, earlier_block, earlier_ahead in reversed(rounds):
         same = np.flatnonzero(earlier_block[before] == earlier_block[after])
-        lcp[same] += step
+        common[same] += step
         before[same], after[same] = earlier_ahead[before[same]], earlier_ahead[after[same]]
-
     while not is_end[ahead].all():
         length, ahead = length + length[ahead], ahead[ahead]
-    return Merged(
-        bwt[interleave],
-        np.concatenate(([0], np.minimum(lcp, depth))),
-        block[ahead[interleave]],
-        length[interleave],
-    )
+    difference = opening[before] ^ opening[after]
+    equal = sum(difference < 1 << SYMBOL_BITS * rest for rest in range(OPENING_SYMBOLS))
+    lcp = np.full(len(rows), depth)
+    lcp[0], lcp[parted] = 0, np.minimum(common + np.minimum(equal, length[before]), depth)
+    return Merged(bwt[interleave], lcp, block[ahead[interleave]], length[interleave])
 
 
 def _refine(block: np.ndarray, ahead: np.ndarray, open_rows: np.ndarray) -> np.ndarray:
     """Split blocks by the block that their rows lead ahead to; return the rows still in company."""
     own = block[open_rows]
-    key = own * len(block) + block[ahead[open_rows]]
+    key = own.astype(np.int64) << 32 | block[ahead[open_rows]]
     # Each shard's keys already ascend, so this stable sort only merges one run per shard.
     interleave = np.argsort(key, kind="stable")
-    own, starts_new = own[interleave], _starts_run(key[interleave])
-    places = np.arange(len(open_rows))
+    own, starts_block = own[interleave], _starts_run(key[interleave])
+    places = np.arange(len(open_rows), dtype=np.int32)
     old_first = np.maximum.accumulate(places * _starts_run(own))
-    new_first = np.maximum.accumulate(places * starts_new)
+    new_first = np.maximum.accumulate(places * starts_block)
     block[open_rows[interleave]] = own + new_first - old_first
-    in_company = np.empty(len(open_rows), bool)
-    in_company[interleave] = ~(starts_new & np.append(starts_new[1:], True))
-    return open_rows[in_company]
+    return _in_company(open_rows, interleave, starts_block)
+
+
+def _in_company(rows: np.ndarray, interleave: np.ndarray, starts_block: np.ndarray) -> np.ndarray:
+    """The rows that share their block with another, still in the order of their shards."""
+    shares = np.empty(len(rows), bool)
+    shares[interleave] = ~(starts_block & np.append(starts_block[1:], True))
+    return rows.compress(shares)
 
 
 def _starts_run(values: np.ndarray) -> np.ndarray:
