@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,6 +35,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CHANGING = Lock()
+_CHANGED: dict[tuple[int, str], tuple[int, str | None]] = {}
+
 
 def session_builder(app_name: str = "clicktally") -> SparkSession.Builder:
     """A builder with the library's settings. Master and sizing are left to the deployment."""
@@ -42,16 +46,26 @@ def session_builder(app_name: str = "clicktally") -> SparkSession.Builder:
 
 @contextmanager
 def temporarily(spark: SparkSession, setting: str, value: str | int | bool) -> Iterator[None]:
-    """Change a session setting for the length of a block."""
-    earlier = spark.conf.get(setting, None)
-    spark.conf.set(setting, value)
+    """Change a session setting for the length of a block.
+
+    Blocks may overlap in several threads; the last to end restores the value from before the first.
+    """
+    key = (id(spark), setting)
+    with _CHANGING:
+        blocks, earlier = _CHANGED.get(key) or (0, spark.conf.get(setting, None))
+        spark.conf.set(setting, value)
+        _CHANGED[key] = (blocks + 1, earlier)
     try:
         yield
     finally:
-        if earlier is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, earlier)
+        with _CHANGING:
+            blocks, earlier = _CHANGED.pop(key)
+            if blocks > 1:
+                _CHANGED[key] = (blocks - 1, earlier)
+            elif earlier is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, earlier)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicktally.periods import Days
+from clicktally.session import temporarily
 from clicktally.sources.schemas import conform
 from clicktally.sources.scratch import cached
 from clicktally.sources.tables import COMPLETE, Combine, Table
@@ -18,6 +19,7 @@ PARTITIONED_PARQUET = "USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
 MONTH_COLUMN = "stored_month"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _LAST_BATCH = "clicktally.last_batch"
 _EMPTIED = "clicktally.emptied"
 
@@ -187,6 +189,11 @@ class DatedTable(Table):
         order = dict.fromkeys((partition, self.date_column, *self._sort_by))
         return rows.hint("rebalance", partition).sortWithinPartitions(*order)
 
+    def _write(self, name: str, arranged: DataFrame, overwrite: bool = False) -> None:
+        # Opening a file costs more than filling a small one, so even few rows are worth all cores.
+        with temporarily(arranged.sparkSession, _SMALLEST_TASK, "8k"):
+            super()._write(name, arranged, overwrite)
+
     def _presented(self, rows: DataFrame) -> DataFrame:
         stored = [name for name in rows.columns if name != MONTH_COLUMN]
         listed = [name for name in self._column_order if name in stored]
