@@ -18,10 +18,10 @@ def tool_history(tables: ReportTables, tool_id: str, days: Days | None = None) -
 
 
 def program_weeks(tables: ReportTables, days: Days | None = None) -> DataFrame:
-    """Each program's weekly totals on one row, for all stored weeks or those that end in ``days``."""
+    """Each program's weekly totals on one row, for all weeks or those that end in ``days``."""
     summary = tables.weekly.read(days)
-    measures = (F.max(f"tot_{name}").alias(name) for name in Layout.of(summary.columns).weekly_measures)
-    return summary.groupBy(*PROGRAM_WEEK).agg(F.max("program_name").alias("program_name"), *measures)
+    sums = (F.max(f"tot_{name}").alias(name) for name in Layout.of(summary.columns).weekly_measures)
+    return summary.groupBy(*PROGRAM_WEEK).agg(F.max("program_name").alias("program_name"), *sums)
 
 
 def scorecard(

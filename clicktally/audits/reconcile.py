@@ -28,7 +28,7 @@ from clicktally.sources.inputs import Inputs
 SPOT_CHECK_CLICKS_VIEW = "spot_check_clicks"
 SPOT_CHECK_SALES_VIEW = "spot_check_sales"
 CONTROL_MEASURES = ("impr_all", "click_all", "gmb", "igmb", "spend_all")
-# The measures of a publisher report, each with its name and that of its difference in a discrepancy.
+# The measures of a publisher report, and what a discrepancy calls each and its difference.
 PUBLISHER_MEASURES = {
     "click_count": ("clicks", "click_difference"),
     "gmb": ("gmb", "gmb_difference"),
@@ -139,7 +139,8 @@ def _publisher_sides(daily: DataFrame, report: DataFrame, days: Days) -> list[Da
         across_devices("gmb", Layout.of(daily.columns).devices).alias("gmb"),
         F.col("spend_all").alias("spend"),
     )
-    return [rows.where(days.covers("cal_date") & is_known("publisher_id")) for rows in (stored, report)]
+    compared = days.covers("cal_date") & is_known("publisher_id")
+    return [stored.where(compared), report.where(compared)]
 
 
 def reconcile_publishers(daily: DataFrame, publisher_report: DataFrame, days: Days) -> DataFrame:

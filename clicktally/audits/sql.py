@@ -253,10 +253,9 @@ def _publisher_sides(days: Days) -> str:
         WHERE publisher_id <> -999 AND {within("cal_date", days)}"""
 
 
-RECONCILE_PUBLISHER_REPORT_SQL = f"""
-    WITH sides AS ({_publisher_sides(OPEN_WINDOW)})
-    {differences_sql("publisher_id", ["click_count", "gmb", "spend"], "daily_value", "report_value")}
-"""
+RECONCILE_PUBLISHER_REPORT_SQL = f"WITH sides AS ({_publisher_sides(OPEN_WINDOW)}) " + (
+    differences_sql("publisher_id", ["click_count", "gmb", "spend"], "daily_value", "report_value")
+)
 
 PUBLISHER_REPORT_DISCREPANCIES_SQL = f"""
     WITH sums AS (
@@ -271,5 +270,6 @@ PUBLISHER_REPORT_DISCREPANCIES_SQL = f"""
            stored_gmb - report_gmb AS gmb_difference,
            coalesce(s.spend, 0) AS stored_spend, coalesce(r.spend, 0) AS report_spend,
            stored_spend - report_spend AS spend_difference
-    FROM (FROM sums WHERE own) s FULL JOIN (FROM sums WHERE NOT own) r USING (cal_date, publisher_id)
+    FROM (FROM sums WHERE own) s
+    FULL JOIN (FROM sums WHERE NOT own) r USING (cal_date, publisher_id)
     WHERE click_difference <> 0 OR gmb_difference <> 0 OR spend_difference <> 0"""

@@ -58,7 +58,9 @@ def cross_check(tables: ReportTables, publisher_report: DataFrame, days: Days) -
     Earlier findings for those days are replaced. The report's rows without a day or a known
     publisher cannot be compared, and become the content of the quarantine.
     """
-    report = conform(publisher_report, DECLARED[PUBLISHER_REPORT], PUBLISHER_REPORT, allow_extra=True)
+    report = conform(
+        publisher_report, DECLARED[PUBLISHER_REPORT], PUBLISHER_REPORT, allow_extra=True
+    )
     comparable = F.isnotnull("cal_date") & is_known("publisher_id")
     tables.report_quarantine.replace(report.where(~comparable.eqNullSafe(True)))
     found = publisher_discrepancies(tables.daily.read(days), report, days)

@@ -1,7 +1,7 @@
 """Parameters that the ready-made reports use unless the caller gives others.
 
-They describe one fixed run, so that a bare call gives the same result on any day. ``moved_to`` shifts
-them to another run date, as the command line does for today.
+They describe one fixed run, so that a bare call gives the same result on any day. ``moved_to``
+shifts them to another run date, as the command line does for today.
 """
 
 from datetime import date

@@ -13,7 +13,7 @@ from clicktally.sources.inputs import Inputs
 
 
 def _replace_both(inputs: Inputs, tables: ReportTables, days: Days, edition: Edition) -> None:
-    """Write both tables before showing either. The daily one comes last, so it implies the other."""
+    """Write both tables before showing either. The daily one, shown last, implies the other."""
     with tables.daily.replacing(daily_table(inputs.checked(), days, edition)) as staged:
         rebuild_summary(replace(tables, daily=staged), inputs["retail_calendar"])
 

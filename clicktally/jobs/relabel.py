@@ -60,7 +60,9 @@ def _apply(tables: ReportTables, findings: Table) -> None:
     dates = [day for (day,) in found.select("first_day").distinct().collect()]
     labels = F.struct(*(F.col(f"new_{label}").alias(label) for label in LABELS)).alias("new")
     rows = tables.daily.read_dates(dates)
-    matched = salted_join(rows, found.select("publisher_id", labels).distinct(), "publisher_id", "left")
+    matched = salted_join(
+        rows, found.select("publisher_id", labels).distinct(), "publisher_id", "left"
+    )
     written = F.coalesce("new", F.struct(*LABELS))
     relabelled = matched.withColumns({label: written[label] for label in LABELS}).drop("new")
     tables.daily.replace_dates(relabelled, dates)

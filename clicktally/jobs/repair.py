@@ -23,9 +23,9 @@ def record_last_repair(tables: ReportTables, day: date) -> None:
 def repair_late_days(inputs: Inputs, tables: ReportTables, run_date: date) -> list[Days]:
     """Restate the days of the rows that came too late since the last repair; return their ranges.
 
-    The job sees the events as they stood when ``run_date`` began, and gives each range a lookback of
-    its own, as a backfill would. The last repair moves on only when both tables are written, so a
-    stopped run is simply done again. Start a table off with ``record_last_repair``.
+    The job sees the events as they stood when ``run_date`` began, and gives each range a lookback
+    of its own, as a backfill would. The last repair moves on only when both tables are written, so
+    a stopped run is simply done again. Start a table off with ``record_last_repair``.
     """
     inputs.checked()
     tables.last_repair.recover()

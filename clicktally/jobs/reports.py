@@ -134,7 +134,9 @@ def tool_scorecard(
     """One tool's latest month beside its shares of each program, after storing both tables."""
     inputs = Inputs.of(spark, data_dir)
     tables = store_report(inputs, Days.settled_since(start, run_date))
-    return decimals_as_doubles(stored.scorecard(tables, inputs["retail_calendar"], tool_id, run_date))
+    return decimals_as_doubles(
+        stored.scorecard(tables, inputs["retail_calendar"], tool_id, run_date)
+    )
 
 
 def export_dashboard_extract(

@@ -90,8 +90,9 @@ def suggest_business_models(
     """A business model for every listed publisher with valid clicks, beside the one on record.
 
     Publishers are dealt into folds in turn, those with a known model first so that they spread over
-    all folds, and each fold is predicted by a model of the others. A publisher's own label therefore
-    never informs its suggestion, and a confident disagreement points at a mistake in the list.
+    all folds, and each fold is predicted by a model of the others. A publisher's own label
+    therefore never informs its suggestion, and a confident disagreement points at a mistake in the
+    list.
     """
     known = current_entries(business_models).select(
         "publisher_id", tidy_label("business_model", missing=None).alias("known_model")

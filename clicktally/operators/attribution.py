@@ -94,9 +94,10 @@ def match_clicks(
 ) -> DataFrame:
     """Add the ``carry`` columns of each line's click, and the ``copies`` the row stands for.
 
-    A line without a click, or without one that is ``eligible`` for it, stays as one copy with nulls.
-    Counting the copies absorbs a hot id before the shuffle. Where the lines are few next to the
-    clicks, Spark sheds the clicks without a sale at their scan, by a Bloom filter of the lines' ids.
+    A line without a click, or without one that is ``eligible`` for it, stays as one copy with
+    nulls. Counting the copies absorbs a hot id before the shuffle. Where the lines are few next to
+    the clicks, Spark sheds the clicks without a sale at their scan, by a Bloom filter of the lines'
+    ids.
     """
     matched = salted_join(lines, click_copies(clicks, carry), "click_id", "left", eligible)
     return matched.fillna({"copies": 1})

@@ -45,4 +45,6 @@ def without_redeliveries(events: DataFrame, *ids: str) -> DataFrame:
     """
     identified = F.concat(*(F.col(name).cast("string") for name in ids)).isNotNull()
     contents = events.where(identified).groupBy(events.drop("loaded_at").columns)
-    return events.where(~identified).unionByName(contents.agg(F.min("loaded_at").alias("loaded_at")))
+    return events.where(~identified).unionByName(
+        contents.agg(F.min("loaded_at").alias("loaded_at"))
+    )

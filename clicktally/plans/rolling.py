@@ -48,7 +48,9 @@ def as_refreshed(inputs: Inputs, first_day: date, run_date: date) -> DataFrame:
         inputs.replacing(**in_time),
         days,
         clicks.select("click_id", "tool_id", "click_date", day_of("loaded_at").alias("loaded")),
-        F.datediff(refresh, "click_date").between(SETTLING_DAYS, reach) & (F.col("loaded") < refresh),
+        F.datediff(refresh, "click_date").between(SETTLING_DAYS, reach) & (
+            F.col("loaded") < refresh
+        ),
     )
 
 
@@ -69,12 +71,16 @@ def as_backfilled(inputs: Inputs, ranges: Sequence[Days]) -> DataFrame:
         inputs.replacing(**chosen),
         days,
         click_lookback(inputs["ad_clicks"], days).select("click_id", "tool_id", "click_date"),
-        F.col("click_date").between(F.date_sub(own_range("first"), LOOKBACK_DAYS), own_range("last")),
+        F.col("click_date").between(
+            F.date_sub(own_range("first"), LOOKBACK_DAYS), own_range("last")
+        ),
     )
 
 
 def _daily_rows(inputs: Inputs, days: Days, clicks: DataFrame, eligible: Column) -> DataFrame:
-    lines = affiliate_lines(inputs["txn_lines"]).where(days.covers("txn_date")).select(*LINE_COLUMNS)
+    lines = affiliate_lines(inputs["txn_lines"]).where(days.covers("txn_date")).select(
+        *LINE_COLUMNS
+    )
     groups = [
         daily_impressions(inputs["ad_impressions"], days),
         daily_clicks(inputs["ad_clicks"], days),

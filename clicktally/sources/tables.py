@@ -82,7 +82,7 @@ class Table:
     def replacing(
         self, rows: DataFrame, properties: Mapping[str, object] | None = None
     ) -> Iterator[Self]:
-        """Write the table's successor for a block to read, and put it in place if the block ends."""
+        """Write a successor for a block to read, and put it in place if the block succeeds."""
         self.recover()
         successor = copy(self)
         successor.name = self._next

@@ -24,5 +24,7 @@ def near_ids(batch: DataFrame, column: str) -> Column:
     gaps = [(before[1], after[0]) for before, after in pairwise(held)]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: RANGES - 1])
     ends = [lowest, *(end for gap in widest for end in gap), highest]
-    ranges = (f"{column} >= {low} AND {column} <= {high}" for low, high in zip(ends[::2], ends[1::2]))
+    ranges = (
+        f"{column} >= {low} AND {column} <= {high}" for low, high in zip(ends[::2], ends[1::2])
+    )
     return F.expr(" OR ".join(ranges))

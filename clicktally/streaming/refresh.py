@@ -53,9 +53,9 @@ class RefreshOnArrival(_RefreshStream):
     """The open window of the daily table, current with all events received so far.
 
     Each batch asks ``today`` for the run date. A new one restates the whole window, and any days
-    missed since the last. Otherwise a batch restates only the days on which it has events, and those
-    of the sales that its clicks referred: a click that comes after its sale moves it to its tool.
-    ``batches`` records the run date and the restated days of each.
+    missed since the last. Otherwise a batch restates only the days on which it has events, and
+    those of the sales that its clicks referred: a click that comes after its sale moves it to its
+    tool. ``batches`` records the run date and the restated days of each.
     """
 
     notice = "refresh-on-arrival"
@@ -77,7 +77,9 @@ class RefreshOnArrival(_RefreshStream):
         run_date = max(self._today(), previous or date.min)
         window = Days.settled(run_date)
         if previous:
-            window = Days(min(window.first, Days.settled(previous).last + timedelta(1)), window.last)
+            window = Days(
+                min(window.first, Days.settled(previous).last + timedelta(1)), window.last
+            )
         inputs = self.received(window)
         dates = self._affected(inputs, window, batch_id) if run_date == previous else window.dates()
         if dates:
@@ -102,10 +104,11 @@ class RefreshOnArrival(_RefreshStream):
 class RollingRefresh(_RefreshStream):
     """The daily table from ``first_day`` on, exactly as a refresh at every midnight would leave it.
 
-    The run date comes with the data. Each delivery brings a manifest: a ``run_date``, and the number
-    of ``event_rows`` in all four feeds that were loaded before that day began. The run date advances
-    once so many have been received, so the order and timing of files cannot freeze a day too early.
-    A day never changes after its last refresh; rows that come later are kept for a backfill.
+    The run date comes with the data. Each delivery brings a manifest: a ``run_date``, and the
+    number of ``event_rows`` in all four feeds that were loaded before that day began. The run date
+    advances once so many have been received, so the order and timing of files cannot freeze a day
+    too early. A day never changes after its last refresh; rows that come later are kept for a
+    backfill.
     """
 
     feeds = (*FEED_DATES, MANIFESTS)

@@ -17,8 +17,8 @@ from clicktally.streaming.journal import BatchLog, Journal, as_entries
 class DailyTraffic(StreamJob):
     """Valid impressions and clicks for each day, program, publisher and tool.
 
-    A batch touches weeks of days with a few rows each, so its counts are stored as increments, which
-    are added up on reading and for good when the table is compacted.
+    A batch touches weeks of days with a few rows each, so its counts are stored as increments,
+    which are added up on reading and for good when the table is compacted.
     """
 
     feeds = ("ad_impressions", "ad_clicks")

@@ -213,7 +213,9 @@ def test_clustering_that_stopped_between_its_tables_is_refused_until_run_again(
     with pytest.raises(clustering.MixedGenerations):
         clustering.sales_by_tool(feeds, HISTORY)
     feeds = clustering.cluster_feeds(messy_inputs, database, buckets=2)
-    assert_matches_sql(clustering.sales_by_tool(feeds, HISTORY), CLUSTERED_ATTRIBUTION_SQL, messy_dir)
+    assert_matches_sql(
+        clustering.sales_by_tool(feeds, HISTORY), CLUSTERED_ATTRIBUTION_SQL, messy_dir
+    )
 
 
 def test_catching_up_spares_a_later_backfill_and_keeps_the_older_layout(tables, messy_inputs):
@@ -266,7 +268,9 @@ def test_relabelling_logs_each_change_once_and_spares_current_days(spark, tables
     tables.daily.create(rows.withColumns(amounts | texts))
     (current_day,) = (file for file in tables.daily.read().inputFiles() if str(may_3) in file)
     edits = [(1, "blog", None), (1, "Blog", datetime(2018, 5, 9)), (None, "stray", None)]
-    entries = frame(spark, "business_models", records("publisher_id business_model updated_at", *edits))
+    entries = frame(
+        spark, "business_models", records("publisher_id business_model updated_at", *edits)
+    )
 
     table, step = stopped_at.split(".")
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):

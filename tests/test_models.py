@@ -119,7 +119,9 @@ def test_any_ten_known_models_give_every_publisher_a_suggestion(spark):
 
 def test_every_one_of_a_hundred_categories_is_a_feature(spark):
     tools = frame(spark, "tools", [{"tool_id": str(n), "category_code": n} for n in range(100)])
-    rows = [{"reason_code": 0, "tool_id": tool, "traffic_source": 3} for tool in ("99", "0", "0", "?")]
+    rows = [
+        {"reason_code": 0, "tool_id": tool, "traffic_source": 3} for tool in ("99", "0", "0", "?")
+    ]
     (profile,) = publishers.click_profiles(frame(spark, "ad_clicks", rows), tools).collect()
     shares = {at: value**2 for at, value in enumerate(profile.features) if value}
     assert shares == pytest.approx({0: 0.25, 1: 0.5, 100: 0.25, 104: 1})

@@ -135,7 +135,9 @@ def midnight_refreshes(data_dir, first_day):
     return stored
 
 
-def test_no_day_is_frozen_before_all_its_files_have_landed(replay, messy_inputs, messy_dir, database):
+def test_no_day_is_frozen_before_all_its_files_have_landed(
+    replay, messy_inputs, messy_dir, database
+):
     first_day = date(2018, 5, 12)
     stored = replay(RollingRefresh(messy_inputs, database, first_day))
     assert bag(stored) == midnight_refreshes(messy_dir, first_day)
@@ -148,7 +150,9 @@ def test_each_delivery_advances_the_rolling_refresh_and_gives_one_notice(
     job = RollingRefresh(messy_inputs, database, first_day)
     for batch_id in (0, 1, 1, 2):
         start, end = [date.min, *run_dates][batch_id : batch_id + 2]
-        rows = {f: [r for r in events[f] if start <= r["loaded_at"].date() < end] for f in FEED_DATES}
+        rows = {
+            f: [r for r in events[f] if start <= r["loaded_at"].date() < end] for f in FEED_DATES
+        }
         rows[MANIFESTS] = [events[MANIFESTS][batch_id]]
         job.apply(as_batch(spark, job, **rows), batch_id)
         assert Days.spanning(job.read(), "cal_date").last == end - timedelta(2)
@@ -159,7 +163,9 @@ def test_each_delivery_advances_the_rolling_refresh_and_gives_one_notice(
 
 
 @pytest.mark.parametrize("stopped", [False, True])
-def test_a_journal_is_compacted_and_counts_once_even_half_way(spark, database, monkeypatch, stopped):
+def test_a_journal_is_compacted_and_counts_once_even_half_way(
+    spark, database, monkeypatch, stopped
+):
     monkeypatch.setattr(journal, "RUNS_PER_COMPACTION", 2)
     if stopped:
         run = spark.sql

@@ -40,7 +40,8 @@ TABLES = dict(
         **SHARED,
     ),
     txn_lines=records(
-        "txn_id publisher_id click_id device_type dup_flag buyer_type gmb igmb incr_factor client_id",
+        "txn_id publisher_id click_id device_type dup_flag buyer_type "
+        "gmb igmb incr_factor client_id",
         (1, 10, 1, 1, 0, 1, 100, 50, Decimal("0.5"), 1),
         (1, 11, 1, 2, 1, 2, 100, 10, Decimal("0.25"), 2),
         (2, 10, 1, None, 0, 1, 7, 1, None, 1),
@@ -83,7 +84,8 @@ WORKED = {
     ),
     plans.incremental_buyers: (
         "publisher_id tool_id norb inorb",
-        [(10, "7", 2, 0.5), (11, "7", 1, 0.25), (10, "8", 0, 0), (10, None, 0, 0), (11, None, 0, 0)],
+        [(10, "7", 2, 0.5), (11, "7", 1, 0.25), (10, "8", 0, 0)]
+        + [(10, None, 0, 0), (11, None, 0, 0)],
     ),
     plans.same_client_sales: (
         "publisher_id tool_id gmb_desktop gmb_mobile",
@@ -218,7 +220,9 @@ def test_the_column_profile_counts_nulls(spark, inputs):
 
 def test_control_totals_miss_only_the_sale_without_a_device(spark, inputs):
     off = audits.control_totals(spark, inputs).where("difference <> 0")
-    assert values(off, "measure source_total difference") == {("gmb", 200, -7): 1, ("igmb", 65, -1): 1}
+    assert values(off, "measure source_total difference") == {
+        ("gmb", 200, -7): 1, ("igmb", 65, -1): 1
+    }
 
 
 def test_a_spike_is_measured_against_the_four_weeks_before_it(spark, inputs):
@@ -227,11 +231,14 @@ def test_a_spike_is_measured_against_the_four_weeks_before_it(spark, inputs):
     found = analytics.daily_click_anomalies(
         spark, inputs.replacing(ad_clicks=frame(spark, "ad_clicks", rows))
     )
-    assert values(found, "program_id baseline_mean z_score") == rounded([(-999, 2, 7 / (28 / 27) ** 0.5)])
+    assert values(found, "program_id baseline_mean z_score") == rounded(
+        [(-999, 2, 7 / (28 / 27) ** 0.5)]
+    )
 
 
 def test_the_stored_periods_and_each_days_status(tables):
-    assert set(values(stored.loaded_periods(tables), "report period_date row_count earliest_date")) == {
+    periods = values(stored.loaded_periods(tables), "report period_date row_count earliest_date")
+    assert set(periods) == {
         *[("daily", OLD, 1, OLD), ("daily", DAY, 5, OLD), ("daily", WEEK, 1, OLD)],
         *[("weekly", OLD_WEEK, 1, OLD_WEEK), ("weekly", WEEK, 3, OLD_WEEK)],
     }
@@ -249,7 +256,9 @@ def test_a_scorecard_sets_a_tools_month_beside_its_shares(tables, inputs):
 def test_a_cross_check_adds_up_bookings_and_replaces_earlier_findings(spark, tables):
     def check(*bookings):
         rows = records("cal_date publisher_id click_count gmb spend", *bookings)
-        found = stored.cross_check(tables, frame(spark, "publisher_daily_report", rows), Days(DAY, DAY))
+        found = stored.cross_check(
+            tables, frame(spark, "publisher_daily_report", rows), Days(DAY, DAY)
+        )
         return values(found, "publisher_id status click_difference gmb_difference spend_difference")
 
     agreeing = [(DAY, 10, 2, 100, 8), (DAY, 10, -1, 50, None)]
@@ -266,7 +275,9 @@ def test_redeliveries_do_not_inflate_the_deduplicated_table(spark, inputs):
     later = {"loaded_at": datetime(2018, 5, 23)}
     impression, click, line = (TABLES[f][0] for f in ("ad_impressions", "ad_clicks", "txn_lines"))
     # Click 50 came first on a day long before the window, so its copy within it is the repeat.
-    straddling = [click | dict(click_id=50, click_date=date(2016, 1, 5)), click | later | dict(click_id=50)]
+    straddling = [
+        click | dict(click_id=50, click_date=date(2016, 1, 5)), click | later | dict(click_id=50)
+    ]
     more = {
         "ad_impressions": [impression | later, *[impression | {"impression_id": None}] * 2],
         "ad_clicks": [click | later | {"tool_id": "6"}, *straddling],
@@ -276,4 +287,6 @@ def test_redeliveries_do_not_inflate_the_deduplicated_table(spark, inputs):
     inflated = {name: frame(spark, name, TABLES[name] + rows) for name, rows in more.items()}
     daily = plans.daily_fact_deduplicated(spark, inputs.replacing(**inflated))
     own = daily.where("publisher_id = 10 AND tool_id IN ('6', '7')")
-    assert values(own, "tool_id impr_all impr_mobile click_all gmb_desktop") == {("7", 2, 3, 1, 100): 1}
+    assert values(own, "tool_id impr_all impr_mobile click_all gmb_desktop") == {
+        ("7", 2, 3, 1, 100): 1
+    }
