@@ -48,7 +48,9 @@ def attach(
     name = unique_name()
     values = F.struct(*(column for column in lookup.columns if column not in keys))
     packed = lookup.select(*(F.col(key).alias(name + key) for key in keys), values.alias(name))
-    joined = rows.join(packed, [own.eqNullSafe(F.col(name + key)) for key, own in keys.items()], how)
+    joined = rows.join(
+        packed, [own.eqNullSafe(F.col(name + key)) for key, own in keys.items()], how
+    )
     return _unpack(joined.drop(*(name + key for key in keys)), name)
 
 

@@ -116,7 +116,7 @@ def bigrams(text: Column) -> Column:
 def _compile(
     spark: SparkSession, templates: Sequence[Template], share: float
 ) -> tuple[Column, list[str], list[str]]:
-    """The templates as a constant array, all their bigrams, and those of which a match needs one."""
+    """The templates as a constant array, all their bigrams, and the telling ones among them."""
     wordings = F.lit([template.text for template in templates]).cast("array<string>")
     split = spark.range(1).select(F.transform(wordings, bigrams)).first()[0]
     if not split or not all(split):
@@ -127,5 +127,7 @@ def _compile(
         known.update(own)
         telling.update(own[: len(own) - math.ceil(share * len(own)) + 1])
         constant = F.split(F.lit(",".join(own)), ",")
-        entries.append(F.struct(F.lit(template.license).alias("license"), constant.alias("bigrams")))
+        entries.append(
+            F.struct(F.lit(template.license).alias("license"), constant.alias("bigrams"))
+        )
     return F.array(*entries), sorted(known), sorted(telling)

@@ -1,7 +1,8 @@
 """Multiprobe p-stable hashing of one shard of vectors (Datar et al., 2004; Lv et al., 2007).
 
 Vectors are scaled into the unit ball and lifted onto a sphere by one more coordinate. There, the
-largest inner product with a query is the smallest Euclidean distance from it (Bachrach et al., 2014).
+largest inner product with a query is the smallest Euclidean distance from it (Bachrach et al.,
+2014).
 """
 
 import numpy as np

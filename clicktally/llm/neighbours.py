@@ -99,7 +99,8 @@ def _matrix(rows: pa.Table) -> np.ndarray:
 
 
 def _search_cell(k: int, recall: float, seed: int, shard: pa.Table, block: pa.Table) -> pa.Table:
-    shard, block = shard.sort_by([("id", "ascending"), ("hash", "ascending")]), block.sort_by("hash")
+    shard = shard.sort_by([("id", "ascending"), ("hash", "ascending")])
+    block = block.sort_by("hash")
     askers, rows, scores = [], [], []
     if len(shard) and len(block):
         ids, queries = shard["id"].to_numpy(), _matrix(block)

@@ -137,7 +137,8 @@ def _outline(tokens: list[Token]) -> str:
 
 
 def _features(text: str, tokens: list[Token], first: int, stop: int) -> list[str]:
-    own, before, after = tokens[first:stop], tokens[max(first - 5, 0) : first], tokens[stop : stop + 2]
+    own = tokens[first:stop]
+    before, after = tokens[max(first - 5, 0) : first], tokens[stop : stop + 2]
     span, outline = text[own[0].start : own[-1].end], _outline(own).lstrip()
     groups = [token.end - token.start for token in own if token.shape == "9"]
     *_, second_word, word = ["", "", *(token.lower for token in before if token.is_word)]

@@ -53,5 +53,7 @@ def _spans(text: str, tagger: Weights) -> list[tuple[str, int, int, bool]]:
     covered = bytearray(len(text))
     for _, start, end, _ in spans:
         covered[start:end] = b"\1" * (end - start)
-    spans += [(*span, False) for span in best_spans(text, tagger) if 0 in covered[span[1] : span[2]]]
+    spans += [
+        (*span, False) for span in best_spans(text, tagger) if 0 in covered[span[1] : span[2]]
+    ]
     return sorted(spans, key=lambda span: (KINDS.index(span[0]), *span[1:]))

@@ -36,18 +36,19 @@ SYMBOLS = {
     "*": string.digits + string.ascii_letters,
 }
 PHONES = (
-    *("+% (###) ###-####", "+%# ## #### ####", "+%# ### #######", "+%##########", "+%-###-###-####"),
-    *("(%##) ###-####", "%##-###-####", "%##.###.####", "0% ## ## ## ##", "0%# #### ####"),
+    *("+% (###) ###-####", "+%# ## #### ####", "+%# ### #######", "+%##########"),
+    *("+%-###-###-####", "(%##) ###-####", "%##-###-####", "%##.###.####"),
+    *("0% ## ## ## ##", "0%# #### ####"),
 )
 CARDS = ("#" * 16, "#" * 16, "#### #### #### ####", "####-####-####-####", "3### ###### #####")
 IPV6 = (":".join(["%xxx"] * 8), "2001:db8::%xxx", "fe80::%xx:xxxx:xxxx")
 KEYS = ("AKIA#" + "X" * 15, "ghp_#" + "*" * 35, "sk_live_#" + "*" * 23)
 DIGESTS = ("a#" + "x" * 30, "#b" + "x" * 38, "#c" + "x" * 62, "Q#" + "*" * 22)
 PLAIN_NUMBERS = (
-    *("#", "%#", "%##", "19##", "20##", "%####", "%######", "%,###", "%#.##", "%,###,###", "$%#.##"),
+    *("#", "%#", "%##", "19##", "20##", "%####", "%######", "%,###", "%#.##", "%,###,###"),
     *("20##-0%-1#", "1#/0%/20##", "1#.0%.20##", "1#:3#", "1#:2#:4#", "19##-20##", "%#-%#", "%#th"),
     *("Version #.#", "version #", "v#.#.%#", "#.#", "#.#.#", "9##.%#.3##.#", "#.#.#.#.#"),
-    *("ISBN 978-#-###-#####-#", "% %# % %## %#", "%## %## %##", "(%#)", "+%#", "page %##"),
+    *("ISBN 978-#-###-#####-#", "% %# % %## %#", "%## %## %##", "(%#)", "+%#", "page %##", "$%#.##"),
 )
 
 # What may stand before an entity of each kind.
@@ -101,7 +102,9 @@ def _until(make: Callable[[], str], is_right: Callable[[str], bool]) -> str:
 
 def _word(random: Random) -> str:
     count = random.randint(2, 4)
-    return "".join(random.choice("bcdfghklmnprstvz") + random.choice("aeioué") for _ in range(count))
+    return "".join(
+        random.choice("bcdfghklmnprstvz") + random.choice("aeioué") for _ in range(count)
+    )
 
 
 def _filler_word(random: Random) -> str:

@@ -110,7 +110,9 @@ def _viterbi(text: str, tokens: list[Token], weights: Weights) -> Iterator[Span]
 
 def _lattices(text: str, spans: list[dict] | None) -> list[dict]:
     """Each region's candidates, with the label of those that are true entities."""
-    truth = {(s["start"], s["end"]): LABELS.index(s["kind"]) for s in spans or () if s["kind"] in KINDS}
+    truth = {
+        (s["start"], s["end"]): LABELS.index(s["kind"]) for s in spans or () if s["kind"] in KINDS
+    }
     lattices = []
     for tokens in regions(text):
         if found := list(candidates(text, tokens)):
@@ -156,12 +158,15 @@ class _Lattices:
         self._lengths = table["n_tokens"].to_numpy()
         self._first, self._stop, self._label = (_flat(table, c) for c in ("first", "stop", "label"))
         self._region = table["first"].combine_chunks().value_parent_indices().to_numpy()
-        used, local = np.unique(np.append(TRANSITIONS, _flat(table, "features")), return_inverse=True)
+        used, local = np.unique(
+            np.append(TRANSITIONS, _flat(table, "features")), return_inverse=True
+        )
         self.rows = np.searchsorted(slots, used)
         self._transitions = local[: len(LABELS)]
         self._features = local[len(LABELS) :].reshape(len(self._first), -1)
         positions = self._lengths.max() + 1
-        self._starting, self._ending = (_by_value(at, positions) for at in (self._first, self._stop))
+        self._starting = _by_value(self._first, positions)
+        self._ending = _by_value(self._stop, positions)
 
     def gradient(self, weights: np.ndarray) -> np.ndarray:
         """The counts of the features in the true segmentations, less their expected counts."""
@@ -206,7 +211,9 @@ class _Lattices:
             rest[:, at] = _log_product(leaving[:, at], transition.T)
             rest[self._lengths == at, at] = 0
         total = rest[:, 0, OUTSIDE]
-        segments = np.exp(entering[region, first] + entity + rest[region, stop] - total[region, None])
+        segments = np.exp(
+            entering[region, first] + entity + rest[region, stop] - total[region, None]
+        )
         peak = ended.max(axis=2, keepdims=True)
         onward = np.exp(leaving + peak - total[:, None, None])
         return segments, transition * np.tensordot(np.exp(ended - peak), onward, ((0, 1), (0, 1)))

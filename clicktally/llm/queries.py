@@ -150,7 +150,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in each document: counts and a digest of the certain spans, and all spans."""
+    """Each document's personal data: counts and a digest of the certain spans, and all spans."""
 
     def listed(spans: Column) -> Column:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))

@@ -37,6 +37,7 @@ SHARD_BYTES = 2**15
 SHARDS_PER_MERGE = 4
 CROWDED_BYTES = 2**19
 HASHED_AT_ONCE = 2**15
+PIECES_AT_ONCE = 2**13
 # An odd multiplier with well-mixed bits: 2**64 over the golden ratio.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 CUT_COLUMNS = (
@@ -187,8 +188,10 @@ def _cut(
     window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One row for each piece of each text, with a digest in place of its bytes."""
+    # Longer anchors change more often, so less text gives the same number of pieces.
+    bytes_at_once = PIECES_AT_ONCE * (window - anchor_bytes + 2) // 2
     for batch in batches:
-        for run in runs_of_size(pc.binary_length(batch["body"]), 2**12 * (window - anchor_bytes + 4)):
+        for run in runs_of_size(pc.binary_length(batch["body"]), bytes_at_once):
             cuts = [
                 (row, start, length, anchor, xxh3_128_digest(body[start : start + length]), recurs)
                 for row, body in enumerate(batch["body"][run].to_pylist(), run.start)

@@ -2,10 +2,10 @@
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
-``DATA_DIR`` holds ``documents.parquet`` and ``labels.parquet``. Each stage works on all that the one
-before it kept, and is written to the shared checkpoint folder before the next reads it. All but the
-last return the columns that they were given. Nulls, empty and long texts, repeated rows and empty
-tables are treated as each stage's operator describes.
+``DATA_DIR`` holds ``documents.parquet`` and ``labels.parquet``. Each stage works on all that the
+one before it kept, and is written to the shared checkpoint folder before the next reads it. All but
+the last return the columns that they were given. Nulls, empty and long texts, repeated rows and
+empty tables are treated as each stage's operator describes.
 """
 
 import argparse
@@ -25,7 +25,7 @@ from clicktally.sources.scratch import materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the labelled ones in ``sf_dir`` show to be more likely toxic than not.
+    """Drop the documents that, going by the labelled ones in ``sf_dir``, are probably toxic.
 
     Null and empty texts get the lowest score there is.
     """
@@ -33,12 +33,12 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group. Texts without words are one group, as are repeated rows."""
+    """Keep one row of each SimHash group. Blank texts are one group, as are repeated rows."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def with_personal_data_masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data, and count ``n_chars`` anew. Every row stays, and a null text stays null."""
+    """Mask personal data, and count ``n_chars`` anew. Every row stays; a null text stays null."""
     masked = mask_personal_data(docs, fit_tagger(made_up_examples(spark)))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -74,7 +74,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 if __name__ == "__main__":
-    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized training mix.")
+    parser = argparse.ArgumentParser(
+        description="Turn raw documents into a tokenized training mix."
+    )
     parser.add_argument("data_dir", help="folder of documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="new folder for the result")
     options = parser.parse_args()

@@ -25,7 +25,9 @@ def brute_force(text, threshold):
     for passage in {text}.union(*parts):
         own = bigrams(passage)
         found += [min((-2 * len(own & b) / (len(own) + len(b)), a, passage) for a, b in templates)]
-    return [(name, passage, -order) for order, name, passage in sorted(found) if -order >= threshold]
+    return [
+        (name, passage, -order) for order, name, passage in sorted(found) if -order >= threshold
+    ]
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
@@ -45,10 +47,11 @@ def test_pruning_loses_no_match(spark, threshold):
 
 def test_notices_are_found_wherever_they_stand_and_told_apart(spark):
     bsd = wordings.BSD_CONDITIONS + wordings.BSD_DISCLAIMER
+    commented = wordings.APACHE_GRANT.replace("\n", "\n# ")
     cases = [
         (f"{prose(1, 30_000)}\nRELEASED under the  MIT licence!", "MIT"),
         (f"{prose(2, 5)}. Licensed under CC BY-NC-SA 4.0. {prose(3, 5)}", "CC-BY-NC-SA-4.0"),
-        (prose(4) + "\n#" + wordings.APACHE_GRANT.replace("\n", "\n# ") + "\n" + prose(5), "Apache-2.0"),
+        (f"{prose(4)}\n#{commented}\n{prose(5)}", "Apache-2.0"),
         (f"Copyright 2020 Nobody\n{bsd}", "BSD-2-Clause"),
         ("Her driving license was released under the counter, and the MIT campus was far", None),
     ]
@@ -71,6 +74,8 @@ def test_the_sample_is_scanned_in_one_shuffle_free_jvm_stage(spark, sample_dir,
     scanned = document_licenses(spark, sample_dir)
     scanned.explain()
     assert not re.search("Exchange|Python", capsys.readouterr().out)
-    stating = read_table(spark, sample_dir, "documents").where("text RLIKE 'icense|rights reserved'")
+    stating = read_table(spark, sample_dir, "documents").where(
+        "text RLIKE 'icense|rights reserved'"
+    )
     expected = {row.doc_id for row in stating.collect()}
     assert {row.doc_id for row in scanned.collect() if row.license} == expected

@@ -28,7 +28,9 @@ def test_targets_are_capped_and_reshared_and_met_by_tilted_rates(spark, as_folde
     by_source = defaultdict(list)
     for row in mix:
         by_source[row.source].append(row)
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert (row.source_size, row.target) == pytest.approx(
+            (sizes[row.source], targets[row.source])
+        )
         assert row.copies in (math.floor(row.rate), math.ceil(row.rate)) and row.copies <= 3
         assert row.taken == row.copies * row.size
     for source, own in by_source.items():
@@ -42,7 +44,9 @@ def test_the_mix_is_the_plan_however_rows_are_partitioned(spark):
     texts = [f"{n} " * (1 + n % 40) for n in range(200)] + ["same text"] * 2
     ids, sources = [*range(190), *[None] * 12], ["x", "y", "unlisted", "x"] * 50 + ["x"] * 2
     docs = with_clashes(documents(spark, texts, ids, source=sources), "size tilt cut copies")
-    weights = spark.createDataFrame([("x", 1), ("y", 3), ("absent", 9)], "source string, weight int")
+    weights = spark.createDataFrame(
+        [("x", 1), ("y", 3), ("absent", 9)], "source string, weight int"
+    )
     plan = plan_mix(docs, weights, budget_share=0.5).collect()
     mixed = mix_sources(docs.repartition(7), weights, budget_share=0.5)
     rows = mixed.collect()

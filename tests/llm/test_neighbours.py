@@ -46,7 +46,8 @@ def test_recall_over_many_shards_and_blocks_with_unequal_lengths(spark):
 
 def test_clustered_vectors_are_found_by_scoring_few(monkeypatch):
     chance = np.random.default_rng(2)
-    vectors = np.repeat(chance.standard_normal((200, 32)), 40, 0) + chance.normal(0, 0.2, (8000, 32))
+    vectors = np.repeat(chance.standard_normal((200, 32)), 40, 0)
+    vectors += chance.normal(0, 0.2, (8000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     index, scored, best = multiprobe.ShardIndex(vectors, vectors[::97], 10, 0), [], multiprobe._best
     monkeypatch.setattr(multiprobe, "_best", lambda *own: scored.extend(own[0]) or best(*own))

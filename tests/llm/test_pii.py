@@ -34,7 +34,9 @@ def plain_spans(text):
         return [int(digit) for digit in re.findall("[0-9]", match)]
 
     def is_card(match):
-        terms = [d if at % 2 == 0 else 2 * d - 9 * (d > 4) for at, d in enumerate(digits(match)[::-1])]
+        terms = [
+            d if at % 2 == 0 else 2 * d - 9 * (d > 4) for at, d in enumerate(digits(match)[::-1])
+        ]
         return 16 <= len(terms) <= 19 and sum(terms) % 10 == 0
 
     rules = {
@@ -104,7 +106,8 @@ def test_held_out_entities_are_found_with_exact_boundaries(tagger):
     right = found = true = 0
     for text, spans in map(make_example, range(10**6, 10**6 + 800)):
         tagged = set(best_spans(text, tagger))
-        right, found, true = right + len(tagged & set(spans)), found + len(tagged), true + len(spans)
+        right += len(tagged & set(spans))
+        found, true = found + len(tagged), true + len(spans)
     assert right / found > 0.95 and right / true > 0.95
 
 
@@ -116,7 +119,9 @@ def test_personal_data_is_masked_and_look_alikes_stay(spark, tagger):
         "ask Dr. Zorblat about 221 Quibble Street today": "ask Dr. [NAME] about [ADDRESS] today",
         "root@192.0.2.17": "[EMAIL]",
     }
-    clean = [*ODD_TEXTS, "Apache License, Version 2.0.", "in 1999 order 4111111111111112 cost $12.50"]
+    clean = [
+        *ODD_TEXTS, "Apache License, Version 2.0.", "in 1999 order 4111111111111112 cost $12.50"
+    ]
     docs = with_clashes(documents(spark, [*cases, *clean]), "spans")
     rows = by_id(mask_personal_data(docs, tagger))
     assert [row.text for row in rows] == [*cases.values(), *clean]

@@ -16,7 +16,9 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, as_folder, lib
     others = [*clean, clean[0], clean[1].title(), long, f"{long} end", private, None, ""]
     texts = [*map(insulting, range(50)), *others]
     sources = [("a", "b", None)[n % 3] for n in range(len(texts))]
-    docs = documents(spark, texts, source=sources).selectExpr("*", "bigint(length(text)) AS n_chars")
+    docs = documents(spark, texts, source=sources).selectExpr(
+        "*", "bigint(length(text)) AS n_chars"
+    )
     docs = with_clashes(docs.union(docs.where("doc_id = 60")), CLASHES)
     labels = spark.range(5, 190).selectExpr("id AS doc_id", "int(id < 50) AS toxic")
     folder = as_folder(documents=docs, labels=labels)

@@ -31,7 +31,9 @@ def test_counts_match_brute_force_on_odd_tied_and_long_texts(spark, as_folder):
     chance = random.Random(1)
     tangled = ["".join(chance.choices(["a ", "b ", "#", "\n", "\r"], k=60)) for _ in range(40)]
     half_repeated = " ".join(["x"] * 30 + [f"w{n}" for n in range(30)])
-    texts = [*ODD_TEXTS, *tangled, half_repeated, f"x {half_repeated}", prose(1, 60_000), "a " * 60_000]
+    texts = [
+        *ODD_TEXTS, *tangled, half_repeated, f"x {half_repeated}", prose(1, 60_000), "a " * 60_000
+    ]
     rows = by_id(quality_verdicts(spark, as_folder(documents=documents(spark, texts))))
     assert [row[1:7] for row in rows] == [brute_force(text or "") for text in texts]
     assert not any(row.kept and row.base_failed for row in rows)

@@ -19,12 +19,16 @@ STRINGS = st.lists(st.sampled_from([0, 0, 1, 255]), max_size=30).map(bytes)
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(STRINGS, min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 40))
+@given(
+    st.lists(st.lists(STRINGS, min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 40)
+)
 def test_a_merge_orders_suffixes_as_sorting_them_does(shards, depth):
     strings = [string for shard in shards for string in shard]
     merged = bwt.merge([bwt.transform(shard) for shard in shards], depth)
     rows = list(zip(merged.string.tolist(), merged.length.tolist()))
-    assert sorted(rows) == [(n, size) for n, own in enumerate(strings) for size in range(len(own) + 1)]
+    assert sorted(rows) == [
+        (n, size) for n, own in enumerate(strings) for size in range(len(own) + 1)
+    ]
     prefixes = [strings[n][len(strings[n]) - size :][:depth] for n, size in rows]
     assert prefixes == sorted(prefixes)
     assert merged.lcp.tolist() == [0, *(len(commonprefix(pair)) for pair in pairwise(prefixes))]

@@ -44,7 +44,9 @@ def test_fingerprints_and_groups_match_brute_force(spark, as_folder):
 def test_links_connect_exactly_what_all_near_pairs_do(spark, distance):
     chance, values = random.Random(distance), set()
     while len(values) < 60:
-        bits = chance.sample([0, 1, 31, 32, 62, 63, *range(8, 12 + 3 * distance)], chance.randint(2, 9))
+        bits = chance.sample(
+            [0, 1, 31, 32, 62, 63, *range(8, 12 + 3 * distance)], chance.randint(2, 9)
+        )
         values.add(sum(1 << bit for bit in bits))
     signed = [(value - (value >> 63 << 64),) for value in values]
     found = near_links(spark.createDataFrame(signed * 2, "fingerprint long"), distance).collect()

@@ -45,7 +45,9 @@ def model(spark):
     texts = [*map(insulting, range(60)), *[f"{insulting(60)} bystander"] * 200]
     texts += map(prose, range(100, 400))
     labels = [(n, int(n < 260)) for n in range(len(texts))] + [(0, 0), (300, None), (None, 1)]
-    return fit_toxicity(documents(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    return fit_toxicity(
+        documents(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int")
+    )
 
 
 def test_every_outburst_is_located_even_in_a_long_text(spark, model):
@@ -82,7 +84,8 @@ def test_held_out_labels_teach_nothing_and_no_labels_condemn_nothing(spark, as_f
 
 def test_held_out_documents_are_told_apart(spark, large_sample_dir):
     labels = read_table(spark, large_sample_dir, "labels")
-    rows = toxicity_scores(spark, large_sample_dir).where("held_out").join(labels, "doc_id").collect()
+    held_out = toxicity_scores(spark, large_sample_dir).where("held_out")
+    rows = held_out.join(labels, "doc_id").collect()
     caught = sum(row.predicted and row.toxic for row in rows)
     assert caught / sum(row.predicted for row in rows) > 0.95
     assert caught / sum(row.toxic for row in rows) > 0.85
