@@ -1,18 +1,17 @@
 """Tokenizer files, and encoding with the ``tokenizers`` library."""
 
 import os
+import struct
 from collections.abc import Sequence
-from itertools import batched, chain, filterfalse
 from pathlib import Path
+from unicodedata import is_normalized
 
-import numpy as np
 from tokenizers import Tokenizer
 
-from clicktally.llm.planes import ID
-
-REMEMBERED_BYTES = 96 * 2**20
+REMEMBERED_BYTES = 160 * 2**20
 BYTES_PER_ENTRY = 120
-WORDS_PER_CALL = 256
+CLOSING_MARKS = b",.:;!?#$%&*"
+PROBE = " It's a  probe,\tof 2 lines .\r\nThe QUIXOTICAL Größe. end "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,42 +27,71 @@ class TextEncoder:
 
     The file is read where the job is submitted, so executors need no copy of it.
 
-    ``by_word`` is for tokenizers that drop white space and never look across it. Such a tokenizer
-    gives a text the ids of its words in a row, so words are encoded once and remembered, up to a
-    fixed amount of memory. A tokenizer that fails this on a probe text is refused.
+    ``by_word`` is for tokenizers that drop white space and part letters from punctuation. Such a
+    tokenizer gives a text the ids of its words in a row, so words are encoded once and remembered,
+    up to a fixed amount of memory. One that fails this on a probe text is refused.
     """
 
     def __init__(self, path: str, end_id: int, by_word: bool = False) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end = np.array([end_id], ID).tobytes()
-        self._by_word = by_word
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-        probe = " It's a  probe,\tof 2 lines .\r\nThe end "
-        if by_word and self._encode(probe) != b"".join(map(self._encode, probe.split())):
+        self._end = _packed([end_id])
+        self._words = _WordIds(self._tokenizer) if by_word else None
+        if self(PROBE.encode()) != _encode(self._tokenizer, PROBE.encode()) + self._end:
             raise ValueError("this tokenizer looks across white space; do not encode it by word")
 
     def __call__(self, text: bytes) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        if not self._by_word:
-            return self._encode(text.decode()) + self._end
-        if self._known_bytes > REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = text.split()
-        for new in batched(set(filterfalse(self._known.__contains__, words)), WORDS_PER_CALL):
-            self._learn(new)
-        return b"".join(chain(map(self._known.__getitem__, words), [self._end]))
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()
-
-    def _learn(self, words: Sequence[bytes]) -> None:
-        encoded = self._tokenizer.encode(
-            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoded.ids, ID).tobytes()
-        cuts = (4 * np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))).tolist()
-        self._known.update(zip(words, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
-        self._known_bytes += len(ids) + sum(map(len, words)) + BYTES_PER_ENTRY * len(words)
+        if self._words is None:
+            return _encode(self._tokenizer, text) + self._end
+        return b"".join(map(self._words.__getitem__, text.split())) + self._end
+
+
+class _Spellings(dict):
+    """How each letter within a word reaches the model; a space for any other code point."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def __missing__(self, code: int) -> str:
+        word = f"a{chr(code)}a"
+        normal = self._normalizer.normalize_str(word) if self._normalizer else word
+        (spelled, _), *more = self._splitter.pre_tokenize_str(normal)
+        self[code] = spelled[1:-1] if word.isalpha() and not more else " "
+        return self[code]
+
+
+class _WordIds(dict):
+    """The packed ids of words, worked out when they are first asked for.
+
+    Most new words are just letters. Those go straight to the tokenizer's model, as normalising and
+    splitting them one by one would cost several times as much as the merges do.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spellings, self._size = _Spellings(tokenizer), 0
+
+    def __missing__(self, word: bytes) -> bytes:
+        bare, text = word.rstrip(CLOSING_MARKS), word.decode()
+        if bare != word and bare[-1:].isalpha():
+            ids = self[bare] + self[word[len(bare) :]]
+        elif " " not in (spelled := text.translate(self._spellings)) and is_normalized("NFC", text):
+            ids = _packed([token.id for token in self._model.tokenize(spelled)])
+        else:
+            ids = _encode(self._tokenizer, word)
+        if self._size > REMEMBERED_BYTES:
+            self.clear()
+            self._size = 0
+        self[word] = ids
+        self._size += len(word) + len(ids) + BYTES_PER_ENTRY
+        return ids
+
+
+def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return _packed(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+
+
+def _packed(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
