@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.operators.combine import salted_join
+from clicktally.session import shuffle_partitions
 from clicktally.sources.scratch import materialize
 
 ITEMS_PER_BLOCK = 512
@@ -24,7 +25,7 @@ def shared_owners(ownership: DataFrame, items_per_block: int = ITEMS_PER_BLOCK)
     placed = salted_join(owned, blocks, "owner", "inner")
     cell = ["owner", "block_a", "block_b"]
     # The join gives far more rows than it takes, so its input must not set the number of tasks.
-    tasks = int(ownership.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(ownership.sparkSession)
 
     def side(own: str, other: str) -> DataFrame:
         return placed.select(

@@ -68,6 +68,11 @@ def temporarily(spark: SparkSession, setting: str, value: str | int | bool) -> I
                 spark.conf.set(setting, earlier)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the deployment has chosen for a large step."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark plans with: that of the files for a table, huge when unknown."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -10,16 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktally.session import concurrently
-from clicktally.sources.schemas import DECLARED
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of ``statement`` with the input tables of ``data_dir`` as views."""
     with duckdb.connect() as connection:
-        for table in DECLARED:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 
