@@ -30,20 +30,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from clicktally.llm.batches import offsets_of, ranges, runs_of_size
+from clicktally.llm.batches import limit_batches, offsets_of, ranges, runs_of_size
 from clicktally.llm.columns import text_of
 from clicktally.llm.planes import pack_block, unpack_block
+from clicktally.session import shuffle_partitions
 from clicktally.sources.scratch import scratch_database
 
 # The split pattern that the byte-level vocabularies of the GPT-2 family were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 2**24
-WORDS_AT_ONCE = 2**18
+WORDS_AT_ONCE = 2**17
 # This byte occurs in no UTF-8 text, so it can part words.
 WORD_SEPARATOR = b"\xff"
 UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
 BLOCK_COLUMNS = (
-    "word_counts array<int>, positions binary, "
+    "word_counts array<int>, places binary, positions binary, "
     "requests array<struct<bucket: int, words: binary>>"
 )
 ANSWER_COLUMNS = "block long, bucket int, lengths binary, ids binary"
@@ -91,10 +92,11 @@ def encode_texts(
 
     A null or empty text has no ids. A text is never cut: one longer than ``block_bytes`` makes its
     block longer. Rows need no key, so repeated rows and null ids come back as they went in, and an
-    empty table stays empty.
+    empty table stays empty. The session's Arrow batches are limited to the size of a block.
     """
     spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = shuffle_partitions(spark)
+    limit_batches(spark, BLOCK_BYTES)
     shared_ranks = spark.sparkContext.broadcast(ranks)
 
     rest = F.struct("*").withField("ids", F.lit(0)).dropFields(f"`{text}`")
@@ -122,7 +124,7 @@ def encode_texts(
     )
     encoded = (
         blocks.join(answers, "block", "left")
-        .select("rows", "word_counts", "positions", "answers")
+        .select("rows", "word_counts", "places", "positions", "answers")
         .mapInArrow(_reassemble, DataType.fromDDL("ids array<int>").add("row", row_type))
     )
     return encoded.select(F.col("row").withField("ids", F.col("ids")).alias("row")).select("row.*")
@@ -135,6 +137,7 @@ def decode_ids(rows: DataFrame, ranks: Mapping[bytes, int], ids: str = "ids") ->
     replacement character. The token table is as large as the vocabulary, whatever the corpus, so it
     is broadcast and each task hash-joins the ids of its rows with it, in place and in order.
     """
+    limit_batches(rows.sparkSession, BLOCK_BYTES)
     table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": list(ranks)})
     shared_table = rows.sparkSession.sparkContext.broadcast(table)
 
@@ -142,7 +145,9 @@ def decode_ids(rows: DataFrame, ranks: Mapping[bytes, int], ids: str = "ids") ->
         tokens = shared_table.value
         matched = tokens["token"].take(pc.index_in(lists.flatten(), tokens["id"]))
         offsets = offsets_of(lists.value_lengths()).astype(np.int32)
-        by_row = pa.ListArray.from_arrays(offsets, matched.fill_null(UNKNOWN_TOKEN).combine_chunks())
+        by_row = pa.ListArray.from_arrays(
+            offsets, matched.fill_null(UNKNOWN_TOKEN).combine_chunks()
+        )
         return pc.binary_join(by_row, b"")
 
     @F.arrow_udf("binary")
@@ -160,34 +165,37 @@ def _explode_blocks(
     buckets: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """One row per block, with its words in order of bucket and each position's word by number."""
-    split = regex.compile(pattern).findall
+    """One row for each block of documents."""
     for batch in batches:
         for run in runs_of_size(pc.binary_length(batch["text"]), block_bytes):
-            numbers, positions, word_counts = defaultdict(count().__next__), array("i"), []
-            for text in batch["text"][run]:
-                found = split(text.as_py())
-                positions.extend(map(numbers.__getitem__, found))
-                word_counts.append(len(found))
-            words = [word.encode() for word in numbers]
-            bucket_of = np.fromiter(map(crc32, words), np.int64, len(words)) % buckets
-            by_bucket = defaultdict(list)
-            for bucket, word in zip(bucket_of.tolist(), words):
-                by_bucket[bucket].append(word)
-            # Words are numbered as they come, which keeps the numbers of frequent ones small.
-            places = np.argsort(np.argsort(bucket_of, kind="stable"))
-            block = {
-                "word_counts": word_counts,
-                "positions": pack_block(np.concatenate([places, positions], dtype=np.int64)),
-                "requests": [
-                    (bucket, zstandard.compress(WORD_SEPARATOR.join(own)))
-                    for bucket, own in by_bucket.items()
-                ],
-            }
-            rows = pa.ListArray.from_arrays([0, len(word_counts)], batch["row"][run])
+            block = _explode(batch["text"][run], pattern, buckets)
+            rows = pa.ListArray.from_arrays([0, run.stop - run.start], batch["row"][run])
             yield pa.RecordBatch.from_pylist([block], schema).append_column("rows", rows)
 
 
+def _explode(texts: pa.Array, pattern: str, buckets: int) -> dict:
+    """A block's requests, the place of each distinct word in them, and each position's word.
+
+    Words are numbered as they come, which keeps the numbers of frequent ones small.
+    """
+    numbers, positions, word_counts = defaultdict(count().__next__), array("I"), []
+    split = regex.compile(pattern).findall
+    for text in texts:
+        found = split(text.as_py())
+        positions.extend(map(numbers.__getitem__, found))
+        word_counts.append(len(found))
+    requests, bucket_of = defaultdict(bytearray), array("I")
+    for word in map(str.encode, numbers):
+        bucket_of.append(crc32(word) % buckets)
+        requests[bucket_of[-1]] += WORD_SEPARATOR + word
+    return {
+        "word_counts": word_counts,
+        "places": pack_block(np.argsort(np.argsort(bucket_of, kind="stable"))),
+        "positions": pack_block(np.asarray(positions)),
+        "requests": [(bucket, zstandard.compress(words[1:])) for bucket, words in requests.items()],
+    }
+
+
 def _encode_words(
     requests: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int]
 ) -> Iterator[pa.RecordBatch]:
@@ -206,18 +214,20 @@ def _encode_words(
 def _reassemble(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the ids of each position's word in its place."""
     for batch in blocks:
-        for rows, word_counts, positions, answers in zip(*batch.columns):
+        for rows, word_counts, places, positions, answers in zip(*batch.columns):
             answers = answers.as_py() or []
             lengths, ids = (
-                np.concatenate([[], *(unpack_block(own[part]) for own in answers)]).astype(np.int32)
+                np.frombuffer(b"".join(unpack_block(own[part]) for own in answers), np.int32)
                 for part in ("lengths", "ids")
             )
-            places, positions = np.split(unpack_block(positions.as_py()), [len(lengths)])
+            places, positions = unpack_block(places.as_py()), unpack_block(positions.as_py())
             starts, lengths = offsets_of(lengths)[places], lengths[places]
             firsts = offsets_of(word_counts.values)
             for run in runs_of_size(word_counts.values, WORDS_AT_ONCE):
                 bounds = firsts[run.start : run.stop + 1]
                 words = positions[bounds[0] : bounds[-1]]
                 offsets = offsets_of(lengths[words])[bounds - bounds[0]].astype(np.int32)
-                lists = pa.ListArray.from_arrays(offsets, ids[ranges(starts[words], lengths[words])])
+                lists = pa.ListArray.from_arrays(
+                    offsets, ids[ranges(starts[words], lengths[words])]
+                )
                 yield pa.record_batch({"ids": lists, "row": rows.values[run]})
