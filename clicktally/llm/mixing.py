@@ -175,7 +175,8 @@ def _with_plan(
     rows = attach(docs.withColumn(own, measured), lookup, {"source": F.col(source)})
     fit, size = F.col(name), F.col(own)["size"]
     rate = _rate(fit["tilt"], size, max_copies)
-    rounded_up = F.coalesce(_priority(rate, F.col(own)["draw"]) < fit["cut"], F.lit(False))
+    priority = _priority(rate, F.col(own)["draw"])
+    rounded_up = F.coalesce((priority < fit["cut"]) | (priority == fit["closer"]), F.lit(False))
     plan = F.struct(
         size.alias("size"),
         fit["source_size"].alias("source_size"),
@@ -199,10 +200,10 @@ def _sources(lengths: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def _with_cuts(sized: DataFrame, tilts: DataFrame, max_copies: int) -> DataFrame:
-    """Add the ``cut``: rounding up the priorities below it comes nearest to the source's target.
+    """Add the priorities to round up: all below the ``cut``, and the ``closer``.
 
-    The cut is found digit by digit, so a source never has more rows in a window than a digit has
-    values.
+    The cut takes as many as fit the source's target. It is found digit by digit, so a source never
+    has more rows in a window than a digit has values. The closer best fills what is then missing.
     """
     rate = _rate(F.col("tilt"), F.col("size"), max_copies)
     priority, cut, missing = _priority(rate, F.col("draw")), F.col("cut"), F.col("missing")
@@ -222,9 +223,8 @@ def _with_cuts(sized: DataFrame, tilts: DataFrame, max_copies: int) -> DataFrame
             .agg(F.sum("size").alias("words"))
         )
         so_far = F.sum("words").over(Window.partitionBy("source").orderBy("cell"))
-        overshoot = 0 if digit else F.col("words") / 2
         chosen = (
-            cells.withColumn("fits", so_far <= missing + overshoot)
+            cells.withColumn("fits", so_far <= missing)
             .groupBy("source")
             .agg(
                 F.sum(F.when(F.col("fits"), F.col("words"))).alias("added"),
@@ -238,7 +238,17 @@ def _with_cuts(sized: DataFrame, tilts: DataFrame, max_copies: int) -> DataFrame
                 F.coalesce("refused", end).alias("cut"),
             )
         )
-    return state
+    error = F.abs(F.col("words") - missing)
+    closers = (
+        attach(sized, state, ["source"])
+        .where(priority >= cut)
+        .groupBy("source", "missing", priority.alias("priority"))
+        .agg(F.sum("size").alias("words"))
+        .where(error < missing)
+        .groupBy("source")
+        .agg(F.min_by("priority", F.struct(error, "priority")).alias("closer"))
+    )
+    return materialize(attach(state, closers, ["source"]))
 
 
 def _rate(tilt: Column, size: Column, max_copies: int) -> Column:

@@ -35,7 +35,7 @@ def test_targets_are_capped_and_reshared_and_met_by_tilted_rates(spark, as_folde
         assert row.taken == row.copies * row.size
     for source, own in by_source.items():
         assert sum(row.rate * row.size for row in own) == pytest.approx(targets[source], abs=0.5)
-        assert sum(row.taken for row in own) == pytest.approx(targets[source], abs=75)
+        assert sum(row.taken for row in own) == pytest.approx(targets[source], abs=5)
         tilts = [math.log(row.rate) / row.size for row in own if 1e-99 < row.rate < 3]
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
 
