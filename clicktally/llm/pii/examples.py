@@ -48,7 +48,8 @@ PLAIN_NUMBERS = (
     *("#", "%#", "%##", "19##", "20##", "%####", "%######", "%,###", "%#.##", "%,###,###"),
     *("20##-0%-1#", "1#/0%/20##", "1#.0%.20##", "1#:3#", "1#:2#:4#", "19##-20##", "%#-%#", "%#th"),
     *("Version #.#", "version #", "v#.#.%#", "#.#", "#.#.#", "9##.%#.3##.#", "#.#.#.#.#"),
-    *("ISBN 978-#-###-#####-#", "% %# % %## %#", "%## %## %##", "(%#)", "+%#", "page %##", "$%#.##"),
+    *("ISBN 978-#-###-#####-#", "% %# % %## %#", "%## %## %##", "(%#)"),
+    *("+%#", "page %##", "$%#.##"),
 )
 
 # What may stand before an entity of each kind.

@@ -45,14 +45,19 @@ Weights = dict[int, np.ndarray]
 def fit_tagger(examples: DataFrame, rounds: int = ROUNDS) -> Weights:
     """Maximise the likelihood of the ``spans`` (``kind``, ``start``, ``end``) in each ``text``.
 
-    A span that is no candidate segment, or has an unknown kind, counts as ordinary text.
+    A span that is no candidate segment, or has an unknown kind, counts as ordinary text. Regions
+    that are alike in every feature and label count once.
     """
     spark = examples.sparkSession
     found = per_document(_lattices, LATTICE_TYPE)(text_of("text"), "spans")
-    lattices = materialize(examples.select(found.alias("found")).select(F.inline("found")))
+    lattices = materialize(
+        examples.select(found.alias("found"))
+        .select(F.inline("found"))
+        .distinct()
+        .withColumn("order", F.xxhash64("n_tokens", "first", "label", "features"))
+    )
     shards = max(1, math.ceil(lattices.count() / REGIONS_PER_SHARD))
-    shuffled = lattices.withColumn("order", F.xxhash64("features", "label"))
-    sharded = shuffled.withColumn("shard", F.pmod("order", F.lit(shards)).cast("int"))
+    sharded = lattices.withColumn("shard", F.pmod("order", F.lit(shards)).cast("int"))
 
     weights: Weights = {}
     for _ in range(rounds):

@@ -30,6 +30,7 @@ from xxhash import xxh3_128_digest
 from clicktally.llm import bwt
 from clicktally.llm.batches import offsets_of, per_document, runs_of_size
 from clicktally.llm.columns import attach, bytes_of, let, unique_name
+from clicktally.session import shuffle_partitions
 from clicktally.sources.scratch import materialize, releasing_shuffles
 
 MIN_BYTES = 400
@@ -93,7 +94,7 @@ def _repeated_spans(
     by_piece = (
         pieces.where(~is_crowded)
         .select("anchor", "key", "copies", "body")
-        .repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "anchor")
+        .repartition(shuffle_partitions(texts.sparkSession), "anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(partial(_search, window), SPAN_COLUMNS)
     )

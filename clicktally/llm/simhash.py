@@ -17,6 +17,7 @@ from xxhash import xxh64_intdigest
 from clicktally.llm.batches import per_document
 from clicktally.llm.columns import attach, bytes_of, unique_name
 from clicktally.operators.components import connected_components
+from clicktally.session import shuffle_partitions
 from clicktally.sources.scratch import materialize
 
 BITS = 64
@@ -58,6 +59,8 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     variants = (
         fingerprints.select("fingerprint")
         .distinct()
+        # A ball is far larger than its fingerprint, whose size must not set the number of tasks.
+        .repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
         .select("fingerprint", F.explode(ball).alias("mask"))
         .select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"))
     )

@@ -30,6 +30,7 @@ from clicktally.llm.batches import broadcast
 from clicktally.llm.columns import text_of
 from clicktally.llm.planes import BYTE_PLANES, ID, pack_block, read_block
 from clicktally.operators.ranking import with_running_total
+from clicktally.session import shuffle_partitions
 from clicktally.sources.scratch import materialize
 
 CHUNK_IDS = 2**18
@@ -116,7 +117,7 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(_read_documents(stream, chunk), schema)
 
     # The index is tiny next to what it describes, so its size must not decide the number of tasks.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(spark)
     return (
         chunk_index(spark, folder)
         .where(F.size("documents") > 0)

@@ -3,8 +3,8 @@
 * **Token scores.** Spark counts words, and the stems they begin with, in toxic and in clean
   documents. A Dirichlet prior shrinks the log-odds of rare ones to zero. A token scores what the
   best of its log-odds has above a margin, and costs a little if it has nothing.
-* **Search.** One linear scan finds every maximal segment, so an outburst stands out in a text of any
-  length.
+* **Search.** One linear scan finds every maximal segment, so an outburst stands out in a text of
+  any length.
 * **Calibration.** In ``n`` clean tokens, segments scoring ``S`` or more are expected
   ``K·n·exp(−λS)`` times (Karlin and Altschul, 1990). ``K`` and ``λ`` are fitted on clean documents
   that are scored without their own counts. A segment's surprise is ``−ln`` of that expectation,

@@ -4,10 +4,13 @@ import random
 import re
 from collections import Counter
 
+import duckdb
 import pytest
 
 from clicktally.llm.quality import Rule, judge_quality
 from clicktally.llm.queries import quality_verdicts, read_table
+from clicktally.llm.sql import QUALITY_VERDICTS_SQL
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, untouched, with_clashes
 
 
@@ -72,6 +75,15 @@ def test_verdicts_agree_with_the_labels_in_one_shuffle_free_jvm_stage(spark, sam
     assert all(row.kept == bool(row.quality) for row in rows if not row.base_failed)
 
 
+def test_verdicts_match_their_sql(spark, sample_dir, as_folder):
+    sample = read_table(spark, sample_dir, "documents").select("doc_id", "text")
+    folder = as_folder(documents=sample.union(documents(spark, ODD_TEXTS)))
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{folder}/documents.parquet/*.parquet").create_view("documents")
+        expected = connection.sql(QUALITY_VERDICTS_SQL).to_arrow_table()
+    assert_same_rows(quality_verdicts(spark, folder).toArrow(), expected)
+
+
 def test_repeated_rows_null_ids_clashing_names_and_no_rows(spark):
     docs = with_clashes(documents(spark, [prose(3)] * 2, [None, None]), "words lines kept n_words")
     rows = judge_quality(docs).collect()
