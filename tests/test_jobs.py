@@ -261,7 +261,8 @@ def test_a_repair_backfills_each_late_range_once_even_if_stopped(stale, messy_in
 @pytest.mark.parametrize("stopped_at", ["daily.replace_dates", "label_changes.replace"])
 def test_relabelling_logs_each_change_once_and_spares_current_days(spark, tables, stopped_at):
     may_1, may_2, may_3 = Days.parse("2018-05-01..2018-05-03").dates()
-    old = [(may_1, 1, "blog"), (may_2, 1, "blog"), (may_2, 2, ""), (may_2, None, None), (may_3, 1, "Blog")]
+    old = [(may_1, 1, "blog"), (may_2, 1, "blog"), (may_2, 2, "")]
+    old += [(may_2, None, None), (may_3, 1, "Blog")]
     amounts = dict.fromkeys(["gmb_desktop", "gmb_mobile", "gmb_other", "spend_all"], F.expr("1.5"))
     texts = dict.fromkeys(["sub_business_model", "tool_id"], F.lit(None).cast("string"))
     rows = spark.createDataFrame(old, "cal_date date, publisher_id long, business_model string")
