@@ -3,6 +3,9 @@
 Operators take a DataFrame of documents and, unless they say otherwise, return every input row with
 all its columns and their results added. A result replaces an input column of the same name; no
 other column is touched, whatever it is called.
+
+Operators that open texts in Python hold the session's Arrow batches to 16 MiB, unless the session
+sets ``spark.sql.execution.arrow.maxBytesPerBatch`` itself.
 """
 
 import sys

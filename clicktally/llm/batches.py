@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+BATCH_BYTES = 2**24
+
 
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
     """Send an object of this package, with its code, once to each worker, which then keeps it."""
@@ -22,19 +24,20 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(WithCode())
 
 
-def limit_batches(spark: SparkSession, size: int) -> None:
-    """Hold the session's Arrow batches to ``size`` bytes, unless it has a limit of its own.
+def limit_batches(spark: SparkSession) -> None:
+    """Hold the session's Arrow batches to ``BATCH_BYTES``, unless it has a limit of its own.
 
     Python workers keep the memory of the largest batch that they have seen. The setting is read
     when a query runs, so it has to outlast the call that builds the query.
     """
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, size)
+        spark.conf.set(setting, BATCH_BYTES)
 
 
 def per_document(function: Callable, result_type: str) -> Callable[..., Column]:
     """``function`` as a column function. Documents cross in Arrow batches and are opened singly."""
+    limit_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from clicktally.llm.batches import limit_batches, offsets_of, ranges, runs_of_size
+from clicktally.llm.batches import BATCH_BYTES, limit_batches, offsets_of, ranges, runs_of_size
 from clicktally.llm.columns import text_of
 from clicktally.llm.planes import pack_block, unpack_block
 from clicktally.session import shuffle_partitions
@@ -38,7 +38,6 @@ from clicktally.sources.scratch import scratch_database
 
 # The split pattern that the byte-level vocabularies of the GPT-2 family were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 2**24
 WORDS_AT_ONCE = 2**17
 # This byte occurs in no UTF-8 text, so it can part words.
 WORD_SEPARATOR = b"\xff"
@@ -85,18 +84,21 @@ def encode_texts(
     docs: DataFrame,
     ranks: Mapping[bytes, int],
     pattern: str = SPLIT_PATTERN,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int = BATCH_BYTES,
     text: str = "text",
 ) -> DataFrame:
     """Replace each row's text by the array of its ``ids``. No token is special.
 
     A null or empty text has no ids. A text is never cut: one longer than ``block_bytes`` makes its
     block longer. Rows need no key, so repeated rows and null ids come back as they went in, and an
-    empty table stays empty. The session's Arrow batches are limited to the size of a block.
+    empty table stays empty.
+
+    A task remembers the distinct words of its bucket. There is one bucket per shuffle partition, so
+    allow a partition for every million distinct words or so.
     """
     spark = docs.sparkSession
     buckets = shuffle_partitions(spark)
-    limit_batches(spark, BLOCK_BYTES)
+    limit_batches(spark)
     shared_ranks = spark.sparkContext.broadcast(ranks)
 
     rest = F.struct("*").withField("ids", F.lit(0)).dropFields(f"`{text}`")
@@ -137,7 +139,7 @@ def decode_ids(rows: DataFrame, ranks: Mapping[bytes, int], ids: str = "ids") ->
     replacement character. The token table is as large as the vocabulary, whatever the corpus, so it
     is broadcast and each task hash-joins the ids of its rows with it, in place and in order.
     """
-    limit_batches(rows.sparkSession, BLOCK_BYTES)
+    limit_batches(rows.sparkSession)
     table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": list(ranks)})
     shared_table = rows.sparkSession.sparkContext.broadcast(table)
 

@@ -14,6 +14,7 @@ from clicktally.llm.batches import per_document
 from clicktally.llm.columns import with_fields
 from clicktally.llm.pii.patterns import iban_remainder, passes_luhn
 from clicktally.llm.quality import STOP_WORDS
+from clicktally.sources.scratch import materialize
 
 EXAMPLES = 6000
 EXAMPLES_PER_TASK = 1000
@@ -70,7 +71,8 @@ HARMLESS_LEADS = ("", "", "commit ", "sha256: ", "id = ", 'checksum = "', "order
 def made_up_examples(spark: SparkSession, count: int = EXAMPLES) -> DataFrame:
     """``count`` rows of a ``text`` and its true ``spans``, the same on every run."""
     seeds = spark.range(count, numPartitions=-(-count // EXAMPLES_PER_TASK) or 1)
-    return with_fields(seeds, per_document(make_example, EXAMPLE_TYPE)("id")).drop("id")
+    examples = with_fields(seeds, per_document(make_example, EXAMPLE_TYPE)("id"))
+    return materialize(examples.drop("id"))
 
 
 def make_example(seed: int) -> tuple[str, list[tuple[str, int, int]]]:

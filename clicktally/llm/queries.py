@@ -110,16 +110,15 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
-def encoded_and_decoded(docs: DataFrame) -> DataFrame:
-    """Each document's byte-level ids, with digests of them and of what they decode to."""
+def round_trip_digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Each encoded document's ids, with digests of them and of what they decode to."""
 
     @F.arrow_udf("string")
     def digest(ids: pa.Array) -> pa.Array:
         packed = (own.values.to_numpy().astype("<u4") for own in ids)
         return pa.array([sha256(own).hexdigest() for own in packed], pa.string())
 
-    ranks = read_ranks(tokenizer_file(BYTE_RANKS))
-    return decode_ids(encode_texts(docs.select("doc_id", "text"), ranks), ranks).select(
+    return decode_ids(encoded, ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         digest("ids").alias("ids_sha256"),
@@ -130,7 +129,9 @@ def encoded_and_decoded(docs: DataFrame) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level tokens, and digests of its ids and their decoding."""
-    return encoded_and_decoded(read_table(spark, data_dir, "documents")).drop("ids")
+    ranks = read_ranks(tokenizer_file(BYTE_RANKS))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return round_trip_digests(encode_texts(docs, ranks), ranks).drop("ids")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

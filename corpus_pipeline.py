@@ -13,12 +13,20 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktally.llm.bpe import encode_texts, read_ranks
 from clicktally.llm.mixing import cyclic_weights, mix_sources
 from clicktally.llm.pii.detection import mask_personal_data
 from clicktally.llm.pii.examples import made_up_examples
 from clicktally.llm.pii.semi_crf import fit_tagger
-from clicktally.llm.queries import WEIGHT_CYCLE, encoded_and_decoded, read_table, toxicity_model
+from clicktally.llm.queries import (
+    BYTE_RANKS,
+    WEIGHT_CYCLE,
+    read_table,
+    round_trip_digests,
+    toxicity_model,
+)
 from clicktally.llm.simhash import drop_near_duplicates
+from clicktally.llm.tokenizing import tokenizer_file
 from clicktally.llm.toxicity import drop_toxic
 from clicktally.session import session_builder
 from clicktally.sources.scratch import materialize
@@ -52,8 +60,10 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, with a digest of their decoding. A null text has no ids."""
-    return encoded_and_decoded(docs)
+    """Each row's token ids, and a digest of what they decode to once stored. Null has no ids."""
+    ranks = read_ranks(tokenizer_file(BYTE_RANKS))
+    stored = materialize(encode_texts(docs.select("doc_id", "text"), ranks))
+    return round_trip_digests(stored, ranks)
 
 
 STAGES = [
