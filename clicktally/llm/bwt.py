@@ -3,8 +3,8 @@
 The merge follows Holt and McMillan, "Merging of multi-string BWTs with applications" (2014), and
 yields common prefixes on the way as in Egidi and Manzini, "Lightweight BWT and LCP merging via the
 Gap algorithm" (2017). It sees only the transforms, never the strings, and never reorders the rows
-of a shard: it only refines how the shards interleave. Where those papers gain one symbol per round,
-rounds here double the depth, since repeats are hundreds of symbols long.
+of a shard: it only refines how the shards interleave. Where those papers gain one symbol per pass,
+passes here double the depth, since repeats are hundreds of symbols long.
 
 A row is one suffix. Symbol 0 ends a string, and byte ``b`` is symbol ``b + 1``.
 """
@@ -77,9 +77,9 @@ def merge(shards: Sequence[np.ndarray], depth: int) -> Merged:
     starts_block = _starts_run(opening[interleave]) | (length[interleave] < OPENING_SYMBOLS)
     block = np.empty(len(rows), np.int32)
     block[interleave] = np.maximum.accumulate(rows * starts_block)
-    open_rows, rounds, reach = _in_company(rows, interleave, starts_block), [], OPENING_SYMBOLS
+    open_rows, passes, reach = _in_company(rows, interleave, starts_block), [], OPENING_SYMBOLS
     while reach < depth and len(open_rows):
-        rounds.append((reach, block.copy(), ahead))
+        passes.append((reach, block.copy(), ahead))
         open_rows = _refine(block, ahead, open_rows)
         length, ahead, reach = length + length[ahead], ahead[ahead], 2 * reach
     interleave = np.argsort(block, kind="stable")
@@ -87,7 +87,7 @@ def merge(shards: Sequence[np.ndarray], depth: int) -> Merged:
     # Neighbours in different blocks share as many symbols as they can skip within earlier blocks.
     parted = np.flatnonzero(_starts_run(block[interleave]))[1:]
     before, after, common = interleave[parted - 1], interleave[parted], np.zeros_like(parted)
-    for step, earlier_block, earlier_ahead in reversed(rounds):
+    for step, earlier_block, earlier_ahead in reversed(passes):
         same = np.flatnonzero(earlier_block[before] == earlier_block[after])
         common[same] += step
         before[same], after[same] = earlier_ahead[before[same]], earlier_ahead[after[same]]

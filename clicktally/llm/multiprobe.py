@@ -20,17 +20,20 @@ FIRST_PROBES = 4 * TABLES
 
 
 class ShardIndex:
-    """Hash tables over every row of ``vectors``, tuned on at most ``TUNING_QUERIES`` queries."""
+    """Hash tables over every row of ``vectors``, made to find a query's ``depth`` nearest.
 
-    def __init__(self, vectors: np.ndarray, queries: np.ndarray, k: int, seed: int) -> None:
-        self._vectors = vectors
+    The width of the buckets is tuned on at most ``TUNING_QUERIES`` of the ``queries``.
+    """
+
+    def __init__(self, vectors: np.ndarray, queries: np.ndarray, depth: int, seed: int) -> None:
+        self._vectors, self._depth = vectors, depth
         scaled = vectors / np.abs(vectors).max()
         scaled /= np.linalg.norm(scaled, axis=1).max()
         lift = np.sqrt(np.maximum(0, 1 - np.square(scaled).sum(axis=1)))
 
         sample = np.array([_unit(query) for query in queries[:TUNING_QUERIES]])
         distances = np.sort(np.sqrt(np.maximum(0, 2 - 2 * sample @ scaled.T)))
-        near = max(np.quantile(distances[:, min(k, len(vectors) - 1)], 0.75), 0.05)
+        near = max(np.quantile(distances[:, min(depth, len(vectors) - 1)], 0.75), 0.05)
         self._width = BUCKET_WIDTH * near
         spread = max(np.median(distances), near) / self._width
         collision = _step_chances(np.linspace(0, 1, 33), spread)[0].mean()
@@ -63,8 +66,8 @@ class ShardIndex:
         """The best ``k`` rows found, ties to the earlier row, and their exact inner products.
 
         Buckets of all tables are visited in the order of their chance to hold a neighbour, until a
-        row as near as the ``k``-th best so far would have been met with probability ``recall``. If
-        the probes run out first, the rows not met yet are scored too.
+        row as near as the ``depth``-th best so far would have been met with probability ``recall``.
+        If the probes run out first, the rows not met yet are scored too.
         """
         direction = _unit(query)
         cells, within = np.divmod(self._lines[..., :-1] @ direction + self._shifts, 1)
@@ -94,7 +97,8 @@ class ShardIndex:
             if seen.all():
                 return rows, scores
             if len(rows) == k:
-                distance = np.sqrt(max(2 - 2 * self._scaled[rows[-1]] @ direction, 1e-12))
+                farthest = self._scaled[rows[: self._depth][-1]]
+                distance = np.sqrt(max(2 - 2 * farthest @ direction, 1e-12))
                 found = (chances(distance / self._width) * visited).sum(axis=1)
                 if np.prod(1 - found) < 1 - recall:
                     return rows, scores

@@ -60,7 +60,8 @@ def nearest_neighbours(
     # More than k copies of a row could never show in a result.
     copies = indexed.withColumn("copies", _each_of(F.least("copies", F.lit(k)).cast("int")))
     cell = ("length", "shard", "block")
-    search = partial(_search_cell, k, recall, seed)
+    # Shards are random, so each holds its share of a query's neighbours, and seldom twice that.
+    search = partial(_search_cell, k, min(k, math.ceil(2 * k / shards)), recall, seed)
     found = (
         dealt(copies, "shard", shards, "block", blocks)
         .groupBy(*cell)
@@ -98,13 +99,15 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
-def _search_cell(k: int, recall: float, seed: int, shard: pa.Table, block: pa.Table) -> pa.Table:
+def _search_cell(
+    k: int, depth: int, recall: float, seed: int, shard: pa.Table, block: pa.Table
+) -> pa.Table:
     shard = shard.sort_by([("id", "ascending"), ("hash", "ascending")])
     block = block.sort_by("hash")
     askers, rows, scores = [], [], []
     if len(shard) and len(block):
         ids, queries = shard["id"].to_numpy(), _matrix(block)
-        index = ShardIndex(_matrix(shard), queries, k, seed)
+        index = ShardIndex(_matrix(shard), queries, depth, seed)
         for asker, (query_id, query) in enumerate(zip(block["id"].to_pylist(), queries)):
             best, products = index.search(query, k, recall, excluded=ids == query_id)
             askers += [asker] * len(best)

@@ -4,7 +4,7 @@ A region is cut into segments: single tokens outside any entity, which score 0,
 entities, which score the weights of their whole-span features for their kind. Neighbouring segments
 add a weight for their pair of labels. Dynamic programming chooses boundaries and kinds together.
 
-Training is by iterative parameter mixing (McDonald et al., 2010): in each round, tasks improve the
+Training is by iterative parameter mixing (McDonald et al., 2010): in each epoch, tasks improve the
 weights on shards of bounded size, and Spark averages their changes.
 """
 
@@ -29,7 +29,7 @@ IMPOSSIBLE = -1e6
 LABELS = ("outside", *KINDS)
 TRANSITIONS = [slot_of(f"after {label}") for label in LABELS]
 
-ROUNDS, PASSES_PER_ROUND = 3, 3
+EPOCHS, PASSES_PER_EPOCH = 3, 3
 REGIONS_PER_SHARD, REGIONS_PER_STEP = 2000, 48
 STEP_SIZE, DAMPING = 0.6, 0.3
 LEAST_CHANGE = 0.05
@@ -42,7 +42,7 @@ LATTICE_TYPE = (
 Weights = dict[int, np.ndarray]
 
 
-def fit_tagger(examples: DataFrame, rounds: int = ROUNDS) -> Weights:
+def fit_tagger(examples: DataFrame, epochs: int = EPOCHS) -> Weights:
     """Maximise the likelihood of the ``spans`` (``kind``, ``start``, ``end``) in each ``text``.
 
     A span that is no candidate segment, or has an unknown kind, counts as ordinary text. Regions
@@ -60,7 +60,7 @@ def fit_tagger(examples: DataFrame, rounds: int = ROUNDS) -> Weights:
     sharded = lattices.withColumn("shard", F.pmod("order", F.lit(shards)).cast("int"))
 
     weights: Weights = {}
-    for _ in range(rounds):
+    for _ in range(epochs):
         start = spark.sparkContext.broadcast(weights)
         changes = (
             sharded.repartitionById(shards, "shard")
@@ -142,7 +142,7 @@ def _improve(shard: pa.Table, start: Weights) -> pa.Table:
     weights, squares = before.copy(), np.zeros_like(before)
     runs = batched(range(len(shard)), REGIONS_PER_STEP)
     steps = [_Lattices(shard.slice(run[0], len(run)), slots) for run in runs]
-    for step in steps * PASSES_PER_ROUND:
+    for step in steps * PASSES_PER_EPOCH:
         gradient = step.gradient(weights[step.rows])
         squares[step.rows] += gradient**2
         weights[step.rows] += STEP_SIZE * gradient / (DAMPING + np.sqrt(squares[step.rows]))

@@ -40,7 +40,7 @@ def test_recall_over_many_shards_and_blocks_with_unequal_lengths(spark):
     vectors = chance.standard_normal((1500, 12)) * chance.lognormal(0, 0.5, (1500, 1))
     table = spark.createDataFrame(enumerate(vectors.tolist()), COLUMNS)
     queries = table.where("vec_id < 60")
-    found = nearest_neighbours(table, queries, 5, shard_values=6_000, block_values=300).collect()
+    found = nearest_neighbours(table, queries, 5, shard_values=1_500, block_values=300).collect()
     assert len(found) == 300 and checked_recall(found, vectors, 5) >= 0.9
 
 

@@ -4,8 +4,7 @@ from collections import Counter
 
 import corpus_pipeline
 from clicktally.sources.scratch import materialize
-from tests.llm.corpus import documents, prose, untouched, with_clashes
-from tests.llm.test_toxicity import insulting
+from tests.llm.corpus import documents, insulting, prose, untouched, with_clashes
 
 CLASHES = "score fingerprint spans size copies ids"
 

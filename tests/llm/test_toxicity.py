@@ -1,7 +1,5 @@
 """Segment search against its definition, and toxicity scores on held-out documents."""
 
-import random
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,10 +7,7 @@ from hypothesis import strategies as st
 from clicktally.llm.queries import read_table, toxicity_model, toxicity_scores
 from clicktally.llm.segments import maximal_segments
 from clicktally.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, untouched, with_clashes
-
-# Made-up insults, which share a stem.
-INSULTS = [f"grump{ending}" for ending in ("ig", "ster", "ox", "nik", "ard")]
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, insulting, prose, untouched, with_clashes
 
 
 def by_definition(scores, offset=0):
@@ -32,13 +27,6 @@ def test_the_scan_finds_every_maximal_segment(scores):
     assert maximal_segments(hits, gap_cost=2) == by_definition(scores)
 
 
-def insulting(seed):
-    chance, words = random.Random(seed), prose(seed).split()
-    for at in chance.sample(range(len(words)), 4):
-        words[at] = chance.choice(INSULTS)
-    return " ".join(words)
-
-
 @pytest.fixture(scope="module")
 def model(spark):
     """Taught by a corpus with many copies of one toxic text, and null and conflicting labels."""
