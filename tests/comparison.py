@@ -1,6 +1,8 @@
 """Comparing a Spark result with a DuckDB statement over the same tables, as bags of rows."""
 
+from collections import Counter
 from collections.abc import Callable
+from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
@@ -9,6 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktally.defaults import RUN_DATE
+from clicktally.periods import Days
+from clicktally.plans.sql import daily_table_sql, loaded_before
 from clicktally.session import concurrently
 
 
@@ -21,6 +26,17 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def midnight_refreshes(data_dir: str, first_day: date) -> Counter:
+    """The daily rows that one refresh after another leaves, from ``first_day`` on."""
+    stored = Counter()
+    for run_date in Days(first_day + timedelta(10), RUN_DATE).dates():
+        window = Days.settled(run_date)
+        rows = run_sql(loaded_before(run_date, daily_table_sql(window)), data_dir).to_pylist()
+        stored = Counter({row: n for row, n in stored.items() if row[0] not in window})
+        stored.update(tuple(row.values()) for row in rows)
+    return stored
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     """Sorted by the exact columns, then by the doubles as far as they can be trusted."""
     doubles = [field.name for field in table.schema if pa.types.is_floating(field.type)]

@@ -14,7 +14,7 @@ from clicktally.defaults import RUN_DATE
 from clicktally.operators.combine import stack
 from clicktally.operators.dedup import PRECEDENCE
 from clicktally.periods import Days
-from clicktally.plans.sql import DAILY_FACT_SQL, DAILY_TRAFFIC_SQL, daily_table_sql, loaded_before
+from clicktally.plans.sql import DAILY_FACT_SQL, DAILY_TRAFFIC_SQL
 from clicktally.sources.dated import Grain
 from clicktally.sources.schemas import FEED_DATES, MANIFESTS, SCHEMAS
 from clicktally.streaming import journal
@@ -26,7 +26,7 @@ from clicktally.streaming.pruning import near_ids
 from clicktally.streaming.refresh import RefreshOnArrival, RollingRefresh
 from clicktally.streaming.totals import DailyTraffic, MonthlySpend
 from tests.builders import arrow_table, bag, frame
-from tests.comparison import assert_matches_sql, run_sql
+from tests.comparison import assert_matches_sql, midnight_refreshes
 
 
 @pytest.fixture(scope="module")
@@ -125,16 +125,6 @@ def test_a_batch_restates_only_the_days_it_affects_until_the_date_moves_on(
     assert job.batches.read(4).first().run_date == clock[-1]
 
 
-def midnight_refreshes(data_dir, first_day):
-    stored = Counter()
-    for run_date in Days(first_day + timedelta(10), RUN_DATE).dates():
-        window = Days.settled(run_date)
-        rows = run_sql(loaded_before(run_date, daily_table_sql(window)), data_dir).to_pylist()
-        stored = Counter({row: n for row, n in stored.items() if row[0] not in window})
-        stored.update(tuple(row.values()) for row in rows)
-    return stored
-
-
 def test_no_day_is_frozen_before_all_its_files_have_landed(
     replay, messy_inputs, messy_dir, database
 ):
