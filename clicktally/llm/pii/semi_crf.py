@@ -52,7 +52,9 @@ def fit_tagger(examples: DataFrame, epochs: int = EPOCHS) -> Weights:
     found = per_document(_lattices, LATTICE_TYPE)(text_of("text"), "spans")
     lattices = materialize(
         examples.select(found.alias("found"))
-        .select(F.inline("found"))
+        # A plain inline would have Spark find every lattice a second time, to test for emptiness.
+        .select(F.inline_outer("found"))
+        .dropna()
         .distinct()
         .withColumn("order", F.xxhash64("n_tokens", "first", "label", "features"))
     )

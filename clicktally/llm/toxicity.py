@@ -204,10 +204,10 @@ def _scanner(spark: SparkSession, lexicon: Lexicon) -> Callable[..., Column]:
     token = regex.compile(TOKEN)
     remembered = []
 
-    def token_scores(word: str) -> list[float]:
+    def token_scores(word: str) -> tuple[float, ...]:
         word = word.lower()
         features = [word, *(f"{word[:length]}-" for length in STEM_LENGTHS if length < len(word))]
-        return [*map(max, zip(*filter(None, map(shared_lexicon.value.get, features))))]
+        return tuple(map(max, zip(*filter(None, map(shared_lexicon.value.get, features)))))
 
     def scan(text: str, fold: int) -> tuple[int, list]:
         if not remembered:
