@@ -7,7 +7,7 @@ largest inner product with a query is the smallest Euclidean distance from it (B
 
 import numpy as np
 
-from clicktally.llm.batches import ranges
+from clicktally.llm.batches import offsets_of, ranges
 
 TABLES = 24
 PROBES_PER_TABLE = 512
@@ -16,7 +16,9 @@ MAX_HASHES = 14
 # Buckets are made about this full, and this many times as wide as neighbours are far.
 BUCKET_ROWS, BUCKET_WIDTH = 0.5, 2.5
 TUNING_QUERIES = 32
-FIRST_PROBES = 4 * TABLES
+FIRST_PROBES, PROBE_GROWTH = 8, 8
+SLOTS_PER_ENTRY = 4
+ROWS_IN_CACHE = 1024
 
 
 class ShardIndex:
@@ -41,7 +43,7 @@ class ShardIndex:
         hashes = int(np.clip(needed, 2, MAX_HASHES))
 
         random = np.random.default_rng(seed)
-        self._scaled = scaled
+        self._scaled = scaled.astype(np.float32)
         self._lines = random.standard_normal((TABLES, hashes, vectors.shape[1] + 1)) / self._width
         self._shifts = random.random((TABLES, hashes))
         # A bucket's key is linear in its coordinates, so a perturbation just adds to it.
@@ -54,20 +56,21 @@ class ShardIndex:
         keys = np.concatenate(
             [np.floor(points @ a.T + b).astype(np.int64) @ f + own for a, b, f, own in tables]
         )
-        order = np.argsort(keys)
-        self._members = order % len(vectors)
-        self._keys, self._starts, self._sizes = np.unique(
-            keys[order], return_index=True, return_counts=True
-        )
+        # All tables share one directory. Buckets that fall on the same slot only add candidates.
+        self._slots = SLOTS_PER_ENTRY * len(keys)
+        keys %= self._slots
+        self._members = (np.argsort(keys) % len(vectors)).astype(np.int32)
+        self._starts = offsets_of(np.bincount(keys, minlength=self._slots)).astype(np.int32)
 
     def search(
         self, query: np.ndarray, k: int, recall: float, excluded: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The best ``k`` rows found, ties to the earlier row, and their exact inner products.
 
-        Buckets of all tables are visited in the order of their chance to hold a neighbour, until a
-        row as near as the ``depth``-th best so far would have been met with probability ``recall``.
-        If the probes run out first, the rows not met yet are scored too.
+        Each table's hashes are ordered by how near the query is to an edge, and its buckets visited
+        in the order of their expected chance to hold a neighbour. That goes on until a row as near
+        as the ``depth``-th best so far would have been met with probability ``recall``. If the
+        probes run out first, the rows not met yet are scored too.
         """
         direction = _unit(query)
         cells, within = np.divmod(self._lines[..., :-1] @ direction + self._shifts, 1)
@@ -77,41 +80,47 @@ class ShardIndex:
         steps = np.take_along_axis(np.where(within < 0.5, -1, 1) * self._factors, by_edge, 1)
         home = (cells.astype(np.int64) * self._factors).sum(axis=1) + self._table_keys
         moves = np.hstack([0 * steps, steps, -steps]).astype(float) @ self._perturbations
-        keys = (home[:, None] + moves.astype(np.int64)).ravel()
-
-        def chances(spread: float) -> np.ndarray:
-            return np.exp(np.log(np.hstack(_step_chances(edge, spread))) @ self._perturbations)
-
-        order = np.argsort(-chances(1 / BUCKET_WIDTH).ravel())
-        visited, seen = np.zeros(moves.shape, bool), excluded.copy()
-        rows, scores = np.empty(0, np.int64), np.empty(0)
-        done = 0
-        while True:
-            probes = order[done : max(FIRST_PROBES, done * 3 // 2)]
-            met = self._rows_in(keys[probes]) if len(probes) else np.ones_like(seen)
-            new = np.flatnonzero(met & ~seen)
-            seen[new], visited.flat[probes], done = True, True, done + len(probes)
+        keys = home[:, None] + moves.astype(np.int64)
+
+        def probes_needed(distance: float) -> int:
+            each_step = np.log(np.hstack(_step_chances(edge, distance / self._width)))
+            found = np.exp(each_step @ self._perturbations).cumsum(axis=1)
+            return 1 + np.count_nonzero(np.maximum(1 - found, 0).prod(axis=0) >= 1 - recall)
+
+        seen, rows, scores = excluded.copy(), np.empty(0, np.int64), np.empty(0)
+        done, needed = 0, keys.shape[1] + 1
+        while done < needed and not seen.all():
+            probes = keys[:, done : min(needed, max(FIRST_PROBES, PROBE_GROWTH * done))]
+            met = self._rows_in(probes.ravel()) if probes.size else np.ones_like(seen)
+            new = self._contenders(np.flatnonzero(met & ~seen), direction, k)
+            seen |= met
+            done += probes.shape[1]
             # Unlike a matrix product, this rounds equal rows alike, so their ties are true ties.
             exact = np.einsum("ij,j->i", self._vectors[new], query)
             rows, scores = _best(np.append(rows, new), np.append(scores, exact), k)
-            if seen.all():
-                return rows, scores
             if len(rows) == k:
                 farthest = self._scaled[rows[: self._depth][-1]]
-                distance = np.sqrt(max(2 - 2 * farthest @ direction, 1e-12))
-                found = (chances(distance / self._width) * visited).sum(axis=1)
-                if np.prod(1 - found) < 1 - recall:
-                    return rows, scores
+                needed = probes_needed(np.sqrt(max(2 - 2 * farthest @ direction, 1e-12)))
+        return rows, scores
 
     def _rows_in(self, keys: np.ndarray) -> np.ndarray:
         """Which rows lie in any of the buckets: the tables' candidates, merged."""
-        keys = np.sort(keys)
-        places = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
-        places = places[self._keys[places] == keys]
+        slots = keys % self._slots
+        starts = self._starts[slots]
         met = np.zeros(len(self._vectors), bool)
-        met[self._members[ranges(self._starts[places], self._sizes[places])]] = True
+        met[self._members[ranges(starts, self._starts[slots + 1] - starts)]] = True
         return met
 
+    def _contenders(self, rows: np.ndarray, direction: np.ndarray, k: int) -> np.ndarray:
+        """The candidates that single precision, at its worst error, cannot rule out."""
+        if len(rows) <= k:
+            return rows
+        parts = np.array_split(rows, len(rows) // ROWS_IN_CACHE + 1)
+        single = direction.astype(np.float32)
+        rough = np.concatenate([self._scaled.take(part, axis=0) @ single for part in parts])
+        error = 2 * (len(direction) + 2) * np.finfo(np.float32).eps
+        return rows[rough >= np.partition(rough, -k)[-k] - error]
+
 
 def _unit(vector: np.ndarray) -> np.ndarray:
     scaled = vector / np.abs(vector).max()

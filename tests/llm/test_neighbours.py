@@ -49,8 +49,9 @@ def test_clustered_vectors_are_found_by_scoring_few(monkeypatch):
     vectors = np.repeat(chance.standard_normal((200, 32)), 40, 0)
     vectors += chance.normal(0, 0.2, (8000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    index, scored, best = multiprobe.ShardIndex(vectors, vectors[::97], 10, 0), [], multiprobe._best
-    monkeypatch.setattr(multiprobe, "_best", lambda *own: scored.extend(own[0]) or best(*own))
+    index, scored = multiprobe.ShardIndex(vectors, vectors[::97], 10, 0), []
+    sift = index._contenders
+    monkeypatch.setattr(index, "_contenders", lambda *own: scored.extend(own[0]) or sift(*own))
     rows, _ = index.search(vectors[0], 10, 0.95, excluded=np.arange(8000) == 0)
     assert set(rows) <= set(range(1, 40)) and len(set(scored)) < 800
 
