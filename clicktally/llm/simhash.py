@@ -121,11 +121,12 @@ def drop_near_duplicates(
     survivors = groups.groupBy("component").agg(first).select("first.doc_id", "first.text_hash")
 
     key, place = unique_name(), unique_name()
-    own_key = F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"))
+    wanted = survivors.select(F.struct("doc_id", "text_hash").alias(key))
+    # With keys of exactly one type, the window and the join share a single shuffle of the texts.
+    own_key = F.struct(doc_id, F.xxhash64(text)).cast(wanted.schema[key].dataType)
     keyed = docs.withColumns({key: own_key, place: F.xxhash64(F.struct("*").cast("string"))})
     single = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
-    wanted = survivors.select(F.struct("doc_id", "text_hash").alias(key))
-    return single.where(F.col(place) == 1).join(wanted, key, "left_semi").drop(key, place)
+    return single.where(F.col(place) == 1).join(wanted, key).drop(key, place)
 
 
 def _distance(other: str) -> Column:

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from xxhash import xxh64_intdigest
 
-from clicktally.llm.queries import simhash_groups
+from clicktally.llm.queries import read_table, simhash_groups
 from clicktally.llm.simhash import drop_near_duplicates, near_links
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, untouched, with_clashes
 
@@ -69,5 +69,13 @@ def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     assert untouched(rows, "fingerprint component first")
 
 
+def test_texts_are_shuffled_once(spark, settings, as_folder, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    folder = as_folder(documents=documents(spark, [prose(1)]))
+    drop_near_duplicates(read_table(spark, folder, "documents")).explain()
+    above_the_texts, _ = capsys.readouterr().out.split("FileScan", 1)
+    assert above_the_texts.count("Exchange") == 1
+
+
 def test_no_rows_give_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
