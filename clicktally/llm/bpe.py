@@ -23,7 +23,6 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +32,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from clicktally.llm.batches import BATCH_BYTES, limit_batches, offsets_of, ranges, runs_of_size
 from clicktally.llm.columns import text_of
 from clicktally.llm.planes import pack_block, unpack_block
+from clicktally.llm.splitting import Splitter, splitter
 from clicktally.session import shuffle_partitions
 from clicktally.sources.scratch import scratch_database
 
@@ -105,7 +105,8 @@ def encode_texts(
     rows = docs.select(rest.alias("row"), text_of(text).alias("text"))
     row_type = rows.schema["row"].dataType
     block_type = DataType.fromDDL(BLOCK_COLUMNS)
-    explode = partial(_explode_blocks, to_arrow_schema(block_type), pattern, block_bytes, buckets)
+    split = splitter(pattern)
+    explode = partial(_explode_blocks, to_arrow_schema(block_type), split, block_bytes, buckets)
     table = f"{scratch_database(spark)}.blocks"
     (
         rows.mapInArrow(explode, StructType(block_type.fields[:]).add("rows", ArrayType(row_type)))
@@ -162,7 +163,7 @@ def decode_ids(rows: DataFrame, ranks: Mapping[bytes, int], ids: str = "ids") ->
 
 def _explode_blocks(
     schema: pa.Schema,
-    pattern: str,
+    split: Splitter,
     block_bytes: int,
     buckets: int,
     batches: Iterator[pa.RecordBatch],
@@ -170,20 +171,18 @@ def _explode_blocks(
     """One row for each block of documents."""
     for batch in batches:
         for run in runs_of_size(pc.binary_length(batch["text"]), block_bytes):
-            block = _explode(batch["text"][run], pattern, buckets)
+            block = _explode(batch["text"][run], split, buckets)
             rows = pa.ListArray.from_arrays([0, run.stop - run.start], batch["row"][run])
             yield pa.RecordBatch.from_pylist([block], schema).append_column("rows", rows)
 
 
-def _explode(texts: pa.Array, pattern: str, buckets: int) -> dict:
+def _explode(texts: pa.Array, split: Splitter, buckets: int) -> dict:
     """A block's requests, the place of each distinct word in them, and each position's word.
 
     Words are numbered as they come, which keeps the numbers of frequent ones small.
     """
     numbers, positions, word_counts = defaultdict(count().__next__), array("I"), []
-    split = regex.compile(pattern).findall
-    for text in texts:
-        found = split(text.as_py())
+    for found in split(texts):
         positions.extend(map(numbers.__getitem__, found))
         word_counts.append(len(found))
     requests, bucket_of = defaultdict(bytearray), array("I")

@@ -1,9 +1,11 @@
 """Byte-level BPE against the tiktoken library, and its exact round trip."""
 
+import sys
 from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import regex
 from hypothesis import given
 from hypothesis import settings as example_settings
@@ -11,19 +13,31 @@ from hypothesis import strategies as st
 
 from clicktally.llm.bpe import SPLIT_PATTERN, decode_ids, encode_texts, merge_word
 from clicktally.llm.queries import bpe_round_trip
+from clicktally.llm.splitting import splitter
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, untouched, with_clashes
 
 
+def encoded(text, ranks):
+    (words,) = splitter(SPLIT_PATTERN)(pa.array([text]))
+    return [own for word in words for own in merge_word(word.encode(), ranks)]
+
+
 @example_settings(deadline=None, database=None)
-@given(text=st.text("aethn=-0 '\n") | st.text(st.characters(exclude_categories=("Cn", "Cs"))))
+@given(text=st.text("aethn=-0 '\n") | st.text(st.characters(exclude_categories=("Cs",))))
 def test_splitting_and_merging_match_the_library(ranks, library_bpe, text):
-    words = regex.findall(SPLIT_PATTERN, text)
-    ids = [own for word in words for own in merge_word(word.encode(), ranks)]
-    assert ids == library_bpe.encode_ordinary(text)
+    assert encoded(text, ranks) == library_bpe.encode_ordinary(text)
+
+
+def test_every_character_is_cut_off_where_the_library_cuts_it(ranks, library_bpe):
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    # After a letter or digit "'s" is one token. Any other character takes the apostrophe with it.
+    text = "'s".join(regex.sub(r"[\p{Cn}\p{Cs}\p{Co}]+", "", everything))
+    assert np.array_equal(encoded(text, ranks), library_bpe.encode_ordinary(text))
 
 
 def test_odd_and_long_texts_are_encoded_and_decoded_exactly(spark, as_folder, library_bpe):
     texts = [*ODD_TEXTS, prose(1, 40_000), "ab" * 5_000, " " * 999, *map(prose, range(20))]
+    texts.append("'s".join(map(chr, range(0x10000, 0x40000, 97))))
     rows = by_id(bpe_round_trip(spark, as_folder(documents=documents(spark, texts))))
     for row, text in zip(rows, texts, strict=True):
         ids = np.array(library_bpe.encode_ordinary(text or ""), "<u4")
