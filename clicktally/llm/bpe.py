@@ -15,7 +15,7 @@ import heapq
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from functools import cache, partial
+from functools import partial
 from itertools import count
 from pathlib import Path
 from zlib import crc32
@@ -33,12 +33,15 @@ from clicktally.llm.batches import BATCH_BYTES, limit_batches, offsets_of, range
 from clicktally.llm.columns import text_of
 from clicktally.llm.planes import pack_block, unpack_block
 from clicktally.llm.splitting import Splitter, splitter
+from clicktally.llm.tokenizing import WordMemory
 from clicktally.session import shuffle_partitions
 from clicktally.sources.scratch import scratch_database
 
 # The split pattern that the byte-level vocabularies of the GPT-2 family were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORDS_AT_ONCE = 2**17
+# Room for nearly two million words and their ids.
+BUCKET_BYTES = 2**28
 # This byte occurs in no UTF-8 text, so it can part words.
 WORD_SEPARATOR = b"\xff"
 UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
@@ -94,7 +97,8 @@ def encode_texts(
     empty table stays empty.
 
     A task remembers the distinct words of its bucket. There is one bucket per shuffle partition, so
-    allow a partition for every million distinct words or so.
+    allow a partition for every million distinct words or so. A bucket that outgrows
+    ``BUCKET_BYTES`` takes no more memory: some of its words are merged again, to the same ids.
     """
     spark = docs.sparkSession
     buckets = shuffle_partitions(spark)
@@ -201,7 +205,8 @@ def _encode_words(
     requests: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int]
 ) -> Iterator[pa.RecordBatch]:
     """Answer every block's request for the words of one bucket."""
-    encode = cache(lambda word: array("I", merge_word(word, ranks)).tobytes())
+    memory = WordMemory(lambda word: array("I", merge_word(word, ranks)).tobytes(), BUCKET_BYTES)
+    encode = memory.__getitem__
     for batch in requests:
         lengths, ids = [], []
         for words in batch["words"]:

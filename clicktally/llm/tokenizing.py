@@ -2,7 +2,7 @@
 
 import os
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 from unicodedata import is_normalized
 
@@ -48,6 +48,25 @@ class TextEncoder:
         return b"".join(map(self._words.__getitem__, text.split())) + self._end
 
 
+class WordMemory(dict):
+    """The packed ids of words, worked out by ``encode`` when they are first asked for.
+
+    Once they take over ``limit`` bytes it starts afresh, which costs time and changes no result.
+    """
+
+    def __init__(self, encode: Callable[[bytes], bytes], limit: int = REMEMBERED_BYTES) -> None:
+        self._encode, self._limit, self._size = encode, limit, 0
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self._encode(word)
+        if self._size > self._limit:
+            self.clear()
+            self._size = 0
+        self[word] = ids
+        self._size += len(word) + len(ids) + BYTES_PER_ENTRY
+        return ids
+
+
 class _Spellings(dict):
     """How each letter within a word reaches the model; a space for any other code point."""
 
@@ -62,31 +81,25 @@ class _Spellings(dict):
         return self[code]
 
 
-class _WordIds(dict):
-    """The packed ids of words, worked out when they are first asked for.
+class _WordIds(WordMemory):
+    """The ids that a tokenizer gives to words.
 
     Most new words are just letters. Those go straight to the tokenizer's model, as normalising and
     splitting them one by one would cost several times as much as the merges do.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__(self._ids_of)
         self._tokenizer, self._model = tokenizer, tokenizer.model
-        self._spellings, self._size = _Spellings(tokenizer), 0
+        self._spellings = _Spellings(tokenizer)
 
-    def __missing__(self, word: bytes) -> bytes:
+    def _ids_of(self, word: bytes) -> bytes:
         bare, text = word.rstrip(CLOSING_MARKS), word.decode()
         if bare != word and bare[-1:].isalpha():
-            ids = self[bare] + self[word[len(bare) :]]
-        elif " " not in (spelled := text.translate(self._spellings)) and is_normalized("NFC", text):
-            ids = _packed([token.id for token in self._model.tokenize(spelled)])
-        else:
-            ids = _encode(self._tokenizer, word)
-        if self._size > REMEMBERED_BYTES:
-            self.clear()
-            self._size = 0
-        self[word] = ids
-        self._size += len(word) + len(ids) + BYTES_PER_ENTRY
-        return ids
+            return self[bare] + self[word[len(bare) :]]
+        if " " not in (spelled := text.translate(self._spellings)) and is_normalized("NFC", text):
+            return _packed([token.id for token in self._model.tokenize(spelled)])
+        return _encode(self._tokenizer, word)
 
 
 def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:

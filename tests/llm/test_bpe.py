@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from clicktally.llm.bpe import SPLIT_PATTERN, decode_ids, encode_texts, merge_word
 from clicktally.llm.queries import bpe_round_trip
 from clicktally.llm.splitting import splitter
+from clicktally.llm.tokenizing import WordMemory
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, untouched, with_clashes
 
 
@@ -57,6 +58,23 @@ def test_rows_keep_their_columns_across_small_blocks_and_batches(
     assert untouched(rows, "row block id token")
 
 
+def test_a_word_is_encoded_once_until_the_memory_is_full():
+    asked = []
+    memory = WordMemory(lambda word: asked.append(word) or word[::-1], limit=2_000)
+    assert [memory[b"ab"], memory[b"ab"]] == [b"ba", b"ba"] and asked == [b"ab"]
+    words = [b"%d" % n for n in range(1_000)]
+    assert all(memory[word] == word[::-1] and len(memory) < 20 for word in words)
+
+
+def test_a_bucket_that_outgrows_its_memory_gives_the_same_ids(
+    spark, monkeypatch, ranks, library_bpe
+):
+    monkeypatch.setattr("clicktally.llm.bpe.BUCKET_BYTES", 500)
+    texts = [prose(n % 5) for n in range(20)]
+    rows = by_id(encode_texts(documents(spark, texts), ranks, block_bytes=1_000))
+    assert [row.ids for row in rows] == [*map(library_bpe.encode_ordinary, texts)]
+
+
 def test_null_and_unknown_ids_decode_as_stated(spark, ranks):
     ids = [(0, None), (1, []), (2, [ranks[b"a"], None, -1, ranks[b"b"]])]
     rows = by_id(decode_ids(spark.createDataFrame(ids, "doc_id long, ids array<int>"), ranks))
