@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktally.functions.amounts import across_devices, or_zero, ratio, total, totals
+from clicktally.functions.amounts import across_devices, ratio, total, totals
 from clicktally.functions.dates import month_start
 from clicktally.functions.ordering import nulls_last_key
 from clicktally.operators.attribution import (
@@ -22,6 +22,7 @@ from clicktally.operators.attribution import (
 from clicktally.operators.combine import salted_join, stack
 from clicktally.operators.weekly import with_retail_week
 from clicktally.periods import REFRESH_DAYS, Days
+from clicktally.sources.scratch import materialize
 
 LOOKBACK_CHOICES = (1, 7, 30, 90, 365)
 
@@ -150,18 +151,21 @@ def allocate_unattributed(measures: DataFrame, calendar: DataFrame) -> DataFrame
     """Weekly sales value by tool, before and after spreading the sales that have no tool.
 
     A publisher's untraced sales in a week and program go to its tools in proportion to their
-    clicks, and stay where they are if it has no such clicks.
+    clicks, and stay where they are if it has no such clicks. The publisher's totals are summed in
+    parts and joined back, so one with countless tool ids is never gathered in a task.
     """
     has_tool = F.isnotnull("tool_id")
-    publisher_week = Window.partitionBy("week_end_date", "program_id", "publisher_id")
-    by_publisher = (
+    publisher_week = F.struct("week_end_date", "program_id", "publisher_id")
+    by_tool = materialize(
         with_retail_week(measures, calendar)
         .groupBy("week_end_date", "program_id", "publisher_id", "tool_id")
         .agg(total(across_devices("gmb")).alias("gmb"), total("click_all").alias("clicks"))
+    ).withColumn("publisher_week", publisher_week)
+    by_publisher = by_tool.groupBy("publisher_week").agg(
+        total("gmb", ~has_tool).alias("untraced"), total("clicks", has_tool).alias("tool_clicks")
     )
-    untraced = or_zero(F.sum(F.when(~has_tool, F.col("gmb"))).over(publisher_week))
-    tool_clicks = or_zero(F.sum(F.when(has_tool, F.col("clicks"))).over(publisher_week))
-    moved = by_publisher.withColumns(
+    untraced, tool_clicks = F.col("untraced"), F.col("tool_clicks")
+    moved = salted_join(by_tool, by_publisher, "publisher_week", "inner").withColumns(
         {"stays": has_tool | (tool_clicks == 0), "gained": untraced * ratio("clicks", tool_clicks)}
     )
     return moved.groupBy("week_end_date", "program_id", "tool_id").agg(

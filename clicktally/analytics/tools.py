@@ -11,7 +11,7 @@ from clicktally.operators.combine import salted_join
 from clicktally.operators.cooccurrence import shared_owners
 from clicktally.operators.labels import with_tool_labels
 from clicktally.operators.weekly import with_retail_week
-from clicktally.sources.scratch import cached, materialize
+from clicktally.sources.scratch import materialize
 
 # How many days before a week's end each compared week ends.
 COMPARED_WEEKS = {"week": 7, "year": 364}
@@ -134,26 +134,22 @@ def conversion_lift(
 
     A pair's conversions are modelled as clicks x overall rate x publisher factor x tool lift.
     Factors and lifts are fitted in turn, each drawn towards 1 by one imagined conversion. Clicks
-    are read once. The fitting works on one row per publisher and tool, kept partitioned by
-    publisher, so that an iteration shuffles only partial sums per tool.
+    are read once. The fitting works on one row per publisher and tool. Both effects are summed in
+    parts and joined back, so neither a large publisher nor a popular tool is gathered in a task.
     """
     counts = ("click_count", "converted_count")
     pairs = materialize(_pair_conversions(clicks, lines))
     clicked, converted = pairs.agg(*totals(counts)).first()
     rate = converted / clicked if clicked else 0.0
 
-    def effect(conversions: Column, weighted_clicks: Column) -> Column:
-        return (1 + conversions) / (1 + rate * weighted_clicks)
+    def effect_given(other: str) -> Column:
+        weighted_clicks = F.sum(F.col("click_count") * F.col(other))
+        return (1 + F.sum("converted_count")) / (1 + rate * weighted_clicks)
 
-    publisher = Window.partitionBy("publisher_id")
-    factor = effect(
-        F.sum("converted_count").over(publisher), F.expr("sum(click_count * lift)").over(publisher)
-    )
-    lift = effect(F.sum("converted_count"), F.expr("sum(click_count * factor)")).alias("lift")
-    with cached(pairs.repartition("publisher_id")) as by_publisher:
-        weighted = by_publisher.withColumn("lift", F.lit(1.0))
-        for _ in range(iterations):
-            by_tool = weighted.withColumn("factor", factor).groupBy("tool_id")
-            lifts = materialize(by_tool.agg(*totals(counts), lift))
-            weighted = by_publisher.join(lifts.drop(*counts), "tool_id")
+    with_lift = pairs.withColumn("lift", F.lit(1.0))
+    for _ in range(iterations):
+        factors = with_lift.groupBy("publisher_id").agg(effect_given("lift").alias("factor"))
+        by_tool = salted_join(pairs, factors, "publisher_id", "inner").groupBy("tool_id")
+        lifts = materialize(by_tool.agg(*totals(counts), effect_given("factor").alias("lift")))
+        with_lift = salted_join(pairs, lifts.drop(*counts), "tool_id", "inner")
     return lifts
