@@ -17,12 +17,17 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def is_small(lookup: DataFrame) -> bool:
+    """Whether a lookup's files are known to be small enough to broadcast it."""
+    return estimated_bytes(lookup) < SMALL_INPUT_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a lookup for broadcast if its files are known to be small; otherwise it is shuffled.
 
     Days, tools and programs have few values, some of them hot, so they are poor keys to shuffle by.
     """
-    return F.broadcast(lookup) if estimated_bytes(lookup) < SMALL_INPUT_BYTES else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def salted_join(

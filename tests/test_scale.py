@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktally.analytics import reports as analytics
+from clicktally.analytics.attribution import allocate_unattributed
 from clicktally.defaults import HISTORY, OPEN_WINDOW
 from clicktally.jobs import clustering, landing
 from clicktally.operators import attribution
 from clicktally.operators.combine import salted_join
 from clicktally.operators.merge import merge_groups
 from clicktally.operators.sales import sales_by_device
+from clicktally.operators.sieve import selective_join, sieve
 from clicktally.operators.traffic import daily_clicks, daily_impressions
 from clicktally.plans.daily import daily_table
 from clicktally.plans.sql import DAILY_HISTORY_SQL
@@ -141,6 +143,52 @@ def test_a_click_id_that_is_hot_on_both_sides_is_not_multiplied_out(spark):
     assert (row.gmb_desktop, row.txn_desktop) == (copies**2, copies)
 
 
+def test_a_publisher_with_countless_tools_is_split_while_its_sales_are_allocated(
+    spark, plan, settings
+):
+    settings(NO_BROADCAST | SMALL_PARTITIONS)
+    # A partition is split along the tasks that wrote it, so the sums must fill several files.
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    day = date(2018, 5, 19)
+    measures = spark.range(30_001, numPartitions=8).selectExpr(
+        f"date'{day}' AS cal_date",
+        "bigint(null) AS program_id",
+        "if(id <= 10000, null, id) AS publisher_id",
+        "if(id > 0, md5(string(id)), null) AS tool_id",
+        "if(id = 0, 20000, 0) AS gmb_desktop",
+        "0 AS gmb_mobile",
+        "0 AS gmb_other",
+        "1 AS click_all",
+    )
+    calendar = frame(spark, "retail_calendar", [dict(cal_date=day, week_end_date=day)])
+    allocated = allocate_unattributed(measures, calendar)
+    amounts = sorted(row.allocated_gmb for row in allocated.collect())
+    assert amounts == pytest.approx([0] * 20_001 + [2] * 10_000)
+    assert "skew=true" in plan(allocated) and "Window" not in plan(allocated)
+
+
 def test_rankings_never_pass_through_one_task(spark, plan, messy_dir):
     assert "SinglePartition" not in plan(analytics.publisher_concentration(spark, messy_dir))
     assert re.search("WindowGroupLimit.*Partial", plan(analytics.top_publishers(spark, messy_dir)))
+
+
+def test_a_sieve_keeps_every_wanted_row_and_few_strays_even_across_key_types(spark):
+    rows = spark.range(100_000).toDF("key")
+    wanted = spark.range(0, 100_000, 10).selectExpr("int(id) AS key")
+    kept = {key for (key,) in sieve(rows, wanted, "key", words=2**10).collect()}
+    assert kept >= set(range(0, 100_000, 10)) and len(kept) < 18_000
+    assert sieve(rows, wanted, "key", words=1).count() == 100_000
+    assert sieve(rows, wanted.limit(0), "key").isEmpty()
+
+
+def test_rows_are_sieved_before_they_are_shuffled_to_a_large_lookup(
+    spark, plan, settings, monkeypatch
+):
+    settings(NO_BROADCAST)
+    rows = spark.range(1_000).selectExpr("nullif(id % 500, 7) AS key", "id")
+    lookup = spark.range(20).selectExpr("nullif(id % 10, 3) AS key", "id AS label")
+    assert "hashpartitioning" not in plan(selective_join(rows, lookup, "key"))
+    monkeypatch.setattr("clicktally.operators.combine.SMALL_INPUT_BYTES", 1)
+    joined = selective_join(rows, lookup, "key")
+    assert re.search(r"hashpartitioning\(key.*\n(.*Project.*\n)?.*Broadcast.*Semi", plan(joined))
+    assert sorted(joined.collect()) == sorted(rows.join(lookup, "key").collect())
