@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from clicktally.llm.batches import per_document
 from clicktally.llm.columns import attach, let, text_of, with_fields
 from clicktally.llm.segments import maximal_segments
-from clicktally.operators.combine import broadcast_if_small
+from clicktally.operators.sieve import selective_join
 from clicktally.sources.scratch import materialize, releasing_shuffles
 
 TOKEN = r"[\p{L}\p{N}]+"
@@ -70,13 +70,16 @@ def fit_toxicity(
     Null ids and labels teach nothing, and a document with conflicting labels counts as toxic.
     Documents with the same smallest shingle hash, as copies and most near copies have, share one
     vote and one fold. Without toxic examples no token scores, and every text is judged clean.
+
+    Texts without a label are shed where they are read, even if the labels are too many to
+    broadcast, so learning costs one scan of the corpus and not a shuffle of it.
     """
     verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy(F.col(doc_id).alias("doc_id"))
     known = materialize(verdicts.agg((F.max("toxic") == 1).alias("toxic")))
     texts = docs.select(F.col(doc_id).alias("doc_id"), text_of(text).alias("text"))
     with releasing_shuffles(docs.sparkSession):
         examples = materialize(
-            texts.join(broadcast_if_small(known), "doc_id")
+            selective_join(texts, known, "doc_id")
             .select("toxic", "text", let(_words("text"), _family).alias("family"))
             .withColumn("fold", F.pmod("family", F.lit(FOLDS)).cast("int"))
         )

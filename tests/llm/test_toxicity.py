@@ -28,14 +28,18 @@ def test_the_scan_finds_every_maximal_segment(scores):
 
 
 @pytest.fixture(scope="module")
-def model(spark):
-    """Taught by a corpus with many copies of one toxic text, and null and conflicting labels."""
+def lesson(spark):
+    """A corpus with many copies of one toxic text, and missing, null and conflicting labels."""
     texts = [*map(insulting, range(60)), *[f"{insulting(60)} bystander"] * 200]
     texts += map(prose, range(100, 400))
     labels = [(n, int(n < 260)) for n in range(len(texts))] + [(0, 0), (300, None), (None, 1)]
-    return fit_toxicity(
-        documents(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int")
-    )
+    docs = documents(spark, [*texts, *map(insulting, range(500, 600))])
+    return docs, spark.createDataFrame(labels, "doc_id long, toxic int")
+
+
+@pytest.fixture(scope="module")
+def model(lesson):
+    return fit_toxicity(*lesson)
 
 
 def test_every_outburst_is_located_even_in_a_long_text(spark, model):
@@ -60,6 +64,14 @@ def test_dropping_keeps_the_other_rows_as_they_are(spark, model):
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
+def test_labels_too_many_to_broadcast_teach_the_same(monkeypatch, settings, lesson, model):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("clicktally.operators.combine.SMALL_INPUT_BYTES", 1)
+    sieved = fit_toxicity(*lesson)
+    assert sieved.lexicon == {word: pytest.approx(own) for word, own in model.lexicon.items()}
+    assert (sieved.floor, *sieved.curve) == pytest.approx((model.floor, *model.curve))
+
+
 def test_held_out_labels_teach_nothing_and_no_labels_condemn_nothing(spark, as_folder):
     ids = spark.range(400).toDF("doc_id")
     labels = ids.selectExpr("doc_id", "int(crc32(string(doc_id)) % 5 = 0) AS toxic")
