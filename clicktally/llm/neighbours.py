@@ -3,6 +3,9 @@
 Rows are dealt into shards and queries into blocks, both by hash and both of bounded size, so a hot
 vector or bucket is spread over all shards. A task indexes one shard, probes it for one block and
 scores the candidates exactly. Spark then merges each query's best rows from all shards.
+
+A shard is sent and indexed once per block, so there are only as many blocks as it takes to fit
+them in memory and to give every task some work.
 """
 
 import math
@@ -14,11 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktally.llm.multiprobe import ShardIndex
+from clicktally.session import shuffle_partitions
 from clicktally.sources.scratch import materialize
 
 DEFAULT_RECALL = 0.95
 SHARD_VALUES = 2**21
-BLOCK_VALUES = 2**17
+BLOCK_VALUES = 2**21
+# A block smaller than this is not worth indexing a shard for, even in an idle task.
+WORTHWHILE_VALUES = 2**17
 FOUND_COLUMNS = "query_id long, query_hash long, vec_id long, score double"
 
 
@@ -47,7 +53,9 @@ def nearest_neighbours(
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("ask for at least one neighbour, and a recall above 0 and at most 1")
     indexed, asked = (materialize(_usable(rows, vec_id, vector)) for rows in (vectors, queries))
-    shards, blocks = _parts(indexed, shard_values), _parts(asked, block_values)
+    shards = math.ceil(_values(indexed) / shard_values)
+    tasks_per_shard = shuffle_partitions(vectors.sparkSession) / shards
+    blocks = block_count(_values(asked, results=k), tasks_per_shard, block_values)
 
     def dealt(rows: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> DataFrame:
         return rows.select(
@@ -74,6 +82,11 @@ def nearest_neighbours(
     ).where(F.col("rank") <= k)
 
 
+def block_count(values: int, tasks_per_shard: float, block_values: int = BLOCK_VALUES) -> int:
+    """Into how many blocks to deal queries whose components and results number ``values``."""
+    return math.ceil(max(values / block_values, min(values / WORTHWHILE_VALUES, tasks_per_shard)))
+
+
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     """The distinct rows that take part, with their ``copies`` and a ``hash`` to deal them by."""
     typed = rows.select(
@@ -87,8 +100,9 @@ def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     )
 
 
-def _parts(rows: DataFrame, values_per_part: int) -> int:
-    return math.ceil((rows.agg(F.sum(F.size("vector"))).first()[0] or 1) / values_per_part)
+def _values(rows: DataFrame, results: int = 0) -> int:
+    """The number of all components, and of ``results`` more values per row; at least 1."""
+    return rows.agg(F.sum(F.size("vector").cast("long") + results)).first()[0] or 1
 
 
 def _each_of(count: Column | int) -> Column:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from clicktally.llm import multiprobe
-from clicktally.llm.neighbours import nearest_neighbours
+from clicktally.llm.neighbours import block_count, nearest_neighbours
 from clicktally.llm.queries import nearest_embeddings, read_table
 from tests.llm.corpus import with_clashes
 
@@ -44,6 +44,12 @@ def test_recall_over_many_shards_and_blocks_with_unequal_lengths(spark):
     assert len(found) == 300 and checked_recall(found, vectors, 5) >= 0.9
 
 
+def test_queries_are_split_only_to_fit_memory_or_to_occupy_tasks():
+    assert block_count(2**25, tasks_per_shard=0.1) == 16
+    assert block_count(2**25, tasks_per_shard=40) == 40
+    assert block_count(1_000, tasks_per_shard=40) == 1
+
+
 def test_clustered_vectors_are_found_by_scoring_few(monkeypatch):
     chance = np.random.default_rng(2)
     vectors = np.repeat(chance.standard_normal((200, 32)), 40, 0)
