@@ -2,16 +2,21 @@
 
 Both questions use logistic regression on hashed categories. The model's size is bounded however
 many publishers there are, and a null or unseen value simply adds no evidence.
+
+Most hash slots stay empty, yet every pass of a fit collects a number for each weight. Only the
+slots that the examples fill are therefore given a weight, which changes no prediction.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,6 +92,35 @@ def invalid_examples(clicks: DataFrame) -> DataFrame:
     return salted_join(timed, bursts, "slot", "left").drop("slot")
 
 
+def _filled_slots(hashed: DataFrame) -> DataFrame:
+    """Each ``slot`` that a ``hashed`` vector fills. Slot 0 always counts, as a fit needs one."""
+    slots = F.array_append(F.unwrap_udt("hashed")["indices"], 0)
+    return hashed.select(F.explode(slots).alias("slot")).distinct()
+
+
+def _with_features(hashed: DataFrame, slots: DataFrame) -> DataFrame:
+    """Add ``features``: the entries of the sparse vector ``hashed`` at ``slots``, without gaps."""
+    kept = np.sort(slots.toArrow()["slot"].to_numpy())
+
+    @F.arrow_udf(VectorUDT())
+    def without_gaps(vectors: pa.Array) -> pa.Array:
+        indices, values = vectors.field("indices"), vectors.field("values")
+        filled = indices.flatten().to_numpy()
+        places = np.searchsorted(kept, filled).astype(np.int32)
+        known = kept.take(places, mode="clip") == filled
+        bounds = indices.offsets.to_numpy()
+        offsets = np.append(0, known.cumsum())[bounds - bounds[0]].astype(np.int32)
+        parts = (
+            vectors.field("type"),
+            pa.array(np.full(len(vectors), len(kept), np.int32)),
+            pa.ListArray.from_arrays(offsets, places[known], indices.type),
+            pa.ListArray.from_arrays(offsets, values.flatten().filter(known), values.type),
+        )
+        return pa.StructArray.from_arrays(parts, fields=list(vectors.type))
+
+    return hashed.withColumn("features", without_gaps(F.unwrap_udt("hashed")))
+
+
 @dataclass(frozen=True)
 class ClickModel:
     """A yes-or-no question about clicks.
@@ -121,7 +155,7 @@ class ClickModel:
         hasher = FeatureHasher(
             inputCols=self.features,
             categoricalCols=self.features,
-            outputCol="features",
+            outputCol="hashed",
             numFeatures=min(WEIGHTS_PER_VALUE * (1 + sum(value_counts)), MAX_WEIGHTS),
         )
         regression = LogisticRegression(
@@ -130,12 +164,18 @@ class ClickModel:
             regParam=self.prior_precision / example_count,
             maxIter=self.iterations,
         )
-        Pipeline(stages=[hasher, regression]).fit(weighted).save(folder)
+        hashed = hasher.transform(weighted)
+        hasher.save(folder)
+        _filled_slots(hashed).write.parquet(f"{folder}/slots")
+        slots = examples.sparkSession.read.parquet(f"{folder}/slots")
+        regression.fit(_with_features(hashed, slots)).save(f"{folder}/regression")
 
     def score(self, examples: DataFrame, folder: str) -> DataFrame:
         """Each example's label beside its ``probability`` under the model stored in ``folder``."""
-        model = PipelineModel.load(folder)
-        scored = model.transform(examples, {model.stages[-1].rawPredictionCol: ""})
+        hashed = FeatureHasher.load(folder).transform(examples)
+        slots = examples.sparkSession.read.parquet(f"{folder}/slots")
+        model = LogisticRegressionModel.load(f"{folder}/regression")
+        scored = model.transform(_with_features(hashed, slots), {model.rawPredictionCol: ""})
         probability = vector_to_array(F.col("probability"))[1]
         return scored.select("click_id", self.label, probability.alias("probability"))
 

@@ -4,6 +4,8 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import functions as F
 
 from clicktally.defaults import FORECAST_DAYS, SCORING_START
@@ -81,6 +83,40 @@ def test_a_score_does_not_depend_on_the_codes_of_scored_clicks(messy_inputs, tmp
     assert dict(scored.drop("invalid").collect()).items() <= rescored.items()
 
 
+@pytest.fixture
+def fits(monkeypatch):
+    """The estimator, training rows and model of every logistic regression that a test fits."""
+    seen, fit = [], LogisticRegression.fit
+
+    def recorded(estimator, rows):
+        seen.append((estimator, rows, fit(estimator, rows)))
+        return seen[-1][-1]
+
+    monkeypatch.setattr(LogisticRegression, "fit", recorded)
+    return seen
+
+
+def test_leaving_out_empty_hash_slots_changes_no_conversion_score(spark, fits, tmp_path):
+    rows = [
+        {"click_id": n, "click_date": SCORING_START, "publisher_id": n // 4, "tool_id": str(n % 7)}
+        for n in range(400)
+    ]
+    lines = [{"click_id": n, "channel_id": 6, "txn_date": SCORING_START} for n in range(0, 400, 3)]
+    examples = clicks.conversion_examples(
+        frame(spark, "ad_clicks", rows), frame(spark, "txn_lines", lines), frame(spark, "tools", [])
+    )
+    folder = str(tmp_path / "model")
+    clicks.CONVERSION.fit(examples.where("click_id < 200"), folder)
+    ((regression, training, model),) = fits
+    assert model.numFeatures <= 1 + 50 + 7
+
+    hasher = FeatureHasher.load(folder).setOutputCol("features")
+    with_all_slots = regression.fit(hasher.transform(training.drop("features")))
+    expected = with_all_slots.transform(hasher.transform(examples)).collect()
+    scored = dict(clicks.CONVERSION.score(examples, folder).drop("converted").collect())
+    assert scored == pytest.approx({row.click_id: row.probability[1] for row in expected})
+
+
 def test_suggested_models_beat_the_commonest_label(spark, large_sample_dir):
     suggested = reports.business_model_classifier(spark, large_sample_dir)
     assert_matches_sql(suggested.select(suggested.columns[:2]), KNOWN_MODELS_SQL, large_sample_dir)
