@@ -117,6 +117,24 @@ def test_leaving_out_empty_hash_slots_changes_no_conversion_score(spark, fits, t
     assert scored == pytest.approx({row.click_id: row.probability[1] for row in expected})
 
 
+def test_the_invalid_click_model_needs_no_more_weights_than_values(spark, fits, tmp_path):
+    earlier = SCORING_START - timedelta(1)
+    rows = [
+        {"click_id": n, "click_date": earlier, "publisher_id": n % 100, "reason_code": n % 2}
+        for n in range(500)
+    ]
+    rows += [
+        {"click_id": 500 + n, "click_date": SCORING_START, "publisher_id": publisher}
+        for n, publisher in enumerate((0, None, 1))
+    ]
+    examples = clicks.invalid_examples(frame(spark, "ad_clicks", rows))
+    scored = clicks.INVALID.score_from(examples, SCORING_START, str(tmp_path / "model"))
+    honest, unknown, robot = (row.probability for row in scored.sort("click_id").collect())
+    assert honest < unknown < robot
+    ((_, _, model),) = fits
+    assert model.numFeatures <= 1 + 100
+
+
 def test_suggested_models_beat_the_commonest_label(spark, large_sample_dir):
     suggested = reports.business_model_classifier(spark, large_sample_dir)
     assert_matches_sql(suggested.select(suggested.columns[:2]), KNOWN_MODELS_SQL, large_sample_dir)
