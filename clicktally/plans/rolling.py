@@ -19,6 +19,7 @@ from clicktally.operators.attribution import (
     match_clicks,
 )
 from clicktally.operators.sales import sales_by_device
+from clicktally.operators.sieve import sieve
 from clicktally.operators.spend import spend_by_device
 from clicktally.operators.traffic import daily_clicks, daily_impressions
 from clicktally.periods import OPEN_DAYS, SETTLING_DAYS, Days
@@ -81,10 +82,12 @@ def _daily_rows(inputs: Inputs, days: Days, clicks: DataFrame, eligible: Column)
     lines = affiliate_lines(inputs["txn_lines"]).where(days.covers("txn_date")).select(
         *LINE_COLUMNS
     )
+    # Few of a year's clicks have a sale on these days, so the others are shed before any shuffle.
+    referring = sieve(clicks, lines, "click_id")
     groups = [
         daily_impressions(inputs["ad_impressions"], days),
         daily_clicks(inputs["ad_clicks"], days),
-        sales_by_device(match_clicks(lines, clicks, clicks.drop("click_id").columns, eligible)),
+        sales_by_device(match_clicks(lines, referring, clicks.drop("click_id").columns, eligible)),
         spend_by_device(inputs["earnings"], days),
     ]
     return labelled_rows(groups, inputs, PUBLISHED)

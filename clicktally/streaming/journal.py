@@ -14,11 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktally.periods import Days
+from clicktally.session import temporarily
 from clicktally.sources.dated import MONTH_COLUMN, NULL_PARTITION, PARTITIONED_PARQUET
 from clicktally.sources.tables import Combine, Table
 
 RUNS_PER_COMPACTION = 16
 RUN = ("first_batch", "last_batch")
+# A task that meets more months than this sorts the rest of its rows, which bounds its memory.
+OPEN_FILES_PER_TASK = 64
+
+
+def _in_run(rows: DataFrame, first: int, last: int) -> DataFrame:
+    run = {name: F.lit(batch).cast("long") for name, batch in zip(RUN, (first, last))}
+    return rows.withColumns(run)
+
+
+def _with_month(entries: DataFrame) -> DataFrame:
+    return entries.withColumn(MONTH_COLUMN, F.trunc("entry_date", "month"))
 
 
 class BatchLog(Table):
@@ -53,8 +65,7 @@ class BatchLog(Table):
         return rows.drop(*RUN)
 
     def _store(self, rows: DataFrame, first: int, last: int) -> None:
-        run = {name: F.lit(batch).cast("long") for name, batch in zip(RUN, (first, last))}
-        self._write(self.name, self._arrange(rows.withColumns(run)), overwrite=True)
+        self._write(self.name, self._arrange(_in_run(rows, first, last)), overwrite=True)
 
     def _compact(self, first: int, last: int) -> None:
         within = (F.col("first_batch") >= first) & (F.col("last_batch") <= last)
@@ -142,7 +153,23 @@ class Journal(BatchLog):
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return (
-            rows.withColumn(MONTH_COLUMN, F.trunc("entry_date", "month"))
+            _with_month(rows)
             .hint("rebalance", "topic", MONTH_COLUMN)
             .sortWithinPartitions(*self._partitioned_by, self._sort_by)
         )
+
+
+class ArrivalJournal(Journal):
+    """A journal for whole feeds, whose batches are stored by the tasks that read them.
+
+    Shuffling and sorting raw events costs more than writing them. Each task therefore deals its
+    rows out to a file per month in the order they came; only a compaction merges and sorts them.
+    """
+
+    def _store(self, rows: DataFrame, first: int, last: int) -> None:
+        if first < last:
+            super()._store(rows, first, last)
+            return
+        open_files = "spark.sql.maxConcurrentOutputFileWriters"
+        with temporarily(rows.sparkSession, open_files, OPEN_FILES_PER_TASK):
+            self._write(self.name, _with_month(_in_run(rows, first, last)), overwrite=True)

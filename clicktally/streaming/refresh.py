@@ -17,7 +17,7 @@ from clicktally.sources.dated import Grain
 from clicktally.sources.inputs import Inputs
 from clicktally.sources.schemas import FEED_DATES, MANIFESTS, SCHEMAS
 from clicktally.streaming.inbox import Inbox, StreamJob
-from clicktally.streaming.journal import BatchLog, Journal, as_entries
+from clicktally.streaming.journal import ArrivalJournal, BatchLog, as_entries
 
 
 class _RefreshStream(StreamJob):
@@ -29,7 +29,7 @@ class _RefreshStream(StreamJob):
     def __init__(self, lookups: Inputs, database: str, grain: Grain):
         self.tables = ReportTables.in_database(lookups.spark, database, grain)
         self._lookups = lookups.checked(LABEL_TABLES)
-        self._received = Journal(lookups.spark, f"{database}.received_events")
+        self._received = ArrivalJournal(lookups.spark, f"{database}.received_events")
 
     def events(self, inbox: Inbox) -> DataFrame:
         dated_by = FEED_DATES | {MANIFESTS: "run_date"}

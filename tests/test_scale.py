@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clicktally.analytics import reports as analytics
 from clicktally.analytics.attribution import allocate_unattributed
-from clicktally.defaults import HISTORY, OPEN_WINDOW
+from clicktally.defaults import HISTORY, OPEN_WINDOW, RUN_DATE
 from clicktally.jobs import clustering, landing
 from clicktally.operators import attribution
 from clicktally.operators.combine import salted_join
@@ -17,6 +17,7 @@ from clicktally.operators.sales import sales_by_device
 from clicktally.operators.sieve import selective_join, sieve
 from clicktally.operators.traffic import daily_clicks, daily_impressions
 from clicktally.plans.daily import daily_table
+from clicktally.plans.rolling import as_refreshed
 from clicktally.plans.sql import DAILY_HISTORY_SQL
 from tests.builders import frame
 from tests.comparison import assert_matches_sql
@@ -125,6 +126,14 @@ def test_shedding_clicks_and_splitting_joins_do_not_change_the_daily_table(
     assert_matches_sql(daily, DAILY_HISTORY_SQL, messy_dir)
 
 
+def test_a_rolling_refresh_sheds_clicks_without_a_sale_before_it_shuffles_them(
+    plan, settings, messy_inputs
+):
+    settings(NO_BROADCAST)
+    text = plan(as_refreshed(messy_inputs, OPEN_WINDOW.first, RUN_DATE))
+    assert re.search(r"keys=\[click_id.*partial_count.*\n(.*Project.*\n)?.*Broadcast.*Semi", text)
+
+
 def test_null_keys_are_spread_over_all_tasks(spark, settings):
     settings(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
     rows = spark.range(8_000).select("id", F.when(F.col("id") < 10, F.col("id")).alias("key"))

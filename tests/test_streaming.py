@@ -169,6 +169,33 @@ def test_a_journal_is_compacted_and_counts_once_even_half_way(
     assert spark.sql(f"SHOW PARTITIONS {log.name}").count() == (16 if stopped else 4)
 
 
+def test_received_events_are_stored_as_they_came_and_sorted_only_when_compacted(
+    spark, messy_inputs, database, monkeypatch
+):
+    monkeypatch.setattr(journal, "RUNS_PER_COMPACTION", 2)
+    days = [date(2018, 5, day) for day in (9, 3, 7)]
+    earnings = [{"earning_date": day} for own in days for day in (own, date(2018, 4, 1), None)]
+    job = RollingRefresh(messy_inputs, database, min(days))
+
+    def stored(batch_id):
+        rows = job._received.entries("earnings", days, batch_id)
+        return [row.earning_date for row in rows.collect()]
+
+    for batch_id in (0, 0, 1, 2):
+        job.apply(as_batch(spark, job, earnings=earnings), batch_id)
+        assert stored(batch_id) == days
+    assert stored(0) == stored(1) == sorted(days)
+
+
+def test_a_batch_of_more_months_than_open_files_is_stored_whole(spark, database, monkeypatch):
+    monkeypatch.setattr(journal, "OPEN_FILES_PER_TASK", 2)
+    days = [date(2018, month, day) for day in (1, 2) for month in (3, 1, 4, 2)]
+    rows = frame(spark, "earnings", [{"earning_date": day} for day in days]).coalesce(1)
+    log = journal.ArrivalJournal(spark, f"{database}.entries")
+    log.record(journal.as_entries(rows, "paid", "earning_date"), 0)
+    assert bag(log.entries("paid").drop("batch_id")) == bag(rows)
+
+
 def test_traffic_increments_are_added_up_for_good_when_compacted(spark, database, monkeypatch):
     monkeypatch.setattr(journal, "RUNS_PER_COMPACTION", 3)
     job, click = DailyTraffic(spark, database), {"click_date": RUN_DATE, "reason_code": 0}
