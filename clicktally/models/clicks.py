@@ -89,7 +89,8 @@ def invalid_examples(clicks: DataFrame) -> DataFrame:
     described = ("click_ts", "program_id", "publisher_id", "traffic_source")
     examples = _one_row_per_click(clicks, described, F.bool_or(~is_valid()).alias("invalid"))
     timed = examples.withColumns({"hour": F.hour("click_ts"), "slot": slot}).drop("click_ts")
-    return salted_join(timed, bursts, "slot", "left").drop("slot")
+    # Bursts grow with the clicks, so they are never gathered in one place for a broadcast.
+    return salted_join(timed, bursts.hint("merge"), "slot", "left").drop("slot")
 
 
 def _filled_slots(hashed: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The properties that large inputs depend on: pruning, few shuffles and no pile-up on one key."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from clicktally.analytics import reports as analytics
 from clicktally.analytics.attribution import allocate_unattributed
 from clicktally.defaults import HISTORY, OPEN_WINDOW, RUN_DATE
 from clicktally.jobs import clustering, landing
+from clicktally.models.clicks import invalid_examples
 from clicktally.operators import attribution
 from clicktally.operators.combine import salted_join
 from clicktally.operators.merge import merge_groups
@@ -63,6 +64,17 @@ def test_only_fixed_lookups_are_broadcast_and_only_while_small(
     assert "Broadcast" not in plan(daily_table(messy_inputs, OPEN_WINDOW))
 
 
+def test_click_bursts_reach_their_clicks_without_a_broadcast(spark, plan):
+    times = [datetime(2018, 5, 1, 3, minute) for minute in (0, 1, 2, 3, 30)] + [None]
+    rows = [
+        {"click_id": n, "click_ts": time, "click_date": date(2018, 5, 1), "publisher_id": 1}
+        for n, time in enumerate(times)
+    ]
+    examples = invalid_examples(frame(spark, "ad_clicks", rows)).select("click_id", "burst")
+    assert dict(examples.collect()) == {0: 4, 1: 4, 2: 4, 3: 4, 4: None, 5: None}
+    assert "Broadcast" not in plan(examples)
+
+
 def test_merging_groups_adds_no_shuffle(plan, messy_inputs):
     shown = daily_impressions(messy_inputs["ad_impressions"])
     merged = merge_groups([shown, daily_clicks(messy_inputs["ad_clicks"])])
